@@ -44,5 +44,6 @@ def is_plausible_age(age: str = "age") -> Column:
 
 def sex_code(sex: str = "sex") -> Column:
     """0 for male and 1 for female, whatever the case and outer spaces; null for anything else."""
-    cleaned = F.lower(F.trim(sex))
-    return F.coalesce(*(F.when(cleaned == spelling.lower(), code) for code, spelling in enumerate(SEXES)))
+    exact = [f"WHEN `{sex}` = '{spelling}' THEN {code}" for code, spelling in enumerate(SEXES)]
+    loose = [rf"WHEN `{sex}` RLIKE r'(?i)\A *{spelling} *\z' THEN {code}" for code, spelling in enumerate(SEXES)]
+    return F.expr(f"CASE {' '.join(exact + loose)} END")

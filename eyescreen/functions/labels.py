@@ -22,7 +22,7 @@ def decode_label(index: Column, order: Sequence[str]) -> Column:
 
 def diagnosis_letter(label: str = "diagnostic_label") -> Column:
     """A typed label as one of the eight letters, whatever its case and outer spaces; otherwise null."""
-    cleaned = F.upper(F.trim(label))
+    cleaned = F.translate(F.trim(label), "".join(LETTERS).lower(), "".join(LETTERS))
     return F.when(cleaned.isin(*LETTERS), cleaned)
 
 

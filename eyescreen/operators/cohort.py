@@ -27,20 +27,24 @@ def _flag_sums() -> list[Column]:
     return [F.expr(f"sum({flag}) AS {total}") for flag, total in zip(FLAGS, TOTALS, strict=True)]
 
 
-def flag_totals(rows: DataFrame, *keys: str) -> DataFrame:
-    """The sum of each diagnosis flag per group of exam rows or patients; null where a group has no values."""
-    return rows.groupBy(*keys).agg(*_flag_sums())
+def flag_totals(rows: DataFrame, *keys: str, count_as: str | None = None) -> DataFrame:
+    """The sum of each diagnosis flag per group of exam rows or patients; null where a group has no values.
+
+    ``count_as`` names a further column for the size of the group.
+    """
+    size = [F.count("*").alias(count_as)] if count_as else []
+    return rows.groupBy(*keys).agg(*size, *_flag_sums())
 
 
 def flag_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per group and ``diagnosis``, the rows whose flag is 1 (``positives``) and 0 (``negatives``).
+    """Per group and ``diagnosis``: ``row_count``, and the rows whose flag is 1 (``positives``) or 0 (``negatives``).
 
     The rows are counted before the eight diagnoses are unpivoted, so only the groups are multiplied.
     """
     counts = [F.expr(f"count_if({flag} <=> {value}) AS {flag}_{value}") for flag in FLAGS for value in (0, 1)]
     stacked = ", ".join(f"'{letter}', {flag_of(letter)}_1, {flag_of(letter)}_0" for letter in LETTERS)
     unpivoted = f"stack({len(LETTERS)}, {stacked}) AS (diagnosis, positives, negatives)"
-    return rows.groupBy(*keys).agg(*counts).selectExpr(*keys, unpivoted)
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"), *counts).selectExpr(*keys, "row_count", unpivoted)
 
 
 def overview(exams: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", *, spread_by: str) -> DataFrame:
     """Join a lookup with one row per key to rows in which a key may be arbitrarily frequent.
 
-    The lookup is computed once and measured. A small one is broadcast. Otherwise each key's rows are dealt out over
-    all partitions by ``spread_by``, a column that varies within a key, and a lookup row is copied only to the
-    partitions that ask for it: a hot key is split evenly while a rare one is not multiplied.
+    The lookup is measured first, so materialize one that is costly to compute. A small one is broadcast. Otherwise
+    each key's rows are dealt out over all partitions by ``spread_by``, a column that varies within a key, and a
+    lookup row is copied only to the partitions that ask for it: a hot key is split evenly while a rare one is not
+    multiplied. A stream cannot be salted this way; its skew is bounded by the size of a micro-batch.
     """
-    lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
@@ -52,6 +52,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Those of the uniquely keyed ``rows`` whose key, null included, occurs in ``others``.
+
+    If the keys of ``others`` are few enough to broadcast, ``rows`` is filtered where it lies and never shuffled.
+    """
+    wanted = materialize(others.select(F.col(key).alias("_wanted")).distinct())
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def every_combination(spark: SparkSession, **values: Sequence) -> DataFrame:
     """The rows that a report always has, one per combination of a few fixed values."""
     frame = spark.range(1, numPartitions=1)

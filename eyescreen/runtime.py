@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import pickle
 import re
 import tempfile
 import threading
@@ -14,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from eyescreen.sources.filesystem import Location
@@ -24,6 +25,7 @@ Result = TypeVar("Result")
 
 # Below this many bytes per core, a Parquet scan may have fewer row groups than the cluster has cores.
 _BYTES_PER_CORE = 128 * 2**20
+MAX_MODEL_BYTES = 2**30
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -69,6 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a plan's size. For a scan it is the size of the files, which costs no job to learn."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of work that is expensive per row.
 
@@ -77,8 +84,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
 def in_parallel(
@@ -106,3 +112,25 @@ def ship_package(spark: SparkSession) -> None:
         target.create(content.getvalue())
         context.addPyFile(target.uri)
         _contexts_with_package.add(context)
+
+
+class _Packed:
+    """Carries any object, closures included, through the plain pickling of a broadcast and unpacks on arrival."""
+
+    def __init__(self, value: object):
+        self.content = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
+def share_model(spark: SparkSession, model: Item) -> Broadcast[Item]:
+    """Send a model to each executor once. A Python worker keeps it, and what it has loaded, from task to task."""
+    packed = _Packed(model)
+    if len(packed.content) > MAX_MODEL_BYTES:
+        raise ValueError(
+            f"A model of {len(packed.content):,} bytes is too large to broadcast. "
+            "Pass one that reads its weights from shared storage when it is first called."
+        )
+    ship_package(spark)
+    return spark.sparkContext.broadcast(packed)

@@ -45,3 +45,7 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
+
+    def rename(self, target: Location) -> None:
+        if not self._filesystem.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.uri} to {target.uri}.")

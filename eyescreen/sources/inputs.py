@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from eyescreen.diagnoses import FLAGS
 
@@ -56,11 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), name)
 
 
+def file_stream(spark: SparkSession, schema: str, bytes_per_trigger: int) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes files that are dated over a week back."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_trigger, maxFileAge="36500d")
+
+
 def stream_input(spark: SparkSession, path: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The Parquet files at ``path`` and those that arrive there later, with the schema of the table ``name``."""
     # The file source refuses a single file unless a pattern names it; "{exams.parquet}" matches file and folder alike.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
+    return file_stream(spark, SCHEMAS[name], bytes_per_trigger).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
