@@ -156,15 +156,22 @@ def measure_photos(photos: DataFrame, *measures: Measure, variants: Variants | N
     return _readable(_measured(spread(photos), measures, variants))
 
 
-def measure_chosen(
+def inspect_chosen(
     archive: DataFrame, chosen: DataFrame, *measures: Measure, variants: Variants | None = None
 ) -> DataFrame:
-    """:func:`measure_photos` for the ``chosen`` rows, each of which names a different archive photo by ``image_id``.
+    """:func:`inspect_photos` for the ``chosen`` rows, each of which names a different archive photo by ``image_id``.
 
     Photo files are never shuffled for the join. A choice that is small enough is broadcast to them; otherwise the
     whole archive is measured where it lies and the measures, which are far smaller, are joined.
     """
     files, chosen = spread(archive.select("image_id", "file_bytes")), materialize(chosen)
     if fits_broadcast(chosen):
-        return _readable(_measured(files.join(F.broadcast(chosen), "image_id"), measures, variants))
-    return chosen.hint("merge").join(_readable(_measured(files, measures, variants)), "image_id")
+        return _measured(files.join(F.broadcast(chosen), "image_id"), measures, variants)
+    return chosen.hint("merge").join(_measured(files, measures, variants), "image_id")
+
+
+def measure_chosen(
+    archive: DataFrame, chosen: DataFrame, *measures: Measure, variants: Variants | None = None
+) -> DataFrame:
+    """The rows of :func:`inspect_chosen` whose photo is readable."""
+    return _readable(inspect_chosen(archive, chosen, *measures, variants=variants))

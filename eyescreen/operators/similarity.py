@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.types import DataType
 
 from eyescreen.functions.arrow import to_matrix, to_vectors
 from eyescreen.operators.joins import join_lookup
-from eyescreen.runtime import in_parallel, materialize, share_model, ship_package
+from eyescreen.runtime import materialize, share_model, ship_package, side_by_side
 
 DECIMALS = 6
 
@@ -213,8 +214,9 @@ def nearest_neighbours(
     ``match_rank`` from 1 in which ties go to the lower id.
     """
     spark = queries.sparkSession
-    steps = [lambda: materialize(queries), lambda: _build_index(candidates, k, settings.cell_size)]
-    queries, (placed, index) = in_parallel(spark, lambda step: step(), steps)
+    queries, (placed, index) = side_by_side(
+        spark, partial(materialize, queries), partial(_build_index, candidates, k, settings.cell_size)
+    )
 
     nearest = _ask_cells(spark, index, lambda cells, vectors: cells.nearest(vectors, settings.probes, k), "array<int>")
     routed = materialize(queries.withColumn("cells", nearest))

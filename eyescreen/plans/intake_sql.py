@@ -14,12 +14,12 @@ def _ascii_folds() -> str:
     return f"SELECT unnest({list(folds)}) AS point, unnest({list(folds.values())}) AS fold"
 
 
-_IS_ACCEPTED = "coalesce(verification_code IN (SELECT verification_code FROM verification_codes), false)"
+IS_ACCEPTED = "coalesce(verification_code IN (SELECT verification_code FROM verification_codes), false)"
 
 _SUBMITTED_UPLOADS = " UNION ALL ".join(
     f"""SELECT DISTINCT '{eye}' AS slot, submission_id AS form_id, submitted_at AS uploaded_at,
                '{eye}_' || strftime(submitted_at, '%Y%m%d%H%M%S') || '_' || nullif({eye}_upload_name, '') AS name,
-               {eye}_upload_bytes AS file_bytes, {_IS_ACCEPTED} AS is_kept,
+               {eye}_upload_bytes AS file_bytes, {IS_ACCEPTED} AS is_kept,
                patient_age, {eye}_diagnosis AS diagnosis_text
         FROM submissions"""
     for eye in ("left", "right")
@@ -47,7 +47,7 @@ FROM posted LEFT JOIN joined USING (name)
 
 UPLOAD_NAMES = f"SELECT slot, form_id, stored_name FROM ({UPLOADS})"
 
-VERIFIED_SUBMISSIONS = f"SELECT DISTINCT submission_id, submitted_at, {_IS_ACCEPTED} AS is_accepted FROM submissions"
+VERIFIED_SUBMISSIONS = f"SELECT DISTINCT submission_id, submitted_at, {IS_ACCEPTED} AS is_accepted FROM submissions"
 
 UPLOAD_STORE_UPSERT = f"""
 SELECT stored_name, slot, form_id, uploaded_at, count(*) OVER (PARTITION BY stored_name) AS upload_count, file_bytes
@@ -60,7 +60,7 @@ SELECT strftime(submitted_at, '%Y-%m-%dT%H:%M:%S.%f') AS timestamp, nullif(patie
        left_eye_filename, right_eye_filename,
        nullif(left_diagnosis, '') AS left_diagnosis, nullif(right_diagnosis, '') AS right_diagnosis,
        nullif(left_notes, '') AS left_notes, nullif(right_notes, '') AS right_notes, verification_code
-FROM (SELECT DISTINCT * FROM submissions WHERE {_IS_ACCEPTED})
+FROM (SELECT DISTINCT * FROM submissions WHERE {IS_ACCEPTED})
 JOIN (
     SELECT form_id AS submission_id, max(stored_name) FILTER (slot = 'left') AS left_eye_filename,
            max(stored_name) FILTER (slot = 'right') AS right_eye_filename
@@ -74,7 +74,7 @@ FROM submissions WHERE coalesce(left_upload_name, '') = ''
 UNION SELECT 'submission', submission_id, 'missing_right_image' FROM submissions
 WHERE coalesce(right_upload_name, '') = ''
 UNION SELECT 'submission', submission_id, 'missing_age' FROM submissions WHERE coalesce(patient_age, '') = ''
-UNION SELECT 'submission', submission_id, 'invalid_code' FROM submissions WHERE NOT {_IS_ACCEPTED}
+UNION SELECT 'submission', submission_id, 'invalid_code' FROM submissions WHERE NOT {IS_ACCEPTED}
 UNION SELECT 'request', request_id, 'missing_image' FROM prediction_requests WHERE coalesce(upload_name, '') = ''
 UNION SELECT 'request', request_id, 'missing_eye' FROM prediction_requests
 WHERE regexp_matches(diagnostic_text, '[^\pZ\t-\r\x85]') AND coalesce(eye, '') NOT IN ('left', 'right')

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,11 @@ class Location:
         """The absolute path with its scheme, not percent-encoded."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The same place as ``pyarrow.fs`` names it, for tasks, which cannot reach Hadoop from Python."""
+        return re.sub(r"^s3a:", "s3:", quote(self.uri, safe=":/@"))
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

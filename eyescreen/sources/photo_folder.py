@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,7 +40,7 @@ def _is_passed_over(path: str, size: int) -> bool:
 
 def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file that Spark's file sources silently skip. The subfolders are listed by tasks."""
-    uri = re.sub(r"^s3a:", "s3:", quote(Location(spark, folder).uri, safe=":/@"))
+    uri = Location(spark, folder).arrow_uri
     ship_package(spark)
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
