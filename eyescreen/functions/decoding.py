@@ -10,6 +10,7 @@ import io
 import struct
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 
@@ -44,21 +45,31 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(parts) for kind, parts in pieces.items()}
 
 
+@cache
+def _predictions() -> np.ndarray:
+    """What the filters from Sub to Paeth predict for each left and upper neighbour, all relative to the corner one."""
+    left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+    nearest = np.abs([up, left, left + up]).argmin(axis=0)
+    return np.array([left, up, (left + up) >> 1, nearest.choose([left, up, 0])], np.int16)
+
+
 def _unfiltered(residues: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """Undo the row filters. A pixel depends on its left and upper neighbours, so each diagonal is one step."""
     if filters[0] <= _UP and (filters == filters[0]).all():
         return residues if filters[0] == _NO_FILTER else residues.cumsum(int(filters[0] == _SUB), dtype=np.uint8)
     height, width, channels = residues.shape
-    framed = np.zeros((height + 1, width + 1, channels), np.int16)
+    framed = np.zeros((height + 1, width + 1, channels), np.int32)
     framed[1:, 1:] = residues
-    flat = framed.reshape(-1, channels)
+    # An unfiltered row is the same as its differences under the Sub filter.
+    plain = 1 + np.flatnonzero(filters == _NO_FILTER)
+    framed[plain, 1:] = np.diff(framed[plain], axis=1)
+    table, flat = _predictions(), framed.reshape(-1, channels)
+    origins = np.ravel_multi_index((np.maximum(filters, _SUB) - _SUB, 255, 255), table.shape)[:, None]
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start, stop = (top + 1) * width + diagonal + 2, bottom * width + diagonal + 3
-        here, left, up, corner = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
-        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, corner))
-        here += filters[top:bottom, None].choose([0, left, up, (left + up) >> 1, paeth])
+        start, stop = top * width + diagonal, (bottom - 1) * width + diagonal + 1
+        corner, up, left, here = [flat[start + ahead : stop + ahead : width] for ahead in (0, 1, width + 1, width + 2)]
+        here += corner + table.take((left - corner) * table.shape[2] + (up - corner) + origins[top:bottom])
         here &= 0xFF
     return framed[1:, 1:].astype(np.uint8)
 

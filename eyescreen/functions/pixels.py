@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,9 @@ _LUMA = (114, 587, 299)
 _BESIDE, _CORNER = 29_289, 70_711
 # Rounds halves up even where floating point leaves a value a hair below one half.
 _HALF = 0.500001
+# Work is done in pieces that stay in the processor's cache.
+_PIXELS_PER_STACK = 32_768
+_ROWS_PER_BAND = 32
 
 # The flipped and turned copies that widen a training set. Turns are clockwise.
 VARIANTS = {
@@ -33,16 +38,33 @@ VARIANTS = {
 }
 
 
+def in_stacks(measure: Callable[[np.ndarray], np.ndarray], photos: Sequence[np.ndarray]) -> np.ndarray:
+    """One row per photo from a measure of stacked photos. Small photos of equal size are measured together."""
+    by_shape, rows = defaultdict(list), {}
+    for position, photo in enumerate(photos):
+        by_shape[photo.shape].append(position)
+    for (height, width, _), positions in by_shape.items():
+        step = max(1, _PIXELS_PER_STACK // (height * width))
+        for start in range(0, len(positions), step):
+            stacked = positions[start : start + step]
+            rows.update(zip(stacked, measure(np.stack([photos[position] for position in stacked])), strict=True))
+    return np.stack([rows[position] for position in range(len(photos))])
+
+
+def _counts_per_photo(values: np.ndarray, slots: int) -> np.ndarray:
+    return np.array([np.bincount(photo.ravel(), minlength=slots) for photo in values], float)
+
+
 def grayscale(pixels: np.ndarray) -> np.ndarray:
-    """One byte of luma per pixel."""
+    """One byte of luma per pixel, of a photo or a stack."""
     return ((pixels @ np.array(_LUMA, np.int32) + 500) // 1000).astype(np.uint8)
 
 
-def colour_histogram(pixels: np.ndarray, bins: int = COLOUR_BINS) -> np.ndarray:
+def colour_histograms(stack: np.ndarray, bins: int = COLOUR_BINS) -> np.ndarray:
     """Equally wide bins for blue, then green, then red; each channel's counts are scaled to Euclidean length 1."""
-    slots = (pixels.astype(np.uint16) * bins >> 8) + np.arange(3, dtype=np.uint16) * bins
-    counts = np.bincount(slots.ravel(), minlength=3 * bins).reshape(3, bins).astype(float)
-    return (counts / np.sqrt((counts * counts).sum(axis=1, keepdims=True))).ravel()
+    slots = (stack.astype(np.uint16) * bins >> 8) + np.arange(3, dtype=np.uint16) * bins
+    counts = _counts_per_photo(slots, 3 * bins).reshape(-1, 3, bins)
+    return (counts / np.sqrt((counts * counts).sum(axis=2, keepdims=True))).reshape(-1, 3 * bins)
 
 
 def _uniform_code(pattern: int) -> int:
@@ -53,43 +75,61 @@ def _uniform_code(pattern: int) -> int:
 _UNIFORM_CODES = np.array([_uniform_code(pattern) for pattern in range(256)], np.uint8)
 
 
-def texture_histogram(pixels: np.ndarray) -> np.ndarray:
-    """The shares of the uniform local binary patterns with eight points at radius 1; outside the photo is black.
+def texture_histograms(stack: np.ndarray) -> np.ndarray:
+    """The shares of the uniform local binary patterns with eight points at radius 1; outside a photo is black.
 
     See Ojala, Pietikäinen and Mäenpää, IEEE TPAMI 24(7), 2002. The diagonal points are interpolated in integers, so
     a flat region is an exact tie on every machine.
     """
-    height, width, _ = pixels.shape
-    framed = np.zeros((height + 2, width + 2), np.int32)
-    framed[1:-1, 1:-1] = centre = grayscale(pixels)
+    count, height, width, _ = stack.shape
+    framed = np.zeros((count, height + 2, width + 2), np.int32)
+    framed[:, 1:-1, 1:-1] = centre = grayscale(stack)
     circle = [(0, 1), (0, 2), (1, 2), (2, 2), (2, 1), (2, 0), (1, 0), (0, 0)]
-    rises = [framed[y : y + height, x : x + width] - centre for y, x in circle]
-    patterns = np.zeros((height, width), np.uint8)
+    rises = [framed[:, y : y + height, x : x + width] - centre for y, x in circle]
+    patterns = np.zeros_like(centre)
     for point, rise in enumerate(rises):
         if point % 2:
             rise = _BESIDE * (rises[point - 1] + rises[(point + 1) % 8]) + _CORNER * rise
         patterns |= (rise >= 0).view(np.uint8) << point
-    return np.bincount(_UNIFORM_CODES[patterns.ravel()], minlength=TEXTURE_WIDTH) / (patterns.size + 1e-6)
+    return _counts_per_photo(_UNIFORM_CODES[patterns], TEXTURE_WIDTH) / (height * width + 1e-6)
 
 
 @lru_cache(maxsize=64)
-def _linear_weights(source: int, target: int) -> tuple[np.ndarray, np.ndarray]:
+def _linear_weights(source: int) -> tuple[np.ndarray, np.ndarray]:
     """The source positions that bilinear resizing reads along one axis, and each target position's weights on them."""
-    centres = np.clip((np.arange(target) + 0.5) * source / target - 0.5, 0, source - 1)
+    centres = np.clip((np.arange(TENSOR_SIZE) + 0.5) * source / TENSOR_SIZE - 0.5, 0, source - 1)
     used = np.union1d(np.floor(centres), np.ceil(centres)).astype(int)
     return used, np.maximum(0, 1 - abs(used - centres[:, None]))
 
 
-def tensor(pixels: np.ndarray, size: int = TENSOR_SIZE) -> np.ndarray:
-    """A network's input: ``size x size x 3`` as red, green, blue, resized bilinearly to bytes and standardised."""
-    rows, down = _linear_weights(pixels.shape[0], size)
-    columns, across = _linear_weights(pixels.shape[1], size)
-    stretched = (across @ pixels[rows[:, None], columns, ::-1].astype(float)).reshape(len(rows), size * 3)
-    values = down @ (stretched + _HALF)
-    np.floor(values, out=values)
-    values -= np.tile(np.multiply(CHANNEL_MEANS, 255), size)
-    values *= np.tile(1 / np.multiply(CHANNEL_DEVIATIONS, 255), size)
-    return values.reshape(size, size, 3)
+@lru_cache(maxsize=64)
+def _banded_weights(source: int) -> list[tuple[slice, np.ndarray]]:
+    """The same weights per band of target positions, without the zeros on either side."""
+    bands = np.split(_linear_weights(source)[1], TENSOR_SIZE // _ROWS_PER_BAND)
+    spans = [slice(read[0], read[-1] + 1) for read in (np.flatnonzero(band.any(axis=0)) for band in bands)]
+    return [(span, band[:, span].copy()) for span, band in zip(spans, bands, strict=True)]
+
+
+def tensor(pixels: np.ndarray, block: int = 1) -> np.ndarray:
+    """A network's input: ``224 x 224 x 3`` as red, green, blue, resized bilinearly to bytes and standardised.
+
+    With ``block``, a divisor of 32, squares of that side are averaged as each band of rows is resized, so the full
+    tensor is never built.
+    """
+    height, width, _ = pixels.shape
+    (rows, _), (columns, across) = _linear_weights(height), _linear_weights(width)
+    lines = pixels[rows][:, columns, ::-1].swapaxes(1, 2).reshape(-1, len(columns))
+    stretched = ((lines + _HALF) @ across.T).reshape(len(rows), 3 * TENSOR_SIZE)
+    ones, bands = np.ones(block), []
+    for span, down in _banded_weights(height):
+        band = down @ stretched[span]
+        np.floor(band, out=band)
+        bands.append(band if block == 1 else (ones @ band.reshape(-1, block, band.shape[1])).reshape(-1, block) @ ones)
+    side, full_scale = TENSOR_SIZE // block, 255 * block**2
+    values = np.concatenate(bands).reshape(side, 3, side)
+    values -= np.multiply(CHANNEL_MEANS, full_scale)[:, None]
+    values /= np.multiply(CHANNEL_DEVIATIONS, full_scale)[:, None]
+    return values.swapaxes(1, 2)
 
 
 @lru_cache(maxsize=64)

@@ -14,10 +14,15 @@ HISTOGRAM_WIDTH = pixels.COLOUR_WIDTH + pixels.TEXTURE_WIDTH
 
 
 class Network(Protocol):
-    """A feature network: any picklable object that maps ``n x 224 x 224 x 3`` tensors to ``n x width`` values."""
+    """A feature network: any picklable object that maps ``n x 224 x 224 x 3`` tensors to ``n x width`` values.
+
+    ``block`` is 1 for such a network. One that starts by averaging squares of pixels can give their side instead,
+    and is then handed the smaller tensor of those averages.
+    """
 
     width: int
     batch_size: int
+    block: int
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray: ...
 
@@ -25,12 +30,13 @@ class Network(Protocol):
 def embeddings(network: Network, photos: Sequence[np.ndarray]) -> np.ndarray:
     """Run a network over photos. A tensor takes over a megabyte, so only one batch of them exists at a time."""
     batches = (photos[start : start + network.batch_size] for start in range(0, len(photos), network.batch_size))
-    return np.concatenate([network(np.stack([pixels.tensor(photo) for photo in batch])) for batch in batches])
+    tensors = (np.stack([pixels.tensor(photo, network.block) for photo in batch]) for batch in batches)
+    return np.concatenate([network(batch) for batch in tensors])
 
 
 def histograms(photos: Sequence[np.ndarray]) -> np.ndarray:
     """Each photo's colour histogram followed by its texture histogram."""
-    return np.stack([np.concatenate([pixels.colour_histogram(p), pixels.texture_histogram(p)]) for p in photos])
+    return np.hstack([pixels.in_stacks(each, photos) for each in (pixels.colour_histograms, pixels.texture_histograms)])
 
 
 @dataclass(frozen=True)

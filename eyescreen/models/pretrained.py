@@ -46,6 +46,8 @@ class OnnxImageNetwork(_OnnxModel):
     It may take its channels first or last. If it ends in a feature map, that map is averaged over its positions.
     """
 
+    block = 1
+
     def __init__(self, model: bytes, batch_size: int = 16):
         super().__init__(model)
         fixed_batch, first_axis = self._input_shape[:2]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -24,6 +25,7 @@ PIXEL = "pixel"
 # The saved network averages blocks of 8 x 8 pixels, and looks at patches of 4 x 4 blocks.
 _BLOCK = 8
 _PATCH = 4
+_UNITS_PER_SLICE = 512
 
 
 class VectorClassifier(Protocol):
@@ -45,21 +47,28 @@ class PatchNetwork:
 
     weights: np.ndarray
     biases: np.ndarray
-    batch_size = 1
+    batch_size = 32
+    block = _BLOCK
 
     @property
     def width(self) -> int:
         return len(self.biases)
 
-    def __call__(self, tensors: np.ndarray) -> np.ndarray:
-        count, size = tensors.shape[:2]
-        blocks, patches = size // _BLOCK, size // _BLOCK // _PATCH
-        bands = tensors.reshape(count, blocks, _BLOCK, size * 3).sum(axis=2)
-        pooled = np.full(_BLOCK, _BLOCK**-2) @ bands.reshape(-1, _BLOCK, 3)
-        inputs = pooled.reshape(count, patches, _PATCH, patches, -1).swapaxes(2, 3).reshape(count, patches**2, -1)
-        responses = inputs @ self.weights
-        responses += self.biases
-        return np.maximum(responses, 0, out=responses).mean(axis=1)
+    @cached_property
+    def _slices(self) -> list[np.ndarray]:
+        """The weights, with the biases as those of a further input that is always 1."""
+        affine = np.vstack([self.weights, self.biases])
+        return [affine[:, first : first + _UNITS_PER_SLICE].copy() for first in range(0, self.width, _UNITS_PER_SLICE)]
+
+    def __call__(self, blocks: np.ndarray) -> np.ndarray:
+        count, across = len(blocks), blocks.shape[1] // _PATCH
+        patches = blocks.reshape(count, across, _PATCH, across, -1).swapaxes(2, 3).reshape(count, across**2, -1)
+        average, means = np.full(across**2, across**-2), []
+        for inputs in np.pad(patches, [(0, 0), (0, 0), (0, 1)], constant_values=1):
+            for weights in self._slices:
+                responses = inputs @ weights
+                means.append(average @ responses.clip(0, np.inf, out=responses))
+        return np.concatenate(means).reshape(count, self.width)
 
 
 @dataclass(frozen=True)

@@ -55,11 +55,11 @@ def embedding(network: Network, name: str = "embedding") -> Measure:
 
 
 def colour_histogram(name: str = "colour", bins: int = pixels.COLOUR_BINS) -> Measure:
-    return vector_measure(name, lambda photos: np.stack([pixels.colour_histogram(photo, bins) for photo in photos]))
+    return vector_measure(name, partial(pixels.in_stacks, partial(pixels.colour_histograms, bins=bins)))
 
 
 def texture_histogram(name: str = "texture") -> Measure:
-    return vector_measure(name, lambda photos: np.stack([pixels.texture_histogram(photo) for photo in photos]))
+    return vector_measure(name, partial(pixels.in_stacks, pixels.texture_histograms))
 
 
 def size() -> Measure:

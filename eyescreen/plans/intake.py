@@ -33,10 +33,10 @@ def upload_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.select("slot", "form_id", "stored_name").distinct()
 
 
-def upload_store_upsert(spark: SparkSession, data_dir: str, uploads: str | None = None) -> DataFrame:
-    """Apply the uploads of all requests and accepted submissions to the store at ``uploads``, and read it back."""
+def upload_store_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the uploads of all requests and accepted submissions to the store at ``output``, and read it back."""
     submissions, requests, codes = _forms(spark, data_dir)
-    store = UploadStore(spark, uploads or scratch_path(spark, "uploads"))
+    store = UploadStore(spark, output or scratch_path(spark, "uploads"))
     donated = intake.submission_uploads(intake.verified(submissions, codes))
     store.upsert(donated.unionByName(intake.request_uploads(requests)))
     return store.files_with_counts()

@@ -48,20 +48,20 @@ def serve_requests(requests: DataFrame, models: ServingModels, word_vectors: Dat
     return answers.select("request_id", "stored_name", "status", "model_name", *_PREDICTION)
 
 
-def classify_requests(spark: SparkSession, data_dir: str, uploads: str | None = None) -> DataFrame:
-    """Answer all prediction requests, keeping their uploads in the store at ``uploads``."""
+def classify_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer all prediction requests, keeping their uploads in the store at ``output``."""
     return serve_requests(
         read_table(spark, data_dir, "prediction_requests"),
         saved_models(spark, data_dir),
         read_table(spark, data_dir, "word_vectors"),
-        UploadStore(spark, uploads or scratch_path(spark, "uploads")),
+        UploadStore(spark, output or scratch_path(spark, "uploads")),
     )
 
 
-def classify_requests_by_pixels(spark: SparkSession, data_dir: str, uploads: str | None = None) -> DataFrame:
+def classify_requests_by_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every request's upload, and classify from raw pixels those that carry no diagnosis."""
     requests = read_table(spark, data_dir, "prediction_requests")
-    UploadStore(spark, uploads or scratch_path(spark, "uploads")).upsert(request_uploads(requests))
+    UploadStore(spark, output or scratch_path(spark, "uploads")).upsert(request_uploads(requests))
     classifier = saved_models(spark, data_dir).classifiers[PIXEL]
     answers = inference.answer_undiagnosed_requests(requests, classifier, PixelFeatures())
     return answers.select("request_id", "stored_name", "status", "class_index", "class_name", inference.confidence())

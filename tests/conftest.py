@@ -5,7 +5,7 @@ import pytest
 
 from eyescreen.operators.joins import BROADCAST_LIMIT_SETTING
 from eyescreen.runtime import build_session
-from tests import awkward_tables
+from tests import awkward_tables, brute_force
 from tests.helpers import setting, write_tables
 
 
@@ -59,8 +59,32 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Runs a test once on the paths for small data and once on those for large data."""
+    if request.param == "large":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from merging small shuffles into one partition."""
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
+
+
+@pytest.fixture(scope="session")
+def pixels_of():
+    """The pixels that each readable photo file of the awkward tables was made from."""
+    return {content: pixels for content, pixels in awkward_tables.photo_files() if pixels is not None}
+
+
+@pytest.fixture(scope="session")
+def plain_models():
+    """The awkward tables' models, computed without Spark."""
+    return brute_force.Models(**awkward_tables.fixed_tables())
+
+
+@pytest.fixture(scope="session")
+def features_of(pixels_of, plain_models):
+    return {content: plain_models.features(pixels) for content, pixels in pixels_of.items()}

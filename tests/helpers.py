@@ -1,16 +1,20 @@
 """Building small input tables and comparing results."""
 
+import itertools
 import math
 import struct
 import zlib
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from eyescreen.sources.filesystem import Location
 from eyescreen.sources.inputs import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -34,12 +38,15 @@ _DUCKDB_TYPES = {
 }
 
 
+def _arrow_table(name, rows):
+    fields = [field.split() for field in SCHEMAS[name].split(", ")]
+    return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
+
+
 def write_rows(path, name, rows):
     """Write dicts as one Parquet file with the schema of an input table; fields that are left out are null."""
-    fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(_arrow_table(name, rows), path)
 
 
 def write_tables(folder, **tables):
@@ -142,3 +149,34 @@ def encode_png(samples, filters=(0,), palette=None, chunk_size=50):
             png_chunk(b"IEND", b""),
         ]
     )
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_commit(number):
+    """Let a job finish ``number`` commits; any later one is stopped with its files written but not yet visible."""
+    begun, rename = itertools.count(), Location.rename
+
+    def rename_or_stop(draft, marker):
+        if next(begun) >= number:
+            raise Stopped
+        rename(draft, marker)
+
+    with mock.patch.object(Location, "rename", rename_or_stop), pytest.raises(Exception) as failure:
+        yield
+    assert failure.type is Stopped or Stopped.__name__ in str(failure.value)
+
+
+def frame_of(spark, name, rows):
+    """Dicts as a DataFrame with the schema of an input table."""
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
+def write_files(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content or b"")
+    return str(folder)
