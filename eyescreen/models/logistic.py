@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 _MAX_STEPS = 100
 # A model has converged when a further step would lower its mean log loss by less than this.
-_TOLERANCE = 1e-16
+_TOLERANCE = 1e-14
 
 
 def _by_model(vectors: Mapping[str, np.ndarray], model: Column) -> Column:
@@ -60,25 +60,28 @@ class LogisticModels:
         return 1 / (1 + F.exp(-self.margin(model)))
 
 
-def _evaluate(counts: DataFrame, features: Sequence[str], points: Mapping[str, np.ndarray]) -> list[Row]:
-    """One row per model: its loss, gradient and information matrix at the given coefficients."""
+def _evaluator(counts: DataFrame, features: Sequence[str]) -> Callable[[Mapping[str, np.ndarray]], list[Row]]:
+    """A function from coefficients by model to one row per model, with its loss, gradient and information matrix."""
     terms = ["1d", *(f"double(`{name}`)" for name in features)]
-    gradient = ", ".join(f"sum((positives * q - negatives * p) * {term})" for term in terms)
-    information = ", ".join(f"sum((positives + negatives) * p * q * {a} * {b})" for a in terms for b in terms)
-    return (
-        counts.withColumn("z", _margin(_by_model(points, F.col("model")), features))
-        .where("z IS NOT NULL")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS p", "1 / (1 + exp(z)) AS q")
-        .groupBy("model")
-        .agg(
-            F.expr("sum(positives) AS positives"),
-            F.expr("sum(negatives) AS negatives"),
-            summed_log_loss("z").alias("loss"),
-            F.expr(f"array({gradient}) AS gradient"),
-            F.expr(f"array({information}) AS information"),
-        )
-        .collect()
-    )
+    residual, weight = "positives / (1 + exp(z)) - negatives / (1 + exp(-z))", "(positives + negatives) / (2 + 2 * cosh(z))"
+    gradient = ", ".join(f"sum(residual * {term})" for term in terms)
+    information = ", ".join(f"sum(weight * {min(a, b)} * {max(a, b)})" for a in terms for b in terms)
+    sums = [
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(negatives) AS negatives"),
+        summed_log_loss("z").alias("loss"),
+        F.expr(f"array({gradient}) AS gradient"),
+        F.expr(f"array({information}) AS information"),
+    ]
+    model, margin = F.col("model"), " + ".join(f"point[{number}] * {term}" for number, term in enumerate(terms))
+    usable = counts.select("model", "positives", "negatives", *features).dropna()
+
+    def evaluate(points: Mapping[str, np.ndarray]) -> list[Row]:
+        rows = usable.withColumn("point", _by_model(points, model)).selectExpr("*", f"{margin} AS z")
+        totals = rows.selectExpr("*", f"{residual} AS residual", f"{weight} AS weight").groupBy(model).agg(*sums)
+        return [row for row in totals.collect() if row.model in points and row.positives and row.negatives]
+
+    return evaluate
 
 
 def _inverse(information: np.ndarray) -> np.ndarray:
@@ -95,15 +98,13 @@ def fit_logistic_models(counts: DataFrame, names: Sequence[str], features: Seque
     A row of ``counts`` names its ``model`` and stands for ``positives`` and ``negatives`` with the same features;
     it is read once per step, so it should be materialized. A model whose rows lack either outcome is left out.
     """
-    size = len(features) + 1
+    size, evaluate = len(features) + 1, _evaluator(counts, features)
     trials = {name: np.zeros(size) for name in names}
     best, best_loss, errors = {}, {}, {}
     for _ in range(_MAX_STEPS):
         tried, trials = trials, {}
-        for row in _evaluate(counts, features, tried):
+        for row in evaluate(tried):
             name = row.model
-            if not (row.positives and row.negatives):
-                continue
             if row.loss > best_loss.get(name, math.inf) * (1 + 1e-12):
                 trials[name] = (tried[name] + best[name]) / 2
                 continue

@@ -73,4 +73,5 @@ def every_combination(spark: SparkSession, **values: Sequence) -> DataFrame:
 def with_every_group(summary: DataFrame, counts: Sequence[str], **values: Sequence) -> DataFrame:
     """Complete a summary with the groups that had no rows: their ``counts`` are 0 and their other columns null."""
     groups = every_combination(summary.sparkSession, **values)
-    return groups.join(summary, list(values), "left").fillna(0, subset=list(counts))
+    # The summary has at most one row for each of these fixed groups.
+    return groups.join(F.broadcast(summary), list(values), "left").fillna(0, subset=list(counts))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eyescreen.functions.labels import position_in
 from eyescreen.functions.numbers import ratio_or_zero
 from eyescreen.operators.joins import with_every_group
+from eyescreen.runtime import materialize, partition_count
 
 OVERALL = "overall"
 SCORES = ("precision_score", "recall_score", "f1_score")
@@ -33,13 +34,15 @@ def roc_auc_of_counts(counts: DataFrame, score: Column | str, *keys: str) -> Dat
     Equal scores count half, and the area is null without both outcomes. The distinct scores are cut into ranges that
     are ranked side by side and then merged, so no task sorts a whole group even if every score is different.
     """
-    per_score = (
+    per_score = materialize(
         counts.withColumn("_score", F.col(score) if isinstance(score, str) else score)
         .groupBy(*keys, "_score")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-        .where("_score IS NOT NULL")
-        .repartitionByRange(*keys, "_score")
-        .withColumns({"_range": F.spark_partition_id(), "wins": F.col("positives") * (F.col("negatives") / 2)})
+    )
+    if partition_count(per_score) > 1:
+        per_score = per_score.repartitionByRange(*keys, "_score")
+    per_score = per_score.where("_score IS NOT NULL").selectExpr(
+        "*", "spark_partition_id() AS _range", "positives * (negatives / 2) AS wins"
     )
     per_range = _merged_in_order(per_score, [*keys, "_range"], "_score")
     return _merged_in_order(per_range, keys, "_range").selectExpr(

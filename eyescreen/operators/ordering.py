@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eyescreen.runtime import materialize
+from eyescreen.runtime import materialize, partition_count
 
 # monotonically_increasing_id holds the partition number above this bit and the row number below it.
 _PARTITION_SHIFT = 33
@@ -43,23 +43,25 @@ def with_position(rows: DataFrame, name: str, *order: Column | str, start: int =
 
     Each range of the sort numbers its own rows and adds the sizes of the ranges before it.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PARTITION_SHIFT).cast("int")
-    partition_count = ordered.rdd.getNumPartitions()
-    sizes = dict(ordered.groupBy(partition).count().collect()) if partition_count > 1 else {}
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(partition_count)), initial=start))
+    rows = materialize(rows)
+    ordered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    if partition_count(rows) <= 1:
+        return ordered.withColumn(name, (F.col(name) + start).cast("int"))
+    ordered, partition = materialize(ordered), F.shiftright(name, _PARTITION_SHIFT).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(partition_count(ordered))), initial=start))
     within_partition = F.col(name).bitwiseAND(2**_PARTITION_SHIFT - 1)
     return ordered.withColumn(name, (F.get(F.lit(offsets), partition) + within_partition).cast("int"))
 
 
 def lowest_rows(rows: DataFrame, id_column: str, count: int, direct_rows: int = 5_000_000) -> DataFrame:
-    """The ``count`` rows with the lowest values of a unique integer id.
+    """The ``count`` rows of a scan with the lowest values of a unique integer id.
 
-    A plain top-k sends ``count`` rows of every partition to one task. So a table of more than ``direct_rows`` is
-    first cut at a quantile that is certain to lie above the wanted ids; each cut shrinks it a few hundred times and
-    is pushed down to the scan.
+    A plain top-k sends ``count`` rows of every partition to one task. Where those could be more than ``direct_rows``,
+    the table is first cut at a quantile that is certain to lie above the wanted ids; each cut shrinks it a few hundred
+    times and is pushed down to the scan.
     """
-    total = rows.count()
+    total = rows.count() if partition_count(rows.select(id_column)) * count > direct_rows else 0
     while total > max(direct_rows, 2 * count):
         [quantile] = rows.approxQuantile(id_column, [count / total + 2 * _QUANTILE_ERROR], _QUANTILE_ERROR)
         highest_kept = min(int(math.nextafter(quantile, math.inf)), 2**63 - 1)

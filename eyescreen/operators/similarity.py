@@ -9,6 +9,7 @@ best few per query leave the task. A crowded cell becomes many tiles, and no pai
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,9 +17,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from eyescreen.functions.arrow import to_matrix, to_vectors
@@ -26,6 +27,7 @@ from eyescreen.operators.joins import join_lookup
 from eyescreen.runtime import materialize, share_model, ship_package, side_by_side
 
 DECIMALS = 6
+_MATCHES = pa.schema({"query_id": "int64", "group": "string", "candidate_id": "int64", "similarity": "float64"})
 
 # All centres together are broadcast; with 2,082 values each this many take 136 MB. Beyond it, cells grow instead.
 _MAX_CELLS = 8192
@@ -62,10 +64,12 @@ class _Cells:
     sizes: np.ndarray | None = None
     radii: np.ndarray | None = None
 
-    def place(self, vectors: np.ndarray) -> list[dict]:
+    def place(self, vectors: np.ndarray) -> list[tuple]:
+        """Each candidate's cell, its distance from the centre, and a digest that it shares with its copies."""
         cosines = vectors @ self.centres.T
         cells, distances = self.numbers[cosines.argmax(axis=1)], _chord(cosines.max(axis=1))
-        return [{"cell": cell, "distance": distance} for cell, distance in zip(cells, distances, strict=True)]
+        digests = (hashlib.sha256(c.tobytes() + v.tobytes()).digest() for c, v in zip(cells, vectors, strict=True))
+        return list(zip(cells, distances, digests, strict=True))
 
     def nearest(self, vectors: np.ndarray, probes: int, wanted: int) -> list[np.ndarray]:
         """The ``probes`` nearest cells of each query, and more until they hold ``wanted`` candidates."""
@@ -133,21 +137,20 @@ def _learn_cells(candidates: DataFrame, cell_size: int) -> dict[str, _Cells]:
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query and ties go to the lowest id, so a copy after the k-th can never place."""
-    keyed = candidates.withColumn("copy_of", F.concat_ws(":", "group", F.xxhash64("vector"), F.hash("vector")))
     # Spark applies this rank's limit in each task before the shuffle.
-    ranked = keyed.select("copy_of", "id", F.row_number().over(Window.partitionBy("copy_of").orderBy("id")).alias("nth"))
-    last_useful = materialize(ranked.where(F.col("nth") == k).selectExpr("copy_of", "id AS last_useful"))
-    marked = join_lookup(keyed, last_useful, "copy_of", spread_by="id")
-    return marked.where("last_useful IS NULL OR id <= last_useful").select(candidates.columns)
+    nth = F.row_number().over(Window.partitionBy("digest").orderBy("id")).alias("nth")
+    last_useful = materialize(candidates.select("digest", F.col("id").alias("last_useful"), nth).where(f"nth = {k}"))
+    marked = join_lookup(candidates, last_useful, "digest", spread_by="id")
+    return marked.where("last_useful IS NULL OR id <= last_useful").select(candidates.columns).drop("digest")
 
 
 def _build_index(candidates: DataFrame, k: int, cell_size: int) -> tuple[DataFrame, dict[str, _Cells]]:
     """The candidates with their ``cell``, and the cells that are not empty."""
-    spark = candidates.sparkSession
-    useful = _without_surplus_copies(materialize(candidates), k)
-    index = _learn_cells(useful, cell_size)
-    place = _ask_cells(spark, index, _Cells.place, "struct<cell: int, distance: double>")
-    placed = materialize(useful.withColumn("place", place).select("id", "vector", "place.*"))
+    candidates = materialize(candidates)
+    index = _learn_cells(candidates, cell_size)
+    place = _ask_cells(candidates.sparkSession, index, _Cells.place, "cell int, distance double, digest binary")
+    placed = materialize(candidates.withColumn("place", place).select("id", "vector", "place.*"))
+    placed = _without_surplus_copies(placed, k)
     extents = {row.cell: row[1:] for row in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()}
     for group, cells in index.items():
         used = np.isin(cells.numbers, list(extents))
@@ -158,7 +161,7 @@ def _build_index(candidates: DataFrame, k: int, cell_size: int) -> tuple[DataFra
 
 def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not (queries.num_rows and candidates.num_rows):
-        return pa.schema({"query_id": pa.int64(), "candidate_id": pa.int64(), "similarity": pa.float64()}).empty_table()
+        return _MATCHES.empty_table()
     candidates, count = candidates.sort_by("id"), candidates.num_rows
     cosines = _unit(to_matrix(queries["vector"])) @ _unit(to_matrix(candidates["vector"])).T
     steps = np.rint(cosines * 10**DECIMALS)
@@ -167,36 +170,34 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table(
         {
             "query_id": np.repeat(np.asarray(queries["id"]), k),
+            "group": pa.repeat(queries["group"][0], best.size),
             "candidate_id": np.asarray(candidates["id"])[best].ravel(),
             "similarity": np.take_along_axis(steps, best, axis=1).ravel() / 10**DECIMALS,
         }
     )
 
 
-def _pieces(rows: DataFrame, tile_size: int) -> Column:
-    """Into how many pieces the rows of each ``cell`` must be cut."""
-    counts = dict(rows.groupBy("cell").count().collect())
+def _pieces(counts: Mapping[int, int], tile_size: int) -> Column:
+    """Into how many pieces the rows of each ``cell`` must be cut, given their number."""
     pieces = [math.ceil(counts.get(cell, 0) / tile_size) for cell in range(max(counts, default=0) + 1)]
     return F.coalesce(F.get(F.from_json(F.lit(str(pieces)), "array<int>"), "cell"), F.lit(0))
 
 
-def _search(routed: DataFrame, placed: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Each query's best candidates in each tile of its ``cells``."""
-    probes = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    query_pieces, candidate_pieces = _pieces(probes, tile_size), _pieces(placed, tile_size)
+def _search(routed: DataFrame, placed: DataFrame, index: Mapping[str, _Cells], k: int, tile_size: int) -> DataFrame:
+    """Each query's best candidates in each tile of its ``cells``.
 
-    def tiled(rows: DataFrame, own: str, own_pieces: Column, other: str, other_pieces: Column):
-        pieces = rows.where(other_pieces > 0).withColumn(own, F.pmod(F.hash("id"), own_pieces))
-        return pieces.withColumn(other, F.explode(F.sequence(F.lit(0), other_pieces - 1))).groupBy("cell", "row", "column")
+    A cell's queries are cut into rows and its candidates into columns; each side is copied along the other.
+    """
+    probes = routed.select("id", "group", "vector", F.explode("cells").alias("cell"))
+    sizes = {number: size for cells in index.values() for number, size in zip(cells.numbers, cells.sizes, strict=True)}
+    pieces = {"row": _pieces(dict(probes.groupBy("cell").count().collect()), tile_size), "column": _pieces(sizes, tile_size)}
 
-    return (
-        tiled(probes, "row", query_pieces, "column", candidate_pieces)
-        .cogroup(tiled(placed, "column", candidate_pieces, "row", query_pieces))
-        .applyInArrow(
-            lambda queries, candidates: _best_in_tile(queries, candidates, k),
-            "query_id bigint, candidate_id bigint, similarity double",
-        )
-    )
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        cut = side.where(pieces[other] > 0).withColumn(own, F.pmod(F.xxhash64("id"), pieces[own]).cast("int"))
+        return cut.withColumn(other, F.explode(F.sequence(F.lit(0), pieces[other] - 1))).groupBy("cell", *pieces)
+
+    tiles = tiled(probes, "row", "column").cogroup(tiled(placed, "column", "row"))
+    return tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, k), from_arrow_schema(_MATCHES))
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -220,12 +221,12 @@ def nearest_neighbours(
 
     nearest = _ask_cells(spark, index, lambda cells, vectors: cells.nearest(vectors, settings.probes, k), "array<int>")
     routed = materialize(queries.withColumn("cells", nearest))
-    best = _top(_search(routed, placed, k, settings.tile_size), k)
+    best = _top(_search(routed, placed, index, k, settings.tile_size), k)
     if exact and any(len(cells.numbers) > settings.probes for cells in index.values()):
         best = materialize(best)
         bars = best.where(F.col("match_rank") == k).selectExpr("query_id AS id", "similarity")
         reachable = _ask_cells(spark, index, _Cells.within_reach, "array<int>", "similarity")
         rerouted = routed.join(bars.hint("merge"), "id").withColumn("cells", F.array_except(reachable, "cells"))
-        more = _search(materialize(rerouted.where(F.size("cells") > 0)), placed, k, settings.tile_size)
+        more = _search(materialize(rerouted.where(F.size("cells") > 0)), placed, index, k, settings.tile_size)
         best = _top(best.drop("match_rank").unionByName(more), k)
-    return best.join(queries.selectExpr("id AS query_id", "group").hint("merge"), "query_id")
+    return best

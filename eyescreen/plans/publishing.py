@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import LETTERS, TOTALS, total_of
 from eyescreen.operators.cohort import flag_totals
-from eyescreen.operators.exams import patients_of_records, typed
+from eyescreen.operators.exams import PATIENT_FACTS, patients_of_records, typed
 from eyescreen.plans.cohort import patient_table
 from eyescreen.runtime import in_parallel, materialize, scratch_path
 from eyescreen.sources.exam_csv import read_exam_csv
@@ -60,7 +60,8 @@ def read_published(store: SummaryStore, names: Iterable[str]) -> DataFrame:
 
 def publish_cohort_statistics(spark: SparkSession, folder: str, store: SummaryStore) -> DataFrame:
     """The main batch job: from the exam CSV files below a folder to the four published tables, and back."""
-    records = typed(read_exam_csv(spark, folder))
+    # Parsing CSV costs more than all the rest, so it is done once for the two grains.
+    records = materialize(typed(read_exam_csv(spark, folder)).select("patient_id", "age_group", *PATIENT_FACTS))
     summaries = patient_summaries(patients_of_records(records))
     summaries[EXAM_DIAGNOSES_BY_AGE] = flag_totals(records, "age_group")
     publish(spark, summaries, store)

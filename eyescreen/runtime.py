@@ -28,6 +28,7 @@ Result = TypeVar("Result")
 
 # Below this many bytes per core, a Parquet scan may have fewer row groups than the cluster has cores.
 _BYTES_PER_CORE = 128 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 MAX_MODEL_BYTES = 2**30
 
 _setup_lock = threading.RLock()
@@ -71,7 +72,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    # Rows that turned out to fit one partition are declared so; grouping or sorting them then needs no shuffle.
+    return kept.coalesce(1) if partition_count(kept) == 1 else kept
+
+
+def partition_count(rows: DataFrame) -> int:
+    """The partitions of a scan or of materialized rows."""
+    return rows._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -90,6 +98,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
+def pack_small_files(files: DataFrame) -> DataFrame:
+    """Give each task of a file scan a fair amount of bytes. Spark gives it at most 32 files, however small they are."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, estimated_bytes(files) // _BYTES_PER_TASK))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import FLAGS
 from eyescreen.functions.names import percent_decoded
-from eyescreen.sources.inputs import BYTES_PER_TRIGGER, file_stream
+from eyescreen.runtime import pack_small_files
+from eyescreen.sources.inputs import BYTES_PER_TRIGGER, DOUBLED_QUOTES, file_stream
 
 # The fields of a record, in the order of the header. They are taken by position.
 FIELDS = (
@@ -25,9 +26,16 @@ FIELDS = (
 # Every field is text, so only a wrong number of fields can make Spark fill this column.
 _MALFORMED_LINE = "_malformed_line"
 _SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, _MALFORMED_LINE))
-_LINE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED_LINE}
-# With column pruning, Spark would count only the fields that a query uses.
-_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true", "columnPruning": "false", "recursiveFileLookup": "true"}
+_LINE_OPTIONS = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED_LINE}
+_FILE_OPTIONS = {
+    **_LINE_OPTIONS,
+    "header": "true",
+    "recursiveFileLookup": "true",
+    # With column pruning, Spark would count only the fields that a query uses.
+    "columnPruning": "false",
+    # The parser would otherwise set up a buffer of two megabytes for each file, and most files are far smaller.
+    "inputBufferSize": "16384",
+}
 
 
 def _marked(parsed: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
     A record with too few or too many fields is kept and marked. Empty fields are null, nothing is trimmed, and blank
     lines are skipped. Large files are split between tasks.
     """
-    return _marked(_with_source_file(spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS).csv(folder)))
+    return _marked(_with_source_file(pack_small_files(spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS).csv(folder))))
 
 
 def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:

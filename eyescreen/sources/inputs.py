@@ -39,6 +39,9 @@ SCHEMAS = {
     ),
 }
 
+# CSV in which a quote inside quotes is doubled. Without the second option, Spark drops NUL characters from such fields.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_TRIGGER = 64 * 2**30
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eyescreen.operators.joins import rows_with_keys
 from eyescreen.runtime import materialize
 from eyescreen.sources.commits import CommitFolder
+from eyescreen.sources.inputs import DOUBLED_QUOTES
 
 # The header of every log file.
 LOG_COLUMNS = (
@@ -24,9 +25,9 @@ LOG_COLUMNS = (
 
 # Standard CSV in which every text survives: quotes are doubled, and outer spaces and line breaks are kept.
 _CSV_OPTIONS = {
+    **DOUBLED_QUOTES,
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
