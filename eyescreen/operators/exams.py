@@ -47,6 +47,14 @@ def has_several_diagnoses() -> Column:
     return F.col("diagnosis_count") > 1
 
 
+def with_several_diagnoses(exams: DataFrame) -> DataFrame:
+    """The typed rows with more than one diagnosis.
+
+    Spark would push a plain filter below the typing and so read every flag twice; it cannot push a generator.
+    """
+    return exams.withColumn("_kept", F.explode(F.when(has_several_diagnoses(), F.lit([True])))).drop("_kept")
+
+
 def per_diagnosis(exams: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each typed row, once per ``diagnosis`` whose flag equals 1."""
     flagged = ", ".join(f"if({flag_of(letter)} = 1, '{letter}', NULL)" for letter in LETTERS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eyescreen.diagnoses import FLAGS
 from eyescreen.operators import associations, cohort
-from eyescreen.operators.exams import has_several_diagnoses, patients, per_diagnosis, typed
+from eyescreen.operators.exams import patients, per_diagnosis, typed, with_several_diagnoses
 from eyescreen.operators.ordering import with_position
 from eyescreen.sources.inputs import read_table
 
@@ -29,7 +29,7 @@ def exam_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_diagnosis_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exam rows with more than one diagnosis."""
-    return typed_exams(spark, data_dir).where(has_several_diagnoses())
+    return with_several_diagnoses(typed_exams(spark, data_dir))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from eyescreen.operators.exams import PATIENT_FACTS, typed
 from eyescreen.operators.ordering import nulls_last
 from eyescreen.operators.search import holds
 from eyescreen.plans.cohort import patient_table
-from eyescreen.runtime import materialize, scratch_path, spread
+from eyescreen.runtime import materialize, scratch_path
 from eyescreen.sources.exam_csv import parse_exam_files, read_exam_csv
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.tables import KeyedTable, Table
@@ -44,7 +44,7 @@ def ingest_exam_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the files in the ``exam_files`` table, with their ``file_id`` and ``exported_at``."""
-    files = spread(read_table(spark, data_dir, "exam_files").drop("file_name"))
+    files = read_table(spark, data_dir, "exam_files").drop("file_name")
     return typed_records(parse_exam_files(files), "file_id", "exported_at")
 
 

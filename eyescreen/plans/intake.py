@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eyescreen.operators import intake
-from eyescreen.runtime import scratch_path
+from eyescreen.runtime import scratch_path, side_by_side
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.submission_log import SubmissionLog
 from eyescreen.sources.upload_store import UploadStore
@@ -48,8 +48,12 @@ def take_in_submissions(submissions: DataFrame, codes: DataFrame, log: Submissio
     The photos go first, so that a stop never leaves a log line without its files.
     """
     accepted = intake.verified(submissions, codes)
-    store.upsert(intake.submission_uploads(accepted))
-    log.append(intake.log_entries(accepted))
+    unlogged, _ = side_by_side(
+        submissions.sparkSession,
+        lambda: log.unlogged(intake.log_entries(accepted)),
+        lambda: store.upsert(intake.submission_uploads(accepted)),
+    )
+    log.append(unlogged)
 
 
 def submission_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
 # Penalties can be compared only between models that have converged.
 _TUNING_ITERATIONS = 200
+# A lasso part in the penalty keeps features that only fit noise from collecting a share of the weights.
+_SPARSE_WEIGHTS = {"elasticNetParam": 0.3}
 
 
 def image_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     training = TrainingSet.of(histogram_examples(spark, data_dir).where("NOT held_out"), LETTERS, HISTOGRAMS, DEMOGRAPHICS)
 
     def ranked(kind: str) -> list[tuple]:
-        shares = dict(zip(training.layout.names, training.importances(training.fit(kind)), strict=True))
+        classifier = training.fit(kind, **(_SPARSE_WEIGHTS if kind == LOGISTIC_REGRESSION else {}))
+        shares = dict(zip(training.layout.names, training.importances(classifier), strict=True))
         order = sorted(shares, key=lambda feature: (-shares[feature], feature))
         return [(kind, feature, shares[feature], rank) for rank, feature in enumerate(order, start=1)]
 

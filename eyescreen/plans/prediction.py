@@ -12,7 +12,7 @@ from eyescreen.operators import inference, metrics
 from eyescreen.operators.cases import measure_labelled
 from eyescreen.operators.intake import request_uploads
 from eyescreen.plans.photos import saved_models
-from eyescreen.runtime import scratch_path
+from eyescreen.runtime import scratch_path, side_by_side
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.photo_folder import read_image_folder, read_png_folder
 from eyescreen.sources.tables import Table
@@ -43,8 +43,11 @@ def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_requests(requests: DataFrame, models: ServingModels, word_vectors: DataFrame, store: UploadStore) -> DataFrame:
     """Keep each request's upload, and answer it with the image-and-text model if it has usable text, else without."""
-    store.upsert(request_uploads(requests))
-    answers = inference.answer_requests(requests, models, word_vectors)
+    answers, _ = side_by_side(
+        requests.sparkSession,
+        lambda: inference.answer_requests(requests, models, word_vectors),
+        lambda: store.upsert(request_uploads(requests)),
+    )
     return answers.select("request_id", "stored_name", "status", "model_name", *_PREDICTION)
 
 

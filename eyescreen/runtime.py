@@ -28,7 +28,6 @@ Result = TypeVar("Result")
 
 # Below this many bytes per core, a Parquet scan may have fewer row groups than the cluster has cores.
 _BYTES_PER_CORE = 128 * 2**20
-_BYTES_PER_TASK = 32 * 2**20
 MAX_MODEL_BYTES = 2**30
 
 _setup_lock = threading.RLock()
@@ -98,12 +97,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
-def pack_small_files(files: DataFrame) -> DataFrame:
-    """Give each task of a file scan a fair amount of bytes. Spark gives it at most 32 files, however small they are."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, estimated_bytes(files) // _BYTES_PER_TASK))
-
-
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import FLAGS
 from eyescreen.functions.names import percent_decoded
-from eyescreen.runtime import pack_small_files
+from eyescreen.runtime import spread
 from eyescreen.sources.inputs import BYTES_PER_TRIGGER, DOUBLED_QUOTES, file_stream
 
 # The fields of a record, in the order of the header. They are taken by position.
@@ -52,7 +52,7 @@ def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
     A record with too few or too many fields is kept and marked. Empty fields are null, nothing is trimmed, and blank
     lines are skipped. Large files are split between tasks.
     """
-    return _marked(_with_source_file(pack_small_files(spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS).csv(folder))))
+    return _marked(_with_source_file(spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS).csv(folder)))
 
 
 def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = B
 def parse_exam_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """The records of CSV files that are held as text in a table, each with the other columns of its file."""
     others = [name for name in files.columns if name != text]
-    lines = files.select(*others, F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
+    lines = spread(files.select(*others, F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")))
     # Unpacking through a generator keeps Spark from parsing a line again for every filter on its fields.
     fields = F.inline(F.array(F.from_csv("line", _SCHEMA, _LINE_OPTIONS)))
     return _marked(lines.where("line_no > 0 AND line <> ''").select(*others, fields))

@@ -34,7 +34,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # CSV readers pass over a folder whose name starts with an underscore.
-_IDS = "_submission_ids"
+_IDS = "_logged/submission_ids"
 
 
 class SubmissionLog:
@@ -44,16 +44,20 @@ class SubmissionLog:
         self._spark = spark
         self._commits = CommitFolder(spark, path)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add a line for each ``submission_id`` that has none yet. Earlier lines stay as they are."""
+    def unlogged(self, entries: DataFrame) -> DataFrame:
+        """One entry for each ``submission_id`` that has no line yet."""
         new = materialize(entries.dropDuplicates(["submission_id"]))
-        if self._commits.latest():
-            new = materialize(new.join(self._logged_among(new), "submission_id", "left_anti"))
-            if new.isEmpty():
-                return
+        if not self._commits.latest():
+            return new
+        return materialize(new.join(self._logged_among(new), "submission_id", "left_anti"))
+
+    def append(self, unlogged: DataFrame) -> None:
+        """Add the lines that :meth:`unlogged` gave. Earlier lines stay as they are."""
+        if self._commits.latest() and unlogged.isEmpty():
+            return
         with self._commits.commit(full=False) as folder:
-            new.select(*LOG_COLUMNS).write.options(**_CSV_OPTIONS).csv(folder)
-            new.select("submission_id").write.parquet(f"{folder}/{_IDS}/ids")
+            unlogged.select(*LOG_COLUMNS).write.options(**_CSV_OPTIONS).csv(folder)
+            unlogged.select("submission_id").write.parquet(f"{folder}/{_IDS}")
 
     def read(self) -> DataFrame:
         """All lines of the log. Empty text comes back as null."""
@@ -62,7 +66,7 @@ class SubmissionLog:
         return self._spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folders)
 
     def _logged_among(self, entries: DataFrame) -> DataFrame:
-        folders = [f"{commit.path}/{_IDS}/ids" for commit in self._commits.live()]
+        folders = [f"{commit.path}/{_IDS}" for commit in self._commits.live()]
         logged = self._spark.read.schema("submission_id bigint").parquet(*folders)
         # Ids grow over time, so this bound lets the scan skip most of the log's history.
         [(lowest,)] = entries.agg(F.min("submission_id")).collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.operators.intake import REQUEST_SLOT
+from eyescreen.runtime import side_by_side
 from eyescreen.sources.tables import KeyedTable
 
 
@@ -24,9 +25,12 @@ class UploadStore:
         """Apply uploads, in any order and any number of times. Those without a stored name are ignored."""
         named = uploads.where("stored_name IS NOT NULL")
         upload_id = F.concat_ws(":", "slot", "form_id").alias("upload_id")
-        self._receipts.append(named.select(upload_id, "stored_name").distinct())
+        receipts = named.select(upload_id, "stored_name").distinct()
+        files = named.select("stored_name", "slot", "form_id", "uploaded_at", "file_bytes")
         recency = F.struct("uploaded_at", "form_id", (F.col("slot") == REQUEST_SLOT).alias("is_request"))
-        self._files.upsert(named.select("stored_name", "slot", "form_id", "uploaded_at", "file_bytes"), recency)
+        side_by_side(
+            uploads.sparkSession, lambda: self._receipts.append(receipts), lambda: self._files.upsert(files, recency)
+        )
 
     def files(self) -> DataFrame:
         """One row per stored name, with the upload that it holds."""
@@ -35,5 +39,5 @@ class UploadStore:
     def files_with_counts(self) -> DataFrame:
         """:meth:`files`, with the number of different uploads that had each name."""
         counts = self._receipts.read().groupBy("stored_name").agg(F.count("*").alias("upload_count"))
-        counted = self.files().join(counts, "stored_name")
+        counted = self.files().join(counts, "stored_name", "left")
         return counted.select("stored_name", "slot", "form_id", "uploaded_at", "upload_count", "file_bytes")
