@@ -23,7 +23,8 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
-_NO_FILTER, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# The numbers of the PNG row filters; 3 is Average.
+_NO_FILTER, _SUB, _UP, _PAETH = 0, 1, 2, 4
 # A few bytes can claim any size. No camera comes near this one.
 _MAX_PIXELS = 2**28
 

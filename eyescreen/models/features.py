@@ -67,7 +67,7 @@ class ImageFeatures:
 
     def __post_init__(self):
         if self.scaler.width != self.network.width:
-            raise ValueError(f"The scaler takes {self.scaler.width} values, but the network gives {self.network.width}.")
+            raise ValueError(f"The scaler takes {self.scaler.width} values; the network gives {self.network.width}.")
 
     @property
     def width(self) -> int:

@@ -63,7 +63,8 @@ class LogisticModels:
 def _evaluator(counts: DataFrame, features: Sequence[str]) -> Callable[[Mapping[str, np.ndarray]], list[Row]]:
     """A function from coefficients by model to one row per model, with its loss, gradient and information matrix."""
     terms = ["1d", *(f"double(`{name}`)" for name in features)]
-    residual, weight = "positives / (1 + exp(z)) - negatives / (1 + exp(-z))", "(positives + negatives) / (2 + 2 * cosh(z))"
+    residual = "positives / (1 + exp(z)) - negatives / (1 + exp(-z))"
+    weight = "(positives + negatives) / (2 + 2 * cosh(z))"
     gradient = ", ".join(f"sum(residual * {term})" for term in terms)
     information = ", ".join(f"sum(weight * {min(a, b)} * {max(a, b)})" for a in terms for b in terms)
     sums = [

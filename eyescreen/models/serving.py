@@ -110,23 +110,30 @@ class ServingModels:
     classifiers: Mapping[str, VectorClassifier]
 
     @classmethod
-    def load(cls, table: DataFrame) -> ServingModels:
-        """Read the model table. Only the four known rows are fetched, and only weights of a size that can be shared."""
+    def load(cls, table: DataFrame, network: Network | None = None) -> ServingModels:
+        """Read the model table, with ``network`` in place of the saved one if it is given.
+
+        Only the four known rows are fetched, and only weights of a size that can be shared with the executors.
+        """
         known = table.where(F.col("model_name").isin(BACKBONE, IMAGE, IMAGE_TEXT, PIXEL))
         bounded = known.withColumn("weights", F.when(F.size("weights") <= MAX_MODEL_BYTES // 8, F.col("weights")))
         rows = {row["model_name"].as_py(): row for row in bounded.select(F.struct("*")).toArrow().column(0)}
         if BACKBONE not in rows:
             raise ValueError(f"The model table has no row named {BACKBONE!r}.")
         backbone = rows.pop(BACKBONE)
+        network = network or PatchNetwork(*_layer(backbone))
+        if not network.width:
+            raise ValueError("These models were trained for a network that is kept elsewhere; pass that network.")
         return cls(
-            PatchNetwork(*_layer(backbone)),
+            network,
             Scaler(_numbers(backbone, "scaler_offsets"), _numbers(backbone, "scaler_scales")),
             {name: LinearClassifier(*_layer(row), row["class_names"].as_py()) for name, row in rows.items()},
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The rows that :meth:`load` reads. Only a :class:`PatchNetwork` and linear classifiers have this form."""
-        layers = [self.network, *self.classifiers.values()]
+        """The rows that :meth:`load` reads, for linear classifiers. Of a network from elsewhere, only its scaler."""
+        own = self.network if isinstance(self.network, PatchNetwork) else PatchNetwork(np.zeros((0, 0)), np.zeros(0))
+        layers = [own, *self.classifiers.values()]
         unscaled = [None] * len(self.classifiers)
         columns = {
             "model_name": [BACKBONE, *self.classifiers],
@@ -137,7 +144,7 @@ class ServingModels:
             "scaler_offsets": [self.scaler.offsets, *unscaled],
             "scaler_scales": [self.scaler.scales, *unscaled],
         }
-        return spark.createDataFrame(pa.table(columns), SCHEMAS["saved_models"])
+        return spark.createDataFrame(pa.table(columns), SCHEMAS["saved_models"]).coalesce(1)
 
     @property
     def features(self) -> ImageFeatures:

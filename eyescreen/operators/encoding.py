@@ -12,8 +12,6 @@ from eyescreen.functions.vectors import one_hot
 from eyescreen.operators.joins import join_lookup
 from eyescreen.operators.ordering import with_position
 
-DEMOGRAPHIC_WIDTH = len(SEXES) + len(FEATURE_BANDS) + 1
-
 
 def with_demographic_features(rows: DataFrame) -> DataFrame:
     """Add ``sex_code``, ``age_band`` and their one-hot ``demographic_features``; an unknown code gives zeros."""

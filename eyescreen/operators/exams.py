@@ -69,7 +69,9 @@ def patients(exams: DataFrame) -> DataFrame:
     patient with a third of all rows as cheap as any other.
     """
     facts = [F.expr(f"min_by({name}, exam_id) AS {name}") for name in PATIENT_FACTS]
-    reduced = exams.groupBy("patient_id").agg(F.min("exam_id").alias("exam_id"), *facts, F.expr("count(*) AS exam_count"))
+    reduced = exams.groupBy("patient_id").agg(
+        F.min("exam_id").alias("exam_id"), *facts, F.count("*").alias("exam_count")
+    )
     return reduced.select("patient_id", "exam_id", "age", age_group().alias("age_group"), "sex", *FLAGS, "exam_count")
 
 

@@ -190,7 +190,8 @@ def _search(routed: DataFrame, placed: DataFrame, index: Mapping[str, _Cells], k
     """
     probes = routed.select("id", "group", "vector", F.explode("cells").alias("cell"))
     sizes = {number: size for cells in index.values() for number, size in zip(cells.numbers, cells.sizes, strict=True)}
-    pieces = {"row": _pieces(dict(probes.groupBy("cell").count().collect()), tile_size), "column": _pieces(sizes, tile_size)}
+    demand = dict(probes.groupBy("cell").count().collect())
+    pieces = {"row": _pieces(demand, tile_size), "column": _pieces(sizes, tile_size)}
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         cut = side.where(pieces[other] > 0).withColumn(own, F.pmod(F.xxhash64("id"), pieces[own]).cast("int"))

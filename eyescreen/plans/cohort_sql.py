@@ -23,7 +23,8 @@ DIAGNOSES = f"SELECT unnest([{LETTER_LIST}]) AS diagnosis, unnest(range({len(LET
 
 def long_form(table: str) -> str:
     """SQL for a table's rows, once per diagnosis with that diagnosis's flag."""
-    return " UNION ALL ".join(f"SELECT *, '{each}' AS diagnosis, {flag_of(each)} AS flag FROM {table}" for each in LETTERS)
+    parts = [f"SELECT *, '{letter}' AS diagnosis, {flag_of(letter)} AS flag FROM {table}" for letter in LETTERS]
+    return " UNION ALL ".join(parts)
 
 
 EXAM_DETAILS = f"""

@@ -23,7 +23,8 @@ def form_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def verified_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submission is accepted, which depends on its verification code alone."""
     submissions, _, codes = _forms(spark, data_dir)
-    return intake.with_verification(submissions, codes).select("submission_id", "submitted_at", "is_accepted").distinct()
+    checked = intake.with_verification(submissions, codes)
+    return checked.select("submission_id", "submitted_at", "is_accepted").distinct()
 
 
 def upload_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import LETTERS
-from eyescreen.models.training import KINDS, LOGISTIC_REGRESSION, TrainingSet
+from eyescreen.models.training import KINDS, LOGISTIC_REGRESSION, Classifier, TrainingSet
 from eyescreen.operators.associations import feature_correlations
 from eyescreen.operators.metrics import confusion_report
 from eyescreen.operators.text import vector_width, with_text_vector
@@ -22,7 +22,7 @@ from eyescreen.sources.tables import Table
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
 # Penalties can be compared only between models that have converged.
-_TUNING_ITERATIONS = 200
+_CONVERGED = {"maxIter": 200}
 # A lasso part in the penalty keeps features that only fit noise from collecting a share of the weights.
 _SPARSE_WEIGHTS = {"elasticNetParam": 0.3}
 
@@ -36,7 +36,8 @@ def image_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each kind of classifier relies on each colour and texture feature, on age and on sex."""
-    training = TrainingSet.of(histogram_examples(spark, data_dir).where("NOT held_out"), LETTERS, HISTOGRAMS, DEMOGRAPHICS)
+    examples = histogram_examples(spark, data_dir)
+    training = TrainingSet.of(examples.where("NOT held_out"), LETTERS, HISTOGRAMS, DEMOGRAPHICS)
 
     def ranked(kind: str) -> list[tuple]:
         classifier = training.fit(kind, **(_SPARSE_WEIGHTS if kind == LOGISTIC_REGRESSION else {}))
@@ -49,29 +50,40 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [row for ranking in rankings for row in ranking], schema)
 
 
+def _fit_with_penalty(training: TrainingSet, penalty: float) -> Classifier:
+    return training.fit(LOGISTIC_REGRESSION, regParam=penalty, **_CONVERGED)
+
+
+def _fold_accuracies(rows: DataFrame, sizes: dict[int, int]) -> dict[tuple[float, int], Fraction]:
+    """Per penalty and fold, the accuracy of a model fitted on the other folds. Fractions keep ties exact."""
+    spark = rows.sparkSession
+    outside = {fold: TrainingSet.of(rows.where(F.col("fold") != fold), LETTERS, HISTOGRAMS) for fold in sizes}
+
+    def accuracy(trial: tuple[float, int]) -> Fraction:
+        penalty, fold = trial
+        scored = _fit_with_penalty(outside[fold], penalty).predict(rows.where(F.col("fold") == fold))
+        return Fraction(scored.select(F.count_if(F.col("predicted_label") == F.col("label"))).first()[0], sizes[fold])
+
+    trials = list(product(PENALTIES, sorted(sizes)))
+    return dict(zip(trials, in_parallel(spark, accuracy, trials), strict=True))
+
+
 def tune_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the logistic regression's penalty by cross-validation, and save a model refitted with the best one.
 
     Folds go by patient, so the two eyes of one person never land on opposite sides. Ties go to the larger penalty.
     """
     schema = "penalty double, fold int, test_count bigint, accuracy double, mean_accuracy double, is_best boolean"
-    rows = histogram_examples(spark, data_dir).where("NOT held_out").withColumn("fold", F.pmod("patient_id", F.lit(FOLDS)))
+    examples = histogram_examples(spark, data_dir)
+    rows = examples.where("NOT held_out").withColumn("fold", F.pmod("patient_id", F.lit(FOLDS)))
     sizes = dict(rows.groupBy("fold").count().collect())
     if len(sizes) < FOLDS:
         return local_frame(spark, [], schema)
-    outside = in_parallel(spark, lambda f: TrainingSet.of(rows.where(rows.fold != f), LETTERS, HISTOGRAMS), range(FOLDS))
-
-    def accuracy(trial: tuple[float, int]) -> Fraction:
-        penalty, fold = trial
-        classifier = outside[fold].fit(LOGISTIC_REGRESSION, regParam=penalty, maxIter=_TUNING_ITERATIONS)
-        scored = classifier.predict(rows.where(rows.fold == fold))
-        return Fraction(scored.where("predicted_label = label").count(), sizes[fold])
 
-    trials = list(product(PENALTIES, range(FOLDS)))
-    accuracies = dict(zip(trials, in_parallel(spark, accuracy, trials), strict=True))
-    means = {penalty: sum(accuracies[penalty, fold] for fold in range(FOLDS)) / FOLDS for penalty in PENALTIES}
+    accuracies = _fold_accuracies(rows, sizes)
+    means = {penalty: sum(accuracies[penalty, fold] for fold in sizes) / FOLDS for penalty in PENALTIES}
     best = max(PENALTIES, key=lambda penalty: (means[penalty], penalty))
-    final = TrainingSet.of(rows, LETTERS, HISTOGRAMS).fit(LOGISTIC_REGRESSION, regParam=best, maxIter=_TUNING_ITERATIONS)
+    final = _fit_with_penalty(TrainingSet.of(rows, LETTERS, HISTOGRAMS), best)
     final.save(spark, output or scratch_path(spark, "classifier"))
     report = [
         (penalty, fold, sizes[fold], float(share), float(means[penalty]), penalty == best)
@@ -90,7 +102,7 @@ def compare_models(spark: SparkSession, data_dir: str, output: str | None = None
     examples = materialize(examples)
     inputs = {False: HISTOGRAMS, True: {**HISTOGRAMS, "text_vector": vector_width(word_vectors)}}
     train, test = examples.where("NOT held_out"), examples.where("held_out")
-    training = {with_text: TrainingSet.of(train, LETTERS, vectors, DEMOGRAPHICS) for with_text, vectors in inputs.items()}
+    training = {with_text: TrainingSet.of(train, LETTERS, inputs[with_text], DEMOGRAPHICS) for with_text in inputs}
 
     def predictions(contender: tuple[str, bool]) -> DataFrame:
         kind, with_text = contender

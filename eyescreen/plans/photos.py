@@ -31,7 +31,7 @@ def scan_png_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_camera_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of JPEG camera originals: its status, and its size and mean colour if it is readable."""
+    """Every file below a folder of JPEG originals: its status, and if it is readable its size and mean colour."""
     return inspect_photos(read_image_folder(spark, folder), photos.size(), photos.mean_colour())
 
 

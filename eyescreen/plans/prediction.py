@@ -41,7 +41,9 @@ def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("image_id", "file_name", "status", *_PREDICTION)
 
 
-def serve_requests(requests: DataFrame, models: ServingModels, word_vectors: DataFrame, store: UploadStore) -> DataFrame:
+def serve_requests(
+    requests: DataFrame, models: ServingModels, word_vectors: DataFrame, store: UploadStore
+) -> DataFrame:
     """Keep each request's upload, and answer it with the image-and-text model if it has usable text, else without."""
     answers, _ = side_by_side(
         requests.sparkSession,

@@ -49,7 +49,9 @@ def cohort_search(spark: SparkSession, data_dir: str, searches: Mapping[str, Col
     return join_lookup(found.select(columns), photos, "file_name", spread_by="exam_id").select(*columns, "image_id")
 
 
-def keyword_boolean_search(spark: SparkSession, data_dir: str, searches: Mapping[str, Column] | None = None) -> DataFrame:
+def keyword_boolean_search(
+    spark: SparkSession, data_dir: str, searches: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The exam rows whose diagnostic text meets each named condition on words and phrases."""
     searches = standing_keyword_searches() if searches is None else searches
     found = text_matches(exam_texts(spark, data_dir), "keywords", searches, "search_name")

@@ -54,7 +54,9 @@ class CohortSummary:
         self._patients.append(changes.drop("replaced"))
 
     def summary(self) -> DataFrame:
-        totals = [f"if({flag}_known > 0, {flag}_sum, NULL) AS {total}" for flag, total in zip(FLAGS, TOTALS, strict=True)]
+        totals = [
+            f"if({flag}_known > 0, {flag}_sum, NULL) AS {total}" for flag, total in zip(FLAGS, TOTALS, strict=True)
+        ]
         return self._tallies.read().where("patient_count > 0").selectExpr("age_group", "patient_count", *totals)
 
 
@@ -77,6 +79,6 @@ def cohort_summary_stream(
 ) -> DataFrame:
     """Stream the exams into the published summary below ``output``, and read it back."""
     output = output or scratch_path(spark, "cohort-summary")
-    store = FolderStore(spark, f"{output}/published")
-    start_cohort_summary(stream_table(spark, data_dir, "exams"), store, f"{output}/checkpoint", every).awaitTermination()
+    exams, store = stream_table(spark, data_dir, "exams"), FolderStore(spark, f"{output}/published")
+    start_cohort_summary(exams, store, f"{output}/checkpoint", every).awaitTermination()
     return store.read(LIVE_SUMMARY)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eyescreen.models.serving import ServingModels
 from eyescreen.operators.inference import answer_requests, confidence
+from eyescreen.operators.repeats import without_repeats
 from eyescreen.plans.photos import saved_models
 from eyescreen.runtime import materialize, scratch_path
 from eyescreen.sources.inputs import read_table, stream_table
@@ -25,12 +26,12 @@ def start_request_answers(
     """Append one answer per request to a table. The query's state is the ids that it has seen, and nothing else."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        # Every read of the batch would update the state again, and a replayed batch must update it even if it is skipped.
+        # Reading the batch is what updates the state. That must happen exactly once, even if the write is skipped.
         scored = answer_requests(materialize(batch), models, word_vectors)
         columns = ["request_id", "requested_at", "status", "model_name", "class_name", confidence()]
         answers.append(scored.select(columns), batch_id)
 
-    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
+    writer = without_repeats(requests, "request_id").writeStream.foreachBatch(answer)
     return start(requests.sparkSession, writer, checkpoint, every)
 
 

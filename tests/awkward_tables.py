@@ -49,8 +49,9 @@ _FINDINGS = [
     "scar " * 1500 + "drusen",
 ]
 _NOTES = [*_FINDINGS, " padded ", "two\nlines", "cr\rand\r\ncrlf", '"', "\\", '\\"', "#1", "\n", "a\tb"]
-_UPLOAD_NAMES = ["image.png"] * 4 + ["Image.PNG", None, "", " ", "眼底", "眼底.png", "../my scan (7).png", "rétine côté.png"]
-_UPLOAD_NAMES += ["ｅｙｅ ﬁle①.png", "größe\u00a0neu.png", "C:\\photos\\a.png", "scan\t 2 / final.png", "x" * 300, "a 眼 b"]
+_UPLOAD_NAMES = ["image.png"] * 4 + ["Image.PNG", None, "", " ", "眼底", "眼底.png", "../my scan (7).png"]
+_UPLOAD_NAMES += ["rétine côté.png", "ｅｙｅ ﬁle①.png", "größe\u00a0neu.png", "C:\\photos\\a.png"]
+_UPLOAD_NAMES += ["scan\t 2 / final.png", "x" * 300, "a 眼 b"]
 # Some of these times lie in the hour that the tests' time zone skips in spring.
 _TIMES = [datetime(2025, 3, 9, 1, 59, 59, 999_999) + timedelta(minutes=25 * i, microseconds=i) for i in range(6)]
 

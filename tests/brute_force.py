@@ -21,7 +21,8 @@ def texture(photo):
     for (y, x), centre in grey.items():
         bits = []
         for dy, dx in [(0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1), (1, 0), (1, 1)]:
-            own, vertical, horizontal = (grey.get(at, 0) - centre for at in [(y + dy, x + dx), (y + dy, x), (y, x + dx)])
+            places = [(y + dy, x + dx), (y + dy, x), (y, x + dx)]
+            own, vertical, horizontal = (grey.get(place, 0) - centre for place in places)
             bits.append(int((29289 * (vertical + horizontal) + 70711 * own if dy and dx else own) >= 0))
         changes = sum(bits[i] != bits[i - 1] for i in range(8))
         counts[sum(bits) if changes <= 2 else 9] += 1
@@ -49,8 +50,8 @@ def pixel_vector(photo, size=48):
     values = photo[..., ::-1].astype(float)
     for _ in range(2):
         values = values.swapaxes(0, 1)
-        ratio = len(values) / size
-        weights = [[_cubic((j + 0.5 - (i + 0.5) * ratio) / max(1, ratio)) for j in range(len(values))] for i in range(size)]
+        ratio, sources = len(values) / size, range(len(values))
+        weights = [[_cubic((j + 0.5 - (i + 0.5) * ratio) / max(1, ratio)) for j in sources] for i in range(size)]
         values = np.clip(np.floor([np.average(values, 0, row) + 0.500001 for row in weights]), 0, 255)
     return values.ravel() / 255
 

@@ -45,7 +45,8 @@ def _model(nodes, weights, given, result):
         (5, _message(*((1, size) for size in values.shape), (2, FLOAT), (8, name), (9, values.astype("<f4").tobytes())))
         for name, values in weights.items()
     ]
-    graph = _message(*((1, node) for node in nodes), (2, "graph"), *tensors, (11, _value(*given)), (12, _value(*result)))
+    ends = [(11, _value(*given)), (12, _value(*result))]
+    graph = _message(*((1, node) for node in nodes), (2, "graph"), *tensors, *ends)
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 
@@ -66,7 +67,8 @@ def convolutional_network(network, channels_first=True, batch="n"):
 def softmax_classifier(classifier):
     nodes = [_node("Gemm", ["features", "weights", "biases"], "scores"), _node("Softmax", ["scores"], "chances")]
     weights = {"weights": classifier.weights, "biases": classifier.biases}
-    given, result = ("features", FLOAT, ["n", classifier.input_width]), ("chances", FLOAT, ["n", len(classifier.biases)])
+    given = ("features", FLOAT, ["n", classifier.input_width])
+    result = ("chances", FLOAT, ["n", len(classifier.biases)])
     return _model(nodes, weights, given, result)
 
 

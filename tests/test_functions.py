@@ -9,7 +9,8 @@ from tests.helpers import setting
 
 
 def results(spark, expression, kind, values):
-    return [row[0] for row in local_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = local_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def assert_maps(spark, expression, kind, examples):
@@ -36,12 +37,14 @@ def test_age_groups_and_bands(spark):
 def test_sex_codes_and_letters(spark):
     sexes = {"Male": 0, " MALE ": 0, "female": 1, "F": None, "male\n": None, "": None, None: None}
     assert_maps(spark, demographics.sex_code("x"), "string", sexes)
-    assert_maps(spark, labels.diagnosis_letter("x"), "string", {" c ": "C", "N": "N", "x": None, "N\t": None, None: None})
+    letters = {" c ": "C", "N": "N", "x": None, "N\t": None, None: None}
+    assert_maps(spark, labels.diagnosis_letter("x"), "string", letters)
     assert_maps(spark, labels.serving_class("x"), "string", {"H": "Retinal Vascular", "C": "Lens", "?": None})
 
 
 def test_tokens_and_phrases(spark):
-    assert_maps(spark, text.tokens("x"), "string", {"Café-au_lait 25µm，待复查": ["café", "au", "lait", "25µm", "待复查"], None: []})
+    tokens = {"Café-au_lait 25µm，待复查": ["café", "au", "lait", "25µm", "待复查"], None: []}
+    assert_maps(spark, text.tokens("x"), "string", tokens)
     assert_maps(spark, text.phrases("x"), "string", {" A \t b ,a b， c,, \n": ["a b", "c"], "": [], None: None})
 
 
@@ -60,12 +63,12 @@ def test_safe_names(spark):
     assert_maps(spark, names.safe_name(F.col("x")), "string", examples)
 
 
-def test_local_times_are_never_shifted(spark):
-    skipped_hour = [datetime(2025, 3, 9, 2, 30, 5, 120_000), datetime(2025, 3, 9, 2, 0, 0)]
-    assert results(spark, clock.compact_time("x"), "timestamp_ntz", skipped_hour) == ["20250309023005", "20250309020000"]
-    assert results(spark, clock.hour_start("x"), "timestamp_ntz", skipped_hour) == [datetime(2025, 3, 9, 2)] * 2
-    iso = results(spark, clock.iso_time("x"), "timestamp_ntz", skipped_hour)
-    assert iso == ["2025-03-09T02:30:05.120000", "2025-03-09T02:00:00.000000"]
+def test_local_times_in_the_hour_that_the_zone_skips_are_not_shifted(spark):
+    inside, start = datetime(2025, 3, 9, 2, 30, 5, 120_000), datetime(2025, 3, 9, 2)
+    assert_maps(spark, clock.compact_time("x"), "timestamp_ntz", {inside: "20250309023005", start: "20250309020000"})
+    assert_maps(spark, clock.hour_start("x"), "timestamp_ntz", {inside: start, start: start})
+    iso = {inside: "2025-03-09T02:30:05.120000", start: "2025-03-09T02:00:00.000000"}
+    assert_maps(spark, clock.iso_time("x"), "timestamp_ntz", iso)
 
 
 def test_vectors(spark):

@@ -46,7 +46,8 @@ def test_null_is_a_key_like_any_other(spark, any_size):
 
 
 def test_first_row_with_nulls_last(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 5, None), (1, 5, "z"), (None, 9, "b")], "key int, x int, y string")
+    values = [(1, None, "a"), (1, 5, None), (1, 5, "z"), (None, 9, "b")]
+    rows = spark.createDataFrame(values, "key int, x int, y string")
     assert_same_rows(keep_first(rows, "key", nulls_last("x", "y")).collect(), [(1, 5, "z"), (None, 9, "b")])
 
 

@@ -82,7 +82,8 @@ def test_deployed_classifier_is_measured_against_the_labels(spark, data_dir):
     areas = by_key(prediction.classifier_class_auc(spark, data_dir), "class_name")
     assert metrics.keys() == {*SERVING_CLASSES, "overall"} and areas.keys() == {*SERVING_CLASSES}
     accuracy, *scores = brute_force.weighted_scores(truths, guesses) if labels else [0] * 4
-    assert metrics["overall"][1:] == pytest.approx((len(labels), len(labels), accuracy * len(labels), *scores, accuracy))
+    counts = (len(labels), len(labels), accuracy * len(labels))
+    assert metrics["overall"][1:] == pytest.approx((*counts, *scores, accuracy))
     for name in SERVING_CLASSES:
         true, guessed = truths.count(name), guesses.count(name)
         hits = list(zip(truths, guesses, strict=True)).count((name, name))

@@ -7,6 +7,7 @@ from eyescreen.operators.similarity import SearchSettings, nearest_neighbours
 from eyescreen.plans import search
 from tests.helpers import assert_same_rows, by_key, plan_of, table_rows
 
+POINT_SCHEMA = "id bigint, group string, vector array<double>"
 FINE_GRAINED = SearchSettings(cell_size=20, probes=2, tile_size=25)
 
 
@@ -37,7 +38,7 @@ def points():
 
 
 def search_points(spark, points, **options):
-    queries, candidates = (spark.createDataFrame(side, "id bigint, group string, vector array<double>") for side in points)
+    queries, candidates = (spark.createDataFrame(side, POINT_SCHEMA) for side in points)
     found = nearest_neighbours(queries, candidates, 5, **options)
     return found.select("query_id", "match_rank", "candidate_id", "group", "similarity")
 
@@ -72,7 +73,8 @@ def test_similar_images(spark, awkward_dir, features_of, plain_models):
 
 def test_approximate_matches_are_nearly_always_as_good(spark, sample_dir):
     exact = by_key(search.similar_images(spark, sample_dir), "request_id", "match_rank")
-    found = by_key(search.similar_images_approx(spark, sample_dir, SearchSettings(cell_size=16)), "request_id", "match_rank")
+    many_cells = SearchSettings(cell_size=16)
+    found = by_key(search.similar_images_approx(spark, sample_dir, many_cells), "request_id", "match_rank")
     assert found.keys() == exact.keys()
     bar = {request: exact[request, rank].similarity for request, rank in sorted(exact)}
     assert np.mean([row.similarity >= bar[row.request_id] - 1e-4 for row in found.values()]) >= 0.9

@@ -6,14 +6,16 @@ import pytest
 from numpy.testing import assert_allclose
 
 from eyescreen.diagnoses import FLAGS
+from eyescreen.operators.repeats import without_repeats
 from eyescreen.plans import intake_sql, prediction
-from eyescreen.sources.inputs import read_table, stream_input, table_path
+from eyescreen.sources.inputs import read_table, stream_input, stream_table, table_path
 from eyescreen.sources.tables import KeyedTable
 from eyescreen.streaming import results_sql
 from eyescreen.streaming.cohort import cohort_summary_stream
 from eyescreen.streaming.intake import start_submission_volume, submission_intake_stream, submission_volume_stream
 from eyescreen.streaming.photos import image_feature_store_stream
 from eyescreen.streaming.prediction import classify_requests_stream
+from eyescreen.streaming.running import start
 from tests.awkward_tables import fixed_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, stop_before_commit, table_rows, write_rows
 
@@ -90,11 +92,10 @@ def test_earlier_exam_that_comes_late_moves_its_patient(spark, tmp_path):
 def test_request_answers(spark, awkward_dir, tmp_path):
     answers = streamed_with_stops(spark, classify_requests_stream, "prediction_requests", awkward_dir, tmp_path)
     times = {row["request_id"]: row["requested_at"] for row in table_rows(awkward_dir, "prediction_requests")}
-    expected = [
-        (row.request_id, times[row.request_id], row.status, row.model_name, row.class_name, max(row.probabilities or [None]))
-        for row in prediction.classify_requests(spark, awkward_dir).collect()
-    ]
-    assert_same_rows(answers.collect(), expected)
+    in_batch = prediction.classify_requests(spark, awkward_dir).selectExpr(
+        "request_id", "status", "model_name", "class_name", "array_max(probabilities)"
+    )
+    assert_same_rows(answers.collect(), [(number, times[number], *rest) for number, *rest in in_batch.collect()])
 
 
 def test_feature_store(spark, awkward_dir, features_of, tmp_path, any_size):
@@ -115,7 +116,8 @@ def test_running_query_picks_up_new_files(spark, awkward_dir, tmp_path):
     feed, rows = Feed(tmp_path, "submissions"), table_rows(awkward_dir, "submissions")
     feed.deliver(rows[:50])
     arriving = stream_input(spark, table_path(feed.data_dir, "submissions"), "submissions", bytes_per_trigger=1)
-    codes, hours = read_table(spark, awkward_dir, "verification_codes"), KeyedTable(spark, str(feed.output), "hour_start")
+    codes = read_table(spark, awkward_dir, "verification_codes")
+    hours = KeyedTable(spark, str(feed.output), "hour_start")
     query = start_submission_volume(arriving, codes, hours, str(tmp_path / "checkpoint"), every="200 milliseconds")
     try:
         query.processAllAvailable()
@@ -127,6 +129,16 @@ def test_running_query_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(hours.read(), results_sql.HOURLY_SUBMISSION_VOLUME, awkward_dir)
 
 
+def test_copies_of_one_post_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    feed = Feed(tmp_path, "prediction_requests")
+    feed.deliver([{"request_id": 0}] * 5000 + [{"request_id": 1}])
+    distinct = without_repeats(stream_table(spark, feed.data_dir, "prediction_requests"), "request_id")
+    query = start(spark, distinct.writeStream.format("noop"), str(feed.output), every=None)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -40,7 +40,8 @@ def test_no_frequent_token_gives_no_vectors(spark, empty_dir):
 
 
 def test_word_order_does_not_change_a_text_vector_at_all(spark, awkward_dir):
-    rows = spark.createDataFrame([(1, "scar drusen retina café"), (2, "CAFÉ retina, drusen scar")], "id int, text string")
+    texts = [(1, "scar drusen retina café"), (2, "CAFÉ retina, drusen scar")]
+    rows = spark.createDataFrame(texts, "id int, text string")
     vectors = with_text_vector(rows, "text", read_table(spark, awkward_dir, "word_vectors"), spread_by="id")
     assert vectors.select("text_vector").distinct().count() == 1
 

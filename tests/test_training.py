@@ -27,7 +27,8 @@ CLASSIFIER_JOBS = [
 
 def labelled(data_dir, held_out):
     """The label and photo id of each labelled eye on one side of the split, by file name."""
-    sql = f"SELECT file_name, label, image_id, patient_id FROM ({features_sql.LABELLED_PHOTOS}) WHERE held_out = {held_out}"
+    sql = f"""SELECT file_name, label, image_id, patient_id
+        FROM ({features_sql.LABELLED_PHOTOS}) WHERE held_out = {held_out}"""
     return {name: rest for name, *rest in run_sql(sql, data_dir).fetchall()}
 
 
@@ -75,7 +76,8 @@ def test_held_out_rows_shape_nothing(spark, awkward_dir, pixels_of, tmp_path):
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("labels", ["G", "GO", "DGO"])
 def test_few_labels_missing_values_and_constant_features(spark, tmp_path, kind, labels):
-    rows = [(label, [float(label == x) for x in "DGO"], None, 7.0 if n % 2 else None) for n in range(9) for label in labels]
+    hints = {label: [float(label == each) for each in "DGO"] for label in labels}
+    rows = [(label, hint, None, 7.0 if number % 2 else None) for number in range(9) for label, hint in hints.items()]
     rows = local_frame(spark, rows, "label string, hint array<double>, absent array<double>, constant double")
     examples = TrainingSet.of(rows, LETTERS, {"hint": 3, "absent": 2}, ["constant"])
     classifier = training.save_and_reload(spark, examples.fit(kind), str(tmp_path))
