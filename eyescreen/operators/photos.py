@@ -7,12 +7,12 @@ decoded once, in the task that read it, for any number of measures; its bytes an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from eyescreen.functions.arrow import to_vectors
 from eyescreen.functions.decoding import decode, from_raster
 from eyescreen.models.features import Network, embeddings
 from eyescreen.operators.joins import fits_broadcast
-from eyescreen.runtime import materialize, share_model, spread
+from eyescreen.runtime import materialize, share_model, ship_package, spread
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -37,12 +37,17 @@ Photos = Sequence[np.ndarray]
 Variants = Mapping[str, Callable[[np.ndarray], np.ndarray]]
 
 
-@dataclass(frozen=True)
 class Measure:
     """New ``columns``, as DDL, and how to ``compute`` one array for each from readable photos and their rows."""
 
-    columns: str
-    compute: Callable[[Photos, pa.RecordBatch], Sequence[pa.Array]]
+    def __init__(self, columns: str, compute: Callable[[Photos, pa.RecordBatch], Sequence[pa.Array]]):
+        self.columns = columns
+        self._compute, self._shared = compute, None
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """The computation with any model in it, sent to the executors once however often the measure is used."""
+        self._shared = self._shared or share_model(spark, self._compute)
+        return self._shared
 
 
 def vector_measure(name: str, vectors_of: Callable[[Photos], np.ndarray]) -> Measure:
@@ -110,28 +115,36 @@ def _decoded_chunks(
 
 
 def _measured(photos: DataFrame, measures: Sequence[Measure], variants: Variants | None) -> DataFrame:
-    is_encoded = _ENCODED[0] in photos.columns
-    source, read = (_ENCODED, partial(decode, check_only=not measures)) if is_encoded else (_DECODED, from_raster)
+    """The one pass over photos: decode a chunk, report the unreadable ones, and measure each variant of the rest."""
+    if _ENCODED[0] in photos.columns:
+        source, read = _ENCODED, partial(decode, check_only=not measures)
+    else:
+        source, read = _DECODED, from_raster
     added = StructType.fromDDL(", ".join(["status string, variant_name string", *(each.columns for each in measures)]))
     schema = StructType([*photos.drop(*source).schema, *added])
     blank_types = to_arrow_schema(added).types[1:]
-    work = share_model(photos.sparkSession, (measures, variants or {None: np.asarray}))
+    changes = variants or {None: np.asarray}
+    computations = [each.shared(photos.sparkSession) for each in measures]
+
+    def unreadable(rows: pa.RecordBatch) -> pa.RecordBatch:
+        blanks = [pa.nulls(rows.num_rows, kind) for kind in blank_types]
+        return pa.record_batch([*rows.columns, pa.repeat(UNREADABLE, rows.num_rows), *blanks], schema.names)
+
+    def readable(rows: pa.RecordBatch, decoded: Photos, variant: str | None) -> pa.RecordBatch:
+        changed = [changes[variant](photo) for photo in decoded if photo is not None]
+        labels = [pa.repeat(pa.scalar(label, pa.string()), len(changed)) for label in (OK, variant)]
+        values = [column for computation in computations for column in computation.value(changed, rows)]
+        return pa.record_batch([*rows.columns, *labels, *values], schema.names)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measures, variants = work.value
         for rows, decoded in _decoded_chunks(batches, source, read):
-            bad = rows.filter(pa.array([photo is None for photo in decoded]))
-            good = rows.filter(pa.array([photo is not None for photo in decoded]))
-            readable = [photo for photo in decoded if photo is not None]
-            if count := len(decoded) - len(readable):
-                blanks = [pa.nulls(count, kind) for kind in blank_types]
-                yield pa.record_batch([*bad.columns, pa.repeat(UNREADABLE, count), *blanks], schema.names)
-            for name, change in variants.items() if readable else ():
-                changed = [change(photo) for photo in readable]
-                labels = [pa.repeat(pa.scalar(label, pa.string()), len(changed)) for label in (OK, name)]
-                values = [column for each in measures for column in each.compute(changed, good)]
-                yield pa.record_batch([*good.columns, *labels, *values], schema.names)
+            is_readable = np.array([photo is not None for photo in decoded])
+            if not is_readable.all():
+                yield unreadable(rows.filter(~is_readable))
+            if is_readable.any():
+                yield from (readable(rows.filter(is_readable), decoded, variant) for variant in changes)
 
+    ship_package(photos.sparkSession)
     measured = photos.mapInArrow(measure, schema)
     return measured if variants else measured.drop("variant_name")
 

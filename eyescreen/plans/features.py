@@ -12,7 +12,7 @@ from eyescreen.operators import cases
 from eyescreen.operators.encoding import with_demographic_features, with_label_index
 from eyescreen.operators.intake import verified
 from eyescreen.operators.photos import vector_measure
-from eyescreen.operators.text import with_text_vector
+from eyescreen.operators.text import TextModel
 from eyescreen.plans.cohort import typed_exams
 from eyescreen.plans.photos import saved_models
 from eyescreen.runtime import materialize, scratch_path
@@ -42,7 +42,7 @@ def store_eye_features(
 ) -> DataFrame:
     """Join the image, text and demographic features of every labelled eye, replace their table, and read it back."""
     eyes = cases.measure_labelled(exams, archive, vector_measure("image_features", features))
-    joined = with_demographic_features(with_text_vector(eyes, "keywords", word_vectors, spread_by="exam_id")).select(
+    joined = with_demographic_features(TextModel(word_vectors).embed(eyes, "keywords", spread_by="exam_id")).select(
         "file_name",
         "patient_id",
         "exam_id",

@@ -13,7 +13,7 @@ from eyescreen.diagnoses import LETTERS
 from eyescreen.models.training import KINDS, LOGISTIC_REGRESSION, Classifier, TrainingSet
 from eyescreen.operators.associations import feature_correlations
 from eyescreen.operators.metrics import confusion_report
-from eyescreen.operators.text import vector_width, with_text_vector
+from eyescreen.operators.text import TextModel
 from eyescreen.plans.training import DEMOGRAPHICS, HISTOGRAMS, histogram_examples
 from eyescreen.runtime import in_parallel, local_frame, materialize, scratch_path
 from eyescreen.sources.inputs import read_table
@@ -97,10 +97,9 @@ def compare_models(spark: SparkSession, data_dir: str, output: str | None = None
 
     The text usually names the disease, so the models with text show what it gives away rather than what photos hide.
     """
-    word_vectors = read_table(spark, data_dir, "word_vectors")
-    examples = with_text_vector(histogram_examples(spark, data_dir), "keywords", word_vectors, spread_by="exam_id")
-    examples = materialize(examples)
-    inputs = {False: HISTOGRAMS, True: {**HISTOGRAMS, "text_vector": vector_width(word_vectors)}}
+    text_model = TextModel(read_table(spark, data_dir, "word_vectors"))
+    examples = materialize(text_model.embed(histogram_examples(spark, data_dir), "keywords", spread_by="exam_id"))
+    inputs = {False: HISTOGRAMS, True: {**HISTOGRAMS, "text_vector": text_model.width}}
     train, test = examples.where("NOT held_out"), examples.where("held_out")
     training = {with_text: TrainingSet.of(train, LETTERS, inputs[with_text], DEMOGRAPHICS) for with_text in inputs}
 

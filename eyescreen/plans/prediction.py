@@ -47,7 +47,7 @@ def serve_requests(
     """Keep each request's upload, and answer it with the image-and-text model if it has usable text, else without."""
     answers, _ = side_by_side(
         requests.sparkSession,
-        lambda: inference.answer_requests(requests, models, word_vectors),
+        lambda: inference.RequestClassifier(models, word_vectors).answer(requests),
         lambda: store.upsert(request_uploads(requests)),
     )
     return answers.select("request_id", "stored_name", "status", "model_name", *_PREDICTION)

@@ -37,7 +37,7 @@ def text_vectors(spark: SparkSession, data_dir: str, word_vectors: DataFrame | N
     """The mean word vector of each exam row's text, by the saved text model unless another is given."""
     if word_vectors is None:
         word_vectors = read_table(spark, data_dir, "word_vectors")
-    embedded = text.with_text_vector(exam_texts(spark, data_dir), "keywords", word_vectors, spread_by="exam_id")
+    embedded = text.TextModel(word_vectors).embed(exam_texts(spark, data_dir), "keywords", spread_by="exam_id")
     return embedded.select("exam_id", "token_count", "known_count", "text_vector")
 
 

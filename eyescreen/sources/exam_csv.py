@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eyescreen.diagnoses import FLAGS
+from eyescreen.diagnoses import LETTERS, flag_of
 from eyescreen.functions.names import percent_decoded
 from eyescreen.runtime import spread
+from eyescreen.sources.filesystem import literal_path
 from eyescreen.sources.inputs import BYTES_PER_TRIGGER, DOUBLED_QUOTES, file_stream
 
-# The fields of a record, in the order of the header. They are taken by position.
-FIELDS = (
-    "patient_id",
-    "patient_age",
-    "patient_sex",
-    "left_fundus",
-    "right_fundus",
-    "left_keywords",
-    "right_keywords",
-    *FLAGS,
-    "diagnostic_label",
-)
+# The headings of a file, in order, and the column that each becomes. Fields are taken by position.
+_COLUMN_OF = {
+    "ID": "patient_id",
+    "Patient Age": "patient_age",
+    "Patient Sex": "patient_sex",
+    "Left_Fundus": "left_fundus",
+    "Right_Fundus": "right_fundus",
+    "Left Diagnostic Keywords": "left_keywords",
+    "Right Diagnostic Keywords": "right_keywords",
+    **{letter: flag_of(letter) for letter in LETTERS},
+    "Diagnostic Label": "diagnostic_label",
+}
+FIELDS = tuple(_COLUMN_OF.values())
 
 # Every field is text, so only a wrong number of fields can make Spark fill this column.
 _MALFORMED_LINE = "_malformed_line"
-_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, _MALFORMED_LINE))
+_SCHEMA = ", ".join(f"`{name}` string" for name in (*_COLUMN_OF, _MALFORMED_LINE))
 _LINE_OPTIONS = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED_LINE}
 _FILE_OPTIONS = {
     **_LINE_OPTIONS,
@@ -39,7 +41,8 @@ _FILE_OPTIONS = {
 
 
 def _marked(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("is_malformed", F.col(_MALFORMED_LINE).isNotNull()).drop(_MALFORMED_LINE)
+    marked = parsed.withColumn("is_malformed", F.col(_MALFORMED_LINE).isNotNull())
+    return marked.drop(_MALFORMED_LINE).withColumnsRenamed(_COLUMN_OF)
 
 
 def _with_source_file(parsed: DataFrame) -> DataFrame:
@@ -52,13 +55,14 @@ def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
     A record with too few or too many fields is kept and marked. Empty fields are null, nothing is trimmed, and blank
     lines are skipped. Large files are split between tasks.
     """
-    return _marked(_with_source_file(spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS).csv(folder)))
+    reader = spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS)
+    return _marked(_with_source_file(reader.csv(literal_path(folder))))
 
 
 def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Like :func:`read_exam_csv`, for the files that are in the folder and those that arrive later."""
     reader = file_stream(spark, _SCHEMA, bytes_per_trigger).options(**_FILE_OPTIONS)
-    return _marked(_with_source_file(reader.csv(folder)))
+    return _marked(_with_source_file(reader.csv(literal_path(folder))))
 
 
 def parse_exam_files(files: DataFrame, text: str = "csv_text") -> DataFrame:

@@ -8,6 +8,11 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is. They would otherwise read brackets and stars as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop settings and credentials."""
 

@@ -51,13 +51,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, read with the schema of the input table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """The Parquet data at any ``path`` as the input table ``name``. Data that lacks one of its columns is refused."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if missing := sorted(set(table.columns) - set(spark.read.parquet(path).columns)):
+        raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}.")
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` of a data folder."""
-    return read_input(spark, table_path(data_dir, name), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def file_stream(spark: SparkSession, schema: str, bytes_per_trigger: int) -> DataStreamReader:

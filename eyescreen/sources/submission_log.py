@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eyescreen.operators.joins import rows_with_keys
 from eyescreen.runtime import materialize
 from eyescreen.sources.commits import CommitFolder
+from eyescreen.sources.filesystem import literal_path
 from eyescreen.sources.inputs import DOUBLED_QUOTES
 
 # The header of every log file.
@@ -62,11 +63,11 @@ class SubmissionLog:
     def read(self) -> DataFrame:
         """All lines of the log. Empty text comes back as null."""
         schema = ", ".join(f"`{name}` string" for name in LOG_COLUMNS)
-        folders = [commit.path for commit in self._commits.live()]
+        folders = [literal_path(commit.path) for commit in self._commits.live()]
         return self._spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folders)
 
     def _logged_among(self, entries: DataFrame) -> DataFrame:
-        folders = [f"{commit.path}/{_IDS}" for commit in self._commits.live()]
+        folders = [f"{literal_path(commit.path)}/{_IDS}" for commit in self._commits.live()]
         logged = self._spark.read.schema("submission_id bigint").parquet(*folders)
         # Ids grow over time, so this bound lets the scan skip most of the log's history.
         [(lowest,)] = entries.agg(F.min("submission_id")).collect()

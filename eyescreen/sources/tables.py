@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from eyescreen.operators.joins import rows_with_keys
 from eyescreen.operators.ordering import keep_last
 from eyescreen.sources.commits import Commit, CommitFolder
-from eyescreen.sources.filesystem import Location
+from eyescreen.sources.filesystem import Location, literal_path
 
 # A keyed table is rewritten once its changes amount to a quarter of it, which keeps the rewriting in proportion to
 # what was written, or once they lie in so many commits that opening them slows readers down.
@@ -48,7 +48,7 @@ class Table:
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self.commits.note(commits[-1])))
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        return self.spark.read.schema(schema).parquet(*(literal_path(commit.path) for commit in commits))
 
     def _write(self, rows: DataFrame, *, full: bool, batch_id: int | None) -> None:
         if batch_id is not None and (latest := self.commits.latest()) and latest.batch_id == batch_id:

@@ -44,7 +44,8 @@ def start_submission_volume(
 ) -> StreamingQuery:
     """Keep the counts per ``hour_start`` in a table. A late row replaces its hour's counts with the corrected ones."""
     changed_hours = hourly_volume(submissions, codes).writeStream.outputMode("update")
-    writer = changed_hours.foreachBatch(lambda batch, _: hours.append(batch))
+    # A year has under 9,000 hours; without this, every state partition would write a tiny file of its own.
+    writer = changed_hours.foreachBatch(lambda batch, _: hours.append(batch.repartition(1)))
     return start(submissions.sparkSession, writer, checkpoint, every)
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eyescreen.models.serving import ServingModels
-from eyescreen.operators.inference import answer_requests, confidence
+from eyescreen.operators.inference import RequestClassifier, confidence
 from eyescreen.operators.repeats import without_repeats
 from eyescreen.plans.photos import saved_models
 from eyescreen.runtime import materialize, scratch_path
@@ -16,18 +15,13 @@ from eyescreen.streaming.running import start
 
 
 def start_request_answers(
-    requests: DataFrame,
-    models: ServingModels,
-    word_vectors: DataFrame,
-    answers: Table,
-    checkpoint: str,
-    every: str | None = None,
+    requests: DataFrame, classifier: RequestClassifier, answers: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one answer per request to a table. The query's state is the ids that it has seen, and nothing else."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Reading the batch is what updates the state. That must happen exactly once, even if the write is skipped.
-        scored = answer_requests(materialize(batch), models, word_vectors)
+        scored = classifier.answer(materialize(batch))
         columns = ["request_id", "requested_at", "status", "model_name", "class_name", confidence()]
         answers.append(scored.select(columns), batch_id)
 
@@ -41,6 +35,6 @@ def classify_requests_stream(
     """Stream the prediction requests into a table of answers below ``output``, and read it back."""
     output = output or scratch_path(spark, "answers")
     requests, answers = stream_table(spark, data_dir, "prediction_requests"), Table(spark, f"{output}/answers")
-    models, word_vectors = saved_models(spark, data_dir), read_table(spark, data_dir, "word_vectors")
-    start_request_answers(requests, models, word_vectors, answers, f"{output}/checkpoint", every).awaitTermination()
+    classifier = RequestClassifier(saved_models(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
+    start_request_answers(requests, classifier, answers, f"{output}/checkpoint", every).awaitTermination()
     return answers.read()

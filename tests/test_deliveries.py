@@ -47,7 +47,7 @@ def deliver(folder, files):
 
 @pytest.fixture
 def folder(tmp_path):
-    return deliver(tmp_path / "deliveries", FILES)
+    return deliver(tmp_path / "deliveries [new]", FILES)
 
 
 @pytest.fixture

@@ -51,7 +51,7 @@ def png_files():
 @pytest.fixture(scope="module")
 def png_folder(tmp_path_factory, png_files):
     no_photos = {".DS_Store": b"x", "_SUCCESS": b""}
-    return write_files(tmp_path_factory.mktemp("photos") / "my photos", png_files | no_photos)
+    return write_files(tmp_path_factory.mktemp("photos") / "my [photos]", png_files | no_photos)
 
 
 def scan_in_the_jvm(spark, folder):

@@ -14,7 +14,7 @@ def ids(table):
 
 
 def test_replace_and_append(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"))
+    table = Table(spark, str(tmp_path / "table [1]"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.append(spark.range(2))
