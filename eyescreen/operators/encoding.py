@@ -41,7 +41,7 @@ def fit_category_order(rows: DataFrame, column: str, weight: Column | None = Non
     return with_position(counts, f"{column}_index", F.desc("frequency"), column, start=0).drop("frequency")
 
 
-def with_category_index(rows: DataFrame, order: DataFrame, column: str, *, spread_by: str) -> DataFrame:
+def with_category_index(rows: DataFrame, order: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_index`` from a fitted order. Null and unseen values share the index after the last."""
-    indexed = join_lookup(rows, order, column, spread_by=spread_by)
+    indexed = join_lookup(rows, order, column)
     return indexed.fillna(order.count(), subset=[f"{column}_index"])

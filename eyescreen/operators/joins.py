@@ -13,6 +13,7 @@ from eyescreen.runtime import materialize
 BROADCAST_LIMIT_SETTING = "spark.eyescreen.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
+_HOT_KEYS_PER_PARTITION = 10
 
 
 def _variable_bytes(value: str, data_type: T.DataType) -> str:
@@ -34,22 +35,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", *, spread_by: str) -> DataFrame:
-    """Join a lookup with one row per key to rows in which a key may be arbitrarily frequent.
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """As ``_hot``, the keys that would each fill over a tenth of a shuffle partition: at most ten per partition."""
+    shares = _HOT_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(F.col(key).alias("_hot")).count())
+    threshold = counts.select(F.sum("count") / shares).scalar()
+    return materialize(counts.where(F.col("count") > threshold).select("_hot"))
 
-    The lookup is measured first, so materialize one that is costly to compute. A small one is broadcast. Otherwise
-    each key's rows are dealt out over all partitions by ``spread_by``, a column that varies within a key, and a
-    lookup row is copied only to the partitions that ask for it: a hot key is split evenly while a rare one is not
-    multiplied. A stream cannot be salted this way; its skew is bounded by the size of a micro-batch.
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a lookup with one row per key to rows in which a key, or null, may be arbitrarily frequent.
+
+    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the few hot keys are broadcast,
+    so the rows with those keys stay where they are, and the rest are shuffled. Both sides are read more than once, so
+    materialize one that is costly to compute. A stream's keys cannot be counted ahead; it gets a plain join, whose
+    skew is bounded by the size of a micro-batch.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
         return rows.join(lookup, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(lookup.hint("merge"), key)
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    hot_keys, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
+    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
+    rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), key, how)
+    return hot.unionByName(rest)
 
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

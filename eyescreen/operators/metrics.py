@@ -15,6 +15,8 @@ from eyescreen.runtime import materialize, partition_count
 OVERALL = "overall"
 SCORES = ("precision_score", "recall_score", "f1_score")
 _CLASS_COUNTS = ("true_count", "predicted_count", "correct_count")
+# Ranges are hashed to tasks for ranking; several per task even out the collisions.
+_RANGES_PER_PARTITION = 4
 
 
 def _merged_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -39,8 +41,8 @@ def roc_auc_of_counts(counts: DataFrame, score: Column | str, *keys: str) -> Dat
         .groupBy(*keys, "_score")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
-    if partition_count(per_score) > 1:
-        per_score = per_score.repartitionByRange(*keys, "_score")
+    if (partitions := partition_count(per_score)) > 1:
+        per_score = per_score.repartitionByRange(_RANGES_PER_PARTITION * partitions, *keys, "_score")
     per_score = per_score.where("_score IS NOT NULL").selectExpr(
         "*", "spark_partition_id() AS _range", "positives * (negatives / 2) AS wins"
     )

@@ -29,7 +29,7 @@ _Z_95 = 1.96
 
 def risk_features(exams: DataFrame, sex_order: DataFrame) -> DataFrame:
     """The typed exam rows that have an age, with their ``sex_index`` and the vector ``[age, sex_index]``."""
-    indexed = with_category_index(exams.where("age IS NOT NULL"), sex_order, "sex", spread_by="exam_id")
+    indexed = with_category_index(exams.where("age IS NOT NULL"), sex_order, "sex")
     return indexed.withColumn("features", F.array(*FEATURES).cast("array<double>"))
 
 
@@ -37,7 +37,7 @@ def _indexed_counts(exams: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]
     """The flag counts per age and sex with their ``sex_index``, and the order of the sexes over all rows."""
     counts = materialize(flag_counts(exams, "age", "sex", *keys))
     sex_order = fit_category_order(counts, "sex", F.col("row_count"))
-    return materialize(with_category_index(counts, sex_order, "sex", spread_by="age")), sex_order
+    return materialize(with_category_index(counts, sex_order, "sex")), sex_order
 
 
 @dataclass(frozen=True)

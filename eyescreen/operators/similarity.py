@@ -140,7 +140,7 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     # Spark applies this rank's limit in each task before the shuffle.
     nth = F.row_number().over(Window.partitionBy("digest").orderBy("id")).alias("nth")
     last_useful = materialize(candidates.select("digest", F.col("id").alias("last_useful"), nth).where(f"nth = {k}"))
-    marked = join_lookup(candidates, last_useful, "digest", spread_by="id")
+    marked = join_lookup(candidates, last_useful, "digest")
     return marked.where("last_useful IS NULL OR id <= last_useful").select(candidates.columns).drop("digest")
 
 

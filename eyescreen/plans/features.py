@@ -11,7 +11,7 @@ from eyescreen.models.features import ImageFeatures
 from eyescreen.operators import cases
 from eyescreen.operators.encoding import with_demographic_features, with_label_index
 from eyescreen.operators.intake import verified
-from eyescreen.operators.photos import vector_measure
+from eyescreen.operators.photos import measure_chosen, vector_measure
 from eyescreen.operators.text import TextModel
 from eyescreen.plans.cohort import typed_exams
 from eyescreen.plans.photos import saved_models
@@ -41,8 +41,9 @@ def store_eye_features(
     exams: DataFrame, archive: DataFrame, features: ImageFeatures, word_vectors: DataFrame, output: str
 ) -> DataFrame:
     """Join the image, text and demographic features of every labelled eye, replace their table, and read it back."""
-    eyes = cases.measure_labelled(exams, archive, vector_measure("image_features", features))
-    joined = with_demographic_features(TextModel(word_vectors).embed(eyes, "keywords", spread_by="exam_id")).select(
+    eyes = TextModel(word_vectors).embed(cases.labelled_eyes(exams, cases.current_files(archive)), "keywords")
+    measured = measure_chosen(archive, eyes.drop("keywords"), vector_measure("image_features", features))
+    joined = with_demographic_features(measured).select(
         "file_name",
         "patient_id",
         "exam_id",

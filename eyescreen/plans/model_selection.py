@@ -98,7 +98,7 @@ def compare_models(spark: SparkSession, data_dir: str, output: str | None = None
     The text usually names the disease, so the models with text show what it gives away rather than what photos hide.
     """
     text_model = TextModel(read_table(spark, data_dir, "word_vectors"))
-    examples = materialize(text_model.embed(histogram_examples(spark, data_dir), "keywords", spread_by="exam_id"))
+    examples = materialize(text_model.embed(histogram_examples(spark, data_dir), "keywords"))
     inputs = {False: HISTOGRAMS, True: {**HISTOGRAMS, "text_vector": text_model.width}}
     train, test = examples.where("NOT held_out"), examples.where("held_out")
     training = {with_text: TrainingSet.of(train, LETTERS, inputs[with_text], DEMOGRAPHICS) for with_text in inputs}

@@ -46,7 +46,7 @@ def cohort_search(spark: SparkSession, data_dir: str, searches: Mapping[str, Col
     found = matches(exams, standing_cohort_searches() if searches is None else searches, "search_name")
     columns = ["search_name", "exam_id", "patient_id", "age", "file_name"]
     photos = materialize(current_files(read_table(spark, data_dir, "fundus_images")).drop("file_count"))
-    return join_lookup(found.select(columns), photos, "file_name", spread_by="exam_id").select(*columns, "image_id")
+    return join_lookup(found.select(columns), photos, "file_name").select(*columns, "image_id")
 
 
 def keyword_boolean_search(

@@ -37,11 +37,11 @@ def text_vectors(spark: SparkSession, data_dir: str, word_vectors: DataFrame | N
     """The mean word vector of each exam row's text, by the saved text model unless another is given."""
     if word_vectors is None:
         word_vectors = read_table(spark, data_dir, "word_vectors")
-    embedded = text.TextModel(word_vectors).embed(exam_texts(spark, data_dir), "keywords", spread_by="exam_id")
+    embedded = text.TextModel(word_vectors).embed(exam_texts(spark, data_dir), "keywords")
     return embedded.select("exam_id", "token_count", "known_count", "text_vector")
 
 
 def language_model_embeddings(spark: SparkSession, data_dir: str, encoder: text.TextEncoder) -> DataFrame:
     """The embedding of each exam row's text by a pretrained language model, such as an ``OnnxTextEncoder``."""
-    embedded = text.with_text_embedding(exam_texts(spark, data_dir), "keywords", encoder, spread_by="exam_id")
+    embedded = text.with_text_embedding(exam_texts(spark, data_dir), "keywords", encoder)
     return embedded.select("exam_id", "embedding")

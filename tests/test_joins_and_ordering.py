@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows, plan_of, setting
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the key 0, and some have none."""
-    return spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 900 END AS key")
+    rows = spark.range(20_000, numPartitions=8)
+    return rows.selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 900 END AS key")
 
 
 @pytest.fixture
@@ -23,13 +24,13 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(skewed, lookup, any_size, how):
     plain = skewed.join(lookup, "key", how)
-    assert_same_rows(join_lookup(skewed, lookup, "key", how, spread_by="id").collect(), plain.collect())
+    assert_same_rows(join_lookup(skewed, lookup, "key", how).collect(), plain.collect())
 
 
-def test_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(skewed, lookup, no_broadcast, many_partitions):
-    joined = join_lookup(skewed, lookup, "key", spread_by="id")
+def test_hot_key_is_not_gathered_when_the_lookup_is_too_large(skewed, lookup, no_broadcast, many_partitions):
+    joined = join_lookup(skewed, lookup, "key")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert max(sizes) < 2 * np.mean(sizes)
 
 

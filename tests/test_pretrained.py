@@ -64,5 +64,5 @@ def test_each_distinct_text_is_encoded_once(spark):
         return np.ones((len(texts), 1))
 
     rows = spark.range(1000).selectExpr("id", "'same words' AS text")
-    assert with_text_embedding(rows, "text", encoder, spread_by="id").where("embedding[0] = 1").count() == 1000
+    assert with_text_embedding(rows, "text", encoder).where("embedding[0] = 1").count() == 1000
     assert encoded.value == 1

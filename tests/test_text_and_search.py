@@ -36,13 +36,13 @@ def test_learned_vectors_group_the_words_of_a_diagnosis_and_replace_the_saved_on
 def test_no_frequent_token_gives_no_vectors(spark, empty_dir):
     vectors = text.keyword_word2vec(spark, empty_dir)
     rows = spark.sql("SELECT 1 AS id, 'scar' AS text")
-    assert TextModel(vectors).embed(rows, "text", spread_by="id").collect() == [(1, "scar", 1, 0, None)]
+    assert TextModel(vectors).embed(rows, "text").collect() == [(1, "scar", 1, 0, None)]
 
 
 def test_word_order_does_not_change_a_text_vector_at_all(spark, awkward_dir):
     texts = [(1, "scar drusen retina café"), (2, "CAFÉ retina, drusen scar")]
     rows = spark.createDataFrame(texts, "id int, text string")
-    vectors = TextModel(read_table(spark, awkward_dir, "word_vectors")).embed(rows, "text", spread_by="id")
+    vectors = TextModel(read_table(spark, awkward_dir, "word_vectors")).embed(rows, "text")
     assert vectors.select("text_vector").distinct().count() == 1
 
 

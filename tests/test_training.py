@@ -168,7 +168,7 @@ def test_new_wordings_are_labelled_by_their_words(spark, sample_dir, empty_dir):
 
     def letters(data_dir):
         labeller = training.DiagnosisLabeller.fit(read_table(spark, data_dir, "exams"))
-        return {row.text: row.letter for row in labeller.label(rows, "text", "letter", spread_by="id").collect()}
+        return {row.text: row.letter for row in labeller.label(rows, "text", "letter").collect()}
 
     learned = letters(sample_dir)
     assert learned.pop("xyzzy") in LETTERS and learned == texts
