@@ -120,7 +120,8 @@ def _measured(photos: DataFrame, measures: Sequence[Measure], variants: Variants
         source, read = _ENCODED, partial(decode, check_only=not measures)
     else:
         source, read = _DECODED, from_raster
-    added = StructType.fromDDL(", ".join(["status string, variant_name string", *(each.columns for each in measures)]))
+    added = StructType.fromDDL(", ".join(["status string, _variant string", *(each.columns for each in measures)]))
+    photos = photos.drop(*(name for name in added.names if name not in source))
     schema = StructType([*photos.drop(*source).schema, *added])
     blank_types = to_arrow_schema(added).types[1:]
     changes = variants or {None: np.asarray}
@@ -146,19 +147,24 @@ def _measured(photos: DataFrame, measures: Sequence[Measure], variants: Variants
 
     ship_package(photos.sparkSession)
     measured = photos.mapInArrow(measure, schema)
-    return measured if variants else measured.drop("variant_name")
+    return measured.withColumnRenamed("_variant", "variant_name") if variants else measured.drop("_variant")
 
 
 def _readable(measured: DataFrame) -> DataFrame:
     return measured.where(F.col("status") == OK).drop("status")
 
 
+def _spread_files(photos: DataFrame) -> DataFrame:
+    """Only files are dealt out. Decoded pixels can be a hundred times larger than the scan that Spark sizes them by."""
+    return spread(photos) if _ENCODED[0] in photos.columns else photos
+
+
 def inspect_photos(photos: DataFrame, *measures: Measure) -> DataFrame:
     """Every row, with ``status`` and the measures in place of its photo. They are null if it is unreadable.
 
     Spark cannot prune columns through this step, so select the ones to keep first.
     """
-    return _measured(spread(photos), measures, None)
+    return _measured(_spread_files(photos), measures, None)
 
 
 def measure_photos(photos: DataFrame, *measures: Measure, variants: Variants | None = None) -> DataFrame:
@@ -166,7 +172,7 @@ def measure_photos(photos: DataFrame, *measures: Measure, variants: Variants | N
 
     With ``variants``, each row appears once per ``variant_name``, measured on that changed copy of its photo.
     """
-    return _readable(_measured(spread(photos), measures, variants))
+    return _readable(_measured(_spread_files(photos), measures, variants))
 
 
 def inspect_chosen(

@@ -80,6 +80,12 @@ class RiskModels:
         return risk_features(exams, self.sex_order).select("exam_id", *risks).withColumn("predicted", predicted)
 
 
+def score_auc(exams: DataFrame, score: str) -> DataFrame:
+    """Per diagnosis, the exact AUC of any numeric column of the typed exams, however many values it has."""
+    areas = roc_auc_of_counts(flag_counts(exams, score), score, "diagnosis")
+    return with_every_group(areas, ["positive_count", "negative_count"], diagnosis=LETTERS)
+
+
 def cross_validate(exams: DataFrame, folds: int = 5) -> DataFrame:
     """Per diagnosis and fold, the log loss and AUC of a model that has seen none of the fold's patients."""
     counts, _ = _indexed_counts(exams.withColumn("own_fold", F.pmod("patient_id", F.lit(folds))), "own_fold")

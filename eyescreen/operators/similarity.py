@@ -33,13 +33,16 @@ _MATCHES = pa.schema({"query_id": "int64", "group": "string", "candidate_id": "i
 _MAX_CELLS = 8192
 # Centres are learned from this many candidates per cell. They only steer the search; every candidate is indexed.
 _EXAMPLES_PER_CELL = 32
-_MAX_EXAMPLES_PER_GROUP = 32_768
+_MAX_EXAMPLES_PER_GROUP = 16_384
 _CLUSTERING_STEPS = 8
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How a search is cut up. Only ``probes``, and only in an approximate search, can change the result."""
+    """The candidates per cell, the cells that a query searches first, and the vectors per side of a tile.
+
+    They never change an exact result. An approximate one gets closer to it with more probes or larger cells.
+    """
 
     cell_size: int = 1024
     probes: int = 4
@@ -104,28 +107,36 @@ def _ask_cells(
         groups, matrix, answers = np.asarray(groups), _unit(to_matrix(vectors)), [None] * len(groups)
         for group, cells in shared.value.items():
             rows = np.flatnonzero(groups == group)
-            for row, answer in zip(rows, ask(cells, matrix[rows], *(np.asarray(o)[rows] for o in others)), strict=True):
+            arguments = [np.asarray(other)[rows] for other in others]
+            for row, answer in zip(rows, ask(cells, matrix[rows], *arguments), strict=True):
                 answers[row] = answer
         return pa.array(answers, arrow_type)
 
     return by_group.asNondeterministic()("group", "vector", *inputs)
 
 
+def _spherical_k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` unit centres of unit vectors. A centre that attracts no vector is dropped."""
+    centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]
+    parts = np.array_split(vectors, math.ceil(len(vectors) / 1024))
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+        # A trace of the old centre keeps a sum of opposite vectors from vanishing.
+        sums = [vectors[nearest == cell].sum(axis=0) + 1e-3 * centres[cell] for cell in np.unique(nearest)]
+        centres = _unit(np.stack(sums))
+    return centres
+
+
 def _learn_cells(candidates: DataFrame, cell_size: int) -> dict[str, _Cells]:
-    """Spherical k-means for each group, on a bounded sample of it."""
+    """The centres of each group's cells, learned from a bounded sample of it."""
     sizes = dict(candidates.groupBy("group").count().collect())
     cell_size = max(cell_size, math.ceil(sum(sizes.values()) / _MAX_CELLS))
     counts = {group: math.ceil(size / cell_size) for group, size in sizes.items()}
     examples = {group: min(count * _EXAMPLES_PER_CELL, _MAX_EXAMPLES_PER_GROUP) for group, count in counts.items()}
 
     def cluster(sample: pa.Table) -> pa.Table:
-        group, vectors = sample["group"][0], _unit(to_matrix(sample.sort_by("id")["vector"]))
-        centres = vectors[np.random.default_rng(0).permutation(len(vectors))[: counts[group.as_py()]]]
-        for _ in range(_CLUSTERING_STEPS):
-            parts = np.array_split(vectors, math.ceil(len(vectors) / 1024))
-            nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
-            sums = [vectors[nearest == cell].sum(axis=0) + 1e-3 * centres[cell] for cell in np.unique(nearest)]
-            centres = _unit(np.stack(sums))
+        group = sample["group"][0]
+        centres = _spherical_k_means(_unit(to_matrix(sample.sort_by("id")["vector"])), counts[group.as_py()])
         return pa.table({"group": pa.repeat(group, len(centres)), "vector": to_vectors(centres)})
 
     ship_package(candidates.sparkSession)
@@ -166,6 +177,7 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     cosines = _unit(to_matrix(queries["vector"])) @ _unit(to_matrix(candidates["vector"])).T
     steps = np.rint(cosines * 10**DECIMALS)
     k = min(k, count)
+    # One number orders by similarity first and by id second.
     best = np.argpartition(np.arange(count) - steps * count, k - 1, axis=1)[:, :k]
     return pa.table(
         {

@@ -31,8 +31,11 @@ def scan_png_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_camera_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of JPEG originals: its status, and if it is readable its size and mean colour."""
-    return inspect_photos(read_image_folder(spark, folder), photos.size(), photos.mean_colour())
+    """Like :func:`scan_png_folder` for JPEG camera originals, with each photo's mean colour as well.
+
+    The result of either can be passed to any photo operator in place of files.
+    """
+    return inspect_photos(read_image_folder(spark, folder), photos.size(), photos.raster(), photos.mean_colour())
 
 
 def grayscale_images(spark: SparkSession, data_dir: str) -> DataFrame:

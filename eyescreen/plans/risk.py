@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eyescreen.diagnoses import LETTERS
 from eyescreen.operators import risk
-from eyescreen.operators.cohort import flag_counts
 from eyescreen.operators.encoding import fit_category_order
-from eyescreen.operators.joins import with_every_group
-from eyescreen.operators.metrics import roc_auc_of_counts
 from eyescreen.plans.cohort import patient_table, typed_exams
 
 
-def risk_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input of the risk models for every exam row with an age: the age, and sex indexed by frequency."""
+def risk_model_features(spark: SparkSession, data_dir: str, sex_order: DataFrame | None = None) -> DataFrame:
+    """The input of the risk models for every exam row with an age: the age, and sex indexed by frequency.
+
+    To index new rows like the ones that a model was fitted on, pass the ``sex_order`` from ``fit_category_order``.
+    """
     exams = typed_exams(spark, data_dir)
-    features = risk.risk_features(exams, fit_category_order(exams, "sex"))
+    features = risk.risk_features(exams, fit_category_order(exams, "sex") if sex_order is None else sex_order)
     return features.select("exam_id", "age", "sex", "sex_index", "features")
 
 
@@ -43,5 +42,4 @@ def risk_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well age alone separates each diagnosis: the yardstick that a risk model has to beat."""
-    areas = roc_auc_of_counts(flag_counts(typed_exams(spark, data_dir), "age"), "age", "diagnosis")
-    return with_every_group(areas, ["positive_count", "negative_count"], diagnosis=LETTERS)
+    return risk.score_auc(typed_exams(spark, data_dir), "age")

@@ -34,7 +34,7 @@ _contexts_with_package = weakref.WeakSet()
 
 
 def build_session(name: str = "eyescreen", master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session that takes everything but ``master`` and ``settings`` from the cluster's own configuration."""
+    """A session on the cluster's own configuration, without a web page, that cleans up its checkpoints."""
     builder = SparkSession.builder.appName(name).config(
         map={
             "spark.ui.enabled": "false",

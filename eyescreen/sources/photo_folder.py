@@ -38,6 +38,17 @@ def _is_passed_over(path: str, size: int) -> bool:
     return size == 0 or any(name.startswith("_") and "=" not in name for name in names)
 
 
+def _list_folder(uri: str, parent: str, recursive: bool) -> Iterator[dict]:
+    """The passed-over files in a subfolder, and its own subfolders unless they were searched as well."""
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{parent}", recursive=recursive)):
+        path = info.path[len(root) :].lstrip("/")
+        if info.is_file and _is_passed_over(path, info.size):
+            yield {"path": path, "is_folder": False}
+        elif info.type == fs.FileType.Directory and not recursive:
+            yield {"path": path, "is_folder": True}
+
+
 def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file that Spark's file sources silently skip. The subfolders are listed by tasks."""
     uri = Location(spark, folder).arrow_uri
@@ -45,16 +56,10 @@ def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = fs.FileSystem.from_uri(uri)
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
                 for parent in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    found = []
-                    for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{parent}", recursive=recursive)):
-                        path = info.path[len(root) :].lstrip("/")
-                        if _is_passed_over(path, info.size) if info.is_file else not recursive:
-                            found.append({"path": path, "is_folder": not info.is_file})
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+                    yield pa.RecordBatch.from_pylist(list(_list_folder(uri, parent, recursive)), batch.schema)
 
         return entries.mapInArrow(listing, entries.schema)
 

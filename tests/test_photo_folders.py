@@ -80,7 +80,12 @@ def test_camera_originals(spark, tmp_path, any_size):
         "empty.jpg": b"",
         "_DSC1.JPG": reddish,
     }
-    rows = by_key(scan_camera_folder(spark, write_files(tmp_path, files)), "path")
+    scanned = scan_camera_folder(spark, write_files(tmp_path, files))
+    assert by_key(scanned, "path")["grey.png"].pixels == bytes([77]) * (8 * 2 * 3)
+    colours = by_key(measures.measure_photos(scanned, measures.colour_histogram()), "path")
+    assert len(colours) == 3 and colours["grey.png"].colour == [0, 0, 1, 0, 0, 0, 0, 0] * 3
+
+    rows = by_key(scanned.drop("pixels"), "path")
     assert rows.pop("grey.png")[1:] == ("ok", 8, 2, 77, 77, 77)
     for name in ("red.jpg", "with trailer.jpg"):
         assert rows.pop(name)[1:] == pytest.approx(("ok", 3, 5, 32.7, 61.7, 200.9), abs=1)
