@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WITH_WHOLE_PART = r"\A\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
-_FRACTION_ONLY = r"\A\s*[+-]?\.[0-9]+\s*\z"
+_WITH_WHOLE_PART = r"\A\s*+[+-]?[0-9]++\.?[0-9]*+\s*+\z"
+_FRACTION_ONLY = r"\A\s*+[+-]?\.[0-9]++\s*+\z"
+
+
+def _read(text: str, shortcut: str) -> str:
+    return f"""CASE {shortcut}
+        WHEN {text} RLIKE r'{_WITH_WHOLE_PART}' THEN try_cast(substring_index({text}, '.', 1) AS INT)
+        WHEN {text} RLIKE r'{_FRACTION_ONLY}' THEN 0
+    END"""
 
 
 def lenient_int(name: str) -> Column:
     """Read a text column as an integer, ignoring outer white space and cutting a fraction toward zero.
 
-    Anything else, such as ``1e2``, ``58 years`` or a number beyond 32 bits, is null. The flag values 0 and 1 make
-    up most of an exam table, so they are recognised before any pattern runs.
+    Anything else, such as ``1e2``, ``58 years`` or a number beyond 32 bits, is null. Two plain digits, which is what
+    nearly every age is, are recognised without running a pattern.
     """
-    return F.expr(
-        f"""CASE WHEN `{name}` = '0' THEN 0
-                 WHEN `{name}` = '1' THEN 1
-                 WHEN `{name}` RLIKE r'{_WITH_WHOLE_PART}' THEN try_cast(substring_index(`{name}`, '.', 1) AS INT)
-                 WHEN `{name}` RLIKE r'{_FRACTION_ONLY}' THEN 0
-            END"""
-    )
+    text, second = f"`{name}`", f"substr(`{name}`, 2)"
+    are_digits = f"{text} >= '00' AND {text} <= '99' AND {second} >= '0' AND {second} <= '9'"
+    return F.expr(_read(text, f"WHEN octet_length({text}) = 2 AND {are_digits} THEN try_cast({text} AS INT)"))
+
+
+def lenient_flag(name: str) -> Column:
+    """The same reading as :func:`lenient_int`, but fastest where nearly every value is 0 or 1."""
+    return F.expr(_read(f"`{name}`", f"WHEN `{name}` = '0' THEN 0 WHEN `{name}` = '1' THEN 1"))
 
 
 def rounded_mean(integers: Column, decimals: int = 0) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import FLAGS, LETTERS, TOTALS, flag_of
@@ -94,13 +94,16 @@ def diagnosis_burden(exams: DataFrame, key: str = "age_group") -> DataFrame:
 def growing_preview(exams: DataFrame, sizes: Sequence[int] = PREVIEW_SIZES) -> DataFrame:
     """Rows with a patient id per age group, among the first rows loaded, for each ``row_limit`` in ``sizes``."""
     first = lowest_rows(exams.select("exam_id", "patient_id", "age_group"), "exam_id", max(sizes))
-    # This window has no partitions, but it sees no more rows than the largest preview.
-    numbered = first.withColumn("position", F.row_number().over(Window.orderBy("exam_id")))
+    tiers = " ".join(f"WHEN position <= {size} THEN {size}" for size in sorted(sizes))
     return (
-        numbered.withColumn("row_limit", F.explode(F.lit(list(sizes))))
-        .where("position <= row_limit")
+        # This window has no partitions, but it sees no more rows than the largest preview.
+        first.selectExpr("*", "row_number() OVER (ORDER BY exam_id) AS position")
+        .groupBy(F.expr(f"CASE {tiers} END AS smallest_limit"), "age_group")
+        .agg(F.expr("count(patient_id) AS added"))
+        .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS row_limit")
+        .where("smallest_limit <= row_limit")
         .groupBy("row_limit", "age_group")
-        .agg(F.count("patient_id").alias("exam_count"))
+        .agg(F.expr("sum(added) AS exam_count"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import EYES, FLAGS, LETTERS, flag_of
 from eyescreen.functions.demographics import age_group
-from eyescreen.functions.numbers import lenient_int
+from eyescreen.functions.numbers import lenient_flag, lenient_int
 from eyescreen.operators.ordering import keep_first, nulls_last
 
 PATIENT_FACTS = ("age", "sex", *FLAGS)
@@ -18,7 +18,7 @@ def typed(exams: DataFrame) -> DataFrame:
 
     The count adds all eight flags, normal included, and is null if any of them is. Other columns pass through.
     """
-    numbers = {"age": lenient_int("patient_age"), **{flag: lenient_int(flag) for flag in FLAGS}}
+    numbers = {"age": lenient_int("patient_age"), **{flag: lenient_flag(flag) for flag in FLAGS}}
     derived = {
         "age_group": age_group(),
         "sex": F.col("patient_sex"),

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eyescreen.runtime import materialize, partition_count
+from eyescreen.runtime import estimated_bytes, materialize, partition_count
 
 # monotonically_increasing_id holds the partition number above this bit and the row number below it.
 _PARTITION_SHIFT = 33
@@ -57,11 +57,11 @@ def with_position(rows: DataFrame, name: str, *order: Column | str, start: int =
 def lowest_rows(rows: DataFrame, id_column: str, count: int, direct_rows: int = 5_000_000) -> DataFrame:
     """The ``count`` rows of a scan with the lowest values of a unique integer id.
 
-    A plain top-k sends ``count`` rows of every partition to one task. Where those could be more than ``direct_rows``,
-    the table is first cut at a quantile that is certain to lie above the wanted ids; each cut shrinks it a few hundred
-    times and is pushed down to the scan.
+    A plain top-k sends ``count`` rows of every partition to one task. So a table of more than ``direct_rows`` is
+    first cut at a quantile that is certain to lie above the wanted ids; each cut shrinks it a few hundred times and
+    is pushed down to the scan. A table with fewer bytes than that is not even counted.
     """
-    total = rows.count() if partition_count(rows.select(id_column)) * count > direct_rows else 0
+    total = rows.count() if estimated_bytes(rows) > direct_rows else 0
     while total > max(direct_rows, 2 * count):
         [quantile] = rows.approxQuantile(id_column, [count / total + 2 * _QUANTILE_ERROR], _QUANTILE_ERROR)
         highest_kept = min(int(math.nextafter(quantile, math.inf)), 2**63 - 1)

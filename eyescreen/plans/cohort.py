@@ -14,7 +14,7 @@ from eyescreen.sources.inputs import read_table
 def typed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam row with integer age and flags, its age group and its number of diagnoses."""
     exams = typed(read_table(spark, data_dir, "exams"))
-    return exams.select("exam_id", "patient_id", "age", "age_group", "sex", *FLAGS, "diagnosis_count")
+    return exams.selectExpr("exam_id", "patient_id", "age", "age_group", "sex", *FLAGS, "diagnosis_count")
 
 
 def patient_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,15 @@ def assert_maps(spark, expression, kind, examples):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_lenient_int(spark, ansi):
+@pytest.mark.parametrize("read", [numbers.lenient_int, numbers.lenient_flag])
+def test_lenient_integers(spark, ansi, read):
     readable = {" 69 ": 69, "69.5": 69, "-0.5": 0, "-.5": 0, "+7": 7, "7.": 7, "\t\v3\f\r\n": 3, "-1.9": -1}
     readable |= {"0" * 30 + "5": 5, "20." + "9" * 30: 20, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
     unreadable = [None, "", " ", ".", "+", "1e2", "58 years", "1.2.3", "1 2", "６２", "\x005", "\u00a05", "2147483648"]
+    readable |= {"0": 0, "1": 1, "00": 0, "42": 42, "99": 99, "4 ": 4, "-4": -4}
+    unreadable += ["6O", "4:", "4/", ":4", "é", "4\0"]
     with setting(spark, "spark.sql.ansi.enabled", ansi):
-        assert_maps(spark, numbers.lenient_int("x"), "string", readable | dict.fromkeys(unreadable))
+        assert_maps(spark, read("x"), "string", readable | dict.fromkeys(unreadable))
 
 
 def test_age_groups_and_bands(spark):

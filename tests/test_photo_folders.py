@@ -12,7 +12,7 @@ from eyescreen.plans.photos import saved_models, scan_camera_folder, scan_png_fo
 from eyescreen.plans.prediction import classify_folder
 from eyescreen.sources.photo_folder import read_image_folder
 from tests.awkward_tables import photo_files
-from tests.helpers import by_key, write_files
+from tests.helpers import by_key, table_rows, write_files
 
 
 def flat_jpeg(height, width, *levels):
@@ -68,6 +68,12 @@ def test_every_file_is_decoded_or_reported(spark, png_folder, png_files, pixels_
         assert rows[path][1:] == expected
 
 
+def test_both_decoders_agree_on_the_sample_archive(spark, sample_dir, tmp_path):
+    files = {f"{row['image_id']}.png": row["file_bytes"] for row in table_rows(sample_dir, "fundus_images")}
+    folder = write_files(tmp_path, files)
+    assert by_key(scan_png_folder(spark, folder), "path") == by_key(scan_in_the_jvm(spark, folder), "path")
+
+
 def test_camera_originals(spark, tmp_path, any_size):
     reddish = flat_jpeg(3, 5, 100, 90, 200)
     files = {
