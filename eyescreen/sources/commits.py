@@ -50,17 +50,18 @@ class CommitFolder:
     def _marker(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/{_MARKER}")
 
-    def _newest_first(self) -> Iterator[Commit]:
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished commits. Each is checked only when it is asked for."""
         return (commit for commit in reversed(self._all()) if self._marker(commit.path).exists())
 
     def latest(self) -> Commit | None:
         """The last finished commit."""
-        return next(self._newest_first(), None)
+        return next(self.newest_first(), None)
 
     def live(self) -> list[Commit]:
         """The finished commits that make up the current content, oldest first."""
         commits = []
-        for commit in self._newest_first():
+        for commit in self.newest_first():
             commits.append(commit)
             if commit.is_full:
                 break

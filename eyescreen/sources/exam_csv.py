@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eyescreen.diagnoses import LETTERS, flag_of
-from eyescreen.functions.names import percent_decoded
 from eyescreen.runtime import spread
-from eyescreen.sources.filesystem import literal_path
+from eyescreen.sources.filesystem import literal_path, path_below
 from eyescreen.sources.inputs import BYTES_PER_TRIGGER, DOUBLED_QUOTES, file_stream
 
 # The headings of a file, in order, and the column that each becomes. Fields are taken by position.
@@ -45,8 +45,9 @@ def _marked(parsed: DataFrame) -> DataFrame:
     return marked.drop(_MALFORMED_LINE).withColumnsRenamed(_COLUMN_OF)
 
 
-def _with_source_file(parsed: DataFrame) -> DataFrame:
-    return parsed.select(percent_decoded("_metadata.file_name").alias("source_file"), "*")
+def _read(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    parsed = reader.options(**_FILE_OPTIONS).csv(literal_path(folder))
+    return _marked(parsed.select(path_below(spark, folder).alias("source_file"), "*"))
 
 
 def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +56,12 @@ def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
     A record with too few or too many fields is kept and marked. Empty fields are null, nothing is trimmed, and blank
     lines are skipped. Large files are split between tasks.
     """
-    reader = spark.read.schema(_SCHEMA).options(**_FILE_OPTIONS)
-    return _marked(_with_source_file(reader.csv(literal_path(folder))))
+    return _read(spark, spark.read.schema(_SCHEMA), folder)
 
 
 def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Like :func:`read_exam_csv`, for the files that are in the folder and those that arrive later."""
-    reader = file_stream(spark, _SCHEMA, bytes_per_trigger).options(**_FILE_OPTIONS)
-    return _marked(_with_source_file(reader.csv(literal_path(folder))))
+    return _read(spark, file_stream(spark, _SCHEMA, bytes_per_trigger), folder)
 
 
 def parse_exam_files(files: DataFrame, text: str = "csv_text") -> DataFrame:

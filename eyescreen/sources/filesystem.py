@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -38,7 +39,11 @@ class Location:
         """The names directly inside the folder, in order; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._filesystem.listStatus(self._path))
+        # Joined inside the JVM, because fetching each name on its own takes seconds in a folder of thousands.
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -62,3 +67,10 @@ class Location:
     def rename(self, target: Location) -> None:
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}.")
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """For a scan of a folder: the path of each row's file below it, spelled as it is on disk."""
+    # Spark reports the path percent-encoded, in which a plus sign is no space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(Location(spark, folder).uri.rstrip("/")) + 2))

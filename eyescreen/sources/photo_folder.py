@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.functions.decoding import PNG_SIGNATURE
-from eyescreen.functions.names import percent_decoded
 from eyescreen.operators.joins import fits_broadcast
 from eyescreen.runtime import estimated_bytes, materialize, ship_package
-from eyescreen.sources.filesystem import Location, literal_path
+from eyescreen.sources.filesystem import Location, literal_path, path_below
 
 _PNG_END = b"IEND\xaeB`\x82"
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
@@ -22,12 +21,10 @@ _BYTES_PER_TASK = 16 * 2**20
 
 
 def _scan(spark: SparkSession, source: str, folder: str, *columns: Column | str) -> DataFrame:
-    root = Location(spark, folder).uri.rstrip("/")
     files = spark.read.format(source).option("recursiveFileLookup", "true").load(literal_path(folder))
-    path = F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root) + 2)).alias("path")
     # Left to itself, Spark gives a task at most 32 files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return files.select(path, *columns).coalesce(tasks)
+    return files.select(path_below(spark, folder).alias("path"), *columns).coalesce(tasks)
 
 
 def _is_passed_over(path: str, size: int) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.operators.joins import rows_with_keys
+from eyescreen.operators.repeats import without_repeats
 from eyescreen.runtime import materialize
 from eyescreen.sources.commits import CommitFolder
 from eyescreen.sources.filesystem import literal_path
@@ -36,29 +37,41 @@ _CSV_OPTIONS = {
 }
 # CSV readers pass over a folder whose name starts with an underscore.
 _IDS = "_logged/submission_ids"
+_HAS_ALL_IDS = "has the ids of all earlier lines"
 
 
 class SubmissionLog:
-    """Log lines carry no id, so each append keeps the ids of its lines beside them, in the same commit."""
+    """Log lines carry no id, so each append keeps the ids of its lines beside them, in the same commit.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Every ``index_every`` appends, a commit takes along all earlier ids too. A lookup therefore opens a bounded number
+    of folders, however long a stream has been running.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, index_every: int = 64):
         self._spark = spark
         self._commits = CommitFolder(spark, path)
+        self._index_every = index_every
 
     def unlogged(self, entries: DataFrame) -> DataFrame:
         """One entry for each ``submission_id`` that has no line yet."""
-        new = materialize(entries.dropDuplicates(["submission_id"]))
-        if not self._commits.latest():
+        new, folders = materialize(without_repeats(entries, "submission_id")), self._id_folders()
+        if not folders:
             return new
-        return materialize(new.join(self._logged_among(new), "submission_id", "left_anti"))
+        # Ids grow over time, so this bound lets the scan skip most of the log's history.
+        [(lowest,)] = new.agg(F.min("submission_id")).collect()
+        recent = self._ids(folders).where(F.col("submission_id") >= F.lit(lowest))
+        return materialize(new.join(rows_with_keys(recent, new, "submission_id"), "submission_id", "left_anti"))
 
     def append(self, unlogged: DataFrame) -> None:
         """Add the lines that :meth:`unlogged` gave. Earlier lines stay as they are."""
-        if self._commits.latest() and unlogged.isEmpty():
+        folders, ids, note = self._id_folders(), unlogged.select("submission_id"), ""
+        if folders and unlogged.isEmpty():
             return
-        with self._commits.commit(full=False) as folder:
+        if len(folders) >= self._index_every:
+            ids, note = ids.union(self._ids(folders)), _HAS_ALL_IDS
+        with self._commits.commit(full=False, note=note) as folder:
             unlogged.select(*LOG_COLUMNS).write.options(**_CSV_OPTIONS).csv(folder)
-            unlogged.select("submission_id").write.parquet(f"{folder}/{_IDS}")
+            ids.write.parquet(f"{folder}/{_IDS}")
 
     def read(self) -> DataFrame:
         """All lines of the log. Empty text comes back as null."""
@@ -66,9 +79,13 @@ class SubmissionLog:
         folders = [literal_path(commit.path) for commit in self._commits.live()]
         return self._spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folders)
 
-    def _logged_among(self, entries: DataFrame) -> DataFrame:
-        folders = [f"{literal_path(commit.path)}/{_IDS}" for commit in self._commits.live()]
-        logged = self._spark.read.schema("submission_id bigint").parquet(*folders)
-        # Ids grow over time, so this bound lets the scan skip most of the log's history.
-        [(lowest,)] = entries.agg(F.min("submission_id")).collect()
-        return rows_with_keys(logged.where(F.col("submission_id") >= F.lit(lowest)), entries, "submission_id")
+    def _id_folders(self) -> list[str]:
+        folders = []
+        for commit in self._commits.newest_first():
+            folders.append(f"{literal_path(commit.path)}/{_IDS}")
+            if self._commits.note(commit) == _HAS_ALL_IDS:
+                break
+        return folders
+
+    def _ids(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema("submission_id bigint").parquet(*folders)

@@ -26,8 +26,8 @@ RECORDS = [
     ("first file.csv", *TYPED_PLAIN, False),
     ("first file.csv", *TYPED_PLAIN, False),
     ("first file.csv", *TYPED_QUOTED, False),
-    ("second.csv", "1", 25, "21-30", "Male", *[None] * 13, True),
-    ("second.csv", *TYPED_PLAIN, True),
+    ("site/second.csv", "1", 25, "21-30", "Male", *[None] * 13, True),
+    ("site/second.csv", *TYPED_PLAIN, True),
 ]
 NO_TOTALS, QUOTED_TOTALS = [None] * 8, [1, None, 0, 0, 0, 0, 0, 2]
 SUMMARIES = [
@@ -81,7 +81,7 @@ def test_watcher_stores_each_file_once(spark, tmp_path):
     assert ingest_new_deliveries(spark, str(folder), output).collect() == []
     for name, text in FILES.items():
         report = ingest_new_deliveries(spark, deliver(folder, {name: text}), output)
-    assert_same_rows(report.collect(), [("first file.csv", 3, 0, 0, 2), ("second.csv", 2, 2, 0, 1)])
+    assert_same_rows(report.collect(), [("first file.csv", 3, 0, 0, 2), ("site/second.csv", 2, 2, 0, 1)])
     assert_same_rows(spark.read.parquet(f"{output}/records").collect(), RECORDS)
 
 

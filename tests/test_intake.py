@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from eyescreen.operators.intake import request_uploads, submission_uploads, verified
+from eyescreen.operators.intake import log_entries, request_uploads, submission_uploads, verified
 from eyescreen.plans import features, features_sql, intake, intake_sql
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.submission_log import LOG_COLUMNS, SubmissionLog
@@ -80,6 +80,14 @@ def test_log_only_grows_and_logs_once_wherever_a_run_stops(spark, awkward_dir, c
     assert {row.stored_name for row in store.files().collect()} == logged_names
 
 
+def test_old_lines_are_still_recognised_after_their_ids_were_gathered(spark, tmp_path):
+    log = SubmissionLog(spark, str(tmp_path), index_every=2)
+    for newest in range(5):
+        posts = [submission(number, patient_age=str(number)) for number in range(newest + 1)]
+        log.append(log.unlogged(log_entries(frame_of(spark, "submissions", posts))))
+    assert sorted(row.patient_age for row in log.read().collect()) == list("01234")
+
+
 def test_upload_store_ignores_order_repeats_and_stops(spark, awkward_dir, codes, store):
     parts = [submission_uploads(verified(part, codes)) for part in overlapping_parts(spark, awkward_dir, "submissions")]
     parts += [request_uploads(part) for part in overlapping_parts(spark, awkward_dir, "prediction_requests")]
