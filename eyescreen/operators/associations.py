@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eyescreen.diagnoses import DISEASES, LETTERS, flag_of
 from eyescreen.functions.demographics import SEXES, sex_code
 from eyescreen.operators.cohort import flag_counts
-from eyescreen.operators.joins import with_every_group
+from eyescreen.operators.reports import with_every_group
 
 
 def _varies(name: str) -> Column:

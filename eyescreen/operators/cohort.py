@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from eyescreen.diagnoses import FLAGS, LETTERS, TOTALS, flag_of
 from eyescreen.functions.numbers import rounded_mean
 from eyescreen.operators.exams import has_several_diagnoses, patients, per_diagnosis
-from eyescreen.operators.joins import with_every_group
 from eyescreen.operators.ordering import lowest_rows, with_position
+from eyescreen.operators.reports import with_every_group
 
 # The row counts at which the growing preview is taken.
 PREVIEW_SIZES = (1_000, 10_000, 50_000, 100_000)

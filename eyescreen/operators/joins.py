@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +33,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join on a unique key: computed once, measured, and marked to be broadcast or else shuffled."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """As ``_hot``, the keys that would each fill over a tenth of a shuffle partition: at most ten per partition."""
     shares = _HOT_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,7 +60,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     if rows.isStreaming:
         return rows.join(lookup, key, how)
     hot_keys, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot_lookup = F.broadcast(materialize(lookup.join(hot_keys, is_hot, "left_semi")))
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
     rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), key, how)
     return hot.unionByName(rest)
@@ -67,21 +71,5 @@ def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     If the keys of ``others`` are few enough to broadcast, ``rows`` is filtered where it lies and never shuffled.
     """
-    wanted = materialize(others.select(F.col(key).alias("_wanted")).distinct())
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
+    wanted = broadcast_if_small(others.select(F.col(key).alias("_wanted")).distinct())
     return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
-
-
-def every_combination(spark: SparkSession, **values: Sequence) -> DataFrame:
-    """The rows that a report always has, one per combination of a few fixed values."""
-    frame = spark.range(1, numPartitions=1)
-    for name, choices in values.items():
-        frame = frame.withColumn(name, F.explode(F.lit(list(choices))))
-    return frame.select(*values)
-
-
-def with_every_group(summary: DataFrame, counts: Sequence[str], **values: Sequence) -> DataFrame:
-    """Complete a summary with the groups that had no rows: their ``counts`` are 0 and their other columns null."""
-    groups = every_combination(summary.sparkSession, **values)
-    # The summary has at most one row for each of these fixed groups.
-    return groups.join(F.broadcast(summary), list(values), "left").fillna(0, subset=list(counts))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eyescreen.functions.labels import position_in
 from eyescreen.functions.numbers import ratio_or_zero
-from eyescreen.operators.joins import with_every_group
+from eyescreen.operators.reports import with_every_group
 from eyescreen.runtime import materialize, partition_count
 
 OVERALL = "overall"

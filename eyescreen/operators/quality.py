@@ -12,7 +12,7 @@ from eyescreen.functions.demographics import SEXES, is_plausible_age
 from eyescreen.functions.labels import diagnosis_letter
 from eyescreen.functions.numbers import lenient_int
 from eyescreen.operators.exams import PATIENT_FACTS, has_diagnosis
-from eyescreen.operators.joins import with_every_group
+from eyescreen.operators.reports import with_every_group
 from eyescreen.operators.search import holds, matches
 
 

@@ -16,8 +16,8 @@ from eyescreen.functions.demographics import SEXES, is_plausible_age
 from eyescreen.models.logistic import LogisticModels, fit_logistic_models, summed_log_loss
 from eyescreen.operators.cohort import flag_counts
 from eyescreen.operators.encoding import fit_category_order, with_category_index
-from eyescreen.operators.joins import with_every_group
 from eyescreen.operators.metrics import roc_auc_of_counts
+from eyescreen.operators.reports import with_every_group
 from eyescreen.runtime import materialize
 
 FEATURES = ("age", "sex_index")

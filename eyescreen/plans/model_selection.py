@@ -22,7 +22,7 @@ from eyescreen.sources.tables import Table
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
 # Penalties can be compared only between models that have converged.
-_CONVERGED = {"maxIter": 200}
+_CONVERGED = {"maxIter": 200, "tol": 1e-5}
 # A lasso part in the penalty keeps features that only fit noise from collecting a share of the weights.
 _SPARSE_WEIGHTS = {"elasticNetParam": 0.3}
 

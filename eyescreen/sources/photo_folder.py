@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.functions.decoding import PNG_SIGNATURE
-from eyescreen.operators.joins import fits_broadcast
-from eyescreen.runtime import estimated_bytes, materialize, ship_package
+from eyescreen.operators.joins import broadcast_if_small
+from eyescreen.runtime import estimated_bytes, ship_package
 from eyescreen.sources.filesystem import Location, literal_path, path_below
 
 _PNG_END = b"IEND\xaeB`\x82"
@@ -84,8 +84,7 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's image source decodes them, so JPEG, PNG, BMP and GIF may be mixed. No rotation tag is applied.
     """
     checked = _scan(spark, "binaryFile", folder, _is_cut_off(F.col("content")).alias("is_cut_off"))
-    cut_off = materialize(checked.where("is_cut_off"))
-    cut_off = F.broadcast(cut_off) if fits_broadcast(cut_off) else cut_off.hint("merge")
+    cut_off = broadcast_if_small(checked.where("is_cut_off"))
     images = _scan(spark, "image", folder, "image.height", "image.width", "image.data").join(cut_off, "path", "left")
     pixels = F.when((F.col("height") > 0) & F.col("is_cut_off").isNull(), F.col("data")).alias("pixels")
     decoded = images.select("path", "height", "width", pixels)
