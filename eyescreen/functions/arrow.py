@@ -1,4 +1,4 @@
-"""Moving whole columns of vectors between Arrow and NumPy, without a Python object per value."""
+"""Handling whole Arrow columns of vectors with NumPy, without a Python object per value."""
 
 from __future__ import annotations
 
@@ -21,3 +21,18 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if len(widths) > 1 or widths[0] is None:
         raise ValueError(f"Expected vectors of one length, but found the lengths {widths}.")
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), widths[0])
+
+
+def mean_vectors(token_lists: pa.Array, vocabulary: pa.Array, vectors: np.ndarray) -> pa.Array:
+    """Per list of tokens: how many are in the vocabulary, and the mean of their rows of ``vectors``, or null."""
+    positions = pc.index_in(pc.list_flatten(token_lists), value_set=vocabulary)
+    owners = np.asarray(pc.list_parent_indices(token_lists).filter(positions.is_valid()))
+    positions = np.asarray(positions.drop_null())
+    counts = np.bincount(owners, minlength=len(token_lists))
+    # Summing in vocabulary order makes the result independent of word order, to the last bit.
+    positions = positions[np.lexsort((positions, owners))]
+    sums = np.zeros((len(token_lists), vectors.shape[1]))
+    for column, values in enumerate(vectors.T):
+        sums[:, column] = np.bincount(owners, values[positions], len(token_lists))
+    means = to_vectors(sums / np.maximum(counts, 1)[:, None], is_null=counts == 0)
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), means], ["known_count", "text_vector"])

@@ -10,7 +10,7 @@ from eyescreen.operators.exams import PATIENT_FACTS, typed
 from eyescreen.operators.ordering import nulls_last
 from eyescreen.operators.search import holds
 from eyescreen.plans.cohort import patient_table
-from eyescreen.runtime import materialize, scratch_path
+from eyescreen.runtime import materialize, scratch_path, side_by_side
 from eyescreen.sources.exam_csv import parse_exam_files, read_exam_csv
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.tables import KeyedTable, Table
@@ -80,18 +80,25 @@ class PatientRegister:
         id go to :meth:`set_aside` instead.
         """
         judged = materialize(records.withColumn("reason", reason_to_set_aside()))
-        rejected = judged.where("reason IS NOT NULL").distinct()
-        self._set_aside.append(rejected.withColumn("record_key", F.sha2(F.to_json(F.struct("*")), 256)))
+        side_by_side(
+            records.sparkSession,
+            lambda: self._apply(judged.where("reason IS NULL")),
+            lambda: self._put_aside(judged.where("reason IS NOT NULL")),
+        )
+
+    def _put_aside(self, records: DataFrame) -> None:
+        self._set_aside.append(records.distinct().withColumn("record_key", F.sha2(F.to_json(F.struct("*")), 256)))
 
+    def _apply(self, records: DataFrame) -> None:
+        """Within one file a patient's records have no order, so the first by age, sex and flags stands for them."""
         changes = (
-            judged.where("reason IS NULL")
-            .groupBy(F.col("patient_id").try_cast("bigint").alias("patient_id"), "exported_at", "file_id")
+            records.groupBy(F.col("patient_id").try_cast("bigint").alias("patient_id"), "exported_at", "file_id")
             .agg(F.min(nulls_last(*PATIENT_FACTS)).alias("first"))
             .select("patient_id", *(f"first.{name}" for name in PATIENT_FACTS), "exported_at", "file_id")
             .withColumn("outcome", F.lit("inserted"))
         )
         winners = self._patients.winners(changes, F.struct("exported_at", "file_id"))
-        outcome = F.when(F.col("replaced.outcome").isin("kept", "updated"), "updated").otherwise("inserted")
+        outcome = F.when(F.col("replaced.outcome").isin("kept", "updated"), "updated").otherwise(F.col("outcome"))
         self._patients.append(winners.withColumn("outcome", outcome).drop("replaced"))
 
     def read(self) -> DataFrame:

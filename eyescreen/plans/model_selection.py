@@ -14,7 +14,7 @@ from eyescreen.models.training import KINDS, LOGISTIC_REGRESSION, Classifier, Tr
 from eyescreen.operators.associations import feature_correlations
 from eyescreen.operators.metrics import confusion_report
 from eyescreen.operators.text import TextModel
-from eyescreen.plans.training import DEMOGRAPHICS, HISTOGRAMS, histogram_examples
+from eyescreen.plans.training import HISTOGRAMS, histogram_examples, histogram_training_set
 from eyescreen.runtime import in_parallel, local_frame, materialize, scratch_path
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.tables import Table
@@ -36,8 +36,7 @@ def image_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each kind of classifier relies on each colour and texture feature, on age and on sex."""
-    examples = histogram_examples(spark, data_dir)
-    training = TrainingSet.of(examples.where("NOT held_out"), LETTERS, HISTOGRAMS, DEMOGRAPHICS)
+    training = histogram_training_set(histogram_examples(spark, data_dir))
 
     def ranked(kind: str) -> list[tuple]:
         classifier = training.fit(kind, **(_SPARSE_WEIGHTS if kind == LOGISTIC_REGRESSION else {}))
@@ -99,15 +98,18 @@ def compare_models(spark: SparkSession, data_dir: str, output: str | None = None
     """
     text_model = TextModel(read_table(spark, data_dir, "word_vectors"))
     examples = materialize(text_model.embed(histogram_examples(spark, data_dir), "keywords"))
-    inputs = {False: HISTOGRAMS, True: {**HISTOGRAMS, "text_vector": text_model.width}}
-    train, test = examples.where("NOT held_out"), examples.where("held_out")
-    training = {with_text: TrainingSet.of(train, LETTERS, inputs[with_text], DEMOGRAPHICS) for with_text in inputs}
+    test = examples.where("held_out")
+    training = {
+        False: histogram_training_set(examples),
+        True: histogram_training_set(examples, text_vector=text_model.width),
+    }
 
     def predictions(contender: tuple[str, bool]) -> DataFrame:
         kind, with_text = contender
         scored = training[with_text].fit(kind).predict(test).select("train_count", "label", "predicted_label")
-        return scored.withColumns({"model_kind": F.lit(kind), "with_text": F.lit(with_text)})
+        # Scored on its own, each model travels only with its own tasks rather than with those of all six.
+        return materialize(scored).withColumns({"model_kind": F.lit(kind), "with_text": F.lit(with_text)})
 
-    scored = reduce(DataFrame.unionByName, in_parallel(spark, predictions, product(KINDS, inputs)))
+    scored = reduce(DataFrame.unionByName, in_parallel(spark, predictions, product(KINDS, training)))
     report = confusion_report(scored, "label", "predicted_label", LETTERS, "model_kind", "with_text", "train_count")
     return Table(spark, output or scratch_path(spark, "model-comparison")).replace(report)

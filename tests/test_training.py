@@ -14,7 +14,7 @@ from eyescreen.runtime import local_frame
 from eyescreen.sources.inputs import SCHEMAS, read_table
 from eyescreen.sources.tables import Table
 from tests import brute_force
-from tests.helpers import by_key, run_sql, table_rows, write_tables
+from tests.helpers import assert_same_rows, by_key, run_sql, table_rows, write_tables
 
 CLASSIFIER_JOBS = [
     training.train_logistic_classifier,
@@ -73,6 +73,13 @@ def test_held_out_rows_shape_nothing(spark, awkward_dir, pixels_of, tmp_path):
     assert_allclose(models[0].as_linear().weights, models[1].as_linear().weights, atol=1e-6)
 
 
+def test_forest_does_not_depend_on_the_order_of_rows(spark, awkward_dir, tmp_path, monkeypatch):
+    expected = training.train_random_forest(spark, awkward_dir).collect()
+    reversed_dir = write_tables(tmp_path, **{name: table_rows(awkward_dir, name)[::-1] for name in SCHEMAS})
+    monkeypatch.setattr("eyescreen.runtime.estimated_bytes", lambda _: 100 * 2**40)
+    assert_same_rows(training.train_random_forest(spark, reversed_dir).collect(), expected)
+
+
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("labels", ["G", "GO", "DGO"])
 def test_few_labels_missing_values_and_constant_features(spark, tmp_path, kind, labels):
