@@ -38,20 +38,20 @@ def keep_last(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     return _keep(F.max_by, rows, key, order)
 
 
-def with_position(rows: DataFrame, name: str, *order: Column | str, start: int = 1) -> DataFrame:
-    """Sort the rows and number them consecutively in the column ``name``.
+def with_position(rows: DataFrame, name: str, *order: Column | str, start: int = 1, kind: str = "int") -> DataFrame:
+    """Sort the rows and number them consecutively in the column ``name``, of the integer type ``kind``.
 
     Each range of the sort numbers its own rows and adds the sizes of the ranges before it.
     """
     rows = materialize(rows)
     ordered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
     if partition_count(rows) <= 1:
-        return ordered.withColumn(name, (F.col(name) + start).cast("int"))
+        return ordered.withColumn(name, (F.col(name) + start).cast(kind))
     ordered, partition = materialize(ordered), F.shiftright(name, _PARTITION_SHIFT).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(partition_count(ordered))), initial=start))
     within_partition = F.col(name).bitwiseAND(2**_PARTITION_SHIFT - 1)
-    return ordered.withColumn(name, (F.get(F.lit(offsets), partition) + within_partition).cast("int"))
+    return ordered.withColumn(name, (F.get(F.lit(offsets), partition) + within_partition).cast(kind))
 
 
 def lowest_rows(rows: DataFrame, id_column: str, count: int, direct_rows: int = 5_000_000) -> DataFrame:

@@ -85,7 +85,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = _BYTES_PER_CORE) -> DataFrame:
     """Deal a small scan out to all cores ahead of work that is expensive per row.
 
     A large scan has enough splits of its own and is returned as it is, so bulk data is never shuffled for this.
@@ -93,7 +93,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
 def in_parallel(
