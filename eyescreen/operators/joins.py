@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.eyescreen.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _HOT_KEYS_PER_PARTITION = 10
+_LEAST_PARTITION_BYTES = 2 * 2**20
 
 
 def _variable_bytes(value: str, data_type: T.DataType) -> str:
@@ -20,23 +23,53 @@ def _variable_bytes(value: str, data_type: T.DataType) -> str:
         return f"coalesce(octet_length({value}), 0L)"
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
         return f"coalesce(8L * array_size({value}), 0L)"
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(data_type, T.StructType):
+        return " + ".join(f"8 + {_variable_bytes(f'{value}.`{field.name}`', field.dataType)}" for field in data_type)
+    if isinstance(data_type, (T.ArrayType, T.MapType)):
         return f"coalesce(8L * octet_length(to_json({value})), 0L)"
     return "0L"
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    sizes = [f"{_BYTES_PER_FIELD} + {_variable_bytes(f'`{field.name}`', field.dataType)}" for field in rows.schema]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, and tell whether every executor may be given a copy of them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    sizes = [f"{_BYTES_PER_FIELD} + {_variable_bytes(f'`{field.name}`', field.dataType)}" for field in rows.schema]
-    [(measured,)] = rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
-    return measured <= limit
+    return rows.select(_total_bytes(rows)).first()[0] <= _broadcast_limit(rows)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows, their number, and whether every executor may be given a copy of them."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    def renamed(self, **new_names: str) -> Measured:
+        columns = [F.col(name).alias(new_names.get(name, name)) for name in self.rows.columns]
+        return replace(self, rows=self.rows.select(columns))
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Materialize the rows and measure them in the same job. Partitions that came out nearly empty are merged."""
+    seen = Observation()
+    kept = materialize(rows.observe(seen, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes")))
+    count, size = seen.get["rows"], seen.get["bytes"]
+    # A single partition would make Spark plan the joins that follow without any shuffle, in one task.
+    return Measured(kept.coalesce(size // _LEAST_PARTITION_BYTES + 2), count, size <= _broadcast_limit(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """One side of a join on a unique key: computed once, measured, and marked to be broadcast or else shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    side = measure(rows)
+    return F.broadcast(side.rows) if side.is_small else side.rows.hint("merge")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -47,7 +80,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(counts.where(F.col("count") > threshold).select("_hot"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "left") -> DataFrame:
     """Join a lookup with one row per key to rows in which a key, or null, may be arbitrarily frequent.
 
     The lookup is measured, and broadcast if it is small. Otherwise only its rows for the few hot keys are broadcast,
@@ -55,7 +88,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     materialize one that is costly to compute. A stream's keys cannot be counted ahead; it gets a plain join, whose
     skew is bounded by the size of a micro-batch.
     """
-    if fits_broadcast(lookup):
+    is_small = lookup.is_small if isinstance(lookup, Measured) else fits_broadcast(lookup)
+    lookup = lookup.rows if isinstance(lookup, Measured) else lookup
+    if is_small:
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
         return rows.join(lookup, key, how)
