@@ -60,9 +60,16 @@ class Texts:
         """A 64-bit hash of each text: the sum of one random number per byte and place."""
         return row_sums(mix(ranges(0, np.diff(self.offsets)) << 8 | self.data), self.offsets, np.uint64)
 
+    def in_word(self) -> np.ndarray:
+        """Whether each byte belongs to a match of :data:`WORD`, a run of anything but ASCII white space."""
+        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+
+    def without(self, removed: np.ndarray) -> Texts:
+        """The texts without the flagged bytes."""
+        return Texts(self.data[~removed], self.offsets - offsets_of(row_sums(removed, self.offsets)))
+
     def words(self) -> Words:
-        """The matches of :data:`WORD`: runs of anything but ASCII white space."""
-        in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        in_word = self.in_word()
         starts, ends = runs(in_word, self.offsets)
         encoded = Texts(self.data[in_word], offsets_of(ends - starts)).to_arrow().dictionary_encode()
         return Words(encoded.indices.to_numpy(), np.searchsorted(starts, self.offsets), encoded.dictionary)
