@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.llm import bpe, language, mixing, pii, quality, top_k
+from eyescreen.llm.near_duplicates import with_near_duplicates
 from eyescreen.llm.pii_labelers import BASE_KINDS
+from eyescreen.llm.repeated_bytes import without_repeated_bytes
+from eyescreen.llm.repeated_windows import without_repeated_windows
+from eyescreen.llm.texts import WORD
 from eyescreen.llm.token_counts import with_token_counts
 from eyescreen.llm.vocabulary import read_vocabulary, tokenizer_path
 from eyescreen.runtime import spread
@@ -25,6 +29,29 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, "documents")), _SPREAD_BELOW_BYTES_PER_CORE)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return with_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated runs of 35 words, and a digest of the other words."""
+    kept_words = F.array_join(F.regexp_extract_all("kept_text", F.lit(WORD), 0), " ")
+    cleaned = without_repeated_windows(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in repeated strings of 200 bytes, and a digest of the other bytes."""
+    return without_repeated_bytes(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its distances to the nearest language, and whether it is kept."""
     return quality.with_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
