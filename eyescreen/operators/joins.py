@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eyescreen.operators.key_filter import may_have_key
 from eyescreen.runtime import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.eyescreen.broadcastLimitBytes"
@@ -101,10 +102,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: st
     return hot.unionByName(rest)
 
 
+def _keys_of(others: DataFrame, key: str) -> Measured:
+    return measure(others.select(F.col(key).alias("_wanted")).distinct())
+
+
+def _thinned(rows: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    if wanted.is_small:
+        return rows.join(F.broadcast(wanted.rows), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    return rows.where(may_have_key(F.col(key), wanted.rows, wanted.count))
+
+
+def thinned_to_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key, null included, occurs in ``others``, and perhaps a few more. They are not shuffled."""
+    return _thinned(rows, _keys_of(others, key), key)
+
+
 def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Those of the uniquely keyed ``rows`` whose key, null included, occurs in ``others``.
+    """Exactly the ``rows`` whose key, null included, occurs in ``others``.
 
-    If the keys of ``others`` are few enough to broadcast, ``rows`` is filtered where it lies and never shuffled.
+    If those keys are few enough to broadcast, nothing is shuffled; otherwise only the rows that pass a Bloom filter.
     """
-    wanted = broadcast_if_small(others.select(F.col(key).alias("_wanted")).distinct())
-    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    wanted = _keys_of(others, key)
+    rows = _thinned(rows, wanted, key)
+    if wanted.is_small:
+        return rows
+    return rows.join(wanted.rows.hint("merge"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")

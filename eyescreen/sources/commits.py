@@ -1,12 +1,13 @@
 """All-or-nothing writes to a plain folder.
 
-Every write goes to a new numbered subfolder and counts once its marker file exists. A job that stops halfway leaves
-what readers see as it was, and nothing that was there before is ever changed or removed. One job at a time may write
-to a folder; any number may read it.
+Every write goes to a new numbered subfolder and counts once its marker file exists, which holds a note in JSON. A job
+that stops halfway leaves what readers see as it was, and nothing that was there before is ever changed or removed. Any
+number of jobs may read a folder. Of two that write to it at the same time, one fails with :class:`WriteConflict`.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,10 +17,14 @@ from pyspark.sql import SparkSession
 
 from eyescreen.sources.filesystem import Location
 
-_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(-batch(?P<batch_id>\d+))?")
+_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part|claim)")
 _MARKER = "_COMMITTED"
 
 
+class WriteConflict(RuntimeError):
+    """Another job wrote to the same folder meanwhile. Nothing of this write is visible, so it can be run again."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One write. A full commit replaces all before it; any other adds to them."""
@@ -27,46 +32,60 @@ class Commit:
     path: str
     number: int
     is_full: bool
-    batch_id: int | None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[Commit] = []
+        self._last_number = 0
+
+    def _named(self, number: int, is_full: bool) -> Commit:
+        return Commit(f"{self.path}/{number:08d}-{'full' if is_full else 'part'}", number, is_full)
+
+    def _claim(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/{number:08d}-claim")
+
+    def _marker(self, commit: Commit) -> Location:
+        return Location(self.spark, f"{commit.path}/{_MARKER}")
 
     def _all(self) -> list[Commit]:
-        matches = filter(None, map(_NAME.fullmatch, Location(self.spark, self.path).names()))
-        return [
-            Commit(
-                path=f"{self.path}/{match[0]}",
-                number=int(match["number"]),
-                is_full=match["kind"] == "full",
-                batch_id=int(match["batch_id"]) if match["batch_id"] else None,
-            )
-            for match in matches
-        ]
-
-    def _marker(self, folder: str) -> Location:
-        return Location(self.spark, f"{folder}/{_MARKER}")
+        """Numbers are claimed without gaps, so the folder is listed again only if another job has claimed the next."""
+        if not self._known or self._claim(self._last_number + 1).exists():
+            found = list(filter(None, map(_NAME.fullmatch, Location(self.spark, self.path).names())))
+            written = (match for match in found if match["kind"] != "claim")
+            self._known = [self._named(int(match["number"]), match["kind"] == "full") for match in written]
+            self._last_number = max((int(match["number"]) for match in found), default=0)
+        return self._known
 
     def newest_first(self) -> Iterator[Commit]:
         """The finished commits. Each is checked only when it is asked for."""
-        return (commit for commit in reversed(self._all()) if self._marker(commit.path).exists())
+        return (commit for commit in reversed(self._all()) if self._marker(commit).exists())
 
     def latest(self) -> Commit | None:
         """The last finished commit."""
         return next(self.newest_first(), None)
 
     def live(self) -> list[Commit]:
-        """The finished commits that make up the current content, oldest first."""
+        """The finished commits that make up the current content, oldest first.
+
+        Those are the ones that the latest names in its note's ``folders``, or else all since the last full one.
+        """
+        if not (latest := self.latest()):
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
+        if "folders" in (note := self.note(latest)):
+            used = {latest.name, *(folder.partition("/")[0] for folder in note["folders"])}
+            return [commit for commit in self._all() if commit.name in used]
         commits = []
         for commit in self.newest_first():
             commits.append(commit)
             if commit.is_full:
                 break
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         return commits[::-1]
 
     def obsolete(self) -> list[str]:
@@ -75,18 +94,26 @@ class CommitFolder:
         newest = max(live)
         return [commit.path for commit in self._all() if commit.number < newest and commit.number not in live]
 
-    def note(self, commit: Commit) -> str:
-        """The text that was stored with a commit."""
-        return self._marker(commit.path).read().decode()
+    def note(self, commit: Commit) -> dict:
+        """What was stored with a commit."""
+        return json.loads(self._marker(commit).read())
 
     @contextmanager
-    def commit(self, *, full: bool, note: str = "", batch_id: int | None = None) -> Iterator[str]:
-        """Yield a new subfolder to write to, and make it visible if the block ends without an error."""
-        number = max((commit.number for commit in self._all()), default=0) + 1
-        batch = "" if batch_id is None else f"-batch{batch_id}"
-        folder = f"{self.path}/{number:08d}-{'full' if full else 'part'}{batch}"
-        yield folder
+    def commit(self, *, full: bool, after: Commit | None, note: dict | None = None) -> Iterator[Commit]:
+        """Yield a new commit to write to. If the block ends without an error, make it visible, with ``note`` as it is then.
+
+        ``after`` is the latest commit that the writer has seen. The write fails if another has finished since, or if
+        another has begun after this one: that one takes this one for abandoned.
+        """
+        conflict = WriteConflict(f"Another job is writing to {self.path}. Run this one again when it is done.")
+        if self.latest() != after or not self._claim(self._last_number + 1).create_if_missing():
+            raise conflict
+        self._last_number += 1
+        self._known.append(commit := self._named(self._last_number, full))
+        yield commit
         # A marker that a stop had left without its note would pass for a finished commit.
-        draft = Location(self.spark, f"{folder}/{_MARKER}.draft")
-        draft.create(note.encode())
-        draft.rename(self._marker(folder))
+        draft = Location(self.spark, f"{commit.path}/{_MARKER}.draft")
+        draft.create(json.dumps(note or {}).encode())
+        if self.latest() != after or self._last_number != commit.number:
+            raise conflict
+        draft.rename(self._marker(commit))

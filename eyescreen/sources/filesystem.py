@@ -64,6 +64,13 @@ class Location:
         finally:
             stream.close()
 
+    def create_if_missing(self) -> bool:
+        """Write a new empty file, and tell whether this call was the one that made it."""
+        return self._filesystem.createNewFile(self._path)
+
+    def make_folder(self) -> None:
+        self._filesystem.mkdirs(self._path)
+
     def rename(self, target: Location) -> None:
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}.")

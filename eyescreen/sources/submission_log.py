@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eyescreen.operators.joins import rows_with_keys
 from eyescreen.operators.repeats import without_repeats
 from eyescreen.runtime import materialize
-from eyescreen.sources.commits import CommitFolder
+from eyescreen.sources.commits import Commit, CommitFolder
 from eyescreen.sources.filesystem import literal_path
 from eyescreen.sources.inputs import DOUBLED_QUOTES
 
@@ -37,7 +37,7 @@ _CSV_OPTIONS = {
 }
 # CSV readers pass over a folder whose name starts with an underscore.
 _IDS = "_logged/submission_ids"
-_HAS_ALL_IDS = "has the ids of all earlier lines"
+_HAS_ALL_IDS = "has_all_ids"
 
 
 class SubmissionLog:
@@ -51,9 +51,11 @@ class SubmissionLog:
         self._spark = spark
         self._commits = CommitFolder(spark, path)
         self._index_every = index_every
+        self._compared_with: Commit | None = None
 
     def unlogged(self, entries: DataFrame) -> DataFrame:
         """One entry for each ``submission_id`` that has no line yet."""
+        self._compared_with = self._commits.latest()
         new, folders = materialize(without_repeats(entries, "submission_id")), self._id_folders()
         if not folders:
             return new
@@ -63,15 +65,15 @@ class SubmissionLog:
         return materialize(new.join(rows_with_keys(recent, new, "submission_id"), "submission_id", "left_anti"))
 
     def append(self, unlogged: DataFrame) -> None:
-        """Add the lines that :meth:`unlogged` gave. Earlier lines stay as they are."""
-        folders, ids, note = self._id_folders(), unlogged.select("submission_id"), ""
+        """Add the lines that :meth:`unlogged` gave. It fails if another job has added any since."""
+        folders, ids, note = self._id_folders(), unlogged.select("submission_id"), {}
         if folders and unlogged.isEmpty():
             return
         if len(folders) >= self._index_every:
-            ids, note = ids.union(self._ids(folders)), _HAS_ALL_IDS
-        with self._commits.commit(full=False, note=note) as folder:
-            unlogged.select(*LOG_COLUMNS).write.options(**_CSV_OPTIONS).csv(folder)
-            ids.write.parquet(f"{folder}/{_IDS}")
+            ids, note = ids.union(self._ids(folders)), {_HAS_ALL_IDS: True}
+        with self._commits.commit(full=False, after=self._compared_with, note=note) as commit:
+            unlogged.select(*LOG_COLUMNS).write.options(**_CSV_OPTIONS).csv(commit.path)
+            ids.write.parquet(f"{commit.path}/{_IDS}")
 
     def read(self) -> DataFrame:
         """All lines of the log. Empty text comes back as null."""
@@ -83,7 +85,7 @@ class SubmissionLog:
         folders = []
         for commit in self._commits.newest_first():
             folders.append(f"{literal_path(commit.path)}/{_IDS}")
-            if self._commits.note(commit) == _HAS_ALL_IDS:
+            if _HAS_ALL_IDS in self._commits.note(commit):
                 break
         return folders
 

@@ -1,24 +1,30 @@
-"""Result tables in Parquet that a job can replace, extend or upsert, and safely run again after a stop."""
+"""Result tables in Parquet that a job can replace, extend or upsert, and safely run again after a stop.
+
+The note of each commit is the table's manifest: its ``schema``, and the ``folders`` that hold its rows, oldest first,
+each with the number of writes that went into it.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eyescreen.operators.joins import rows_with_keys
+from eyescreen.operators.joins import measure, rows_with_keys
+from eyescreen.operators.key_filter import may_have_key
 from eyescreen.operators.ordering import keep_last
 from eyescreen.sources.commits import Commit, CommitFolder
 from eyescreen.sources.filesystem import Location, literal_path
 
-# A keyed table is rewritten once its changes amount to a quarter of it, which keeps the rewriting in proportion to
-# what was written, or once they lie in so many commits that opening them slows readers down.
-_MIN_COMMITS_TO_COMPACT = 8
-_MAX_COMMITS = 512
+# This many folders of equally many writes are merged into one. So a table of n writes has about log n folders, and no
+# row is rewritten more than log n times.
+_MERGED_AT_ONCE = 8
+# Buckets are rewritten once their changes amount to this share of them, which keeps that in proportion to the writes.
 _CHANGED_SHARE_TO_COMPACT = 0.25
+_BUCKET = "/_bucket="
 
 
 class Table:
@@ -31,60 +37,85 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.commits = CommitFolder(spark, path)
+        self._seen: Commit | None = None
+        self._manifest: dict = {"folders": {}}
 
     def exists(self) -> bool:
-        return self.commits.latest() is not None
+        """Whether anything has been committed. Like every read, this catches up with the latest commit."""
+        if (latest := self.commits.latest()) != self._seen:
+            self._seen, self._manifest = latest, self.commits.note(latest)
+        return latest is not None
 
     def read(self) -> DataFrame:
-        return self._scan(self.commits.live())
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been committed to {self.commits.path}.")
+        return self._content(list(self._manifest["folders"]))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it as read back."""
-        self._write(rows, full=True, batch_id=batch_id)
+        self.exists()
+        if not self._has_batch(batch_id):
+            self._write(rows, {}, 1, batch_id)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, full=False, batch_id=batch_id)
+        self.exists()
+        self._add(rows, batch_id)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self.commits.note(commits[-1])))
-        return self.spark.read.schema(schema).parquet(*(literal_path(commit.path) for commit in commits))
+    def _has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and self._manifest.get("batch_id") == batch_id
 
-    def _write(self, rows: DataFrame, *, full: bool, batch_id: int | None) -> None:
-        if batch_id is not None and (latest := self.commits.latest()) and latest.batch_id == batch_id:
-            return
-        with self.commits.commit(full=full, note=rows.schema.json(), batch_id=batch_id) as folder:
-            rows.write.parquet(folder)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = (literal_path(f"{self.commits.path}/{folder}") for folder in folders)
+        return self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*paths)
+
+    def _content(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _write(self, rows: DataFrame, kept: dict[str, int], writes: int, batch_id: int | None) -> None:
+        manifest = {**self._manifest, "schema": rows.schema.jsonValue(), "batch_id": batch_id}
+        with self.commits.commit(full=not kept, after=self._seen, note=manifest) as commit:
+            rows.write.parquet(commit.path)
+            manifest["folders"] = {**kept, commit.name: writes}
+        self._seen, self._manifest = commit, manifest
+
+    def _add(self, rows: DataFrame, batch_id: int | None) -> None:
+        if not self._has_batch(batch_id):
+            self._write(rows, self._manifest["folders"], 1, batch_id)
+        while True:
+            newest = dict(list(self._manifest["folders"].items())[-_MERGED_AT_ONCE:])
+            if len(newest) < _MERGED_AT_ONCE or len(set(newest.values())) > 1 or 0 in newest.values():
+                return
+            self._merge(newest)
+
+    def _merge(self, newest: dict[str, int]) -> None:
+        kept = {folder: writes for folder, writes in self._manifest["folders"].items() if folder not in newest}
+        self._write(self._content(list(newest)), kept, sum(newest.values()), self._manifest["batch_id"])
 
 
 class KeyedTable(Table):
     """A table with one row per ``key``, null included, in which a later row replaces an earlier one.
 
-    An upsert writes only the rows that change; readers lay them over the last full copy.
+    An upsert writes only the rows that change, as a layer that readers lay over the earlier ones. Layers that have piled
+    up are compacted into ``bucket_count`` buckets by the hash of the key; give a large table more. An upsert reads only
+    the buckets of its keys, a compaction rewrites only those that have changed, and neither shuffles other rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, bucket_count: int = 64):
         super().__init__(spark, path)
         self.key = key
-
-    def read(self) -> DataFrame:
-        base, *later = self.commits.live()
-        rows = self._scan([base])
-        if not later:
-            return rows
-        changes = self._scan(later)
-        changed_keys = changes.select(F.col(self.key).alias("_changed"))
-        if len(later) > 1:
-            commit = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
-            changes = keep_last(changes.withColumn("_commit", commit), self.key, "_commit").drop("_commit")
-        unchanged = rows.join(changed_keys, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti")
-        return unchanged.unionByName(changes)
+        self._manifest |= {"key": key, "bucket_count": bucket_count}
+        self._is_mid_upsert = False
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store rows with distinct keys, whatever the table holds for those keys."""
-        super().append(rows, batch_id)
-        if self._needs_compaction():
-            self.replace(self.read())
+        """Store rows with distinct keys, whatever the table holds for those keys.
+
+        After :meth:`winners`, this fails if another job has written in between.
+        """
+        if not self._is_mid_upsert:
+            self.exists()
+        self._is_mid_upsert = False
+        self._add(rows, batch_id)
 
     def upsert(self, rows: DataFrame, version: Column) -> None:
         """Keep the row with the highest ``version`` of each key, among the stored rows and the given ones.
@@ -95,21 +126,65 @@ class KeyedTable(Table):
 
     def winners(self, rows: DataFrame, version: Column) -> DataFrame:
         """Those of ``rows`` that an upsert would store, each with the row it displaces, or null, as ``replaced``."""
-        best = keep_last(rows, self.key, version)
-        if not self.exists():
+        self.exists()
+        self._is_mid_upsert = True
+        best, folders = keep_last(rows, self.key, version), self._folders_for(rows)
+        if not folders:
             return best.withColumn("replaced", F.lit(None).cast(best.schema.toNullable()))
-        stored = rows_with_keys(self.read(), rows, self.key).select(
-            F.col(self.key).alias("_key"), version.alias("_version"), F.struct("*").alias("replaced")
-        )
+        found = keep_last(rows_with_keys(self._layers(folders), rows, self.key), self.key, "_layer").drop("_layer")
+        stored = found.select(F.col(self.key).alias("_key"), version.alias("_version"), F.struct("*").alias("replaced"))
         return (
             best.join(stored, F.col(self.key).eqNullSafe(F.col("_key")), "left")
             .where(F.col("_version").isNull() | (version > F.col("_version")))
             .drop("_key", "_version")
         )
 
-    def _needs_compaction(self) -> bool:
-        commits = self.commits.live()
-        if not _MIN_COMMITS_TO_COMPACT <= len(commits) < _MAX_COMMITS:
-            return len(commits) >= _MAX_COMMITS
-        base, *changes = (Location(self.spark, commit.path).size() for commit in commits)
-        return sum(changes) >= _CHANGED_SHARE_TO_COMPACT * base
+    def _bucket(self) -> Column:
+        # Integers of different widths hash differently, so keys are hashed as text.
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), self._manifest["bucket_count"]).cast("string")
+
+    def _folders_for(self, rows: DataFrame) -> list[str]:
+        """All layers, and the buckets that the keys of ``rows`` fall in."""
+        buckets = {folder: folder.partition(_BUCKET)[2] for folder in self._manifest["folders"]}
+        touched = rows.select(self._bucket()).distinct().collect() if any(buckets.values()) else []
+        wanted = {"", *(bucket for (bucket,) in touched)}
+        return [folder for folder, bucket in buckets.items() if bucket in wanted]
+
+    def _layers(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the folders, with the number of their ``_layer``. All buckets together are the lowest."""
+        buckets = [folder for folder in folders if _BUCKET in folder]
+        groups = filter(None, [buckets, *([folder] for folder in folders if _BUCKET not in folder)])
+        scans = (self._scan(group).withColumn("_layer", F.lit(number)) for number, group in enumerate(groups))
+        return reduce(DataFrame.union, scans)
+
+    def _content(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that no higher layer replaces. At most the rows whose key has changed are shuffled for that."""
+        if len(folders) == 1 or _BUCKET in folders[-1]:
+            return self._scan(folders)
+        rows, key = self._layers(folders), F.col(self.key)
+        changed = measure(rows.where("_layer > 0").groupBy(key.alias("_key")).agg(F.max("_layer").alias("_top")))
+        is_replaced = key.eqNullSafe(F.col("_key")) & (F.col("_layer") < F.col("_top"))
+        if changed.is_small:
+            return rows.join(F.broadcast(changed.rows), is_replaced, "left_anti").drop("_layer")
+        suspect = may_have_key(key, changed.rows.select("_key"), changed.count)
+        current = rows.where(suspect).join(changed.rows.hint("merge"), is_replaced, "left_anti")
+        return rows.where(~suspect).union(current).drop("_layer")
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(Location(self.spark, f"{self.commits.path}/{folder}").size() for folder in folders)
+
+    def _merge(self, newest: dict[str, int]) -> None:
+        layers = [folder for folder in self._manifest["folders"] if _BUCKET not in folder]
+        touched = self._folders_for(self._scan(layers))
+        lowest = [folder for folder in touched if _BUCKET in folder] or layers[:1]
+        if self._bytes(set(touched) - set(lowest)) < _CHANGED_SHARE_TO_COMPACT * self._bytes(lowest):
+            super()._merge({folder: writes for folder, writes in newest.items() if folder not in lowest})
+            return
+        bucketed = self._content(touched).withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        manifest, is_full = {**self._manifest}, len(touched) == len(self._manifest["folders"])
+        with self.commits.commit(full=is_full, after=self._seen, note=manifest) as commit:
+            bucketed.write.partitionBy("_bucket").parquet(commit.path)
+            written = (f"{commit.name}/{name}" for name in Location(self.spark, commit.path).names())
+            untouched = (folder for folder in manifest["folders"] if folder not in touched)
+            manifest["folders"] = {folder: 0 for folder in (*untouched, *written) if _BUCKET in folder}
+        self._seen, self._manifest = commit, manifest

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.operators.intake import REQUEST_SLOT
+from eyescreen.operators.joins import broadcast_if_small
 from eyescreen.runtime import side_by_side
 from eyescreen.sources.tables import KeyedTable
 
@@ -39,5 +40,7 @@ class UploadStore:
     def files_with_counts(self) -> DataFrame:
         """:meth:`files`, with the number of different uploads that had each name."""
         counts = self._receipts.read().groupBy("stored_name").agg(F.count("*").alias("upload_count"))
-        counted = self.files().join(counts, "stored_name", "left")
+        # Most names were uploaded once. Leaving those out usually spares the files a shuffle.
+        reused = broadcast_if_small(counts.where("upload_count > 1"))
+        counted = self.files().join(reused, "stored_name", "left").fillna(1, ["upload_count"])
         return counted.select("stored_name", "slot", "form_id", "uploaded_at", "upload_count", "file_bytes")

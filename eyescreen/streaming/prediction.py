@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eyescreen.operators.inference import RequestClassifier, confidence
-from eyescreen.operators.repeats import without_repeats
 from eyescreen.plans.photos import saved_models
 from eyescreen.runtime import materialize, scratch_path
 from eyescreen.sources.inputs import read_table, stream_table
-from eyescreen.sources.tables import Table
+from eyescreen.sources.tables import KeyedTable
 from eyescreen.streaming.running import start
 
 
 def start_request_answers(
-    requests: DataFrame, classifier: RequestClassifier, answers: Table, checkpoint: str, every: str | None = None
+    requests: DataFrame, classifier: RequestClassifier, answers: KeyedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one answer per request to a table. The query's state is the ids that it has seen, and nothing else."""
+    """Add one answer per request to a table that is keyed by ``request_id``.
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch is what updates the state. That must happen exactly once, even if the write is skipped.
-        scored = classifier.answer(materialize(batch))
+    Photos are scored where they are read. Repeats and replays are then dropped from the answers, by the table's keys.
+    """
+
+    def answer(batch: DataFrame, _: int) -> None:
         columns = ["request_id", "requested_at", "status", "model_name", "class_name", confidence()]
-        answers.append(scored.select(columns), batch_id)
+        answers.upsert(materialize(classifier.answer(batch).select(columns)), version=F.col("request_id"))
 
-    writer = without_repeats(requests, "request_id").writeStream.foreachBatch(answer)
-    return start(requests.sparkSession, writer, checkpoint, every)
+    return start(requests.sparkSession, requests.writeStream.foreachBatch(answer), checkpoint, every)
 
 
 def classify_requests_stream(
@@ -34,7 +34,8 @@ def classify_requests_stream(
 ) -> DataFrame:
     """Stream the prediction requests into a table of answers below ``output``, and read it back."""
     output = output or scratch_path(spark, "answers")
-    requests, answers = stream_table(spark, data_dir, "prediction_requests"), Table(spark, f"{output}/answers")
+    requests = stream_table(spark, data_dir, "prediction_requests")
+    answers = KeyedTable(spark, f"{output}/answers", "request_id")
     classifier = RequestClassifier(saved_models(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
     start_request_answers(requests, classifier, answers, f"{output}/checkpoint", every).awaitTermination()
     return answers.read()

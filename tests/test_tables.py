@@ -1,12 +1,16 @@
+import json
 import random
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eyescreen.runtime import local_frame
+from eyescreen.sources.commits import WriteConflict
 from eyescreen.sources.tables import KeyedTable, Table
-from tests.helpers import assert_same_rows, stop_before_commit
+from tests.helpers import assert_same_rows, plan_of, setting, stop_before_commit
 
 
 def ids(table):
@@ -64,3 +68,80 @@ def test_upsert_writes_only_what_changes(spark, tmp_path, any_size):
     table.upsert(spark.range(998, 1001).selectExpr("id", "int(id - 993) AS version"), F.col("version"))
     assert_same_rows(spark.read.parquet(table.commits.latest().path).collect(), [(999, 6), (1000, 7)])
     assert ids(table) == list(range(1001))
+
+
+def live_folders(path):
+    """What another program reads: the folders that the newest marker lists."""
+    return list(json.loads(max(path.glob("*/_COMMITTED")).read_text())["folders"])
+
+
+def versions(spark, keys, version):
+    return local_frame(spark, [(key, version) for key in keys], "id long, version int")
+
+
+def test_another_program_finds_the_live_files_in_the_manifest(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(50, 53))
+    table.replace(spark.range(1))
+    for number in range(1, 10):
+        table.append(spark.range(number, number + 1), batch_id=number)
+    assert len(live_folders(tmp_path)) == 3
+    found = [number for folder in live_folders(tmp_path) for number in pq.read_table(tmp_path / folder)["id"].to_pylist()]
+    assert sorted(found) == ids(table) == list(range(10))
+
+
+def test_second_of_two_overlapping_upserts_fails_and_can_be_repeated(spark, tmp_path):
+    one, other = (KeyedTable(spark, str(tmp_path), "id") for _ in range(2))
+    outdated = one.winners(versions(spark, [1, 2], 1), F.col("version")).drop("replaced")
+    other.upsert(versions(spark, [1], 2), F.col("version"))
+    with pytest.raises(WriteConflict):
+        one.append(outdated)
+    one.upsert(versions(spark, [1, 2], 1), F.col("version"))
+    assert_same_rows(other.read().collect(), [(1, 2), (2, 1)])
+
+
+def test_write_that_another_overtakes_stays_invisible(spark, tmp_path):
+    slow, fast = (Table(spark, str(tmp_path)) for _ in range(2))
+    with pytest.raises(WriteConflict), slow.commits.commit(full=True, after=None):
+        fast.replace(spark.range(2))
+    assert ids(slow) == [0, 1] and len(list(tmp_path.glob("*/_COMMITTED"))) == 1
+
+
+def test_small_upserts_leave_other_buckets_untouched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", bucket_count=4)
+    for version in range(8):
+        table.append(versions(spark, range(100), version).coalesce(1))
+    before = set(live_folders(tmp_path))
+    assert len(before) == 4 and len(table.winners(versions(spark, [7], 9), F.col("version")).inputFiles()) == 1
+    for version in range(8, 16):
+        table.append(versions(spark, [7], version))
+    assert len(live_folders(tmp_path)) == 4 and len(before & set(live_folders(tmp_path))) == 3
+    assert_same_rows(table.read().collect(), [(key, 15 if key == 7 else 7) for key in range(100)])
+
+
+def test_few_changes_to_a_large_table_do_not_rewrite_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS version"))
+    for version in range(1, 9):
+        table.append(versions(spark, [7], version))
+    assert live_folders(tmp_path)[0] == "00000001-full" and len(live_folders(tmp_path)) == 3
+    assert table.read().agg(F.count("*"), F.sum("version")).first() == (50_000, 8)
+
+
+def shuffled_rows(frame):
+    """The most rows that went through any one shuffle while the frame was computed."""
+    frame.collect()
+    stages = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\([^)]*rowCount=([^)]+)\)", stages)
+    assert counts or "ShuffleQueryStage" not in plan_of(frame)
+    return max(map(float, counts), default=0)
+
+
+def test_neither_an_upsert_nor_a_read_shuffles_unchanged_rows(spark, tmp_path, any_size):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.replace(spark.range(20_000).selectExpr("id", "0 AS version"))
+        table.append(versions(spark, range(100), 1))
+        assert shuffled_rows(table.winners(versions(spark, range(50, 150), 2), F.col("version"))) < 400
+        assert shuffled_rows(table.read()) < 400
+        assert table.read().agg(F.count("*"), F.sum("version")).first() == (20_000, 100)
