@@ -25,8 +25,8 @@ _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
 # The numbers of the PNG row filters; 3 is Average.
 _NO_FILTER, _SUB, _UP, _PAETH = 0, 1, 2, 4
-# A few bytes can claim any size. No camera comes near this one.
-_MAX_PIXELS = 2**28
+# A header can claim any size, but no compressed data inflates to more than this many times its length.
+_HIGHEST_INFLATION = 1032
 
 
 class _OtherFormat(Exception):
@@ -83,9 +83,9 @@ def _read_png(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray | None
     width, height, depth, colour_type, _, _, is_interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or is_interlaced:
         raise _OtherFormat
-    if not 0 < width * height <= _MAX_PIXELS:
-        raise ValueError("impossible size")
     line = 1 + width * _CHANNELS[colour_type]
+    if not (width and height) or height * line > _HIGHEST_INFLATION * len(chunks[b"IDAT"]):
+        raise ValueError("impossible size")
     inflater = zlib.decompressobj()
     lines = np.frombuffer(inflater.decompress(chunks[b"IDAT"], height * line + 1), np.uint8).reshape(height, line)
     if not inflater.eof or lines[:, 0].max() > _PAETH:

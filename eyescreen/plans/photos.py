@@ -25,9 +25,12 @@ def _archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "fundus_images").select("image_id", *columns, "file_bytes")
 
 
-def scan_png_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of PNG photos: its status, and its size and blue-green-red pixels if it is readable."""
-    return inspect_photos(read_png_folder(spark, folder), photos.size(), photos.raster())
+def scan_png_folder(spark: SparkSession, folder: str, details: DataFrame | None = None) -> DataFrame:
+    """Every file below a folder of PNG photos: its status, and its size and blue-green-red pixels if it is readable.
+
+    ``details`` has more columns for each ``path``, which come along without a shuffle of the pixels.
+    """
+    return inspect_photos(read_png_folder(spark, folder, details), photos.size(), photos.raster())
 
 
 def scan_camera_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from eyescreen.operators.intake import request_uploads
 from eyescreen.plans.photos import saved_models
 from eyescreen.runtime import scratch_path, side_by_side
 from eyescreen.sources.inputs import read_table
-from eyescreen.sources.photo_folder import read_image_folder, read_png_folder
+from eyescreen.sources.photo_folder import decode_uploads, read_image_folder, read_png_folder
 from eyescreen.sources.tables import Table
 from eyescreen.sources.upload_store import UploadStore
 
@@ -33,6 +33,24 @@ def classify_folder(
     return Table(spark, output).replace(predictions.select("path", "status", *_PREDICTION))
 
 
+def classify_uploads(uploads: DataFrame, id_column: str, models: ServingModels, output: str) -> DataFrame:
+    """Like :func:`classify_folder` for JPEG or other photos that a table holds as ``file_bytes`` under a unique id.
+
+    The table's other columns come along.
+    """
+    photos = decode_uploads(uploads, id_column)
+    predictions = inference.classify_photos(photos, models.features, models.classifiers[IMAGE])
+    predictions = predictions.select(id_column, "status", *_PREDICTION)
+    described = uploads.drop("file_bytes").hint("merge").join(predictions, id_column)
+    return Table(uploads.sparkSession, output).replace(described)
+
+
+def classify_camera_photos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Classify every JPEG original of the camera table. An unreadable one gets a row that says so."""
+    photos, models = read_table(spark, data_dir, "camera_photos"), saved_models(spark, data_dir)
+    return classify_uploads(photos, "photo_id", models, output or scratch_path(spark, "camera-predictions"))
+
+
 def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every photo of the archive table. An unreadable one gets a row that says so."""
     models = saved_models(spark, data_dir)

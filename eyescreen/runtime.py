@@ -27,6 +27,7 @@ Result = TypeVar("Result")
 
 # Below this many bytes per core, a Parquet scan may have fewer row groups than the cluster has cores.
 _BYTES_PER_CORE = 128 * 2**20
+_IS_SPREAD = "eyescreen.is_spread"
 MAX_MODEL_BYTES = 2**30
 
 _setup_lock = threading.RLock()
@@ -90,12 +91,17 @@ def spread(rows: DataFrame, bytes_per_core: int = _BYTES_PER_CORE) -> DataFrame:
 
     A large scan has enough splits of its own and is returned as it is, so bulk data is never shuffled for this.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or any(_IS_SPREAD in field.metadata for field in rows.schema):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
+def mark_as_spread(rows: DataFrame, column: str) -> DataFrame:
+    """Make :func:`spread` leave the rows alone, because tasks fill ``column`` with bulk that Spark cannot size."""
+    return rows.withMetadata(column, {_IS_SPREAD: True})
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
@@ -151,7 +157,7 @@ def share_model(spark: SparkSession, model: Item) -> Broadcast[Item]:
     if len(packed.content) > MAX_MODEL_BYTES:
         raise ValueError(
             f"A model of {len(packed.content):,} bytes is too large to broadcast. "
-            "Pass one that reads its weights from shared storage when it is first called."
+            "Give an ONNX adapter the path of its file on shared storage instead of its bytes."
         )
     ship_package(spark)
     return spark.sparkContext.broadcast(packed)

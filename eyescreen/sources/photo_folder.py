@@ -5,87 +5,128 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.functions.decoding import PNG_SIGNATURE
-from eyescreen.operators.joins import broadcast_if_small
-from eyescreen.runtime import estimated_bytes, ship_package
-from eyescreen.sources.filesystem import Location, literal_path, path_below
+from eyescreen.operators.joins import fits_broadcast
+from eyescreen.runtime import estimated_bytes, mark_as_spread, materialize, spread
+from eyescreen.sources import folders
+from eyescreen.sources.filesystem import literal_path, path_below
+from eyescreen.sources.folders import Folder
 
 _PNG_END = b"IEND\xaeB`\x82"
-_JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
+_JPEG_START, _JPEG_END, _JPEG_SCAN = b"\xff\xd8", b"\xff\xd9", 0xDA
 _BYTES_PER_TASK = 16 * 2**20
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 2**12
+_FIRST_LOOK, _LATER_LOOKS = 64, 2**20
 
 
-def _scan(spark: SparkSession, source: str, folder: str, *columns: Column | str) -> DataFrame:
-    files = spark.read.format(source).option("recursiveFileLookup", "true").load(literal_path(folder))
-    # Left to itself, Spark gives a task at most 32 files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return files.select(path_below(spark, folder).alias("path"), *columns).coalesce(tasks)
-
-
-def _is_passed_over(path: str, size: int) -> bool:
-    """Whether Spark's file sources skip a file that is no hidden or marker file, such as ``_DSC0001.JPG``."""
-    names = path.split("/")
-    if names[-1] == "_SUCCESS" or any(name.startswith(".") for name in names):
-        return False
-    return size == 0 or any(name.startswith("_") and "=" not in name for name in names)
-
-
-def _list_folder(uri: str, parent: str, recursive: bool) -> Iterator[dict]:
-    """The passed-over files in a subfolder, and its own subfolders unless they were searched as well."""
-    filesystem, root = fs.FileSystem.from_uri(uri)
-    for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{parent}", recursive=recursive)):
-        path = info.path[len(root) :].lstrip("/")
-        if info.is_file and _is_passed_over(path, info.size):
-            yield {"path": path, "is_folder": False}
-        elif info.type == fs.FileType.Directory and not recursive:
-            yield {"path": path, "is_folder": True}
-
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Listed files in tasks of about equal bytes. Only their names are shuffled."""
+    files = materialize(files)
+    total = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK), "path")
 
-def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file that Spark's file sources silently skip. The subfolders are listed by tasks."""
-    uri = Location(spark, folder).arrow_uri
-    ship_package(spark)
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                for parent in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(_list_folder(uri, parent, recursive)), batch.schema)
+def read_png_folder(spark: SparkSession, folder: str, details: DataFrame | None = None) -> DataFrame:
+    """The files below a folder as ``path`` and ``file_bytes``. This is the faster reader, but decodes PNG only.
 
-        return entries.mapInArrow(listing, entries.schema)
-
-    top = open_folders(spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder"), recursive=False)
-    return open_folders(top.repartition(spark.sparkContext.defaultParallelism), recursive=True).select("path")
-
-
-def read_png_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder as ``path`` and ``file_bytes``. This is the faster reader, but decodes PNG only."""
-    files = _scan(spark, "binaryFile", folder, F.col("content").alias("file_bytes"))
-    return files.unionByName(_passed_over(spark, folder), allowMissingColumns=True)
+    ``details`` has more columns for each ``path``. They are joined before any file is read.
+    """
+    source = Folder(spark, folder)
+    files = folders.list_files(spark, source)
+    files = _dealt_out(files if details is None else files.join(details.hint("merge"), "path", "left"))
+    return mark_as_spread(folders.with_file_column(files, "file_bytes binary", source.read).drop("size"), "file_bytes")
+
+
+def _holds_after(file: pa.NativeFile, start: int, marker: bytes) -> bool:
+    """Look for a marker from the end of a file back to ``start``. In nearly all files it is the last few bytes."""
+    end, step = file.size(), _FIRST_LOOK
+    while end - start >= len(marker):
+        first = max(start, end - step)
+        if marker in file.read_at(end - first, first):
+            return True
+        end, step = first + len(marker) - 1, _LATER_LOOKS
+    return False
+
+
+def _is_cut_off(file: pa.NativeFile) -> bool:
+    """Whether a file is empty, or a PNG or JPEG without its end. The JVM would decode it, and fill the rest with grey."""
+    head = file.read(len(PNG_SIGNATURE))
+    if head == PNG_SIGNATURE:
+        return not _holds_after(file, 0, _PNG_END)
+    if not head.startswith(_JPEG_START):
+        return not head
+    # Segments are stepped over, since one may hold a thumbnail with an end marker of its own.
+    position = len(_JPEG_START)
+    while position + 4 <= file.size():
+        lead, marker, high, low = file.read_at(4, position)
+        if (lead, marker) == (0xFF, _JPEG_SCAN):
+            return not _holds_after(file, position, _JPEG_END)
+        position += 2 + (high << 8 | low) if lead == 0xFF != marker else 1
+    return True
+
+
+def _decoded(spark: SparkSession, folder: Folder) -> DataFrame:
+    images = spark.read.format("image").options(**folders.SOURCE_OPTIONS).load(literal_path(folder.path))
+    # Left to itself, Spark gives a task at most 32 files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(images) // _BYTES_PER_TASK)
+    pixels = F.when(F.col("image.height") > 0, F.col("image.data")).alias("pixels")
+    path = path_below(spark, folder.path).alias("path")
+    return images.select(path, "image.height", "image.width", pixels).coalesce(tasks)
 
 
-def _is_cut_off(content: Column) -> Column:
-    """Whether a PNG or JPEG file lacks its end. The JVM would decode it anyway, and fill the rest with grey."""
-    after_last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), _JPEG_SCAN.decode("latin-1"), -1)
-    jpeg_has_end = content.endswith(F.lit(_JPEG_END)) | after_last_scan.contains(_JPEG_END.decode("latin-1"))
-    is_cut_png = content.startswith(F.lit(PNG_SIGNATURE)) & ~content.contains(F.lit(_PNG_END))
-    return is_cut_png | (content.startswith(F.lit(_JPEG_START)) & ~jpeg_has_end)
+def _decoded_copies(spark: SparkSession, copies: Folder) -> DataFrame:
+    return _decoded(spark, copies).withColumn("path", folders.original_path(F.col("path")))
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder as ``path``, ``height``, ``width`` and ``pixels``, which are null if unreadable.
 
-    Spark's image source decodes them, so JPEG, PNG, BMP and GIF may be mixed. No rotation tag is applied.
+    Spark's image source decodes them, so JPEG, PNG, BMP and GIF may be mixed. No rotation tag is applied. Beforehand
+    only each file's headers and last bytes are read, and pixels are never shuffled. Files that the source passes over
+    are decoded from copies in the shared folder; so are all, if the cut-off ones are too many to name to every task.
+    """
+    source = Folder(spark, folder)
+
+    def is_cut_off(path: str) -> bool:
+        with source.open(path) as file:
+            return _is_cut_off(file)
+
+    files = _dealt_out(folders.list_files(spark, source))
+    files = materialize(folders.with_file_column(files, "is_cut_off boolean", is_cut_off))
+    rows = cut_off = files.where("is_cut_off").select("path")
+    to_copy = files.where("NOT is_cut_off")
+    if fits_broadcast(cut_off):
+        in_place = _decoded(spark, source).where(~folders.is_passed_over())
+        rows = in_place.join(F.broadcast(cut_off), "path", "left_anti").unionByName(rows, allowMissingColumns=True)
+        to_copy = to_copy.where(folders.is_passed_over())
+        if to_copy.isEmpty():
+            return rows
+    copies = Folder.create(spark)
+    folders.copy_files(to_copy, source, copies)
+    return _decoded_copies(spark, copies).unionByName(rows, allowMissingColumns=True)
+
+
+def decode_uploads(uploads: DataFrame, id_column: str) -> DataFrame:
+    """Like :func:`read_image_folder` for rows of a unique integer id and ``file_bytes``, with the id for the path.
+
+    The image source reads only files, so the complete uploads are first written to the shared folder.
     """
-    checked = _scan(spark, "binaryFile", folder, _is_cut_off(F.col("content")).alias("is_cut_off"))
-    cut_off = broadcast_if_small(checked.where("is_cut_off"))
-    images = _scan(spark, "image", folder, "image.height", "image.width", "image.data").join(cut_off, "path", "left")
-    pixels = F.when((F.col("height") > 0) & F.col("is_cut_off").isNull(), F.col("data")).alias("pixels")
-    decoded = images.select("path", "height", "width", pixels)
-    return decoded.unionByName(_passed_over(spark, folder), allowMissingColumns=True)
+    spark, copies = uploads.sparkSession, Folder.create(uploads.sparkSession)
+
+    def write_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_cut_off = []
+            for path, content in zip(batch["path"], batch["file_bytes"].fill_null(b""), strict=True):
+                is_cut_off.append(_is_cut_off(pa.BufferReader(content.as_buffer())))
+                if not is_cut_off[-1]:
+                    copies.add_copy(path.as_py(), [content.as_buffer()])
+            yield batch.select(["path"]).filter(is_cut_off)
+
+    files = spread(uploads.select(F.col(id_column).cast("string").alias("path"), "file_bytes"))
+    cut_off = materialize(files.mapInArrow(write_out, "path string"))
+    rows = _decoded_copies(spark, copies).unionByName(cut_off, allowMissingColumns=True)
+    return rows.select(F.col("path").cast("bigint").alias(id_column), "height", "width", "pixels")

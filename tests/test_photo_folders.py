@@ -1,51 +1,27 @@
 """Reading folders of photos. The files, damaged ones included, are made up for the tests."""
 
-import struct
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from eyescreen.models.serving import IMAGE, IMAGE_TEXT
 from eyescreen.operators import photos as measures
 from eyescreen.plans.photos import saved_models, scan_camera_folder, scan_png_folder
-from eyescreen.plans.prediction import classify_folder
+from eyescreen.plans.prediction import classify_camera_photos, classify_folder
 from eyescreen.sources.photo_folder import read_image_folder
-from tests.awkward_tables import photo_files
-from tests.helpers import by_key, table_rows, write_files
-
-
-def flat_jpeg(height, width, *levels):
-    """A baseline JPEG of at most 8 x 8 pixels in one colour, given as Y or as Y, Cb and Cr, none of them 128."""
-
-    def segment(marker, content):
-        return bytes([0xFF, marker]) + struct.pack(">H", len(content) + 2) + bytes(content)
-
-    bits = ""
-    for level in levels:
-        size = abs(level - 128).bit_length()
-        bits += f"{size:04b}{(level - 128 - (level < 128)) % 2**size:0{size}b}0"
-    bits += "1" * (-len(bits) % 8)
-    numbers = range(1, len(levels) + 1)
-    return b"".join(
-        [
-            b"\xff\xd8",
-            segment(0xDB, [0] + [8] * 64),
-            segment(0xC0, [8, 0, height, 0, width, len(levels), *(x for n in numbers for x in (n, 0x11, 0))]),
-            segment(0xC4, [0x00, 0, 0, 0, 9, *[0] * 12, *range(9)]),
-            segment(0xC4, [0x10, 1, *[0] * 15, 0]),
-            segment(0xDA, [len(levels), *(x for n in numbers for x in (n, 0)), 0, 63, 0]),
-            int(bits, 2).to_bytes(len(bits) // 8, "big").replace(b"\xff", b"\xff\0"),
-            b"\xff\xd9",
-        ]
-    )
+from tests.awkward_tables import fixed_tables, photo_files
+from tests.helpers import by_key, plan_of, table_rows, write_files, write_tables
+from tests.jpeg_files import flat_jpeg, patterned_jpeg
 
 
 @pytest.fixture(scope="module")
 def png_files():
     places = ["{}.png", "a b/{} é%20+.jpg", "a b/deeper/site=1/{}", "c/[{}].PNG"]
-    contents = [content for content, _ in photo_files()] + [b""] * 4
-    return {places[number % 4].format(number): content for number, content in enumerate(contents)}
+    places += ["_DSC000{}.JPG", "_batch/c{}.jpg", ".b{}.jpg", "scan 08:0{}.png"]
+    contents = [content for content, _ in photo_files()] + [b""] * len(places)
+    return {places[number % len(places)].format(number): content for number, content in enumerate(contents)}
 
 
 @pytest.fixture(scope="module")
@@ -85,19 +61,47 @@ def test_camera_originals(spark, tmp_path, any_size):
         "page.jpg": b"<html>",
         "empty.jpg": b"",
         "_DSC1.JPG": reddish,
+        "whole thumbnail.jpg": reddish[:2] + b"\xff\xe1\0" + bytes([len(reddish) + 2]) + reddish + reddish[2:-3],
     }
     scanned = scan_camera_folder(spark, write_files(tmp_path, files))
     assert by_key(scanned, "path")["grey.png"].pixels == bytes([77]) * (8 * 2 * 3)
+    assert "Exchange hashpartitioning" not in plan_of(scanned) and "RoundRobin" not in plan_of(scanned)
     colours = by_key(measures.measure_photos(scanned, measures.colour_histogram()), "path")
-    assert len(colours) == 3 and colours["grey.png"].colour == [0, 0, 1, 0, 0, 0, 0, 0] * 3
+    assert len(colours) == 4 and colours["grey.png"].colour == [0, 0, 1, 0, 0, 0, 0, 0] * 3
 
     rows = by_key(scanned.drop("pixels"), "path")
     assert rows.pop("grey.png")[1:] == ("ok", 8, 2, 77, 77, 77)
-    for name in ("red.jpg", "with trailer.jpg"):
+    for name in ("red.jpg", "with trailer.jpg", "_DSC1.JPG"):
         assert rows.pop(name)[1:] == pytest.approx(("ok", 3, 5, 32.7, 61.7, 200.9), abs=1)
     assert len(rows) == 5 and {row[1:] for row in rows.values()} == {("unreadable", *[None] * 5)}
 
 
+def test_only_names_are_shuffled_on_the_way_to_pixels(spark, png_folder):
+    assert plan_of(scan_png_folder(spark, png_folder)).count("Exchange") == 1
+
+
+def test_patterned_jpegs_are_classified_alike_from_a_folder_and_a_table(spark, tmp_path, plain_models):
+    made = [patterned_jpeg(seed, *shape) for seed, shape in enumerate([(40, 56, 3), (33, 21, 3), (24, 30, 1)])]
+    contents = [content for content, _ in made] + [made[0][0][:-40], b"", None, b"<html>"]
+    rows = [{"photo_id": number - 1, "file_name": "same", "file_bytes": file} for number, file in enumerate(contents)]
+    data_dir = write_tables(tmp_path / "data", camera_photos=rows, **fixed_tables())
+    folder = write_files(tmp_path / "photos", {str(row["photo_id"]): row["file_bytes"] for row in rows})
+    scanned = by_key(scan_camera_folder(spark, folder), "path")
+    from_folder = by_key(classify_folder(spark, folder, saved_models(spark, data_dir), f"{tmp_path}/out"), "path")
+    from_table = by_key(classify_camera_photos(spark, data_dir), "photo_id")
+    assert {int(path): ("same", *row[1:]) for path, row in from_folder.items()} == {
+        number: row[1:] for number, row in from_table.items()
+    }
+    assert [from_table[row["photo_id"]].status for row in rows] == ["ok"] * 3 + ["unreadable"] * 4
+    for number, (_, exact) in enumerate(made, start=-1):
+        decoded = np.frombuffer(scanned[str(number)].pixels, np.uint8).reshape(exact.shape)
+        assert exact.std() > 20 and np.abs(decoded - exact).max() <= 3
+        assert_allclose(scanned[str(number)][-3:], exact.mean(axis=(0, 1)), atol=0.5)
+        expected = plain_models.classify("image", plain_models.features(decoded))
+        assert from_table[number][3:5] == expected[:2]
+        assert_allclose(from_table[number].probabilities, expected[2], atol=1e-9)
+
+
 @pytest.mark.parametrize("scan", [scan_png_folder, scan_camera_folder])
 def test_empty_folder(spark, tmp_path, scan):
     assert scan(spark, str(tmp_path)).collect() == []
