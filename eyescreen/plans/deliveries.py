@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.diagnoses import FLAGS
+from eyescreen.operators.encoding import with_label_index
 from eyescreen.operators.exams import PATIENT_FACTS, typed
 from eyescreen.operators.ordering import nulls_last
 from eyescreen.operators.search import holds
 from eyescreen.plans.cohort import patient_table
 from eyescreen.runtime import materialize, scratch_path, side_by_side
-from eyescreen.sources.exam_csv import parse_exam_files, read_exam_csv
+from eyescreen.sources.exam_csv import parse_exam_files, read_exam_csv, read_exam_csv_by_heading
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.tables import KeyedTable, Table
 
@@ -42,6 +43,16 @@ def ingest_exam_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return Table(spark, output).replace(typed_records(read_exam_csv(spark, folder), "source_file"))
 
 
+def harmonise_exam_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Like :func:`ingest_exam_csv` for files of different layouts, whose columns are found by their headings.
+
+    The diagnosis becomes a ``label_index``, from its letter or its indicator list, whichever a file has.
+    """
+    records = with_label_index(typed(read_exam_csv_by_heading(spark, folder)))
+    columns = [name for name in RECORD_COLUMNS if name not in ("age_group", "diagnostic_label", "is_malformed")]
+    return Table(spark, output).replace(records.select(F.col("exam_id").try_cast("bigint"), *columns, "label_index"))
+
+
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the files in the ``exam_files`` table, with their ``file_id`` and ``exported_at``."""
     files = read_table(spark, data_dir, "exam_files").drop("file_name")
@@ -54,6 +65,12 @@ def reason_to_set_aside() -> Column:
     return F.when(F.col("is_malformed"), "malformed").when(~has_usable_id, "unusable_id")
 
 
+def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that the patient merge cannot use, each with its file and its reason, to be sent back."""
+    records = parse_exam_files(read_table(spark, data_dir, "exam_files")).withColumn("reason", reason_to_set_aside())
+    return records.where("reason IS NOT NULL").select("file_id", "file_name", "patient_id", "record_text", "reason")
+
+
 class PatientRegister:
     """The stored patient table, which deliveries keep up to date."""
 

@@ -9,20 +9,28 @@ FACT_ORDER = ", ".join(f"{name} NULLS LAST" for name in PATIENT_FACTS)
 _QUOTED_OR_PLAIN_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 _UNQUOTED = """CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END"""
 
-DELIVERED_RECORDS = rf"""
+_NAMED_FIELDS = rf"""
 WITH lines AS (
-    SELECT file_id, exported_at, unnest(string_split_regex(csv_text, '\r?\n')[2:]) AS line FROM exam_files
+    SELECT * EXCLUDE (csv_text), unnest(string_split_regex(csv_text, '\r?\n')[2:]) AS line FROM exam_files
 ), split AS (
     SELECT *, [nullif({_UNQUOTED}, '') FOR field IN regexp_extract_all(',' || line, '{_QUOTED_OR_PLAIN_FIELD}', 1)] AS f
     FROM lines WHERE line <> ''
 ), named AS (
     SELECT *, {", ".join(f"f[{position}] AS {name}" for position, name in enumerate(FIELDS, start=1))} FROM split
-)
+)"""
+
+DELIVERED_RECORDS = f"""{_NAMED_FIELDS}
 SELECT file_id, exported_at, patient_id, age, {AGE_GROUP} AS age_group, patient_sex AS sex, left_fundus, right_fundus,
        left_keywords, right_keywords, {TYPED_FLAGS}, diagnostic_label, len(f) <> {len(FIELDS)} AS is_malformed
 FROM (SELECT *, {integer("patient_age")} AS age FROM named)
 """
 
+SET_ASIDE_RECORDS = f"""{_NAMED_FIELDS}
+SELECT file_id, file_name, patient_id, line AS record_text,
+       CASE WHEN len(f) <> {len(FIELDS)} THEN 'malformed' ELSE 'unusable_id' END AS reason
+FROM named WHERE len(f) <> {len(FIELDS)} OR regexp_full_match(patient_id, '[0-9]{{1,18}}') IS NOT TRUE
+"""
+
 PATIENT_TABLE_MERGE = f"""
 WITH known AS MATERIALIZED (SELECT * FROM ({PATIENT_TABLE}) WHERE patient_id IS NOT NULL),
 changes AS MATERIALIZED (

@@ -1,73 +1,151 @@
-"""The exam CSV files that clinics deliver: a header line, then one record of 16 fields per line."""
+"""The exam CSV files that clinics deliver: a header line, then one record per line.
+
+Folders, streams and tables share one parser. Only LF and CRLF end a line, only an empty line is skipped, and a line may
+have any number of fields. Fields split at commas outside double quotes. Nothing is trimmed, and an empty field is null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from eyescreen.diagnoses import LETTERS, flag_of
-from eyescreen.runtime import spread
+from eyescreen.operators.joins import join_lookup, measure
+from eyescreen.runtime import ship_package, spread
+from eyescreen.sources import folders
 from eyescreen.sources.filesystem import literal_path, path_below
-from eyescreen.sources.inputs import BYTES_PER_TRIGGER, DOUBLED_QUOTES, file_stream
-
-# The headings of a file, in order, and the column that each becomes. Fields are taken by position.
-_COLUMN_OF = {
-    "ID": "patient_id",
-    "Patient Age": "patient_age",
-    "Patient Sex": "patient_sex",
-    "Left_Fundus": "left_fundus",
-    "Right_Fundus": "right_fundus",
-    "Left Diagnostic Keywords": "left_keywords",
-    "Right Diagnostic Keywords": "right_keywords",
-    **{letter: flag_of(letter) for letter in LETTERS},
-    "Diagnostic Label": "diagnostic_label",
-}
-FIELDS = tuple(_COLUMN_OF.values())
-
-# Every field is text, so only a wrong number of fields can make Spark fill this column.
-_MALFORMED_LINE = "_malformed_line"
-_SCHEMA = ", ".join(f"`{name}` string" for name in (*_COLUMN_OF, _MALFORMED_LINE))
-_LINE_OPTIONS = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED_LINE}
-_FILE_OPTIONS = {
-    **_LINE_OPTIONS,
-    "header": "true",
-    "recursiveFileLookup": "true",
-    # With column pruning, Spark would count only the fields that a query uses.
-    "columnPruning": "false",
-    # The parser would otherwise set up a buffer of two megabytes for each file, and most files are far smaller.
-    "inputBufferSize": "16384",
+from eyescreen.sources.folders import Folder
+from eyescreen.sources.inputs import BYTES_PER_TRIGGER, file_stream
+
+# The columns of the standard layout, in order, each with the headings that it goes by.
+_STANDARD_HEADINGS = {
+    "patient_id": ("ID",),
+    "patient_age": ("Patient Age", "Age"),
+    "patient_sex": ("Patient Sex", "Sex"),
+    "left_fundus": ("Left_Fundus",),
+    "right_fundus": ("Right_Fundus",),
+    "left_keywords": ("Left Diagnostic Keywords",),
+    "right_keywords": ("Right Diagnostic Keywords",),
+    **{flag_of(letter): (letter,) for letter in LETTERS},
+    "diagnostic_label": ("Diagnostic Label",),
 }
+FIELDS = tuple(_STANDARD_HEADINGS)
+HEADINGS = {"exam_id": ("Exam",), **_STANDARD_HEADINGS, "label_vector": ("Labels",)}
+
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+# Other names that Spark passes over are taken for uploads in progress.
+_FINISHED_CSV = r"(?is)\A(?!(.*/)?_temporary/).*\.csv\z"
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    line = F.col("record_text")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    # Going through a generator keeps Spark from splitting a line again for every filter on its fields.
+    return lines.withColumn("_fields", F.explode(F.array(fields)))
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
+
+
+def _records(lines: DataFrame, positions: Mapping[str, int | str], width: int | str) -> DataFrame:
+    """Add the field at each of the ``positions``, and ``is_malformed`` for lines without ``width`` fields."""
+    values = (f"{_unquoted(f'get(_fields, {position})')} AS {name}" for name, position in positions.items())
+    split = _with_fields(lines.where("NOT is_header AND record_text <> ''"))
+    return split.selectExpr("*", *values, f"size(_fields) <> {width} AS is_malformed").drop("_fields", "is_header")
+
+
+def _by_position(lines: DataFrame) -> DataFrame:
+    return _records(lines, {name: position for position, name in enumerate(FIELDS)}, len(FIELDS))
 
 
-def _marked(parsed: DataFrame) -> DataFrame:
-    marked = parsed.withColumn("is_malformed", F.col(_MALFORMED_LINE).isNotNull())
-    return marked.drop(_MALFORMED_LINE).withColumnsRenamed(_COLUMN_OF)
+def _without_return(line: str) -> Column:
+    return F.expr(f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line}) AS record_text")
 
 
-def _read(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    parsed = reader.options(**_FILE_OPTIONS).csv(literal_path(folder))
-    return _marked(parsed.select(path_below(spark, folder).alias("source_file"), "*"))
+def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the lines in a file's first split, which a task reads in order, leave the mark on the first alone."""
+    previous = pa.array([""])
+    for batch in batches:
+        files = pa.concat_arrays([previous, pc.if_else(batch["is_header"], batch["source_file"], "").cast(pa.string())])
+        is_first = np.asarray(pc.not_equal(files[1:], files[:-1])) & np.asarray(batch["is_header"])
+        previous = files[-1:]
+        yield batch.set_column(0, "is_header", pa.array(is_first))
+
+
+def _lines(
+    spark: SparkSession, reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, copies: Folder | None
+) -> DataFrame:
+    """Each ``record_text`` of the files below a folder and of their ``copies``, with ``source_file`` and ``is_header``."""
+
+    def scan(path: str, name: Column) -> DataFrame:
+        text = reader().options(**folders.SOURCE_OPTIONS, lineSep="\n").text(literal_path(path))
+        in_first_split = F.col("_metadata.file_block_start") == 0
+        lines = text.select(in_first_split.alias("is_header"), name.alias("source_file"), _without_return("value"))
+        return lines.mapInArrow(_mark_headers, "is_header boolean, source_file string, record_text string")
+
+    ship_package(spark)
+    lines = scan(folder, path_below(spark, folder))
+    return lines.union(scan(copies.path, folders.original_path(path_below(spark, copies.path)))) if copies else lines
+
+
+def copy_passed_over(spark: SparkSession, folder: str, copies: Folder) -> int:
+    """Copy the CSV files that Spark would skip for their name, such as ``_north.csv``, and return their number."""
+    source = Folder(spark, folder)
+    skipped = folders.list_files(spark, source).where(folders.is_passed_over() & F.col("path").rlike(_FINISHED_CSV))
+    return folders.copy_files(skipped, source, copies)
+
+
+def _all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    copies = Folder.create(spark)
+    return _lines(spark, lambda: spark.read, folder, copies if copy_passed_over(spark, folder, copies) else None)
 
 
 def read_exam_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV files below a folder as text, with their ``source_file`` and ``is_malformed``.
+    """The records of all CSV files below a folder: :data:`FIELDS` as text, taken by position.
+
+    Each has its ``source_file``, its whole ``record_text``, and ``is_malformed`` if it has too few or too many fields.
+    Large files are split between tasks.
+    """
+    return _by_position(_all_lines(spark, folder))
+
+
+def read_exam_csv_by_heading(
+    spark: SparkSession, folder: str, headings: Mapping[str, Sequence[str]] = HEADINGS
+) -> DataFrame:
+    """Like :func:`read_exam_csv`, but each column is found in each file under the first of its ``headings`` there.
 
-    A record with too few or too many fields is kept and marked. Empty fields are null, nothing is trimmed, and blank
-    lines are skipped. Large files are split between tasks.
+    Other headings are ignored, and a column that a file lacks is null.
     """
-    return _read(spark, spark.read.schema(_SCHEMA), folder)
+    lines = _all_lines(spark, folder)
+    names = F.expr(f"transform(_fields, heading -> {_unquoted('heading')})")
+    places = [
+        F.coalesce(*(F.nullif(F.array_position("_names", name), F.lit(0)) for name in known)).cast("int") - 1
+        for known in headings.values()
+    ]
+    headers = _with_fields(lines.where("is_header")).withColumn("_names", names)
+    layouts = headers.select("source_file", F.array(*places).alias("_places"), F.size("_names").alias("_width"))
+    positions = {name: f"_places[{number}]" for number, name in enumerate(headings)}
+    return _records(join_lookup(lines, measure(layouts), "source_file"), positions, "_width").drop("_places", "_width")
 
 
-def stream_exam_csv(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
-    """Like :func:`read_exam_csv`, for the files that are in the folder and those that arrive later."""
-    return _read(spark, file_stream(spark, _SCHEMA, bytes_per_trigger), folder)
+def stream_exam_csv(
+    spark: SparkSession, folder: str, copies: Folder | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
+    """Like :func:`read_exam_csv`, also for files that arrive later, and that :func:`copy_passed_over` puts in ``copies``."""
+    return _by_position(_lines(spark, lambda: file_stream(spark, "value string", bytes_per_trigger), folder, copies))
 
 
 def parse_exam_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """The records of CSV files that are held as text in a table, each with the other columns of its file."""
     others = [name for name in files.columns if name != text]
-    lines = spread(files.select(*others, F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")))
-    # Unpacking through a generator keeps Spark from parsing a line again for every filter on its fields.
-    fields = F.inline(F.array(F.from_csv("line", _SCHEMA, _LINE_OPTIONS)))
-    return _marked(lines.where("line_no > 0 AND line <> ''").select(*others, fields))
+    lines = spread(files.select(*others, F.posexplode(F.split(text, "\n")).alias("line_no", "line")))
+    return _by_position(lines.select(*others, (F.col("line_no") == 0).alias("is_header"), _without_return("line")))

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eyescreen.plans.deliveries import delivery_report, typed_records
-from eyescreen.sources.exam_csv import stream_exam_csv
+from eyescreen.sources.exam_csv import copy_passed_over, stream_exam_csv
+from eyescreen.sources.folders import Folder
 from eyescreen.streaming.running import start
 
+_SECONDS_BETWEEN_COPIES = 60
 
-def _arriving_records(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_records(stream_exam_csv(spark, folder), "source_file")
+
+def _copy_new_files(spark: SparkSession, folder: str, checkpoint: str) -> Folder:
+    copies = Folder.create(spark, f"{checkpoint}/copies")
+    copy_passed_over(spark, folder, copies)
+    return copies
 
 
 def start_exam_ingest(
@@ -19,15 +24,21 @@ def start_exam_ingest(
 ) -> StreamingQuery:
     """Append the typed records of each new file below a folder to a Parquet table, exactly once.
 
-    A file must appear whole, by a rename or an atomic upload: each name is read once.
+    A file must appear whole, by a rename or an atomic upload: each name is read once. Names that Spark passes over,
+    such as ``_north.csv``, are picked up at each start.
     """
-    writer = _arriving_records(spark, folder).writeStream.format("parquet").option("path", table)
-    return start(spark, writer, checkpoint, every)
+    records = typed_records(stream_exam_csv(spark, folder, _copy_new_files(spark, folder, checkpoint)), "source_file")
+    return start(spark, records.writeStream.format("parquet").option("path", table), checkpoint, every)
 
 
 def ingest_new_deliveries(spark: SparkSession, folder: str, output: str, every: str | None = None) -> DataFrame:
-    """Store the files that arrived since the last run below ``output``, and report on every file stored so far."""
-    table = f"{output}/records"
-    start_exam_ingest(spark, folder, table, f"{output}/checkpoint", every).awaitTermination()
-    stored = spark.read.schema(_arriving_records(spark, folder).schema).parquet(table)
+    """Store the files that arrived since the last run below ``output``, and report on every file stored so far.
+
+    While it keeps watching, it also looks once a minute for the names that Spark passes over.
+    """
+    table, checkpoint = f"{output}/records", f"{output}/checkpoint"
+    query = start_exam_ingest(spark, folder, table, checkpoint, every)
+    while not query.awaitTermination(_SECONDS_BETWEEN_COPIES):
+        _copy_new_files(spark, folder, checkpoint)
+    stored = spark.read.schema(typed_records(stream_exam_csv(spark, folder), "source_file").schema).parquet(table)
     return delivery_report(stored, "source_file")

@@ -31,6 +31,7 @@ JOBS = [
     features.labelled_photos,
     intake.upload_names,
     deliveries.delivered_records,
+    deliveries.set_aside_records,
     publishing.statistics_page_records,
     quality.dataset_profile,
     quality.exam_violations,

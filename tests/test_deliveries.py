@@ -6,7 +6,8 @@ import pytest
 
 from eyescreen.diagnoses import FLAGS
 from eyescreen.plans import cohort, deliveries, deliveries_sql, publishing
-from eyescreen.sources.exam_csv import read_exam_csv
+from eyescreen.runtime import local_frame
+from eyescreen.sources.exam_csv import parse_exam_files, read_exam_csv, read_exam_csv_by_heading
 from eyescreen.sources.summary_stores import FolderStore, open_store
 from eyescreen.streaming.deliveries import ingest_new_deliveries
 from tests.awkward_tables import HEADER
@@ -62,6 +63,48 @@ def test_ingest_types_and_marks_records_and_a_rerun_replaces_them(spark, folder,
         assert_same_rows(deliveries.ingest_exam_csv(spark, folder, str(tmp_path / "records")).collect(), RECORDS)
 
 
+def test_folder_stream_and_table_agree_on_odd_lines_and_names(spark, tmp_path):
+    with_return = PLAIN.replace("cataract", '"a\rb"')
+    files = {
+        "lone return.csv": f"{HEADER}\n{with_return}\r\n",
+        "spaces.csv": f"{HEADER}\n   \n",
+        "empty first line.csv": f"\n{PLAIN}\n",
+        "wide.csv": f"{HEADER}\n{PLAIN}{',x' * 21_000}\n{QUOTED}{',x' * 21_000}",
+        "_north.csv": f"{HEADER}\n{PLAIN}",
+        f"_batch/{'é' * 110}.csv": f"{HEADER}\n{PLAIN}",
+        "sent 08:04.csv": f"{HEADER}\n{PLAIN}",
+    }
+    expected = [
+        ("lone return.csv", *TYPED_PLAIN[:6], "a\rb", *TYPED_PLAIN[7:], False),
+        ("spaces.csv", "   ", None, "81+", *[None] * 14, True),
+        ("wide.csv", *TYPED_PLAIN, True),
+        ("wide.csv", *TYPED_QUOTED, True),
+        *((name, *TYPED_PLAIN, False) for name in ("empty first line.csv", *list(files)[-3:])),
+    ]
+    folder = deliver(tmp_path / "deliveries", files | {".upload.csv.part": f"{HEADER}\n{PLAIN}"})
+    table = local_frame(spark, list(files.items()), "source_file string, csv_text string")
+    for records in (read_exam_csv(spark, folder), parse_exam_files(table)):
+        assert_same_rows(deliveries.typed_records(records, "source_file").collect(), expected)
+    for _ in range(2):
+        ingest_new_deliveries(spark, folder, str(tmp_path / "store"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/store/records").collect(), expected)
+
+
+def test_columns_are_found_by_each_files_own_headings(spark, tmp_path):
+    files = {
+        "a.csv": '\ufeffSex,Exam,Notes,"Age",Labels\r\n F ,1,x,69.5,"[0,0,1,0,0,0,0,0]"\r\n',
+        "b.csv": "Diagnostic Label,C,Exam,Age,Patient Age,ID\n" + "c,1,2,5,40,007\n" * 500 + "N,,3",
+    }
+    folder = deliver(tmp_path / "mixed", files)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        stored = deliveries.harmonise_exam_csv(spark, folder, str(tmp_path / "records"))
+    assert_same_rows(
+        stored.groupBy("exam_id", "patient_id", "age", "sex", "flag_c", "label_index").count().collect(),
+        [(1, None, 69, " F ", None, 2, 1), (2, "007", 40, None, 1, 3, 500), (3, None, None, None, None, 0, 1)],
+    )
+    assert read_exam_csv_by_heading(spark, folder).where("is_malformed").first().record_text == "N,,3"
+
+
 def test_marks_do_not_depend_on_the_columns_that_are_read(spark, folder):
     marks = read_exam_csv(spark, folder).select("patient_id", "is_malformed").collect()
     assert_same_rows(marks, [(record[1], record[-1]) for record in RECORDS])
