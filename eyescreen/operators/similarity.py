@@ -1,180 +1,62 @@
 """The most similar candidates of each query by cosine, exactly or approximately.
 
-The candidates of a group are clustered into cells. A query first searches the cells nearest to it. An exact search then
-adds every cell that could still hold a better match, by the triangle inequality, and rules out the rest.
+The search runs on the short sketches of :mod:`eyescreen.operators.vector_index`, which bound each cosine from both
+sides. A query first visits the cells nearest to it. An exact search then adds every cell that could still hold a better
+match. Full vectors travel once, at the end, and only to the few cells that the bounds could not rule out.
 
-Searching happens in tiles of a bounded number of queries and candidates: one matrix product each, of which only the
+Comparing happens in tiles of a bounded number of queries and candidates: one matrix product each, of which only the
 best few per query leave the task. A crowded cell becomes many tiles, and no pair of vectors ever becomes a row.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eyescreen.functions.arrow import to_matrix, to_vectors
-from eyescreen.operators.joins import join_lookup
-from eyescreen.runtime import materialize, share_model, ship_package, side_by_side
+from eyescreen.operators.joins import broadcast_if_small, join_lookup, measure
+from eyescreen.operators.vector_index import SLACK, CellIndex, build_index, learn_sketching, unit
+from eyescreen.runtime import materialize, share_model, side_by_side
 
 DECIMALS = 6
 _MATCHES = pa.schema({"query_id": "int64", "group": "string", "candidate_id": "int64", "similarity": "float64"})
-
-# All centres together are broadcast; with 2,082 values each this many take 136 MB. Beyond it, cells grow instead.
-_MAX_CELLS = 8192
-# Centres are learned from this many candidates per cell. They only steer the search; every candidate is indexed.
-_EXAMPLES_PER_CELL = 32
-_MAX_EXAMPLES_PER_GROUP = 16_384
-_CLUSTERING_STEPS = 8
+_BOUNDS = pa.schema({"id": "int64", "cell": "int64", "at_most": "float64", "at_least": pa.list_(pa.float64())})
+_TILE = ("cell", "row", "column")
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The candidates per cell, the cells that a query searches first, and the vectors per side of a tile.
+    """The candidates per cell, the cells that a query visits first, the vectors per side of a tile, and a sketch's width.
 
     They never change an exact result. An approximate one gets closer to it with more probes or larger cells.
     """
 
-    cell_size: int = 1024
+    cell_size: int = 256
     probes: int = 4
     tile_size: int = 2048
+    sketch_width: int = 64
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-
-
-def _chord(cosine: np.ndarray) -> np.ndarray:
-    """The distance between unit vectors with this cosine."""
-    return np.sqrt(np.maximum(0, 2 - 2 * cosine))
+def _bounds_in_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Per query: a cosine that no candidate exceeds, and ``k`` that different candidates reach."""
+    asked, offered = to_matrix(queries["sketch"]), to_matrix(candidates["sketch"])
+    known, unknown = asked[:, :-1] @ offered[:, :-1].T, np.outer(asked[:, -1], offered[:, -1])
+    k = min(k, len(offered))
+    at_least = to_vectors(np.partition(known - unknown, -k, axis=1)[:, -k:])
+    return pa.table([queries["id"], queries["cell"], (known + unknown).max(axis=1), at_least], _BOUNDS)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The cells of one group: their numbers, unit centres, candidate counts and radii."""
-
-    numbers: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray | None = None
-    radii: np.ndarray | None = None
-
-    def place(self, vectors: np.ndarray) -> list[tuple]:
-        """Each candidate's cell, its distance from the centre, and a digest that it shares with its copies."""
-        cosines = vectors @ self.centres.T
-        cells, distances = self.numbers[cosines.argmax(axis=1)], _chord(cosines.max(axis=1))
-        digests = (hashlib.sha256(c.tobytes() + v.tobytes()).digest() for c, v in zip(cells, vectors, strict=True))
-        return list(zip(cells, distances, digests, strict=True))
-
-    def nearest(self, vectors: np.ndarray, probes: int, wanted: int) -> list[np.ndarray]:
-        """The ``probes`` nearest cells of each query, and more until they hold ``wanted`` candidates."""
-        order = np.argsort(-(vectors @ self.centres.T), axis=1)
-        needed = np.maximum(probes, (self.sizes[order].cumsum(axis=1) < wanted).sum(axis=1) + 1)
-        return [self.numbers[cells[:count]] for cells, count in zip(order, needed, strict=True)]
-
-    def within_reach(self, vectors: np.ndarray, similarity: np.ndarray) -> list[np.ndarray]:
-        """The cells that may hold a candidate of at least the given similarity to each query.
-
-        A member is no farther from its centre than the cell's radius, and lies on that centre's side of the plane
-        halfway to the query's own nearest centre. Either fact bounds its distance from the query.
-        """
-        cosines = vectors @ self.centres.T
-        home = cosines.argmax(axis=1)
-        by_radius = _chord(cosines) - self.radii
-        apart = _chord(self.centres[home] @ self.centres.T)
-        by_plane = (cosines.max(axis=1, keepdims=True) - cosines) / np.maximum(apart, 1e-3)
-        reach = _chord(similarity - 10.0**-DECIMALS)[:, None] + 1e-6
-        return [self.numbers[reached] for reached in np.maximum(by_radius, by_plane) <= reach]
-
-
-def _ask_cells(
-    spark: SparkSession, index: Mapping[str, _Cells], ask: Callable[..., list], result: str, *inputs: str
-) -> Column:
-    """The column that ``ask(cells, unit vectors, *inputs)`` gives for the rows of each group."""
-    shared = share_model(spark, index)
-    arrow_type = to_arrow_type(DataType.fromDDL(result))
-
-    @F.arrow_udf(result)
-    def by_group(groups: pa.Array, vectors: pa.Array, *others: pa.Array) -> pa.Array:
-        groups, matrix, answers = np.asarray(groups), _unit(to_matrix(vectors)), [None] * len(groups)
-        for group, cells in shared.value.items():
-            rows = np.flatnonzero(groups == group)
-            arguments = [np.asarray(other)[rows] for other in others]
-            for row, answer in zip(rows, ask(cells, matrix[rows], *arguments), strict=True):
-                answers[row] = answer
-        return pa.array(answers, arrow_type)
-
-    return by_group.asNondeterministic()("group", "vector", *inputs)
-
-
-def _spherical_k_means(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` unit centres of unit vectors. A centre that attracts no vector is dropped."""
-    centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]
-    parts = np.array_split(vectors, math.ceil(len(vectors) / 1024))
-    for _ in range(_CLUSTERING_STEPS):
-        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
-        # A trace of the old centre keeps a sum of opposite vectors from vanishing.
-        sums = [vectors[nearest == cell].sum(axis=0) + 1e-3 * centres[cell] for cell in np.unique(nearest)]
-        centres = _unit(np.stack(sums))
-    return centres
-
-
-def _learn_cells(candidates: DataFrame, cell_size: int) -> dict[str, _Cells]:
-    """The centres of each group's cells, learned from a bounded sample of it."""
-    sizes = dict(candidates.groupBy("group").count().collect())
-    cell_size = max(cell_size, math.ceil(sum(sizes.values()) / _MAX_CELLS))
-    counts = {group: math.ceil(size / cell_size) for group, size in sizes.items()}
-    examples = {group: min(count * _EXAMPLES_PER_CELL, _MAX_EXAMPLES_PER_GROUP) for group, count in counts.items()}
-
-    def cluster(sample: pa.Table) -> pa.Table:
-        group = sample["group"][0]
-        centres = _spherical_k_means(_unit(to_matrix(sample.sort_by("id")["vector"])), counts[group.as_py()])
-        return pa.table({"group": pa.repeat(group, len(centres)), "vector": to_vectors(centres)})
-
-    ship_package(candidates.sparkSession)
-    sample = candidates.sampleBy("group", {group: min(1.0, examples[group] / sizes[group]) for group in sizes}, seed=0)
-    centres = sample.groupBy("group").applyInArrow(cluster, "group string, vector array<double>").toArrow()
-    groups, matrix = np.asarray(centres["group"]), to_matrix(centres["vector"])
-    return {group: _Cells(np.flatnonzero(groups == group).astype(np.int32), matrix[groups == group]) for group in sizes}
-
-
-def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Equal vectors tie for every query and ties go to the lowest id, so a copy after the k-th can never place."""
-    # Spark applies this rank's limit in each task before the shuffle.
-    nth = F.row_number().over(Window.partitionBy("digest").orderBy("id")).alias("nth")
-    last_useful = materialize(candidates.select("digest", F.col("id").alias("last_useful"), nth).where(f"nth = {k}"))
-    marked = join_lookup(candidates, last_useful, "digest")
-    return marked.where("last_useful IS NULL OR id <= last_useful").select(candidates.columns).drop("digest")
-
-
-def _build_index(candidates: DataFrame, k: int, cell_size: int) -> tuple[DataFrame, dict[str, _Cells]]:
-    """The candidates with their ``cell``, and the cells that are not empty."""
-    candidates = materialize(candidates)
-    index = _learn_cells(candidates, cell_size)
-    place = _ask_cells(candidates.sparkSession, index, _Cells.place, "cell int, distance double, digest binary")
-    placed = materialize(candidates.withColumn("place", place).select("id", "vector", "place.*"))
-    placed = _without_surplus_copies(placed, k)
-    extents = {row.cell: row[1:] for row in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()}
-    for group, cells in index.items():
-        used = np.isin(cells.numbers, list(extents))
-        sizes, radii = zip(*(extents[number] for number in cells.numbers[used]), strict=True)
-        index[group] = _Cells(cells.numbers[used], cells.centres[used], np.array(sizes), np.array(radii))
-    return placed, index
-
-
-def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    if not (queries.num_rows and candidates.num_rows):
-        return _MATCHES.empty_table()
+def _best_in_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     candidates, count = candidates.sort_by("id"), candidates.num_rows
-    cosines = _unit(to_matrix(queries["vector"])) @ _unit(to_matrix(candidates["vector"])).T
+    cosines = unit(to_matrix(queries["vector"])) @ unit(to_matrix(candidates["vector"])).T
     steps = np.rint(cosines * 10**DECIMALS)
     k = min(k, count)
     # One number orders by similarity first and by id second.
@@ -189,33 +71,80 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _pieces(counts: Mapping[int, int], tile_size: int) -> Column:
-    """Into how many pieces the rows of each ``cell`` must be cut, given their number."""
-    pieces = [math.ceil(counts.get(cell, 0) / tile_size) for cell in range(max(counts, default=0) + 1)]
-    return F.coalesce(F.get(F.from_json(F.lit(str(pieces)), "array<int>"), "cell"), F.lit(0))
+def _tiled(visits: DataFrame, placed: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """Cut each visited cell's queries into rows and its candidates into columns, and copy each side along the other."""
 
+    def pieces(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-def _search(routed: DataFrame, placed: DataFrame, index: Mapping[str, _Cells], k: int, tile_size: int) -> DataFrame:
-    """Each query's best candidates in each tile of its ``cells``.
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = join_lookup(side, grids, "cell", "inner").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("rows", "columns")
 
-    A cell's queries are cut into rows and its candidates into columns; each side is copied along the other.
-    """
-    probes = routed.select("id", "group", "vector", F.explode("cells").alias("cell"))
-    sizes = {number: size for cells in index.values() for number, size in zip(cells.numbers, cells.sizes, strict=True)}
-    demand = dict(probes.groupBy("cell").count().collect())
-    pieces = {"row": _pieces(demand, tile_size), "column": _pieces(sizes, tile_size)}
+    grids = measure(pieces(visits, "rows").join(pieces(placed, "columns"), "cell"))
+    return cut(visits, "row", "column"), cut(placed, "column", "row")
+
+
+def _compare(queries: DataFrame, candidates: DataFrame, in_tile: Callable[..., pa.Table], schema: pa.Schema):
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return in_tile(left, right) if left.num_rows and right.num_rows else schema.empty_table()
 
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        cut = side.where(pieces[other] > 0).withColumn(own, F.pmod(F.xxhash64("id"), pieces[own]).cast("int"))
-        return cut.withColumn(other, F.explode(F.sequence(F.lit(0), pieces[other] - 1))).groupBy("cell", *pieces)
+    tiles = queries.groupBy(*_TILE).cogroup(candidates.groupBy(*_TILE))
+    return tiles.applyInArrow(compare, from_arrow_schema(schema))
 
-    tiles = tiled(probes, "row", "column").cogroup(tiled(placed, "column", "row"))
-    return tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, k), from_arrow_schema(_MATCHES))
 
+def _cells(index: Broadcast[CellIndex], choose: Callable[..., list], *inputs: str) -> Column:
+    """The cells that ``choose(index, root, sketch, *inputs)`` names for each query."""
 
-def _top(matches: DataFrame, k: int) -> DataFrame:
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "candidate_id")
-    return matches.withColumn("match_rank", F.row_number().over(ranking)).where(F.col("match_rank") <= k)
+    @F.arrow_udf("array<long>")
+    def chosen(groups: pa.Array, sketches: pa.Array, *others: pa.Array) -> pa.Array:
+        rows = zip(index.value.roots(groups), to_matrix(sketches), *map(np.asarray, others), strict=True)
+        return pa.array([choose(index.value, *row) for row in rows], pa.list_(pa.int64()))
+
+    return chosen.asNondeterministic()("group", "sketch", *inputs)
+
+
+def _verdicts(bounds: DataFrame, k: int) -> DataFrame:
+    """Per query: the ``bar`` that ``k`` candidates are sure to reach, and the ``open_cells`` that may hold such a one."""
+    kth = F.get(F.sort_array(F.flatten(F.collect_list("at_least")), asc=False), k - 1)
+    return (
+        bounds.groupBy("id")
+        .agg(F.coalesce(kth, F.lit(-1.0)).alias("bar"), F.collect_list(F.struct("cell", "at_most")).alias("tiles"))
+        .selectExpr("id", "bar", f"array_distinct(filter(tiles, t -> t.at_most >= bar - {SLACK}).cell) AS open_cells")
+    )
+
+
+def _without_surplus_copies(sketched: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie for every query and ties go to the lowest id, so a copy after the k-th can never place."""
+    # Spark applies this rank's limit in each task before the shuffle.
+    nth = F.row_number().over(Window.partitionBy("group", "digest").orderBy("id"))
+    return sketched.withColumn("nth", nth).where(F.col("nth") <= k).select("id", "group", "sketch")
+
+
+def _matches(queries: DataFrame, candidates: DataFrame, k: int, exact: bool, settings: SearchSettings) -> DataFrame:
+    spark = queries.sparkSession
+    if not (first := candidates.select(F.size("vector")).first()):
+        return spark.createDataFrame(_MATCHES.empty_table())
+    width = min(first[0], settings.sketch_width)
+    sketching = learn_sketching(candidates, first[0], width)
+    sketched = materialize(_without_surplus_copies(candidates.select("id", "group", sketching), k))
+    placed, index = build_index(sketched, width + 1, settings.cell_size)
+    index = share_model(spark, index)
+
+    def bounds_in(routed: DataFrame) -> DataFrame:
+        sides = _tiled(routed.select("id", "sketch", F.explode("cells").alias("cell")), placed, settings.tile_size)
+        return materialize(_compare(*sides, partial(_bounds_in_tile, k), _BOUNDS))
+
+    nearest = _cells(index, partial(CellIndex.nearest_cells, probes=settings.probes, wanted=k))
+    routed = materialize(queries.select("id", "group", sketching).withColumn("cells", nearest).drop("digest"))
+    bounds = bounds_in(routed)
+    if exact:
+        further = F.array_except(_cells(index, CellIndex.cells_within_reach, "bar"), "cells")
+        rerouted = routed.join(_verdicts(bounds, k).hint("merge"), "id").withColumn("cells", further)
+        bounds = bounds.union(bounds_in(materialize(rerouted.where(F.size("cells") > 0))))
+    visits = materialize(_verdicts(bounds, k).select("id", F.explode("open_cells").alias("cell")))
+    asked, offered = map(broadcast_if_small, _tiled(visits, placed.drop("sketch"), settings.tile_size))
+    return _compare(queries.join(asked, "id"), candidates.join(offered, "id"), partial(_best_in_tile, k), _MATCHES)
 
 
 def nearest_neighbours(
@@ -227,19 +156,6 @@ def nearest_neighbours(
     not all zeros. The result has ``query_id``, ``group``, ``candidate_id``, the ``similarity`` to six decimals, and a
     ``match_rank`` from 1 in which ties go to the lower id.
     """
-    spark = queries.sparkSession
-    queries, (placed, index) = side_by_side(
-        spark, partial(materialize, queries), partial(_build_index, candidates, k, settings.cell_size)
-    )
-
-    nearest = _ask_cells(spark, index, lambda cells, vectors: cells.nearest(vectors, settings.probes, k), "array<int>")
-    routed = materialize(queries.withColumn("cells", nearest))
-    best = _top(_search(routed, placed, index, k, settings.tile_size), k)
-    if exact and any(len(cells.numbers) > settings.probes for cells in index.values()):
-        best = materialize(best)
-        bars = best.where(F.col("match_rank") == k).selectExpr("query_id AS id", "similarity")
-        reachable = _ask_cells(spark, index, _Cells.within_reach, "array<int>", "similarity")
-        rerouted = routed.join(bars.hint("merge"), "id").withColumn("cells", F.array_except(reachable, "cells"))
-        more = _search(materialize(rerouted.where(F.size("cells") > 0)), placed, index, k, settings.tile_size)
-        best = _top(best.drop("match_rank").unionByName(more), k)
-    return best
+    sides = side_by_side(queries.sparkSession, partial(materialize, queries), partial(materialize, candidates))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), "candidate_id"))
+    return _matches(*sides, k, exact, settings).withColumn("match_rank", rank).where(F.col("match_rank") <= k)

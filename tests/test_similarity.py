@@ -3,12 +3,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from eyescreen.operators import vector_index
 from eyescreen.operators.similarity import SearchSettings, nearest_neighbours
 from eyescreen.plans import search
 from tests.helpers import assert_same_rows, by_key, plan_of, table_rows
 
 POINT_SCHEMA = "id bigint, group string, vector array<double>"
-FINE_GRAINED = SearchSettings(cell_size=20, probes=2, tile_size=25)
+FINE_GRAINED = SearchSettings(cell_size=12, probes=2, tile_size=10, sketch_width=3)
 
 
 def all_pairs_top(queries, candidates, k):
@@ -60,6 +61,18 @@ def test_approximate_search_fills_every_rank_even_from_tiny_cells(spark, points)
     assert by_key(found, "query_id", "match_rank").keys() == {row[:2] for row in all_pairs_top(*points, 5)}
 
 
+def test_cells_keep_their_size_in_two_levels_and_too_many_are_refused(spark, points, monkeypatch):
+    candidates = spark.createDataFrame(points[1][:600], POINT_SCHEMA)
+    sketched = candidates.select("id", "group", vector_index.learn_sketching(candidates, 5, 5))
+    placed, index = vector_index.build_index(sketched, 6, cell_size=6)
+    branches, cells = index.levels
+    assert len(branches.sizes) == 10 and 100 <= len(cells.sizes) < 110
+    assert placed.count() == cells.sizes.sum() == 600 and cells.sizes.max() < 24
+    monkeypatch.setattr(vector_index, "MAX_MODEL_BYTES", 1000)
+    with pytest.raises(ValueError, match="100 cells is too large"):
+        vector_index.build_index(sketched, 6, cell_size=6)
+
+
 def test_similar_images(spark, awkward_dir, features_of, plain_models):
     def described(rows, id_column, content):
         readable = {row[id_column]: features_of[row[content]] for row in rows if row[content] in features_of}
