@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -118,4 +119,6 @@ def fit_logistic_models(counts: DataFrame, names: Sequence[str], features: Seque
                 best[name] = tried[name] + step
         if not trials:
             break
+    else:
+        warnings.warn(f"Not converged after {_MAX_STEPS} steps: {', '.join(sorted(trials))}.", stacklevel=2)
     return LogisticModels(tuple(features), best, errors)

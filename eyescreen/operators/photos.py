@@ -21,8 +21,8 @@ from eyescreen.functions import pixels
 from eyescreen.functions.arrow import to_vectors
 from eyescreen.functions.decoding import decode, from_raster
 from eyescreen.models.features import Network, embeddings
-from eyescreen.operators.joins import fits_broadcast
-from eyescreen.runtime import materialize, share_model, ship_package, spread
+from eyescreen.operators import joins
+from eyescreen.runtime import share_model, ship_package, spread
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -180,13 +180,14 @@ def inspect_chosen(
 ) -> DataFrame:
     """:func:`inspect_photos` for the ``chosen`` rows, each of which names a different archive photo by ``image_id``.
 
-    Photo files are never shuffled for the join. A choice that is small enough is broadcast to them; otherwise the
-    whole archive is measured where it lies and the measures, which are far smaller, are joined.
+    Photo files are never shuffled for the join. A choice that is small enough is broadcast to them. Otherwise they are
+    thinned out by its ids and measured where they lie, and the measures, which are far smaller, are joined.
     """
-    files, chosen = spread(archive.select("image_id", "file_bytes")), materialize(chosen)
-    if fits_broadcast(chosen):
-        return _measured(files.join(F.broadcast(chosen), "image_id"), measures, variants)
-    return chosen.hint("merge").join(_measured(files, measures, variants), "image_id")
+    files, choice = spread(archive.select("image_id", "file_bytes")), joins.measure(chosen)
+    if choice.is_small:
+        return _measured(files.join(F.broadcast(choice.rows), "image_id"), measures, variants)
+    measured = _measured(joins.thinned_to_keys(files, choice.rows, "image_id"), measures, variants)
+    return choice.rows.hint("merge").join(measured, "image_id")
 
 
 def measure_chosen(
