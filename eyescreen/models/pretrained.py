@@ -1,7 +1,8 @@
 """Adapters for pretrained models that the user supplies in ONNX format, such as ResNet50, VGG or BERT.
 
-They need ``onnxruntime``, and the text encoder also ``tokenizers``. Each holds its model file's bytes and starts one
-inference session per Python worker, on first use.
+They need ``onnxruntime``, and the text encoder also ``tokenizers``. Each starts one inference session per Python worker,
+on first use. A model is given as its file's bytes, which travel with the adapter, or as a path or URI that every worker
+reads for itself, which suits a model of any size. ``output_name`` picks one of several outputs; the default is the first.
 """
 
 from __future__ import annotations
@@ -11,17 +12,40 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+from pyarrow import fs
 
 from eyescreen.functions.pixels import TENSOR_SIZE
 
+_NUMPY_TYPES = {
+    "tensor(float16)": np.float16,
+    "tensor(float)": np.float32,
+    "tensor(double)": np.float64,
+    "tensor(int32)": np.int32,
+    "tensor(int64)": np.int64,
+}
+
 
 class _OnnxModel:
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes | str, output_name: str | None):
         self._model = model
+        outputs = [output.name for output in self._session.get_outputs()]
+        self._output_name = output_name or outputs[0]
+        if self._output_name not in outputs:
+            raise ValueError(f"The model has no output {output_name!r}, but {', '.join(outputs)}.")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_session"}
 
+    def _source(self) -> bytes | str:
+        if isinstance(self._model, bytes):
+            return self._model
+        filesystem, path = fs.FileSystem.from_uri(self._model)
+        # Opened by its path, a model can have its weights in files beside it.
+        if isinstance(filesystem, fs.LocalFileSystem):
+            return path
+        with filesystem.open_input_file(path) as file:
+            return file.read()
+
     @cached_property
     def _session(self):
         import onnxruntime
@@ -29,61 +53,108 @@ class _OnnxModel:
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._model, options, providers=["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(self._source(), options, providers=["CPUExecutionProvider"])
 
     @property
     def _input_shape(self) -> list:
         return self._session.get_inputs()[0].shape
 
+    def _output(self, feed: dict[str, np.ndarray]) -> np.ndarray:
+        """Run the model on those of the offered inputs that it takes, row by row if its batch size is fixed at 1."""
+        typed = {each.name: feed[each.name].astype(_NUMPY_TYPES[each.type]) for each in self._session.get_inputs()}
+        rows = len(next(iter(typed.values())))
+        parts = [slice(row, row + 1) for row in range(rows)] if self._input_shape[0] == 1 else [slice(None)]
+        feeds = ({name: np.ascontiguousarray(values[part]) for name, values in typed.items()} for part in parts)
+        return np.concatenate([self._session.run([self._output_name], each)[0] for each in feeds]).astype(float)
+
     def _run(self, values: np.ndarray) -> np.ndarray:
-        feed = {self._session.get_inputs()[0].name: np.ascontiguousarray(values, dtype=np.float32)}
-        return self._session.run(None, feed)[0].astype(float)
+        return self._output({self._session.get_inputs()[0].name: values})
+
+    def _require_single_input(self, axes: int) -> None:
+        shapes = [each.shape for each in self._session.get_inputs()]
+        if len(shapes) != 1 or len(shapes[0]) != axes:
+            raise ValueError(f"Expected a model with one input of {axes} axes, but its inputs are {shapes}.")
+        if isinstance(batch := shapes[0][0], int) and batch != 1:
+            raise ValueError(f"Export the model with a free batch size or one of 1, not {batch}.")
 
 
 class OnnxImageNetwork(_OnnxModel):
     """A convolutional network without its classification head, as the feature network of the photo jobs.
 
-    It may take its channels first or last. If it ends in a feature map, that map is averaged over its positions.
+    It may take its channels first or last; pass ``channels_first`` if its input's shape does not tell. If it ends in a
+    feature map, that map is averaged over its positions.
     """
 
     block = 1
 
-    def __init__(self, model: bytes, batch_size: int = 16):
-        super().__init__(model)
-        fixed_batch, first_axis = self._input_shape[:2]
-        if isinstance(fixed_batch, int) and fixed_batch != 1:
-            raise ValueError(f"Export the network with a free batch size or one of 1, not {fixed_batch}.")
+    def __init__(
+        self,
+        model: bytes | str,
+        batch_size: int = 16,
+        *,
+        channels_first: bool | None = None,
+        output_name: str | None = None,
+    ):
+        super().__init__(model, output_name)
+        self._require_single_input(4)
+        fixed_batch, first_axis, _, last_axis = self._input_shape
+        if channels_first is None and (first_axis == 3) == (last_axis == 3):
+            raise ValueError(f"The input {self._input_shape} does not show its channels; pass channels_first.")
         self.batch_size = 1 if fixed_batch == 1 else batch_size
-        self._channels_first = first_axis == 3
+        self._channels_first = first_axis == 3 if channels_first is None else channels_first
         self.width = self(np.zeros((1, TENSOR_SIZE, TENSOR_SIZE, 3))).shape[1]
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         output = self._run(tensors.transpose(0, 3, 1, 2) if self._channels_first else tensors)
+        if output.ndim not in (2, 4):
+            raise ValueError(f"The output {self._output_name} is neither a vector nor a feature map per photo.")
         return output.mean(axis=(2, 3) if self._channels_first else (1, 2)) if output.ndim == 4 else output
 
 
 class OnnxClassifier(_OnnxModel):
-    """A network from feature vectors to class probabilities, as a classifier of the prediction jobs."""
-
-    def __init__(self, model: bytes, class_names: Sequence[str]):
-        super().__init__(model)
-        self.class_names = tuple(class_names)
-        self.input_width = self._input_shape[1]
+    """A network from feature vectors to class probabilities, or ``logits``, as a classifier of the prediction jobs."""
+
+    def __init__(
+        self, model: bytes | str, class_names: Sequence[str], *, logits: bool = False, output_name: str | None = None
+    ):
+        super().__init__(model, output_name)
+        self._require_single_input(2)
+        self.class_names, self.input_width, self._logits = tuple(class_names), self._input_shape[1], logits
+        if not isinstance(self.input_width, int):
+            raise ValueError("Export the classifier with a fixed number of features.")
+        trial = self(np.zeros((1, self.input_width)))
+        if trial.shape != (1, len(self.class_names)):
+            raise ValueError(f"The classifier gives {trial.shape[1:]} values for {len(self.class_names)} class names.")
+        if trial.min() < 0 or not np.isclose(trial.sum(), 1, atol=1e-3):
+            raise ValueError("The classifier does not end in a softmax; pass logits=True.")
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return self._run(features)
+        output = self._run(features)
+        if not self._logits:
+            return output
+        odds = np.exp(output - output.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
 
 class OnnxTextEncoder(_OnnxModel):
     """A transformer encoder with its ``tokenizer.json``. A text's embedding is the mean of its last hidden states.
 
-    A text that is longer than the model's ``window`` is read in consecutive windows, so all of it counts.
+    A text that is longer than the model's ``window`` is read in consecutive windows, so all of it counts. If the model
+    pools each window itself, those vectors are averaged, weighted by their tokens.
     """
 
-    def __init__(self, model: bytes, tokenizer_json: str, window: int = 512, batch_size: int = 32):
+    def __init__(
+        self,
+        model: bytes | str,
+        tokenizer_json: str,
+        window: int = 512,
+        batch_size: int = 32,
+        *,
+        output_name: str | None = None,
+    ):
         from tokenizers import Tokenizer
 
-        super().__init__(model)
+        super().__init__(model, output_name)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -98,8 +169,12 @@ class OnnxTextEncoder(_OnnxModel):
 
     def _summed_states(self, ids: np.ndarray) -> np.ndarray:
         offered = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
-        feed = {expected.name: offered[expected.name] for expected in self._session.get_inputs()}
-        return self._session.run(None, feed)[0].sum(axis=1, dtype=float)
+        states = self._output(offered)
+        if states.ndim == 2:
+            return states * ids.shape[1]
+        if states.ndim != 3 or states.shape[:2] != ids.shape:
+            raise ValueError(f"The output {self._output_name} is neither a vector per token nor one per text.")
+        return states.sum(axis=1)
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         # Windows of equal length run together, so no time goes into padding.

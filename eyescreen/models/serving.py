@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyescreen.models.features import ImageFeatures, Network, Scaler
+from eyescreen.models.pretrained import OnnxClassifier
 from eyescreen.runtime import MAX_MODEL_BYTES
+from eyescreen.sources.filesystem import Location
 from eyescreen.sources.inputs import SCHEMAS
 
 # The rows of the model table: the feature network with its scaler, and the three classifiers.
@@ -130,6 +133,22 @@ class ServingModels:
             {name: LinearClassifier(*_layer(row), row["class_names"].as_py()) for name, row in rows.items()},
         )
 
+    def with_own_classifiers(self, spark: SparkSession, folder: str) -> ServingModels:
+        """These models with the ONNX classifiers, and any scaler, that ``models.json`` in a shared folder describes.
+
+        That file has ``classifiers`` by name, each with its ``file``, its ``class_names`` in order and any other
+        argument of :class:`OnnxClassifier`. It may have a ``scaler`` with ``offsets`` and ``scales``.
+        """
+        card, own, scaler = json.loads(Location(spark, f"{folder}/models.json").read()), {}, self.scaler
+        if unknown := card["classifiers"].keys() - {IMAGE, IMAGE_TEXT, PIXEL}:
+            raise ValueError(f"Name the classifiers {IMAGE}, {IMAGE_TEXT} or {PIXEL}, not {unknown.pop()}.")
+        for name, options in card["classifiers"].items():
+            file = Location(spark, f"{folder}/{options.pop('file')}")
+            own[name] = OnnxClassifier(file.arrow_uri, **options)
+        if "scaler" in card:
+            scaler = Scaler(np.array(card["scaler"]["offsets"], float), np.array(card["scaler"]["scales"], float))
+        return replace(self, scaler=scaler, classifiers={**self.classifiers, **own})
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The rows that :meth:`load` reads, for linear classifiers. Of a network from elsewhere, only its scaler."""
         own = self.network if isinstance(self.network, PatchNetwork) else PatchNetwork(np.zeros((0, 0)), np.zeros(0))

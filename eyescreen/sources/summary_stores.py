@@ -11,6 +11,8 @@ from eyescreen.sources.tables import Table
 
 
 class SummaryStore(Protocol):
+    has_list_columns: bool
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table ``name``."""
 
@@ -21,6 +23,8 @@ class SummaryStore(Protocol):
 class FolderStore:
     """One Parquet :class:`Table` per name below a folder. Readers see a table's old rows or its new ones."""
 
+    has_list_columns = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
@@ -39,6 +43,8 @@ class JdbcStore:
     filled again, so it is incomplete for a moment, and after a stop until the job is run again.
     """
 
+    has_list_columns = False
+
     def __init__(
         self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, max_connections: int = 8
     ):

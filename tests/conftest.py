@@ -17,6 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, so that any shift of a local time shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -26,14 +27,25 @@ def spark():
     return session
 
 
+def _generated(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -40,17 +40,17 @@ def _value(name, kind, shape):
     return _message((1, name), (2, _message((1, _message((1, kind), (2, _message(*axes)))))))
 
 
-def _model(nodes, weights, given, result):
+def _model(nodes, weights, given, *results):
     tensors = [
         (5, _message(*((1, size) for size in values.shape), (2, FLOAT), (8, name), (9, values.astype("<f4").tobytes())))
         for name, values in weights.items()
     ]
-    ends = [(11, _value(*given)), (12, _value(*result))]
+    ends = [(11, _value(*given)), *((12, _value(*result)) for result in results)]
     graph = _message(*((1, node) for node in nodes), (2, "graph"), *tensors, *ends)
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 
-def convolutional_network(network, channels_first=True, batch="n"):
+def convolutional_network(network, channels_first=True, batch="n", free_axes=False):
     """A ``PatchNetwork`` as pooling, convolution and ReLU, ending in its 7 x 7 feature map."""
     nodes = [
         _node("Transpose", ["photos"], "planes", perm=[0, 1, 2, 3] if channels_first else [0, 3, 1, 2]),
@@ -61,6 +61,7 @@ def convolutional_network(network, channels_first=True, batch="n"):
     ]
     weights = {"kernels": network.weights.reshape(4, 4, 3, -1).transpose(3, 2, 0, 1), "biases": network.biases}
     given, result = ([3, 224, 224], [network.width, 7, 7]) if channels_first else ([224, 224, 3], [7, 7, network.width])
+    given = ["a", "b", "c"] if free_axes else given
     return _model(nodes, weights, ("photos", FLOAT, [batch, *given]), ("map", FLOAT, [batch, *result]))
 
 
@@ -69,7 +70,7 @@ def softmax_classifier(classifier):
     weights = {"weights": classifier.weights, "biases": classifier.biases}
     given = ("features", FLOAT, ["n", classifier.input_width])
     result = ("chances", FLOAT, ["n", len(classifier.biases)])
-    return _model(nodes, weights, given, result)
+    return _model(nodes, weights, given, result, ("scores", *result[1:]))
 
 
 def attention_encoder(words, vectors):
@@ -86,7 +87,10 @@ def attention_encoder(words, vectors):
         _node("Softmax", ["scores"], "attention", axis=-1),
         _node("MatMul", ["attention", "embedded"], "context"),
         _node("Add", ["embedded", "context"], "states"),
+        _node("ReduceMean", ["states"], "pooled", axes=[1], keepdims=0),
+        _node("ReduceMean", ["pooled"], "level", axes=[1], keepdims=0),
     ]
     table = np.pad(vectors, [(len(special), 0), (0, 0)])
     given, result = ("input_ids", INT64, ["n", "length"]), ("states", FLOAT, ["n", "length", table.shape[1]])
-    return _model(nodes, {"table": table}, given, result), tokenizer.to_str()
+    others = ("pooled", FLOAT, ["n", table.shape[1]]), ("level", FLOAT, ["n"])
+    return _model(nodes, {"table": table}, given, result, *others), tokenizer.to_str()

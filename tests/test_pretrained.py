@@ -1,18 +1,21 @@
+import json
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from eyescreen import cli
 from eyescreen.models.pretrained import OnnxClassifier, OnnxImageNetwork, OnnxTextEncoder
-from eyescreen.models.serving import IMAGE
+from eyescreen.models.serving import IMAGE, LinearClassifier
 from eyescreen.operators.inference import classify_photos
 from eyescreen.operators.text import with_text_embedding
 from eyescreen.plans.photos import saved_models
 from eyescreen.plans.text import exam_texts, language_model_embeddings
 from eyescreen.sources.inputs import read_table
 from tests import onnx_graphs
-from tests.helpers import by_key, table_rows
+from tests.helpers import by_key, table_rows, write_files
 
 WORDS = ["scar", "drusen", "glaucoma"]
 VECTORS = np.random.default_rng(0).normal(size=(3, 5))
@@ -46,6 +49,54 @@ def test_long_text_is_encoded_whole_in_windows():
     assert_allclose(long, np.concatenate(windows).mean(axis=0), atol=1e-6)
 
 
+def test_pooled_output_is_taken_as_it_is_and_any_other_is_refused():
+    graph, texts = onnx_graphs.attention_encoder(WORDS, VECTORS), ["scar", "drusen", "glaucoma", "scar " * 7]
+    pooled = OnnxTextEncoder(*graph, window=5, output_name="pooled")
+    assert_allclose(pooled(texts), OnnxTextEncoder(*graph, window=5)(texts), atol=1e-6)
+    with pytest.raises(ValueError, match="neither a vector per token nor one per text"):
+        OnnxTextEncoder(*graph, output_name="level")(texts)
+    with pytest.raises(ValueError, match="no output 'last', but states, pooled, level"):
+        OnnxTextEncoder(*graph, output_name="last")
+
+
+@pytest.mark.parametrize("channels_first", [True, False])
+def test_free_axes_need_the_place_of_the_channels(spark, awkward_dir, channels_first):
+    network, tensors = saved_models(spark, awkward_dir).network, np.random.default_rng(0).normal(size=(2, 224, 224, 3))
+    graph = onnx_graphs.convolutional_network(network, channels_first, free_axes=True)
+    with pytest.raises(ValueError, match="pass channels_first"):
+        OnnxImageNetwork(graph)
+    expected = OnnxImageNetwork(onnx_graphs.convolutional_network(network))(tensors)
+    assert_allclose(OnnxImageNetwork(graph, channels_first=channels_first)(tensors), expected, atol=1e-5)
+
+
+def test_classifier_by_path_travels_without_its_weights_and_is_checked(tmp_path):
+    linear, path = LinearClassifier(np.random.default_rng(0).normal(size=(900, 2)), np.ones(2), "ab"), tmp_path / "m.onnx"
+    path.write_bytes(onnx_graphs.softmax_classifier(linear))
+    sent = pickle.dumps(OnnxClassifier(str(path), "ab", logits=True, output_name="scores"))
+    assert len(sent) < 1000
+    assert_allclose(pickle.loads(sent)(np.eye(3, 900)), linear(np.eye(3, 900)), atol=1e-6)
+    with pytest.raises(ValueError, match="pass logits=True"):
+        OnnxClassifier(str(path), "ab", output_name="scores")
+    with pytest.raises(ValueError, match="for 3 class names"):
+        OnnxClassifier(str(path), "abc")
+
+
+def test_command_classifies_with_a_folder_of_own_models(spark, awkward_dir, tmp_path, features_of):
+    own = LinearClassifier(np.random.default_rng(0).normal(size=(2082, 2)) / 50, np.zeros(2), ["well", "ill"])
+    card = {"classifiers": {IMAGE: {"file": "own.onnx", "class_names": own.class_names}}}
+    files = {"own.onnx": onnx_graphs.softmax_classifier(own), "models.json": json.dumps(card).encode()}
+    content, features = next(iter(features_of.items()))
+    [row] = cli.classify_folder(
+        spark,
+        write_files(tmp_path / "photos", {"a.png": content}),
+        f"{awkward_dir}/saved_models.parquet",
+        str(tmp_path / "classes"),
+        classifiers=write_files(tmp_path / "my models", files),
+    ).collect()
+    assert_allclose(row.probabilities, own(np.array([features]))[0], atol=1e-4)
+    assert row.class_name == own.class_names[np.argmax(row.probabilities)]
+
+
 def test_every_exam_row_gets_the_embedding_of_its_text(spark, awkward_dir, any_size):
     encoder = OnnxTextEncoder(*onnx_graphs.attention_encoder(WORDS, VECTORS))
     rows = by_key(language_model_embeddings(spark, awkward_dir, encoder), "exam_id")
