@@ -1,8 +1,8 @@
 """Adapters for pretrained models that the user supplies in ONNX format, such as ResNet50, VGG or BERT.
 
-They need ``onnxruntime``, and the text encoder also ``tokenizers``. Each starts one inference session per Python worker,
-on first use. A model is given as its file's bytes, which travel with the adapter, or as a path or URI that every worker
-reads for itself, which suits a model of any size. ``output_name`` picks one of several outputs; the default is the first.
+They need ``onnxruntime``, and the text encoder also ``tokenizers``. Each starts one inference session per Python
+worker, on first use. A model is given as its file's bytes, which travel with the adapter, or as an absolute path or URI
+that every worker reads for itself, which suits any size. ``output_name`` picks an output other than the first.
 """
 
 from __future__ import annotations

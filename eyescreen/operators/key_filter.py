@@ -22,7 +22,7 @@ def _hash(key: Column) -> Column:
 
 
 def may_have_key(value: Column, keys: DataFrame, count: int) -> Column:
-    """True if ``value``, null included, is among the ``count`` rows of one column of ``keys``, and for 0.3% of others."""
+    """True if ``value``, null included, is among ``count`` single-column ``keys``, and for 0.3% of other values."""
     words = np.zeros(min(count // _KEYS_PER_WORD + 1, _MAX_WORDS), np.uint64)
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
     filled = (

@@ -34,7 +34,7 @@ _TILE = ("cell", "row", "column")
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The candidates per cell, the cells that a query visits first, the vectors per side of a tile, and a sketch's width.
+    """Candidates per cell, cells that a query visits first, vectors per side of a tile, and values per sketch.
 
     They never change an exact result. An approximate one gets closer to it with more probes or larger cells.
     """
@@ -105,7 +105,7 @@ def _cells(index: Broadcast[CellIndex], choose: Callable[..., list], *inputs: st
 
 
 def _verdicts(bounds: DataFrame, k: int) -> DataFrame:
-    """Per query: the ``bar`` that ``k`` candidates are sure to reach, and the ``open_cells`` that may hold such a one."""
+    """Per query: the ``bar`` that ``k`` candidates are sure to reach, and the ``open_cells`` that may reach it too."""
     kth = F.get(F.sort_array(F.flatten(F.collect_list("at_least")), asc=False), k - 1)
     return (
         bounds.groupBy("id")

@@ -100,7 +100,7 @@ class CommitFolder:
 
     @contextmanager
     def commit(self, *, full: bool, after: Commit | None, note: dict | None = None) -> Iterator[Commit]:
-        """Yield a new commit to write to. If the block ends without an error, make it visible, with ``note`` as it is then.
+        """Yield a new commit to write to. Unless the block fails, make it visible, with ``note`` as it is by then.
 
         ``after`` is the latest commit that the writer has seen. The write fails if another has finished since, or if
         another has begun after this one: that one takes this one for abandoned.

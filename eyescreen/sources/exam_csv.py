@@ -84,7 +84,7 @@ def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _lines(
     spark: SparkSession, reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, copies: Folder | None
 ) -> DataFrame:
-    """Each ``record_text`` of the files below a folder and of their ``copies``, with ``source_file`` and ``is_header``."""
+    """Each ``record_text`` in a folder and in ``copies`` from it, with ``source_file`` and ``is_header``."""
 
     def scan(path: str, name: Column) -> DataFrame:
         text = reader().options(**folders.SOURCE_OPTIONS, lineSep="\n").text(literal_path(path))
@@ -140,7 +140,7 @@ def read_exam_csv_by_heading(
 def stream_exam_csv(
     spark: SparkSession, folder: str, copies: Folder | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """Like :func:`read_exam_csv`, also for files that arrive later, and that :func:`copy_passed_over` puts in ``copies``."""
+    """Like :func:`read_exam_csv`, also for files that arrive later in the folder or among ``copies`` from it."""
     return _by_position(_lines(spark, lambda: file_stream(spark, "value string", bytes_per_trigger), folder, copies))
 
 

@@ -71,7 +71,7 @@ class Folder:
             return file.read()
 
     def add_copy(self, path: str, blocks: Iterable[bytes]) -> None:
-        """Store a file under a name from which :func:`original_path` gives ``path``. It appears whole, and only once."""
+        """Store a file under a name from which :func:`original_path` gives ``path``. It appears whole and once."""
         filesystem, root = self._place
         *parents, name = textwrap.wrap(path.encode().hex(), _LONGEST_NAME)
         parent = "/".join([root, *parents])

@@ -53,7 +53,7 @@ def _holds_after(file: pa.NativeFile, start: int, marker: bytes) -> bool:
 
 
 def _is_cut_off(file: pa.NativeFile) -> bool:
-    """Whether a file is empty, or a PNG or JPEG without its end. The JVM would decode it, and fill the rest with grey."""
+    """Whether a file is empty, or a PNG or JPEG without its end. The JVM would fill in the rest with grey."""
     head = file.read(len(PNG_SIGNATURE))
     if head == PNG_SIGNATURE:
         return not _holds_after(file, 0, _PNG_END)

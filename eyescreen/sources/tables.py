@@ -96,8 +96,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per ``key``, null included, in which a later row replaces an earlier one.
 
-    An upsert writes only the rows that change, as a layer that readers lay over the earlier ones. Layers that have piled
-    up are compacted into ``bucket_count`` buckets by the hash of the key; give a large table more. An upsert reads only
+    An upsert writes only the rows that change, as a layer that readers lay over the earlier ones. Layers that pile up
+    are compacted into ``bucket_count`` buckets by the hash of the key; give a large table more. An upsert reads only
     the buckets of its keys, a compaction rewrites only those that have changed, and neither shuffles other rows.
     """
 

@@ -91,8 +91,9 @@ def assert_same_rows(actual, expected):
 
 def run_sql(sql, data_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+    for table in Path(data_dir).glob("*.parquet"):
+        if table.stem in sql:
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection.execute(sql)
 
 

@@ -70,7 +70,8 @@ def test_free_axes_need_the_place_of_the_channels(spark, awkward_dir, channels_f
 
 
 def test_classifier_by_path_travels_without_its_weights_and_is_checked(tmp_path):
-    linear, path = LinearClassifier(np.random.default_rng(0).normal(size=(900, 2)), np.ones(2), "ab"), tmp_path / "m.onnx"
+    linear = LinearClassifier(np.random.default_rng(0).normal(size=(900, 2)), np.ones(2), "ab")
+    path = tmp_path / "model.onnx"
     path.write_bytes(onnx_graphs.softmax_classifier(linear))
     sent = pickle.dumps(OnnxClassifier(str(path), "ab", logits=True, output_name="scores"))
     assert len(sent) < 1000

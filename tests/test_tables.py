@@ -86,7 +86,7 @@ def test_another_program_finds_the_live_files_in_the_manifest(spark, tmp_path):
     for number in range(1, 10):
         table.append(spark.range(number, number + 1), batch_id=number)
     assert len(live_folders(tmp_path)) == 3
-    found = [number for folder in live_folders(tmp_path) for number in pq.read_table(tmp_path / folder)["id"].to_pylist()]
+    found = [row["id"] for folder in live_folders(tmp_path) for row in pq.read_table(tmp_path / folder).to_pylist()]
     assert sorted(found) == ids(table) == list(range(10))
 
 
