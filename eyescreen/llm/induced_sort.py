@@ -7,7 +7,7 @@ put in order by naming the stretches between them and sorting the suffixes of th
 
 The queue's items are tuples of a position and the length of the prefix shared with the item before, and are handled a
 block at a time. Whatever exceeds the budget lies on disk: the queue in runs, the arrays over the text as mapped files.
-See Nong, Zhang and Chan (2009), Fischer (2011) for the prefixes, and Bingmann, Fischer and Osipov (2013) for the queues.
+See Nong, Zhang and Chan (2009), Fischer (2011) on the prefixes, and Bingmann, Fischer and Osipov (2013) on the queues.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class _Prefixes:
 
 
 class _Sweep:
-    """One pass of induction. A lane's even priority holds what the pass pushes, the odd one after it what it was given."""
+    """One pass of induction. A lane's even priority holds what it pushes, the next odd one what it was given."""
 
     def __init__(self, level: _Level, descending: bool, prefixes: _Prefixes | None):
         self._level, self._descending, self._prefixes = level, descending, prefixes
@@ -107,8 +107,8 @@ class _Sweep:
         arrivals = np.full(len(positions), len(pushed))
         arrivals[: len(generations[0])] = np.delete(np.arange(len(generations[0]) + 1), len(pushed))
         symbols = self._level.text[positions].astype(np.int64)
-        keys, ranks = (-symbols if self._descending else symbols) * (len(positions) + 1) + arrivals, np.empty_like(source)
-        order = np.argsort(keys)
+        keys = (-symbols if self._descending else symbols) * (len(positions) + 1) + arrivals
+        order, ranks = np.argsort(keys), np.empty_like(source)
         while not (differs := changes(keys[order])).all():
             ranks[order] = np.cumsum(differs)
             keys, source = ranks * (len(positions) + 1) + ranks[source], source[source]
@@ -194,7 +194,7 @@ class _Level:
     def _stretches_differ(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         """Compare the stretches from the valleys of these numbers to the next. The last one equals no other."""
         valleys, last = self._valleys, len(self._valleys) - 1
-        lengths, other_lengths = (valleys[np.minimum(numbers + 1, last)] - valleys[numbers] for numbers in (these, those))
+        lengths, other_lengths = (valleys[np.minimum(side + 1, last)] - valleys[side] for side in (these, those))
         differs = lengths != other_lengths
         these, those, lengths = valleys[these[~differs]], valleys[those[~differs]], lengths[~differs] + 1
         unequal = self.text[ranges(these, lengths)] != self.text[ranges(those, lengths)]

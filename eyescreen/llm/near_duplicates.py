@@ -160,7 +160,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _G
 
 
 def _with_group(docs: DataFrame, name: str, similarity: Similarity) -> DataFrame:
-    """Add a struct of the text's ``n_shingles`` and its group's ``component``, ``first_id`` and number of ``members``."""
+    """Add a struct of the text's ``n_shingles`` and its group's ``component``, ``first_id`` and ``members``."""
     signed = with_fields(
         docs.select("doc_id", "text"),
         whole_text(),

@@ -26,7 +26,7 @@ from eyescreen.runtime import materialize, share_model, ship_package
 
 _BUCKET_SIZE = 1024
 _FOCUS_COORDINATES = 4
-# From this least cosine on, the cone around a query is narrow enough for its largest coordinates to rule out most items.
+# From this cosine on, the cone around a query is narrow enough for its largest coordinates to rule out most items.
 _NARROW_COSINE = 0.9
 # Bounds are computed in floating point and widened by this share, so that rounding never prunes a true result.
 _SLACK = 1e-6
@@ -117,7 +117,8 @@ def _search_shelf(queries: _Vectors, thresholds: np.ndarray, shelf: _Vectors, k:
             found.append((narrow, *_by_coordinates(queries[narrow], cosines[narrow], bucket)))
         if len(wide := np.flatnonzero(live & (cosines < _NARROW_COSINE))):
             found.append((wide, *_by_length(queries[wide], thresholds[wide], bucket, k)))
-        best = np.hstack([best, *([asked[rows], bucket.ids[columns], scores] for asked, rows, columns, scores in found)])
+        for asked, rows, columns, scores in found:
+            best = np.hstack((best, [asked[rows], bucket.ids[columns], scores]))
         best = best[:, (best[1] != queries.ids[best[0]]) & (best[2] >= thresholds[best[0]])]
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         ranks = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
