@@ -82,6 +82,8 @@ KINDS = {
         known=r"^(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|[ps]k_(?:live|test)_|xox[abp]-)",
         cue=r"password|passwd|passwort|pwd|secret|token|bearer|(?:access|api|private|secret)[ _-]?key",
     ),
+    # A card number with more digits beside it, such as its date, which the certain pattern takes for one long number.
+    "listed_card": Kind("sign", r"(?<![\w.-])[2-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![\w-])"),
     "national_id": Kind(
         "sign",
         r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])",
@@ -204,7 +206,9 @@ class Candidate(NamedTuple):
 
 
 def strict_form(candidate: Candidate) -> int:
-    """Regex labeler: for the kind's strict form. An account number is judged by its check digits."""
+    """Regex labeler: for the kind's strict form. A card or account number is judged by its check digits."""
+    if candidate.kind == "listed_card":
+        return 1 if _passes_luhn(_digits(candidate.value)) else -1
     if candidate.kind == "iban":
         compact = candidate.value.replace(" ", "")
         return 1 if int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1 else -1
