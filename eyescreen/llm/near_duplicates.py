@@ -159,8 +159,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _G
     return graph
 
 
-def _with_group(docs: DataFrame, name: str, similarity: Similarity) -> DataFrame:
-    """Add a struct of the text's ``n_shingles`` and its group's ``component``, ``first_id`` and ``members``."""
+def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``digest`` of a text: its ``n_shingles``, and its group's ``component``, ``first_id`` and ``members``."""
     signed = with_fields(
         docs.select("doc_id", "text"),
         whole_text(),
@@ -176,17 +176,20 @@ def _with_group(docs: DataFrame, name: str, similarity: Similarity) -> DataFrame
     groups = labelled.groupBy("component").agg(
         F.min("own_id").alias("first_id"), F.sum("copies").alias("members"), F.count("*").alias("nodes")
     )
-    described = join_lookup(labelled, measure(groups.where("nodes > 1")), "component").select(
-        F.col("digest").alias(name),
+    return join_lookup(labelled, measure(groups.where("nodes > 1")), "component").select(
+        "digest",
         "n_shingles",
         "component",
         F.coalesce("first_id", "own_id").alias("first_id"),
         F.coalesce("members", "copies").alias("members"),
     )
-    described, details = measure(described), unused_name(docs, f"{name}_details")
-    packed = described.rows.select(name, F.struct(*described.rows.columns[1:]).alias(details))
-    joined = join_lookup(docs.withColumn(name, _digest()), replace(described, rows=packed), name)
-    return joined.drop(name).withColumnRenamed(details, name)
+
+
+def _with_group(docs: DataFrame, name: str, texts: DataFrame) -> DataFrame:
+    """Add the row of ``texts`` for each document's text as a struct; null if there is none."""
+    digest = unused_name(docs, "digest")
+    lookup = texts.select(F.col("digest").alias(digest), F.struct(*texts.drop("digest").columns).alias(name))
+    return join_lookup(docs.withColumn(digest, _digest()), measure(lookup), digest).drop(digest)
 
 
 def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -199,7 +202,7 @@ def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     name = unused_name(docs, "group")
     group = F.col(name)
     return (
-        _with_group(docs.drop("n_shingles", "component_id", "kept"), name, similarity)
+        _with_group(docs.drop("n_shingles", "component_id", "kept"), name, _grouped_texts(docs, similarity))
         .withColumn("n_shingles", group.n_shingles)
         .withColumn("component_id", F.when(group.n_shingles > 0, group.first_id).otherwise(F.col("doc_id")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -213,8 +216,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That is the row with the least id. If several have it, a hash of the whole row chooses one. Rows without words stay.
     """
     name = unused_name(docs, "group")
-    group, grouped = F.col(name), _with_group(docs, name, similarity)
-    is_alone = (group.members == 1) | (group.n_shingles == 0)
+    grouped = _with_group(docs, name, _grouped_texts(docs, similarity).where("members > 1 AND n_shingles > 0"))
+    group, is_alone = F.col(name), F.isnull(name)
     row = F.struct(*(F.col(f"`{column.replace('`', '``')}`") for column in docs.columns))
     rivals = grouped.where(~is_alone & F.col("doc_id").eqNullSafe(group.first_id))
     chosen = rivals.groupBy(group.component).agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))

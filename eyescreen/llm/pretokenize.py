@@ -20,15 +20,15 @@ from eyescreen.llm.texts import code_points
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _UNICODE_CLASS = r"\\p\{\w+\}|\\[sSdDwW]"
-_PLANE = 2**16
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 @cache
 def class_members(name: str) -> np.ndarray:
     """The code points, in order, of a class of characters as a tokenizer's patterns write it."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
     keep = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str
-    return code_points("".join(keep(everything[start : start + _PLANE]) for start in range(0, len(everything), _PLANE)))
+    return code_points("".join(keep(str(part, "utf-32-le")) for part in np.array_split(points, 64)))
 
 
 def _as_ranges(name: re.Match) -> str:
