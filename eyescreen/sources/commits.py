@@ -56,7 +56,8 @@ class CommitFolder:
 
     def _all(self) -> list[Commit]:
         """Numbers are claimed without gaps, so the folder is listed again only if another job has claimed the next."""
-        if not self._known or self._claim(self._last_number + 1).exists():
+        has_last_folder = self._known and self._known[-1].number == self._last_number
+        if not has_last_folder or self._claim(self._last_number + 1).exists():
             found = list(filter(None, map(_NAME.fullmatch, Location(self.spark, self.path).names())))
             written = (match for match in found if match["kind"] != "claim")
             self._known = [self._named(int(match["number"]), match["kind"] == "full") for match in written]

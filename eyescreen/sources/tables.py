@@ -159,7 +159,7 @@ class KeyedTable(Table):
 
     def _content(self, folders: Sequence[str]) -> DataFrame:
         """The rows that no higher layer replaces. At most the rows whose key has changed are shuffled for that."""
-        if len(folders) == 1 or _BUCKET in folders[-1]:
+        if len(folders) <= 1 or _BUCKET in folders[-1]:
             return self._scan(folders)
         rows, key = self._layers(folders), F.col(self.key)
         changed = measure(rows.where("_layer > 0").groupBy(key.alias("_key")).agg(F.max("_layer").alias("_top")))

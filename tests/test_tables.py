@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eyescreen.runtime import local_frame
-from eyescreen.sources.commits import WriteConflict
+from eyescreen.sources.commits import CommitFolder, WriteConflict
 from eyescreen.sources.tables import KeyedTable, Table
 from tests.helpers import assert_same_rows, plan_of, setting, stop_before_commit
 
@@ -145,3 +145,20 @@ def test_neither_an_upsert_nor_a_read_shuffles_unchanged_rows(spark, tmp_path, a
         assert shuffled_rows(table.winners(versions(spark, range(50, 150), 2), F.col("version"))) < 400
         assert shuffled_rows(table.read()) < 400
         assert table.read().agg(F.count("*"), F.sum("version")).first() == (20_000, 100)
+
+
+def test_reader_sees_a_write_that_was_only_claimed_when_it_last_looked(spark, tmp_path):
+    writer, reader = (CommitFolder(spark, str(tmp_path)) for _ in range(2))
+    for number in (1, 2):
+        with writer.commit(full=True, after=writer.latest()):
+            assert reader.latest() == writer.latest()
+        assert reader.latest().number == number
+
+
+def test_table_stays_readable_after_compacting_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    for _ in range(8):
+        table.append(versions(spark, [], 0))
+    assert ids(table) == []
+    table.upsert(versions(spark, [1], 0), F.col("version"))
+    assert ids(table) == [1]
