@@ -15,12 +15,6 @@ def one_hot(code: Column, length: int) -> Column:
     return F.array(*(code.eqNullSafe(position).cast("double") for position in range(length)))
 
 
-def fit_length(vector: Column | str, length: int) -> Column:
-    """Cut a vector to a length, or pad it with zeros on the right."""
-    padding = F.array_repeat(F.lit(0.0), length - F.array_size(vector))
-    return F.slice(F.concat(vector, padding), 1, length)
-
-
 def argmax(vector: Column | str) -> Column:
     """The zero-based position of the first maximum."""
     return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,9 +60,11 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize the rows and measure them in the same job. Partitions that came out nearly empty are merged."""
-    seen = Observation()
-    kept = materialize(rows.observe(seen, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes")))
-    count, size = seen.get["rows"], seen.get["bytes"]
+    observed = rows.observe("measured", F.count("*"), _total_bytes(rows))
+    kept = materialize(observed)
+    # Read from the plan, because an Observation waits for an event that a busy cluster may drop.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("measured")
+    count, size = totals.getLong(0), totals.getLong(1)
     # A single partition would make Spark plan the joins that follow without any shuffle, in one task.
     return Measured(kept.coalesce(size // _LEAST_PARTITION_BYTES + 2), count, size <= _broadcast_limit(rows))
 

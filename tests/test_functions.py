@@ -77,6 +77,5 @@ def test_local_times_in_the_hour_that_the_zone_skips_are_not_shifted(spark):
 def test_vectors(spark):
     given = [[0.2, 0.4, 0.4, 0.0], [1.0], None]
     assert results(spark, vectors.argmax("x"), "array<double>", given) == [1, 0, None]
-    assert results(spark, vectors.fit_length("x", 3), "array<double>", given) == [[0.2, 0.4, 0.4], [1, 0, 0], None]
     assert_maps(spark, vectors.one_hot(F.col("x"), 2), "int", {1: [0, 1], None: [0, 0]})
     assert_maps(spark, labels.decode_label(F.col("x"), ["a", "b"]), "int", {1: "b", 2: None, -1: None, None: None})

@@ -47,7 +47,7 @@ def test_word_order_does_not_change_a_text_vector_at_all(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("job", [text.keyword_tfidf, text.text_vectors, search.keyword_boolean_search])
-def test_large_table_is_tokenised_once_and_never_shuffled(spark, small_dir, monkeypatch, job):
+def test_last_pass_over_a_large_table_tokenises_once_and_never_shuffles(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr("eyescreen.runtime.estimated_bytes", lambda _: 100 * 2**40)
     plan = plan_of(job(spark, small_dir))
     assert plan.count("regexp_extract_all") == 1
