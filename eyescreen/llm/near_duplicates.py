@@ -10,8 +10,6 @@ filtering: two similar sets share one of their rarest shingles, with enough shin
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +20,7 @@ from eyescreen.llm.columns import Fields, summarize_texts, unused_name, whole_te
 from eyescreen.llm.components import connected_components
 from eyescreen.llm.lsh_forest import forest_candidates
 from eyescreen.llm.shingles import Similarity
-from eyescreen.operators.joins import Measured, join_lookup, measure
+from eyescreen.operators.joins import Measured, join_lookup, measure, thinned_to_keys
 from eyescreen.runtime import local_frame
 
 _PAIR = "node long, partner long"
@@ -36,9 +34,9 @@ def _digest() -> Column:
 class _Graph:
     """The links that have been confirmed so far among the nodes of ``texts``."""
 
-    def __init__(self, texts: Measured, similarity: Similarity):
-        self._texts, self._similarity = texts, similarity
-        self.labels = Measured(local_frame(texts.rows.sparkSession, [], "node long, component long"), 0, True)
+    def __init__(self, texts: DataFrame, similarity: Similarity):
+        self._texts, self._similarity = texts.select("node", "text"), similarity
+        self.labels = Measured(local_frame(texts.sparkSession, [], "node long, component long"), 0, True)
 
     def labelled(self, rows: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
         labels = self.labels.renamed(node=node, component=name)
@@ -58,8 +56,10 @@ class _Graph:
             both = (batch[name].cast(pa.binary()).to_pylist() for name in ("text", "other"))
             return batch.filter(pa.array(map(similarity.links, *both), pa.bool_()))
 
-        compared = join_lookup(pairs.rows, self._texts.renamed(node="partner", text="other"), "partner", "inner")
-        links = measure(summarize_texts(compared.join(self._texts.rows.hint("merge"), "node"), linked, _PAIR))
+        partners = thinned_to_keys(self._texts.toDF("partner", "other"), pairs.rows, "partner")
+        compared = join_lookup(pairs.rows, measure(partners), "partner", "inner")
+        compared = compared.join(thinned_to_keys(self._texts, pairs.rows, "node").hint("merge"), "node")
+        links = measure(summarize_texts(compared, linked, _PAIR))
         if links.count:
             known = self.labels.renamed(component="partner")
             self.labels = connected_components(links.rows.unionByName(known.rows), links.count + known.count)
@@ -143,7 +143,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _G
     involved = ends.groupBy("node").agg(F.max("crowded").alias("crowded")).join(nodes.select("node", "digest"), "node")
     texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
     texts = measure(join_lookup(texts, measure(involved), "digest", "inner").drop("digest").dropDuplicates(["node"]))
-    crowded, graph = texts.rows.where("crowded"), _Graph(replace(texts, rows=texts.rows.drop("crowded")), similarity)
+    crowded, graph = texts.rows.where("crowded"), _Graph(texts.rows, similarity)
 
     candidates = listed.where("node != partner")
     favourites = F.array(F.min("partner"), F.max_by("partner", F.struct("votes", -F.col("partner"))))
