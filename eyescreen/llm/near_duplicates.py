@@ -20,6 +20,7 @@ from eyescreen.llm.columns import Fields, summarize_texts, unused_name, whole_te
 from eyescreen.llm.components import connected_components
 from eyescreen.llm.lsh_forest import forest_candidates
 from eyescreen.llm.shingles import Similarity
+from eyescreen.llm.texts import WORD
 from eyescreen.operators.joins import Measured, join_lookup, measure, thinned_to_keys
 from eyescreen.runtime import local_frame
 
@@ -139,7 +140,7 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _Graph:
     listed = measure(forest_candidates(nodes)).rows
-    ends = listed.select(F.explode(F.array("node", "partner")).alias("node"), F.expr("node = partner").alias("crowded"))
+    ends = listed.selectExpr("node", "node = partner AS crowded").union(listed.selectExpr("partner", "false"))
     involved = ends.groupBy("node").agg(F.max("crowded").alias("crowded")).join(nodes.select("node", "digest"), "node")
     texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
     texts = measure(join_lookup(texts, measure(involved), "digest", "inner").drop("digest").dropDuplicates(["node"]))
@@ -160,35 +161,23 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _G
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``digest`` of a text: its ``n_shingles``, and its group's ``component``, ``first_id`` and ``members``."""
-    signed = with_fields(
-        docs.select("doc_id", "text"),
-        whole_text(),
-        similarity.signatures,
-        "n_shingles long, signature array<long>",
-        _SIGNED_AT_ONCE,
-    )
-    nodes = signed.groupBy(_digest().alias("digest"), "n_shingles", "signature").agg(
+    """The ``digest`` of each text that has a duplicate, with its group's ``component`` and ``first_id``."""
+    texts = docs.select("doc_id", "text").where(whole_text().rlike(WORD))
+    signed = with_fields(texts, whole_text(), similarity.signatures, "signature array<long>", _SIGNED_AT_ONCE)
+    nodes = signed.groupBy(_digest().alias("digest"), "signature").agg(
         F.min("doc_id").alias("own_id"), F.count("*").alias("copies")
     )
     nodes = measure(nodes.withColumn("node", F.monotonically_increasing_id())).rows
     labelled = _link_nodes(docs, nodes, similarity).labelled(nodes.drop("signature"))
-    groups = labelled.groupBy("component").agg(
-        F.min("own_id").alias("first_id"), F.sum("copies").alias("members"), F.count("*").alias("nodes")
-    )
-    return join_lookup(labelled, measure(groups.where("nodes > 1")), "component").select(
-        "digest",
-        "n_shingles",
-        "component",
-        F.coalesce("first_id", "own_id").alias("first_id"),
-        F.coalesce("members", "copies").alias("members"),
-    )
+    groups = labelled.groupBy("component").agg(F.min("own_id").alias("first_id"), F.sum("copies").alias("members"))
+    grouped = join_lookup(labelled, measure(groups.where("members > 1")), "component", "inner")
+    return grouped.select("digest", "component", "first_id")
 
 
 def _with_group(docs: DataFrame, name: str, texts: DataFrame) -> DataFrame:
-    """Add the row of ``texts`` for each document's text as a struct; null if there is none."""
+    """Add each document's group among the grouped ``texts`` as a struct; null for a document without a duplicate."""
     digest = unused_name(docs, "digest")
-    lookup = texts.select(F.col("digest").alias(digest), F.struct(*texts.drop("digest").columns).alias(name))
+    lookup = texts.select(F.col("digest").alias(digest), F.struct("component", "first_id").alias(name))
     return join_lookup(docs.withColumn(digest, _digest()), measure(lookup), digest).drop(digest)
 
 
@@ -200,11 +189,10 @@ def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     its group has no other id. Repeated rows are in one group and get the same result.
     """
     name = unused_name(docs, "group")
-    group = F.col(name)
+    sized = with_fields(docs.drop("component_id", "kept"), whole_text(), similarity.sizes, "n_shingles long")
     return (
-        _with_group(docs.drop("n_shingles", "component_id", "kept"), name, _grouped_texts(docs, similarity))
-        .withColumn("n_shingles", group.n_shingles)
-        .withColumn("component_id", F.when(group.n_shingles > 0, group.first_id).otherwise(F.col("doc_id")))
+        _with_group(sized, name, _grouped_texts(docs, similarity))
+        .withColumn("component_id", F.coalesce(F.col(name).first_id, "doc_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
         .drop(name)
     )
@@ -216,7 +204,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That is the row with the least id. If several have it, a hash of the whole row chooses one. Rows without words stay.
     """
     name = unused_name(docs, "group")
-    grouped = _with_group(docs, name, _grouped_texts(docs, similarity).where("members > 1 AND n_shingles > 0"))
+    grouped = _with_group(docs, name, _grouped_texts(docs, similarity))
     group, is_alone = F.col(name), F.isnull(name)
     row = F.struct(*(F.col(f"`{column.replace('`', '``')}`") for column in docs.columns))
     rivals = grouped.where(~is_alone & F.col("doc_id").eqNullSafe(group.first_id))

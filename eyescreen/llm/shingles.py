@@ -52,14 +52,17 @@ class Similarity:
         is_new[offsets[:-1][counts > 0]] = True
         return hashes[is_new], offsets_of(row_sums(is_new, offsets))
 
+    def sizes(self, texts: pa.Array) -> Fields:
+        return {"n_shingles": np.diff(self.hashes(texts)[1])}
+
     def signatures(self, texts: pa.Array) -> Fields:
-        """Each text's ``n_shingles`` and ``signature``, which is empty for a text without shingles."""
+        """Each text's ``signature``, which is empty for a text without shingles."""
         hashes, offsets = self.hashes(texts)
         values, sizes = hashes.astype(np.uint32), np.diff(offsets)
         multipliers = mix(np.arange(self.trees * VALUES_PER_WORD)).astype(np.uint32) | np.uint32(1)
         least = [np.minimum.reduceat(values * multiplier, offsets[:-1][sizes > 0]) for multiplier in multipliers]
         words = mix(np.stack(least, axis=1)).astype(np.uint16).ravel().view(np.int64)
-        return {"n_shingles": sizes, "signature": pa.ListArray.from_arrays(offsets_of((sizes > 0) * self.trees), words)}
+        return {"signature": pa.ListArray.from_arrays(offsets_of((sizes > 0) * self.trees), words)}
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
