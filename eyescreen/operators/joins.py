@@ -78,11 +78,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """As ``_hot``, the keys that would each fill over a tenth of a shuffle partition: at most ten per partition."""
     shares = _HOT_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(F.col(key).alias("_hot")).count())
+    counts = measure(rows.groupBy(F.col(key).alias("_hot")).count()).rows
     threshold = counts.select(F.sum("count") / shares).scalar()
     return materialize(counts.where(F.col("count") > threshold).select("_hot"))
 
 
+def join_large_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """:func:`join_lookup` for a lookup that is known to be bulky. Only its rows for the hot keys may be broadcast."""
+    hot_keys, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
+    hot_lookup = broadcast_if_small(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
+    rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), key, how)
+    return hot.unionByName(rest)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "left") -> DataFrame:
     """Join a lookup with one row per key to rows in which a key, or null, may be arbitrarily frequent.
 
@@ -97,11 +106,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: st
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
         return rows.join(lookup, key, how)
-    hot_keys, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
-    hot_lookup = F.broadcast(materialize(lookup.join(hot_keys, is_hot, "left_semi")))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
-    rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), key, how)
-    return hot.unionByName(rest)
+    return join_large_lookup(rows, lookup, key, how)
 
 
 def _keys_of(others: DataFrame, key: str) -> Measured:
