@@ -67,18 +67,20 @@ class _Sweep:
     def __init__(self, level: _Level, descending: bool, prefixes: _Prefixes | None):
         self._level, self._descending, self._prefixes = level, descending, prefixes
         self._top, self._queue = 2 * len(level.lane_widths) - 1, SpillingQueue(level.budget)
+        # Nothing lies before the text, so position -1 gets an odd priority, which is never pushed.
+        level.kinds[-1] = not descending
         if prefixes:
             prefixes.start_sweep(self._top + 1)
 
     def _priorities(self, positions: np.ndarray) -> np.ndarray:
-        """Nothing lies before the text, so position -1 gets an odd priority, which is never pushed."""
-        kinds = self._level.kinds[positions]
-        return (self._top - kinds if self._descending else kinds) | (positions < 0)
+        kinds = self._level.kinds.take(positions)
+        return self._top - kinds if self._descending else kinds
 
     def _push(self, items: np.ndarray, priorities: np.ndarray, chosen: np.ndarray, popped: np.ndarray | None) -> None:
-        chosen = chosen[np.argsort(priorities[chosen], kind="stable")]
-        items, firsts = items[chosen], np.flatnonzero(changes(priorities[chosen]))
-        targets = priorities[chosen[firsts]]
+        chosen = chosen.take(np.argsort(priorities.take(chosen), kind="stable"))
+        items, priorities = items.take(chosen), priorities.take(chosen)
+        firsts = np.flatnonzero(changes(priorities))
+        targets = priorities[firsts]
         if popped is not None:
             items |= self._prefixes.induce(popped, chosen, firsts, targets)
         for target, (start, end) in zip(targets.tolist(), pairwise([*firsts.tolist(), len(items)]), strict=True):
@@ -106,13 +108,18 @@ class _Sweep:
         positions, source = np.concatenate(generations), np.concatenate(sources)
         arrivals = np.full(len(positions), len(pushed))
         arrivals[: len(generations[0])] = np.delete(np.arange(len(generations[0]) + 1), len(pushed))
-        symbols = self._level.text[positions].astype(np.int64)
+        symbols = self._level.text.take(positions)
         keys = (-symbols if self._descending else symbols) * (len(positions) + 1) + arrivals
-        order, ranks = np.argsort(keys), np.empty_like(source)
-        while not (differs := changes(keys[order])).all():
-            ranks[order] = np.cumsum(differs)
-            keys, source = ranks * (len(positions) + 1) + ranks[source], source[source]
-            order = order[np.argsort(keys[order], kind="stable")]
+        order, ranks, unsettled = (np.arange(len(positions)) for _ in range(3))
+        while len(unsettled):
+            by_key = np.argsort(keys)
+            order[unsettled] = members = order.take(unsettled.take(by_key))
+            differs = changes(keys.take(by_key))
+            ranks[members] = np.maximum.accumulate(unsettled * differs)
+            tied = np.flatnonzero(~(differs & np.append(differs[1:], True)))
+            unsettled, members = unsettled[tied], members[tied]
+            keys = ranks[members] * len(positions) + ranks[source[members]]
+            source[members] = source[source[members]]
         return positions[order] << _PREFIX_BITS
 
     def run(self, given: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -147,8 +154,8 @@ class _Level:
 
     def __init__(self, text: np.ndarray, borders: np.ndarray, budget: int):
         self.text, self.lane_widths, self.budget = text, np.diff(borders), budget
-        # Twice the lane, plus 1 for a rising suffix.
-        self.kinds = zeros(len(text), np.min_scalar_type(2 * len(borders)), budget)
+        # Twice the lane, plus 1 for a rising suffix. A last place stands for position -1.
+        self.kinds = zeros(len(text) + 1, np.min_scalar_type(2 * len(borders)), budget)
         following, rises = -1, False
         for start, end in reversed(blocks(len(text), budget)):
             symbols = text[start:end]
@@ -163,12 +170,17 @@ class _Level:
             valleys.append(self._only_valleys(np.arange(start, end)))
         self._valleys = valleys.finish()
 
+    def _rises(self, positions: np.ndarray) -> np.ndarray:
+        return self.kinds.take(positions) & 1 == 1
+
     def _only_valleys(self, positions: np.ndarray) -> np.ndarray:
-        positions = positions[self.kinds[positions] & 1 == 1]
-        return positions[(self.kinds[positions - 1] & 1 == 0) & (positions > 0)]
+        return positions.compress(self._rises(positions) & ~self._rises(positions - 1) & (positions > 0))
+
+    def _induced(self, valleys: np.ndarray, prefixes: _Prefixes | None, *, complete: bool) -> Iterator[np.ndarray]:
+        """The suffixes in descending order, as far as the valleys are in ascending order.
 
-    def _induced(self, valleys: np.ndarray, prefixes: _Prefixes | None) -> Iterator[np.ndarray]:
-        """All suffixes in descending order, as far as the valleys are in ascending order."""
+        Unless it is to be ``complete``, the falling suffixes that lead to no rising one are left out.
+        """
 
         def valley_items(start: int, end: int) -> np.ndarray:
             items = valleys[start:end] << _PREFIX_BITS
@@ -186,7 +198,8 @@ class _Level:
         spool = Spool(np.int64, self.budget)
         seeds = (valley_items(*block) for block in blocks(len(valleys), self.budget))
         for items in _Sweep(self, False, prefixes).run(seeds):
-            spool.append(items[self.kinds[items >> _PREFIX_BITS] & 1 == 0])
+            positions = items >> _PREFIX_BITS
+            spool.append(items.compress(~self._rises(positions) & (complete or self._rises(positions - 1))))
         falling = spool.finish()
         seeds = (turned_round(*block) for block in reversed(blocks(len(falling), self.budget)))
         return _Sweep(self, True, prefixes).run(seeds)
@@ -197,7 +210,7 @@ class _Level:
         lengths, other_lengths = (valleys[np.minimum(side + 1, last)] - valleys[side] for side in (these, those))
         differs = lengths != other_lengths
         these, those, lengths = valleys[these[~differs]], valleys[those[~differs]], lengths[~differs] + 1
-        unequal = self.text[ranges(these, lengths)] != self.text[ranges(those, lengths)]
+        unequal = self.text.take(ranges(these, lengths)) != self.text.take(ranges(those, lengths))
         differs[~differs] = row_sums(unequal, offsets_of(lengths)) > 0
         return differs
 
@@ -207,7 +220,7 @@ class _Level:
             return self._valleys
         # Inducing from unordered valleys sorts them by their stretches. No two valleys are neighbours.
         spool, number_at = Spool(np.int64, budget), zeros(len(self.text) // 2 + 1, np.int64, budget)
-        for items in self._induced(self._valleys, None):
+        for items in self._induced(self._valleys, None, complete=False):
             spool.append(self._only_valleys(items >> _PREFIX_BITS))
         by_stretch = spool.finish()[::-1]
         for start, end in blocks(count, budget):
@@ -226,7 +239,7 @@ class _Level:
         return spool.finish()[::-1]
 
     def descending(self, prefixes: _Prefixes | None) -> Iterator[np.ndarray]:
-        return self._induced(self._sorted_valleys(), prefixes)
+        return self._induced(self._sorted_valleys(), prefixes, complete=True)
 
 
 def descending_suffixes(text: np.ndarray, limit: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
