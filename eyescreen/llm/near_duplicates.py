@@ -21,7 +21,7 @@ from eyescreen.llm.components import connected_components
 from eyescreen.llm.lsh_forest import forest_candidates
 from eyescreen.llm.shingles import Similarity
 from eyescreen.llm.texts import WORD
-from eyescreen.operators.joins import Measured, join_lookup, measure, thinned_to_keys
+from eyescreen.operators.joins import Measured, join_large_lookup, join_lookup, measure, thinned_to_keys
 from eyescreen.runtime import local_frame
 
 _PAIR = "node long, partner long"
@@ -58,7 +58,7 @@ class _Graph:
             return batch.filter(pa.array(map(similarity.links, *both), pa.bool_()))
 
         partners = thinned_to_keys(self._texts.toDF("partner", "other"), pairs.rows, "partner")
-        compared = join_lookup(pairs.rows, measure(partners), "partner", "inner")
+        compared = join_large_lookup(pairs.rows, partners, "partner", "inner")
         compared = compared.join(thinned_to_keys(self._texts, pairs.rows, "node").hint("merge"), "node")
         links = measure(summarize_texts(compared, linked, _PAIR))
         if links.count:
