@@ -27,6 +27,11 @@ _PREFIX_BITS = 16
 _LEAST_LANE_SIZE, _WANTED_LANES = 2**14, 64
 
 
+def _tied(is_first: np.ndarray) -> np.ndarray:
+    """Which of some sorted items are not alone with their key, given which are the first with it."""
+    return ~(is_first & np.append(is_first[1:], True))
+
+
 class _Prefixes:
     """Works out common-prefix lengths, up to ``limit``, for the suffixes that one sweep pushes."""
 
@@ -116,7 +121,7 @@ class _Sweep:
             order[unsettled] = members = order.take(unsettled.take(by_key))
             differs = changes(keys.take(by_key))
             ranks[members] = np.maximum.accumulate(unsettled * differs)
-            tied = np.flatnonzero(~(differs & np.append(differs[1:], True)))
+            tied = np.flatnonzero(_tied(differs))
             unsettled, members = unsettled[tied], members[tied]
             keys = ranks[members] * len(positions) + ranks[source[members]]
             source[members] = source[source[members]]
@@ -214,25 +219,54 @@ class _Level:
         differs[~differs] = row_sums(unequal, offsets_of(lengths)) > 0
         return differs
 
-    def _sorted_valleys(self) -> np.ndarray:
+    def _stretches_by_induction(self) -> tuple[np.ndarray, np.ndarray]:
+        """The valleys' numbers in the order of their stretches, and whether each differs from the one before.
+
+        Inducing from unordered valleys gives that order. No two valleys are neighbours, so half a position names one.
+        """
         count, budget = len(self._valleys), self.budget
-        if count < 2:
-            return self._valleys
-        # Inducing from unordered valleys sorts them by their stretches. No two valleys are neighbours.
         spool, number_at = Spool(np.int64, budget), zeros(len(self.text) // 2 + 1, np.int64, budget)
-        for items in self._induced(self._valleys, None, complete=False):
-            spool.append(self._only_valleys(items >> _PREFIX_BITS))
-        by_stretch = spool.finish()[::-1]
         for start, end in blocks(count, budget):
             number_at[self._valleys[start:end] >> 1] = np.arange(start, end)
-        names, name, borders = zeros(count, np.int64, budget), 0, {0}
+        for items in self._induced(self._valleys, None, complete=False):
+            spool.append(number_at[self._only_valleys(items >> _PREFIX_BITS) >> 1])
+        order, differs = spool.finish()[::-1], zeros(count, bool, budget)
+        for start, end in blocks(count - 1, budget):
+            differs[start + 1 : end + 1] = self._stretches_differ(order[start:end], order[start + 1 : end + 1])
+        differs[0] = True
+        return order, differs
+
+    def _stretches_by_radix(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for valleys that fit in memory, by sorting on as many symbols at a time as fit in one number."""
+        valleys, end = self._valleys, len(self.text)
+        bits = (2 * int(self.lane_widths.sum())).bit_length()
+        lengths, differs, depth = np.diff(valleys, append=end) + 1, np.zeros(len(valleys), bool), 0
+        order, unsettled = np.arange(len(valleys)), np.arange(len(valleys))
+        while len(unsettled):
+            members, keys = order[unsettled], 0
+            for places in valleys[members] + np.arange(depth, depth + 63 // bits)[:, None]:
+                inside = np.minimum(places, end - 1)
+                codes = 2 * self.text.take(inside).astype(np.int64) + self._rises(inside) + 1
+                keys = keys << bits | codes * (places < end)
+            by_key = np.lexsort((keys, np.cumsum(differs[unsettled]))) if depth else np.argsort(keys)
+            order[unsettled] = members = members[by_key]
+            differs[unsettled] = is_first = differs[unsettled] | changes(keys[by_key])
+            depth += 63 // bits
+            unsettled = unsettled[_tied(is_first) & (lengths[members] > depth)]
+        return order, differs
+
+    def _sorted_valleys(self) -> np.ndarray:
+        count, budget = len(self._valleys), self.budget
+        if count < 2:
+            return self._valleys
+        order, differs = self._stretches_by_radix() if count <= budget else self._stretches_by_induction()
+        names, name, borders = zeros(count, np.int64, budget), -1, {0}
         for start, end in blocks(count, min(budget, max(_LEAST_LANE_SIZE, count // _WANTED_LANES))):
-            numbers = number_at[by_stretch[start : end + 1] >> 1]
-            new_names = name + offsets_of(self._stretches_differ(numbers[:-1], numbers[1:]))
-            names[numbers], name = new_names, int(new_names[-1])
+            names[order[start:end]] = new_names = name + np.cumsum(differs[start:end])
+            name = int(new_names[-1])
             borders |= {name, name + 1}
-        if name + 1 == count:
-            return by_stretch
+        if name + 1 == count <= budget:
+            return self._valleys[order]
         spool = Spool(np.int64, budget)
         for items in _Level(names, np.array(sorted(borders)), budget).descending(None):
             spool.append(self._valleys[items >> _PREFIX_BITS])
