@@ -84,9 +84,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def join_large_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """:func:`join_lookup` for a lookup that is known to be bulky. Only its rows for the hot keys may be broadcast."""
+    """:func:`join_lookup` for a lookup known to be bulky. Only its rows for the few hot keys are broadcast."""
     hot_keys, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
-    hot_lookup = broadcast_if_small(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot_lookup = F.broadcast(measure(lookup.join(hot_keys, is_hot, "left_semi")).rows)
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
     rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), key, how)
     return hot.unionByName(rest)
