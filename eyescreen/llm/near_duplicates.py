@@ -139,6 +139,11 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
 
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _Graph:
+    """Confirm links in three turns, each among the nodes that the turns before left apart.
+
+    First each node's favourites in the forest. Then the forest's other pairs, except between crowded nodes, for which
+    the prefix filter offers its likeliest pairs instead. Last, whatever that filter still cannot rule out.
+    """
     listed = measure(forest_candidates(nodes)).rows
     ends = listed.selectExpr("node", "node = partner AS crowded").union(listed.selectExpr("partner", "false"))
     involved = ends.groupBy("node").agg(F.max("crowded").alias("crowded")).join(nodes.select("node", "digest"), "node")
