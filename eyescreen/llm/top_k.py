@@ -1,31 +1,35 @@
 """Exact top-k search by inner product, over vectors that are bucketed by length.
 
-The items are sorted by length and packed into shelves, the queries into blocks. The shelf of the longest items gives
-each query a first threshold, its k-th score. A block then meets only the shelves that are long enough to reach one of
-its thresholds. Within a shelf, bucket by bucket, a threshold becomes the least cosine that an item there would need.
-If that cosine is high, items are pruned by single coordinates, otherwise by length, and the rest is multiplied out.
-The method follows LEMP (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+The items are sorted by length and packed into shelves, the queries into blocks. The shelves are searched in a few ever
+wider sweeps, the longest first. After each sweep a query's threshold is its k-th score so far, and a block then meets
+only the shelves that are long enough to reach one of its thresholds.
+
+Within a shelf, bucket by bucket, a threshold becomes the least cosine that an item there would need. If that cosine is
+high, items are pruned by single coordinates, otherwise by length, and the rest is multiplied out. The method follows
+LEMP (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eyescreen.operators.ordering import with_position
-from eyescreen.runtime import materialize, share_model, ship_package
+from eyescreen.runtime import local_frame, materialize, ship_package
 
 _BUCKET_SIZE = 1024
 _FOCUS_COORDINATES = 4
+# A shelf is copied once for each lane of so many blocks, so that no task meets all queries.
+_BLOCKS_PER_LANE = 32
+# Each sweep multiplies the shelves seen by this, and so finds about this many times k better items per query.
+_SWEEP_GROWTH = 8
 # From this cosine on, the cone around a query is narrow enough for its largest coordinates to rule out most items.
 _NARROW_COSINE = 0.9
 # Bounds are computed in floating point and widened by this share, so that rounding never prunes a true result.
@@ -127,9 +131,9 @@ def _search_shelf(queries: _Vectors, thresholds: np.ndarray, shelf: _Vectors, k:
     return best, thresholds
 
 
-def _tier(length: float) -> int:
+def _tier(length: Column) -> Column:
     """Lengths on a logarithmic scale of about 500 steps. Up to length 1, which only zeros fall short of, it is 0."""
-    return math.floor(_TIERS_PER_DOUBLING * math.log2(max(length, 1)))
+    return F.floor(_TIERS_PER_DOUBLING * F.log2(F.greatest(length, F.lit(1.0)))).cast("int")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -144,13 +148,58 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _pack_shelf(rows: pa.Table) -> pa.Table:
     items = _Vectors.of(rows)
     items = items[np.lexsort((items.ids, -items.lengths))]
-    return pa.table({"shelf": rows["shelf"][:1], "tier": [_tier(items.lengths[0])], "items": [items.pack()]})
+    return pa.table({"shelf": rows["shelf"][:1], "length": items.lengths[:1], "items": [items.pack()]})
 
 
 def _shelves(items: DataFrame, size: int) -> DataFrame:
     placed = with_position(_usable(items), "place", F.desc("square"), "id", start=0, kind="long")
     numbered = placed.select(F.expr(f"place div {size}").alias("shelf"), "id", "key", "vector")
-    return materialize(numbered.groupBy("shelf").applyInArrow(_pack_shelf, "shelf long, tier long, items binary"))
+    return materialize(numbered.groupBy("shelf").applyInArrow(_pack_shelf, "shelf long, length double, items binary"))
+
+
+def _with_reach(asked: DataFrame, kth_best: DataFrame, last_shelves: dict[int, int]) -> DataFrame:
+    """Add each query's ``threshold``, and the ``last_shelf`` that is long enough to reach it; null if none is."""
+    thresholds = kth_best.selectExpr("query_id AS id", "query_key AS key", "score AS threshold")
+    threshold = F.coalesce("threshold", F.lit(_NO_THRESHOLD))
+    needed = _tier(threshold / F.greatest(F.sqrt("square"), F.lit(1.0)) * (1 - _SLACK))
+    tiers = range(max(last_shelves) + 1)
+    reach = [max(last for tier, last in last_shelves.items() if tier >= least) for least in tiers]
+    known = asked.join(thresholds.hint("merge"), ["id", "key"], "left")
+    return known.withColumns({"threshold": threshold, "last_shelf": F.get(F.lit(reach), needed).cast("long")})
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    packed = {"queries": [_Vectors.of(rows).pack()], "thresholds": [rows["threshold"].to_numpy().tobytes()]}
+    return pa.table({"block": rows["block"][:1], "last_shelf": [pc.max(rows["last_shelf"]).as_py()], **packed})
+
+
+def _search_lane(k: int, blocks: pa.Table, stock: pa.Table) -> pa.Table:
+    """The finds of a lane's blocks on the one shelf in ``stock``."""
+    shelf, found = _Vectors.unpack(stock["items"][0].as_py()), [np.empty((4, 0), np.int64)]
+    for packed, thresholds in zip(blocks["queries"], blocks["thresholds"], strict=True):
+        block = _Vectors.unpack(packed.as_py())
+        (rows, ids, scores), _ = _search_shelf(block, np.frombuffer(thresholds.as_py(), np.int64), shelf, k)
+        found.append(np.stack((block.ids[rows], block.keys[rows], ids, scores)))
+    return pa.table(list(np.hstack(found)), ["query_id", "query_key", "vec_id", "score"])
+
+
+def _sweep(asked: DataFrame, count: int, shelves: DataFrame, swept: range, k: int, block_size: int) -> DataFrame:
+    """For ``count`` queries with their reach, the items on the ``swept`` shelves that meet their thresholds."""
+    block_count = count // block_size + 1
+    lane_count = block_count // _BLOCKS_PER_LANE + 1
+    visits = (
+        asked.withColumn("block", F.pmod(F.xxhash64("id", "key"), block_count))
+        .groupBy("block")
+        .applyInArrow(_pack_block, "block long, last_shelf long, queries binary, thresholds binary")
+        .withColumn("lane", (F.col("block") % lane_count).cast("int"))
+        .withColumn("shelf", F.explode(F.sequence(F.lit(swept[0]), F.least("last_shelf", F.lit(swept[-1])))))
+    )
+    stock = shelves.where(F.col("shelf").between(swept[0], swept[-1]))
+    stock = stock.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lane_count - 1))))
+    # The work is far more than its bytes suggest, so the number of tasks is not left to Spark.
+    tasks = min(len(swept) * lane_count, int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    visits, stock = (side.repartition(tasks, "shelf", "lane").groupBy("shelf", "lane") for side in (visits, stock))
+    return visits.cogroup(stock).applyInArrow(partial(_search_lane, k), _SCORES)
 
 
 def top_inner_products(
@@ -162,44 +211,23 @@ def top_inner_products(
     item with the query's own id is skipped. A row takes no part if its id, its vector or a component is null, or if it
     is longer than 2**31, where scores could overflow. Shorter vectors are padded with zeros. A repeated item is listed
     each time; a repeated query is answered once, and different vectors under one id get a ranking each. Without items
-    or queries the result is empty. A task holds ``shelf_size`` items and ``block_size`` queries at a time.
+    or queries the result is empty. A task searches ``shelf_size`` items for about ``block_size`` queries at a time.
     """
     if min(k, shelf_size, block_size) < 1:
         raise ValueError("k, shelf_size and block_size must be at least 1.")
-    spark = items.sparkSession
-    ship_package(spark)
-    shelves, asked = _shelves(items, shelf_size), materialize(_usable(queries).drop("square").distinct())
-    last_shelves = shelves.groupBy("tier").agg(F.max("shelf")).collect()
-    longest = share_model(spark, [_Vectors.unpack(row["items"]) for row in shelves.where("shelf = 0").collect()])
-
-    def prepare_block(rows: pa.Table) -> pa.Table:
-        block, thresholds = _Vectors.of(rows), np.full(len(rows), _NO_THRESHOLD)
-        for shelf in longest.value:
-            _, thresholds = _search_shelf(block, thresholds, shelf, k)
-        needed = _tier((thresholds / np.maximum(block.lengths, 1)).min() * (1 - _SLACK))
-        last_shelf = max((last for tier, last in last_shelves if tier >= needed), default=0)
-        return pa.table({"queries": [block.pack()], "thresholds": [thresholds.tobytes()], "last_shelf": [last_shelf]})
-
-    def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for packed_block, thresholds, packed_shelf in zip(*batch.columns, strict=True):
-                block, shelf = _Vectors.unpack(packed_block.as_py()), _Vectors.unpack(packed_shelf.as_py())
-                (rows, ids, scores), _ = _search_shelf(block, np.frombuffer(thresholds.as_py(), np.int64), shelf, k)
-                yield pa.record_batch(
-                    {"query_id": block.ids[rows], "query_key": block.keys[rows], "vec_id": ids, "score": scores}
-                )
-
-    blocks = asked.withColumn("block", F.pmod(F.xxhash64("id", "key"), asked.count() // block_size + 1))
-    tiles = (
-        blocks.groupBy("block")
-        .applyInArrow(prepare_block, "queries binary, thresholds binary, last_shelf long")
-        .withColumn("shelf", F.explode(F.sequence(F.lit(0), "last_shelf")))
-        .join(shelves.hint("merge"), "shelf")
-    )
+    ship_package(items.sparkSession)
+    shelves, asked = _shelves(items, shelf_size), _usable(queries).distinct()
+    last_shelves = dict(shelves.groupBy(_tier(F.col("length"))).agg(F.max("shelf")).collect())
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
-    return (
-        tiles.select("queries", "thresholds", "items")
-        .mapInArrow(search, _SCORES)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    best, start = local_frame(items.sparkSession, [], f"{_SCORES}, rank int"), 0
+    while start <= max(last_shelves.values(), default=-1):
+        best = materialize(best) if start else best
+        asked = _with_reach(asked.drop("threshold"), best.where(F.col("rank") == k), last_shelves)
+        asked = materialize(asked.where(F.col("last_shelf") >= start))
+        count, last_shelf = asked.agg(F.count("*"), F.max("last_shelf")).first()
+        if not count:
+            break
+        swept = range(start, min(max(start * _SWEEP_GROWTH, 1), last_shelf + 1))
+        found = best.drop("rank").unionByName(_sweep(asked, count, shelves, swept, k, block_size))
+        best, start = found.withColumn("rank", rank).where(F.col("rank") <= k), swept.stop
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -40,6 +40,20 @@ def test_search_equals_brute_force_over_many_shelves_with_a_third_copies(spark):
     assert search(spark, queries, items, 7, shelf_size=100, block_size=4) == sorted(brute_force(queries, items, 7))
 
 
+def test_queries_are_split_into_lanes_and_leave_once_no_shelf_can_reach_them(spark, monkeypatch):
+    items, sweeps = list(enumerate(clustered(600).tolist())), []
+
+    def recorded(asked, count, shelves, swept, *sizes, sweep=top_k._sweep):
+        sweeps.append(swept)
+        return sweep(asked, count, shelves, swept, *sizes)
+
+    monkeypatch.setattr(top_k, "_sweep", recorded)
+    queries = items[::4]
+    assert len(queries) > 4 * top_k._BLOCKS_PER_LANE
+    assert search(spark, queries, items, 3, shelf_size=10, block_size=1) == sorted(brute_force(queries, items, 3))
+    assert sweeps[:2] == [range(1), range(1, 8)] and len(sweeps) == 3 and sweeps[2].stop < 30
+
+
 def test_both_prunings_spare_products_and_lose_nothing(monkeypatch):
     matrix, verified = clustered(9000), {"_by_length": [], "_by_coordinates": []}
     matrix = matrix[np.argsort(-np.linalg.norm(matrix, axis=1), kind="stable")]
