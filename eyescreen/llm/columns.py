@@ -26,6 +26,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for :func:`whole_text` in joins."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of the rows has."""
     taken = {column.lower() for column in rows.columns}

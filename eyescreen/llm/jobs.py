@@ -68,7 +68,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, fold = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5
     models = language.train_language_models(docs.where(fold != 0))
     texts = docs.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "text")
-    return language.with_language(texts, models).drop("text")
+    predicted = language.with_language(texts, models)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:

@@ -1,190 +1,105 @@
 """Language identification with interpolated Kneser-Ney models of character 4-grams.
 
-Spark counts the 4-grams of all labelled texts. Each language's counts become sorted arrays of hashes, which every
-executor gets once. A text belongs to the language whose model needs the fewest bits per character for it. A tenth of
-the labelled texts, scored by models that have not seen them, calibrates the confidence and the rejection limits.
+Spark counts the 4-grams of all labelled texts, and each language's counts become its model. A text belongs to the
+language whose model needs the fewest bits per character for it. A tenth of the labelled texts, scored by models that
+have not seen them, calibrates the confidence and the rejection limits.
 """
 
 from __future__ import annotations
 
-import sys
-from dataclasses import dataclass, field, replace
-from functools import cache
+import math
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eyescreen.llm.arrays import changes, offsets_of, row_sums
-from eyescreen.llm.columns import Fields, summarize_texts, whole_text, with_fields
-from eyescreen.llm.texts import Texts, categories
-from eyescreen.runtime import materialize, share_model
+from eyescreen.llm.columns import Fields, summarize_texts, unused_name, whole_text
+from eyescreen.llm.kneser_ney import SharedModels, TableModels, text_grams
+from eyescreen.runtime import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
-# A gram's hash holds 16 bits per character, the last one lowest. Its context and its suffix are a shift or mask away.
-_ORDER, _BITS = 4, 16
-_TEXT_START, _GAP = 0, 0x20
 _TEMPERATURES = 2.0 ** np.arange(-3, 6)
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 20
-_ASSESSMENT = "lang string, entropy double, losses array<double>"
-
-
-@cache
-def _symbol_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point, its 16-bit symbol and whether it is a letter.
-
-    Letters and marks are lower-cased, those beyond 16 bits share the places of the surrogates, and the rest is a gap.
-    """
-    groups = categories().astype("S1")
-    symbols, spelled = np.full(sys.maxunicode + 1, _GAP, np.uint16), np.flatnonzero(np.isin(groups, (b"L", b"M")))
-    lower = np.array([ord(chr(point).lower()[0]) for point in spelled.tolist()])
-    symbols[spelled] = np.where(lower < 2**_BITS, lower, 0xD800 + lower % 0x800)
-    return symbols, groups == b"L"
-
-
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of the gram that ends at each symbol, the texts' offsets among them, and which texts have a letter."""
-    symbol_of, is_letter = _symbol_tables()
-    points, offsets = Texts.of(column).characters()
-    symbols = symbol_of[points]
-    kept = (symbols != _GAP) | changes(symbols)
-    kept[offsets[:-1][np.diff(offsets) > 0]] = True
-    kept_offsets = offsets_of(row_sums(kept, offsets))
-    padded = np.insert(symbols[kept], np.repeat(kept_offsets[:-1], _ORDER - 1), _TEXT_START)
-    grams = padded.astype(np.uint64)
-    for back in range(1, _ORDER):
-        grams[back:] |= padded[:-back].astype(np.uint64) << np.uint64(_BITS * back)
-    return grams[padded != _TEXT_START], kept_offsets, row_sums(is_letter[points], offsets) > 0
-
-
-@dataclass(frozen=True)
-class _SortedHashes:
-    hashes: np.ndarray
-    values: np.ndarray
-
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        places = np.minimum(self.hashes.searchsorted(wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == wanted, self.values[places], default)
-
-
-def _suffixes(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & np.uint64(2 ** (_BITS * length) - 1)
-
-
-class KneserNey:
-    """One language's model. Per order it holds each gram's discounted share and each context's left-over share."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        self._orders: list[tuple[_SortedHashes, _SortedHashes]] = []
-        for length in range(_ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.75
-            contexts, context_of, kinds = np.unique(grams >> np.uint64(_BITS), return_inverse=True, return_counts=True)
-            totals = np.bincount(context_of, counts)
-            shares = _SortedHashes(grams, ((counts - discount) / totals[context_of]).astype(np.float32))
-            self._orders.insert(0, (shares, _SortedHashes(contexts, (discount * kinds / totals).astype(np.float32))))
-            # A shorter gram counts once for each different character that it has followed.
-            grams, counts = np.unique(_suffixes(grams, length - 1), return_counts=True)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The chance of each gram's last character after the ones before it."""
-        chances = np.full(len(grams), 2.0**-_BITS)
-        for length, (shares, left_over) in enumerate(self._orders, 1):
-            suffixes = _suffixes(grams, length)
-            chances = shares.get(suffixes, 0) + left_over.get(suffixes >> np.uint64(_BITS), 1) * chances
-        return chances
-
-
-def _log_confidences(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:
-    """A softmax over the languages. A lead in bits per character weighs more in a longer text."""
-    leads = (entropies.min(axis=1, keepdims=True) - entropies) * np.sqrt(lengths)[:, None] / temperature
-    return leads - np.log(np.exp(leads).sum(axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """The model of each language, and the cross-entropy above which a text is rejected as none of its kind."""
 
-    models: dict[str, KneserNey]
+    models: SharedModels | TableModels
     limits: dict[str, float] = field(default_factory=dict)
     temperature: float = 1.0
 
-    def _entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bits per symbol by text and language, the texts' numbers of symbols, and which texts can be judged."""
-        grams, offsets, has_letter = _grams(texts)
-        distinct, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
-        hashes, places = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((len(texts), max(len(self.models), 1)))
-        for number, model in enumerate(self.models.values()):
-            bits[:, number] = -row_sums(np.log2(model.probabilities(hashes))[places], offsets, np.float64)
-        return bits / np.maximum(lengths, 1)[:, None], lengths, has_letter & bool(self.models)
-
-    def predict(self, texts: pa.Array) -> Fields:
-        entropies, lengths, judged = self._entropies(texts)
-        best, least = np.where(judged, entropies.argmin(axis=1), len(self.models)), entropies.min(axis=1)
-        limits = np.array([*(self.limits.get(lang, np.inf) for lang in self.models), -np.inf])
-        return {
-            "lang_pred": pa.array([*self.models, UNDETERMINED]).take(best),
-            "score": judged * np.exp(_log_confidences(entropies, lengths, self.temperature).max(axis=1)),
-            "cross_entropy": pa.array(least, mask=~judged),
-            "rejected": least > limits[best],
-        }
-
-    def assess(self, labelled: pa.RecordBatch) -> Fields:
-        """Per text: its cross-entropy in its own language, and the log loss of its confidence at each temperature."""
-        entropies, lengths, _ = self._entropies(labelled["text"])
-        own = np.arange(len(labelled)), pc.index_in(labelled["lang"], pa.array(list(self.models))).to_numpy()
-        losses = [-_log_confidences(entropies, lengths, temperature)[own] for temperature in _TEMPERATURES]
-        return {"lang": labelled["lang"], "entropy": entropies[own], "losses": list(np.transpose(losses))}
-
 
 def _count_grams(batch: pa.RecordBatch) -> Fields:
     parts = []
     for group in pa.table(batch).group_by(["lang", "calibrates"]).aggregate([]).to_pylist():
         members = pc.and_(pc.equal(batch["lang"], group["lang"]), pc.equal(batch["calibrates"], group["calibrates"]))
-        grams, counts = np.unique(_grams(batch["text"].filter(members))[0], return_counts=True)
+        grams, counts = np.unique(text_grams(batch["text"].filter(members))[0], return_counts=True)
         labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
         parts.append(pa.record_batch({**labels, "gram": grams.view(np.int64), "n": counts}))
     return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0].schema.names}
 
 
-def _frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The counts without the rarest grams of each language that has more than its equal share of ``max_grams``."""
-    sizes = counts.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+def _models(counts: DataFrame, column: str, shared_grams: int) -> SharedModels | TableModels:
+    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    sizes = dict(counts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values; it should name languages.")
-    share = max(max_grams // max(len(sizes), 1), 1)
-    if all(size <= share for _, size in sizes):
-        return counts
-    # Grams are dropped by bands of frequency. The hash cuts each band in 256, so that the share can be nearly filled.
-    banded = counts.withColumn("band", F.floor(4 * F.log2("n")) * 256 + F.pmod(F.xxhash64("gram"), 256))
-    held = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    bands = banded.groupBy("lang", "band").count().withColumn("before", held - F.col("count"))
-    lowest = bands.where(F.col("before") < share).groupBy("lang").agg(F.min("band").alias("lowest"))
-    return banded.join(F.broadcast(lowest), "lang").where("band >= lowest").select(counts.columns)
-
-
-def _models(counts: pa.Table, column: str) -> LanguageModels:
-    counts = counts.filter(pc.field(column) > 0)
-    models = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        rows = counts.filter(pc.field("lang") == lang)
-        models[lang] = KneserNey(rows["gram"].to_numpy().view(np.uint64), rows[column].to_numpy())
-    return LanguageModels(models)
-
-
-def train_language_models(docs: DataFrame, max_grams: int = 2_000_000, rejected_share: float = 0.01) -> LanguageModels:
+    if sum(sizes.values()) <= shared_grams:
+        return SharedModels(counts, sorted(sizes))
+    return TableModels(counts, sorted(sizes), shared_grams)
+
+
+def _with_least_entropy(docs: DataFrame, models: SharedModels | TableModels, name: str) -> DataFrame:
+    """Add each text's costs as ``name``, and its lowest ``cross_entropy``: null without a letter or a language."""
+    cost = F.col(name)
+    return models.with_costs(docs, name).withColumn("cross_entropy", F.try_divide(F.array_min(cost.bits), cost.symbols))
+
+
+def _log_odds(cost: Column, bits: Column, temperature: float) -> Column:
+    """A language that needs so many ``bits``, against the best. A lead per character weighs more in a longer text."""
+    return (F.col("cross_entropy") - bits / cost.symbols) * F.sqrt(cost.symbols) / temperature
+
+
+def _total_odds(cost: Column, temperature: float) -> Column:
+    return F.aggregate(cost.bits, F.lit(0.0), lambda total, bits: total + F.exp(_log_odds(cost, bits, temperature)))
+
+
+def _assess(unseen: DataFrame, models: SharedModels | TableModels, rejected_share: float) -> list[Row]:
+    """Per ``lang`` with enough texts: its rejection ``limit``, and the log ``losses`` at each temperature."""
+    if not models.languages:
+        return []
+    cost = F.col("cost")
+    own = F.element_at(cost.bits, F.array_position(F.lit(models.languages), F.col("lang")).cast("int"))
+    losses = (F.sum(F.log(_total_odds(cost, heat)) - _log_odds(cost, own, heat)) for heat in _TEMPERATURES.tolist())
+    return (
+        _with_least_entropy(unseen.where(F.col("lang").isin(models.languages)), models, "cost")
+        .where(cost.symbols > 0)
+        .groupBy("lang")
+        .agg(
+            F.count("*").alias("texts"),
+            F.percentile_approx(own / cost.symbols, 1 - rejected_share).alias("limit"),
+            F.array(*losses).alias("losses"),
+        )
+        .where(F.col("texts") >= _MIN_CALIBRATION_TEXTS)
+        .collect()
+    )
+
+
+def train_language_models(
+    docs: DataFrame, shared_grams: int = 2_000_000, rejected_share: float = 0.01
+) -> LanguageModels:
     """Learn a model for each non-null ``lang`` from all of its texts that have a letter; repeated rows each count.
 
-    ``max_grams`` bounds the 4-grams of all models together, and so what is collected: a language beyond its equal
-    share leaves its rarest grams to the shorter orders. Each limit is set to reject ``rejected_share`` of the
+    ``shared_grams`` bounds the 4-grams, of all languages together, that are collected and sent to the executors. It
+    changes no result: any others are looked up by join. Each limit is set to reject ``rejected_share`` of the
     language's own unseen texts. A language with too few of those to tell rejects nothing.
     """
     calibrates = (F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0).alias("calibrates")
@@ -195,31 +110,17 @@ def train_language_models(docs: DataFrame, max_grams: int = 2_000_000, rejected_
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n"))).alias("n_trial"))
     )
-    counts = _frequent(counts, max_grams).toArrow()
-    trial = _models(counts, "n_trial")
-    shared = share_model(docs.sparkSession, trial)
-    unseen = labelled.where(F.col("calibrates") & F.col("lang").isin(list(trial.models)))
-    assessed = (
-        summarize_texts(unseen, lambda rows: shared.value.assess(rows), _ASSESSMENT)
-        .groupBy("lang")
-        .agg(
-            F.count("*").alias("texts"),
-            F.percentile_approx("entropy", 1 - rejected_share).alias("limit"),
-            F.array(*(F.sum(F.col("losses")[number]) for number in range(len(_TEMPERATURES)))).alias("losses"),
-        )
-        .where(F.col("texts") >= _MIN_CALIBRATION_TEXTS)
-        .collect()
-    )
-    models = _models(counts, "n")
+    assessed = _assess(labelled.where("calibrates"), _models(counts, "n_trial", shared_grams), rejected_share)
+    models = _models(counts, "n", shared_grams)
     if not assessed:
-        return models
+        return LanguageModels(models)
     # Among temperatures that do equally well, the highest is the most cautious.
     losses = np.sum([row.losses for row in assessed], axis=0).round(3)
     temperature = float(_TEMPERATURES[losses == losses.min()][-1])
-    return replace(models, limits={row.lang: row.limit for row in assessed}, temperature=temperature)
+    return LanguageModels(models, {row.lang: row.limit for row in assessed}, temperature)
 
 
-def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def with_language(docs: DataFrame, learned: LanguageModels) -> DataFrame:
     """Predict the language of each whole ``text``, from nothing but that text.
 
     Adds ``lang_pred``, the language with the lowest ``cross_entropy`` in bits per character, the first by name on a
@@ -227,6 +128,14 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     than its limit allows. A text that is null, empty or without a letter, and any text if no language was learned, is
     ``und`` and rejected, with score 0 and a null cross-entropy. Repeated rows get the same answer.
     """
-    shared = share_model(docs.sparkSession, models)
-    schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, whole_text(), lambda texts: shared.value.predict(texts), schema)
+    name, languages = unused_name(docs, "cost"), [*learned.models.languages, UNDETERMINED]
+    cost, judged = F.col(name), F.isnotnull("cross_entropy")
+    best = F.when(judged, F.array_position(cost.bits, F.array_min(cost.bits)).cast("int")).otherwise(len(languages))
+    limit = F.element_at(F.lit([learned.limits.get(lang, math.inf) for lang in languages]), best)
+    verdict = {
+        "lang_pred": F.element_at(F.lit(languages), best),
+        "score": F.when(judged, 1 / _total_odds(cost, learned.temperature)).otherwise(0.0),
+        "rejected": ~judged | (F.col("cross_entropy") > limit),
+    }
+    scored = _with_least_entropy(docs.drop("cross_entropy", *verdict), learned.models, name)
+    return scored.withColumns(verdict).drop(name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eyescreen.llm.arrays import owners
-from eyescreen.llm.columns import Fields, summarize_texts, unused_name, whole_text, with_fields
+from eyescreen.llm.columns import Fields, summarize_texts, text_digest, unused_name, whole_text, with_fields
 from eyescreen.llm.components import connected_components
 from eyescreen.llm.lsh_forest import forest_candidates
 from eyescreen.llm.shingles import Similarity
@@ -28,10 +28,6 @@ _PAIR = "node long, partner long"
 _SIGNED_AT_ONCE = 2**19
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
-
-
 class _Graph:
     """The links that have been confirmed so far among the nodes of ``texts``."""
 
@@ -147,7 +143,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> _G
     listed = measure(forest_candidates(nodes)).rows
     ends = listed.selectExpr("node", "node = partner AS crowded").union(listed.selectExpr("partner", "false"))
     involved = ends.groupBy("node").agg(F.max("crowded").alias("crowded")).join(nodes.select("node", "digest"), "node")
-    texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
+    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
     texts = measure(join_lookup(texts, measure(involved), "digest", "inner").drop("digest").dropDuplicates(["node"]))
     crowded, graph = texts.rows.where("crowded"), _Graph(texts.rows, similarity)
 
@@ -169,7 +165,7 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``digest`` of each text that has a duplicate, with its group's ``component`` and ``first_id``."""
     texts = docs.select("doc_id", "text").where(whole_text().rlike(WORD))
     signed = with_fields(texts, whole_text(), similarity.signatures, "signature array<long>", _SIGNED_AT_ONCE)
-    nodes = signed.groupBy(_digest().alias("digest"), "signature").agg(
+    nodes = signed.groupBy(text_digest().alias("digest"), "signature").agg(
         F.min("doc_id").alias("own_id"), F.count("*").alias("copies")
     )
     nodes = measure(nodes.withColumn("node", F.monotonically_increasing_id())).rows
@@ -183,7 +179,7 @@ def _with_group(docs: DataFrame, name: str, texts: DataFrame) -> DataFrame:
     """Add each document's group among the grouped ``texts`` as a struct; null for a document without a duplicate."""
     digest = unused_name(docs, "digest")
     lookup = texts.select(F.col("digest").alias(digest), F.struct("component", "first_id").alias(name))
-    return join_lookup(docs.withColumn(digest, _digest()), measure(lookup), digest).drop(digest)
+    return join_lookup(docs.withColumn(digest, text_digest()), measure(lookup), digest).drop(digest)
 
 
 def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from eyescreen.llm import jobs
-from eyescreen.llm.language import KneserNey, train_language_models, with_language
+from eyescreen.llm.kneser_ney import KneserNey, SharedModels, TableModels
+from eyescreen.llm.language import train_language_models, with_language
 from tests.helpers import table_rows
-from tests.llm.corpus import by_id, frame, in_order, numbered, prose, write_documents
+from tests.llm.corpus import ODD_TEXTS, by_id, frame, in_order, numbered, prose, write_documents
 
 LANGS = ("aa", "bb", "cc")
 
@@ -50,7 +51,7 @@ def test_model_equals_the_definition_and_is_a_distribution():
 def test_known_languages_are_named_and_others_rejected(spark):
     unusable = [{"text": None, "lang": "no text"}, {"text": "123", "lang": "no letter"}, {"text": "no label"}]
     models = train_language_models(frame(spark, labelled(1200) + unusable, "calibrates", "gram"))
-    assert tuple(models.models) == tuple(sorted(models.limits)) == LANGS
+    assert tuple(models.models.languages) == tuple(sorted(models.limits)) == LANGS
     texts = [*(prose("new", 200, lang) for lang in LANGS), prose("long", 50_000).upper(), "quite foreign words 𐐀"]
     found = in_order(with_language(frame(spark, numbered([*texts, None, "", "12 !?"], lang="bb"), "Score"), models))
     assert [row["lang_pred"] for row in found[:4]] == [*LANGS, "aa"] and all(row["score"] > 0.99 for row in found[:4])
@@ -58,10 +59,19 @@ def test_known_languages_are_named_and_others_rejected(spark):
     assert {(row["lang_pred"], row["score"], row["cross_entropy"]) for row in found[5:]} == {("und", 0, None)}
 
 
-def test_pruned_models_still_tell_languages_apart(spark):
-    docs = frame(spark, labelled(60))
-    found = in_order(with_language(docs, train_language_models(docs, max_grams=300)))
-    assert all(row["lang_pred"] == row["lang"] for row in found)
+@pytest.mark.parametrize(("shared_grams", "any_size"), [(300, "small"), (0, "large")], indirect=["any_size"])
+def test_models_too_large_to_share_give_the_same_answers(spark, shared_grams, any_size):
+    rows = [*labelled(60), {"text": "한국어 문장 한국어", "lang": "dd"}]
+    unseen = [*ODD_TEXTS, "한국 문장어", *[prose("new", 30) + prose("new", 30, "bb")] * 30]
+    docs = frame(spark, rows + numbered(unseen), "cost", "digest", "Rare", "cross_entropy")
+    shared, joined = train_language_models(docs), train_language_models(docs, shared_grams)
+    assert isinstance(shared.models, SharedModels) and isinstance(joined.models, TableModels)
+    expected, found = (in_order(with_language(docs, models)) for models in (shared, joined))
+    assert all(row["lang_pred"] == row["lang"] for row in found[: len(rows)])
+    for name in ("score", "cross_entropy"):
+        values = (np.array([row.pop(name) for row in rows], float) for rows in (found, expected))
+        np.testing.assert_allclose(*values, rtol=1e-9)
+    assert found == expected
 
 
 @pytest.mark.parametrize(("langs", "answer"), [([], ("und", 0)), (["y", "x"], ("x", 0.5))])
