@@ -60,14 +60,18 @@ def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_requests(
-    requests: DataFrame, models: ServingModels, word_vectors: DataFrame, store: UploadStore
+    requests: DataFrame, models: ServingModels, word_vectors: DataFrame, store: UploadStore, *, any_format: bool = False
 ) -> DataFrame:
-    """Keep each request's upload, and answer it with the image-and-text model if it has usable text, else without."""
-    answers, _ = side_by_side(
-        requests.sparkSession,
-        lambda: inference.RequestClassifier(models, word_vectors).answer(requests),
-        lambda: store.upsert(request_uploads(requests)),
-    )
+    """Keep each request's upload, and answer it with the image-and-text model if it has usable text, else without.
+
+    With ``any_format`` the uploads go through Spark's image source, which is slower but also reads JPEG, BMP and GIF.
+    """
+
+    def answer() -> DataFrame:
+        classifier = inference.RequestClassifier(models, word_vectors)
+        return classifier.answer_with_decoder(requests, decode_uploads) if any_format else classifier.answer(requests)
+
+    answers, _ = side_by_side(requests.sparkSession, answer, lambda: store.upsert(request_uploads(requests)))
     return answers.select("request_id", "stored_name", "status", "model_name", *_PREDICTION)
 
 

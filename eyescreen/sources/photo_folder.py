@@ -113,7 +113,8 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_uploads(uploads: DataFrame, id_column: str) -> DataFrame:
     """Like :func:`read_image_folder` for rows of a unique integer id and ``file_bytes``, with the id for the path.
 
-    The image source reads only files, so the complete uploads are first written to the shared folder.
+    The image source reads only files, so the complete uploads are first written to the shared folder. Copies of a row
+    are written and decoded once, but each copy of a cut-off one is reported.
     """
     spark, copies = uploads.sparkSession, Folder.create(uploads.sparkSession)
 

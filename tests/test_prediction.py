@@ -4,9 +4,12 @@ from numpy.testing import assert_allclose
 
 from eyescreen.diagnoses import SERVING_CLASS_OF, SERVING_CLASSES
 from eyescreen.plans import features_sql, intake_sql, photos, prediction
+from eyescreen.sources.inputs import read_table
 from eyescreen.sources.upload_store import UploadStore
 from tests import brute_force
-from tests.helpers import by_key, run_sql, table_rows
+from tests.awkward_tables import fixed_tables
+from tests.helpers import by_key, run_sql, table_rows, write_tables
+from tests.jpeg_files import flat_jpeg
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,40 @@ def test_requests_are_routed_by_their_text(
     assert_latest_uploads_are_kept(spark, str(tmp_path), requests)
 
 
+def answers_in_any_format(spark, data_dir, store):
+    posted, words = (read_table(spark, data_dir, name) for name in ("prediction_requests", "word_vectors"))
+    models = photos.saved_models(spark, data_dir)
+    answers = prediction.serve_requests(posted, models, words, UploadStore(spark, store), any_format=True)
+    return by_key(answers, "request_id")
+
+
+def test_jpeg_requests_are_routed_by_their_text(spark, requests, plain_models, tmp_path, any_size):
+    # The photo and its damaged forms are made up for the test.
+    grey, word = flat_jpeg(8, 5, 77), fixed_tables()["word_vectors"][0]["token"]
+    posts = [("a.jpg", grey, None), ("b.png", grey, word), (None, grey, word), ("c", grey[:-2], word), ("d", None, "")]
+    time = next(iter(requests.values()))["requested_at"]
+    rows = [
+        dict(request_id=number, requested_at=time, upload_name=name, upload_bytes=content, diagnostic_text=text)
+        for number, (name, content, text) in enumerate(posts)
+    ]
+    data_dir = write_tables(tmp_path / "data", prediction_requests=rows * 3, **fixed_tables())
+    answers = answers_in_any_format(spark, data_dir, f"{tmp_path}/store")
+    features = plain_models.features(np.full((8, 5, 3), 77, np.uint8))
+    inputs = {"image": features, "image_text": np.concatenate([features, plain_models.text_vector(word)])}
+    for number, model in enumerate(inputs):
+        index, class_name, probabilities = plain_models.classify(model, inputs[model])
+        assert answers[number][1:6] == (posts[number][0], "ok", model, index, class_name)
+        assert_allclose(answers[number].probabilities, probabilities, atol=1e-11)
+    statuses = ("no_image", "unreadable", "unreadable")
+    assert [answers[number][2:] for number in (2, 3, 4)] == [(status, *[None] * 4) for status in statuses]
+    named = {row["request_id"]: {**row, "stored_name": row["upload_name"]} for row in rows}
+    assert_latest_uploads_are_kept(spark, f"{tmp_path}/store", named)
+
+
+def test_no_requests_in_any_format_give_no_answers(spark, empty_dir, tmp_path):
+    assert answers_in_any_format(spark, empty_dir, str(tmp_path)) == {}
+
+
 def test_only_undiagnosed_requests_are_classified_by_pixels(
     spark, awkward_dir, requests, pixels_of, plain_models, tmp_path
 ):
