@@ -2,20 +2,23 @@
 
 The search runs on the short sketches of :mod:`eyescreen.operators.vector_index`, which bound each cosine from both
 sides. A query first visits the cells nearest to it. An exact search then adds every cell that could still hold a better
-match. Full vectors travel once, at the end, and only to the few cells that the bounds could not rule out.
+match. Full vectors are compared at the end, and only in the few cells that the bounds could not rule out. A vector that
+can be computed again from a smaller source, such as a small photo's file, is stored and moved as that source.
 
-Comparing happens in tiles of a bounded number of queries and candidates: one matrix product each, of which only the
-best few per query leave the task. A crowded cell becomes many tiles, and no pair of vectors ever becomes a row.
+Neighbouring cells form a shelf, and a query travels once to each shelf, however many of its cells it visits. A task
+gets a bounded piece of a shelf's queries and candidates, and compares them in tiles: one matrix product each, of which
+only the best few per query leave the task. A crowded shelf becomes many pieces, and no pair of vectors becomes a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +32,13 @@ from eyescreen.runtime import materialize, share_model, side_by_side
 DECIMALS = 6
 _MATCHES = pa.schema({"query_id": "int64", "group": "string", "candidate_id": "int64", "similarity": "float64"})
 _BOUNDS = pa.schema({"id": "int64", "cell": "int64", "at_most": "float64", "at_least": pa.list_(pa.float64())})
-_TILE = ("cell", "row", "column")
+_PIECE = ("shelf", "row", "column")
+# The sides of how many tiles a task holds: of short rows such as sketches, and of full vectors.
+_SHORT_TILES, _FULL_TILES = 16, 3
+_QUERY_BYTES_PER_PIECE = 32 * 2**20
+_RESTORED_AT_ONCE = 256
+
+Restore = Callable[[pa.Array | pa.ChunkedArray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,19 +54,36 @@ class SearchSettings:
     sketch_width: int = 64
 
 
-def _bounds_in_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Per query: a cosine that no candidate exceeds, and ``k`` that different candidates reach."""
-    asked, offered = to_matrix(queries["sketch"]), to_matrix(candidates["sketch"])
+def _sketches(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["sketch"])
+
+
+def _unit_vectors(restore: Broadcast[Restore], length: int, rows: pa.Table) -> np.ndarray:
+    """Each row's ``vector``, or else the one that its ``source`` stands for, scaled to length 1."""
+    vectors = np.empty((rows.num_rows, length))
+    for start in range(0, rows.num_rows, _RESTORED_AT_ONCE):
+        part, filled = rows.slice(start, _RESTORED_AT_ONCE), vectors[start : start + _RESTORED_AT_ONCE]
+        has_source = np.asarray(part["source"].is_valid())
+        if has_source.any():
+            filled[has_source] = unit(restore.value(part["source"].drop_null()))
+        if not has_source.all():
+            filled[~has_source] = unit(to_matrix(part["vector"].drop_null()))
+    return vectors
+
+
+def _bounds_in_tile(k: int, queries: pa.Table, asked: np.ndarray, candidates: pa.Table, offered: np.ndarray):
+    """Per query whose ``bar`` is in reach: a cosine that no candidate exceeds, and ``k`` that different ones reach."""
     known, unknown = asked[:, :-1] @ offered[:, :-1].T, np.outer(asked[:, -1], offered[:, -1])
-    k = min(k, len(offered))
-    at_least = to_vectors(np.partition(known - unknown, -k, axis=1)[:, -k:])
-    return pa.table([queries["id"], queries["cell"], (known + unknown).max(axis=1), at_least], _BOUNDS)
+    at_most = (known + unknown).max(axis=1)
+    is_open, k = at_most >= np.asarray(queries["bar"]) - SLACK, min(k, len(offered))
+    at_least = to_vectors(np.partition(known[is_open] - unknown[is_open], -k, axis=1)[:, -k:])
+    ids = np.asarray(queries["id"])[is_open]
+    return pa.table([ids, pa.repeat(candidates["cell"][0], len(ids)), at_most[is_open], at_least], _BOUNDS)
 
 
-def _best_in_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    candidates, count = candidates.sort_by("id"), candidates.num_rows
-    cosines = unit(to_matrix(queries["vector"])) @ unit(to_matrix(candidates["vector"])).T
-    steps = np.rint(cosines * 10**DECIMALS)
+def _best_in_tile(k: int, queries: pa.Table, asked: np.ndarray, candidates: pa.Table, offered: np.ndarray):
+    """Per query: its best ``k`` of the candidates, which come in the order of their ids."""
+    steps, count = np.rint(asked @ offered.T * 10**DECIMALS), len(offered)
     k = min(k, count)
     # One number orders by similarity first and by id second.
     best = np.argpartition(np.arange(count) - steps * count, k - 1, axis=1)[:, :k]
@@ -67,30 +93,70 @@ def _best_in_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
             "group": pa.repeat(queries["group"][0], best.size),
             "candidate_id": np.asarray(candidates["id"])[best].ravel(),
             "similarity": np.take_along_axis(steps, best, axis=1).ravel() / 10**DECIMALS,
-        }
+        },
+        schema=_MATCHES,
     )
 
 
-def _tiled(visits: DataFrame, placed: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Cut each visited cell's queries into rows and its candidates into columns, and copy each side along the other."""
+def _tiles(visited: pa.ChunkedArray, cells: np.ndarray, tile_size: int) -> Iterator[tuple[np.ndarray, slice]]:
+    """The rows of the queries that visit a cell, with each tile of that cell among the sorted ``cells``."""
+    wanted = np.asarray(pc.list_flatten(visited))
+    owners = np.repeat(np.arange(len(visited)), np.asarray(pc.list_value_length(visited)))
+    for cell in np.unique(wanted):
+        start, end = cells.searchsorted([cell, cell + 1]).tolist()
+        for first in range(start, end, tile_size):
+            yield owners[wanted == cell], slice(first, min(first + tile_size, end))
 
-    def pieces(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = join_lookup(side, grids, "cell", "inner").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("rows", "columns")
+def _in_pieces(
+    routed: DataFrame, placed: DataFrame, cells_per_shelf: int, most_queries: int, most_candidates: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Cut each shelf's queries into rows and its candidates into columns, and copy each side along the other.
 
-    grids = measure(pieces(visits, "rows").join(pieces(placed, "columns"), "cell"))
-    return cut(visits, "row", "column"), cut(placed, "column", "row")
+    Each copy of a query keeps those of its ``cells`` that are on its shelf. The number of pieces is returned as well.
+    """
 
+    def pieces(side: DataFrame, name: str, most: int) -> DataFrame:
+        return side.groupBy("shelf").agg(F.ceil(F.count("*") / most).alias(name))
 
-def _compare(queries: DataFrame, candidates: DataFrame, in_tile: Callable[..., pa.Table], schema: pa.Schema):
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        return in_tile(left, right) if left.num_rows and right.num_rows else schema.empty_table()
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = join_lookup(side, grids, "shelf", "inner").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("rows", "columns")
 
-    tiles = queries.groupBy(*_TILE).cogroup(candidates.groupBy(*_TILE))
-    return tiles.applyInArrow(compare, from_arrow_schema(schema))
+    shelf = f"cell div {cells_per_shelf}"
+    visits = routed.withColumn("shelf", F.explode(F.expr(f"array_distinct(transform(cells, cell -> {shelf}))")))
+    visits = visits.withColumn("cells", F.expr(f"filter(cells, cell -> {shelf} = shelf)"))
+    placed = placed.withColumn("shelf", F.expr(shelf))
+    grids = measure(pieces(visits, "rows", most_queries).join(pieces(placed, "columns", most_candidates), "shelf"))
+    [(count,)] = grids.rows.select(F.sum(F.col("rows") * F.col("columns"))).collect()
+    return cut(visits, "row", "column"), cut(placed, "column", "row"), count or 0
+
+
+def _compare(
+    queries: DataFrame,
+    candidates: DataFrame,
+    piece_count: int,
+    tile_size: int,
+    matrix_of: Callable[[pa.Table], np.ndarray],
+    in_tile: Callable[..., pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        if left.num_rows and right.num_rows:
+            is_visited = np.isin(right["cell"], pc.list_flatten(left["cells"]))
+            right = right.filter(is_visited).sort_by([("cell", "ascending"), ("id", "ascending")])
+            offered, cells = matrix_of(right), np.asarray(right["cell"])
+            for start in range(0, left.num_rows, tile_size):
+                part = left.slice(start, tile_size)
+                asked = matrix_of(part)
+                for rows, columns in _tiles(part["cells"], cells, tile_size):
+                    found.append(in_tile(part.take(rows), asked[rows], right[columns], offered[columns]))
+        return pa.concat_tables(found).combine_chunks()
+
+    # Left to itself, Spark would merge the pieces by their bytes, which say little about their work.
+    left, right = (side.repartition(2 * piece_count + 2, *_PIECE).groupBy(*_PIECE) for side in (queries, candidates))
+    return left.cogroup(right).applyInArrow(compare, from_arrow_schema(schema))
 
 
 def _cells(index: Broadcast[CellIndex], choose: Callable[..., list], *inputs: str) -> Column:
@@ -121,41 +187,85 @@ def _without_surplus_copies(sketched: DataFrame, k: int) -> DataFrame:
     return sketched.withColumn("nth", nth).where(F.col("nth") <= k).select("id", "group", "sketch")
 
 
-def _matches(queries: DataFrame, candidates: DataFrame, k: int, exact: bool, settings: SearchSettings) -> DataFrame:
-    spark = queries.sparkSession
-    if not (first := candidates.select(F.size("vector")).first()):
+def _matches(
+    queries: DataFrame,
+    candidates: DataFrame,
+    sample: DataFrame,
+    restore: Restore | None,
+    k: int,
+    exact: bool,
+    settings: SearchSettings,
+) -> DataFrame:
+    spark, tile_size = queries.sparkSession, settings.tile_size
+    if not (first := sample.select(F.size("vector")).first()):
         return spark.createDataFrame(_MATCHES.empty_table())
-    width = min(first[0], settings.sketch_width)
-    sketching = learn_sketching(candidates, first[0], width)
-    sketched = materialize(_without_surplus_copies(candidates.select("id", "group", sketching), k))
-    placed, index = build_index(sketched, width + 1, settings.cell_size)
+    length, width = first[0], min(first[0], settings.sketch_width)
+    sketching = learn_sketching(sample, length, width)
+
+    def packed(side: DataFrame) -> DataFrame:
+        source = F.col("source") if restore else F.lit(None).cast("binary")
+        vector = F.when(source.isNull(), F.col("vector"))
+        return side.select("id", "group", sketching, source.alias("source"), vector.alias("vector"))
+
+    queries, candidates = side_by_side(
+        spark,
+        lambda: materialize(packed(queries).dropDuplicates(["id"])),
+        lambda: packed(candidates) if candidates is sample else materialize(packed(candidates)),
+    )
+    placed, index = build_index(materialize(_without_surplus_copies(candidates, k)), width + 1, settings.cell_size)
+    # A small index gets short shelves, so that every core has some.
+    fair_share = len(index.levels[-1].sizes) // (2 * spark.sparkContext.defaultParallelism)
     index = share_model(spark, index)
 
+    def in_pieces(routed: DataFrame, offered: DataFrame, tiles: int, most_queries: int):
+        cells_per_shelf = max(1, min(tiles * tile_size // settings.cell_size, fair_share))
+        return _in_pieces(routed, offered, cells_per_shelf, most_queries, 3 * tiles * tile_size // 2)
+
     def bounds_in(routed: DataFrame) -> DataFrame:
-        sides = _tiled(routed.select("id", "sketch", F.explode("cells").alias("cell")), placed, settings.tile_size)
-        return materialize(_compare(*sides, partial(_bounds_in_tile, k), _BOUNDS))
+        sides = in_pieces(routed.drop("group"), placed, _SHORT_TILES, _SHORT_TILES * tile_size)
+        return materialize(_compare(*sides, tile_size, _sketches, partial(_bounds_in_tile, k), _BOUNDS))
 
     nearest = _cells(index, partial(CellIndex.nearest_cells, probes=settings.probes, wanted=k))
-    routed = materialize(queries.select("id", "group", sketching).withColumn("cells", nearest).drop("digest"))
-    bounds = bounds_in(routed)
+    routed = materialize(queries.select("id", "group", "sketch").withColumn("cells", nearest))
+    bounds = bounds_in(routed.withColumn("bar", F.lit(-1.0)))
     if exact:
         further = F.array_except(_cells(index, CellIndex.cells_within_reach, "bar"), "cells")
-        rerouted = routed.join(_verdicts(bounds, k).hint("merge"), "id").withColumn("cells", further)
+        bars = _verdicts(bounds, k).select("id", "bar")
+        rerouted = routed.join(bars.hint("merge"), "id").withColumn("cells", further)
         bounds = bounds.union(bounds_in(materialize(rerouted.where(F.size("cells") > 0))))
-    visits = materialize(_verdicts(bounds, k).select("id", F.explode("open_cells").alias("cell")))
-    asked, offered = map(broadcast_if_small, _tiled(visits, placed.drop("sketch"), settings.tile_size))
-    return _compare(queries.join(asked, "id"), candidates.join(offered, "id"), partial(_best_in_tile, k), _MATCHES)
+    visits = materialize(_verdicts(bounds, k).selectExpr("id", "open_cells AS cells"))
+    [(query_bytes,)] = queries.select(F.avg(F.coalesce(F.octet_length("source"), F.lit(8 * length)))).collect()
+    most_queries = min(_SHORT_TILES * tile_size, int(_QUERY_BYTES_PER_PIECE / (query_bytes or 1)) + 1)
+    *sides, piece_count = in_pieces(visits, placed.drop("sketch"), _FULL_TILES, most_queries)
+    asked, offered = map(broadcast_if_small, sides)
+    sides = queries.drop("sketch", "digest").join(asked, "id"), candidates.drop("sketch", "digest").join(offered, "id")
+    vectors = partial(_unit_vectors, share_model(spark, restore), length)
+    return _compare(*sides, piece_count, tile_size, vectors, partial(_best_in_tile, k), _MATCHES)
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, *, exact: bool, settings: SearchSettings = SearchSettings()
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    exact: bool,
+    settings: SearchSettings = SearchSettings(),
+    sample: DataFrame | None = None,
+    restore: Restore | None = None,
 ) -> DataFrame:
     """The ``k`` candidates of its own group that are most similar to each query, or all if there are fewer.
 
-    Both sides have a unique ``id``, a ``group`` from a small fixed set such as a class name, and a ``vector`` that is
-    not all zeros. The result has ``query_id``, ``group``, ``candidate_id``, the ``similarity`` to six decimals, and a
-    ``match_rank`` from 1 in which ties go to the lower id.
+    Both sides have an ``id``, a ``group`` from a small fixed set such as a class name, and a ``vector`` that is not all
+    zeros. Candidates' ids are unique, and a repeated query counts once. The result has ``query_id``, ``group``,
+    ``candidate_id``, the ``similarity`` to six decimals, and a ``match_rank`` from 1 in which ties go to the lower id.
+
+    Two options keep long vectors off the disk. The sketches' directions are learned from the vectors in ``sample``
+    instead of from all candidates; every candidate is still indexed, and an exact result is the same for any sample.
+    With ``restore``, both sides also have a binary ``source``. Where it is not null it is kept in place of the vector,
+    and ``restore`` turns a column of such sources into the matrix of their vectors again.
     """
-    sides = side_by_side(queries.sparkSession, partial(materialize, queries), partial(materialize, candidates))
+    if sample is None or (sample := materialize(sample.select("vector"))).isEmpty():
+        sample = candidates = materialize(candidates)
+    found = _matches(queries, candidates, sample, restore, k, exact, settings)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), "candidate_id"))
-    return _matches(*sides, k, exact, settings).withColumn("match_rank", rank).where(F.col("match_rank") <= k)
+    return found.withColumn("match_rank", rank).where(F.col("match_rank") <= k)

@@ -2,7 +2,7 @@
 
 A sketch is a unit vector's projection onto the data's main directions, followed by the length of what is left. It is a
 unit vector again, and the product of two sketches is an upper bound of the true cosine. The sketches of each group are
-clustered into branches, and each branch into cells. Directions and centres are learned from sums over all rows.
+clustered into branches, and each branch into cells. Directions and centres come from sums over the rows given.
 """
 
 from __future__ import annotations

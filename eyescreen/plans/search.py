@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eyescreen.functions.text import is_missing
 from eyescreen.models.serving import IMAGE, ServingModels
@@ -12,7 +14,7 @@ from eyescreen.operators.cases import current_files
 from eyescreen.operators.exams import has_diagnosis, typed, with_own_eye
 from eyescreen.operators.inference import features_and_probabilities, with_class
 from eyescreen.operators.joins import join_lookup
-from eyescreen.operators.photos import measure_photos
+from eyescreen.operators.photos import measure_photos, vectors_of_files
 from eyescreen.operators.search import age_at_least, matches, mentions, sex_is, text_matches
 from eyescreen.operators.similarity import SearchSettings, nearest_neighbours
 from eyescreen.plans.photos import saved_models
@@ -21,6 +23,8 @@ from eyescreen.runtime import materialize
 from eyescreen.sources.inputs import read_table
 
 SIMILAR_PHOTOS = 5
+# The index learns its directions from up to about this many photos, chosen by the hash of their ids. It holds them all.
+_SAMPLED_PHOTOS = 8192
 
 
 def standing_cohort_searches() -> dict[str, Column]:
@@ -62,16 +66,27 @@ def match_requests(
     requests: DataFrame, archive: DataFrame, models: ServingModels, *, exact: bool, settings: SearchSettings
 ) -> DataFrame:
     """For each request with a readable upload, the most similar archive photos of the same predicted class."""
-    classifier = models.classifiers[IMAGE]
+    classifier, features = models.classifiers[IMAGE], models.features
+    measure = features_and_probabilities(features, classifier)
+    small_file = F.when(F.octet_length("file_bytes") < 8 * features.width, F.col("file_bytes"))
 
     def described(photos: DataFrame) -> DataFrame:
-        scored = measure_photos(photos, features_and_probabilities(models.features, classifier))
-        return with_class(scored, classifier.class_names).selectExpr("id", "class_name AS group", "features AS vector")
+        scored = with_class(measure_photos(photos.withColumn("source", small_file), measure), classifier.class_names)
+        return scored.selectExpr("id", "class_name AS group", "features AS vector", "source")
 
     uploads = requests.where(~is_missing("upload_name")).selectExpr("request_id AS id", "upload_bytes AS file_bytes")
-    queries = described(uploads).dropDuplicates(["id"])
-    candidates = described(archive.selectExpr("image_id AS id", "file_bytes"))
-    return nearest_neighbours(queries, candidates, SIMILAR_PHOTOS, exact=exact, settings=settings).selectExpr(
+    photos = archive.selectExpr("image_id AS id", "file_bytes")
+    sampled = photos.where(F.xxhash64("id") % (photos.count() // _SAMPLED_PHOTOS + 1) == 0)
+    found = nearest_neighbours(
+        described(uploads),
+        described(photos),
+        SIMILAR_PHOTOS,
+        exact=exact,
+        settings=settings,
+        sample=described(sampled),
+        restore=partial(vectors_of_files, features),
+    )
+    return found.selectExpr(
         "query_id AS request_id", "match_rank", "candidate_id AS image_id", "group AS class_name", "similarity"
     )
 
