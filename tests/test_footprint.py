@@ -90,3 +90,11 @@ def test_search_is_exact_with_sources_a_poor_sample_and_crowded_shelves(spark):
     )
     rows = found.select("query_id", "match_rank", "candidate_id", "group", "similarity").collect()
     assert_same_rows(rows, all_pairs_top(*sides, 5))
+
+
+def test_photo_search_finds_unsampled_photos_without_storing_vectors(spark, photo_dir, checkpointed, monkeypatch):
+    monkeypatch.setattr(search, "_SAMPLED_PHOTOS", 10, raising=False)
+    found = search.similar_images_approx(spark, photo_dir)
+    best = {(row.request_id, row.image_id) for row in found.collect() if row.match_rank == 1}
+    assert best == {(number, number) for number in range(PHOTOS)}
+    assert checkpointed() < VECTOR_BYTES
