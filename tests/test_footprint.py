@@ -98,3 +98,17 @@ def test_photo_search_finds_unsampled_photos_without_storing_vectors(spark, phot
     best = {(row.request_id, row.image_id) for row in found.collect() if row.match_rank == 1}
     assert best == {(number, number) for number in range(PHOTOS)}
     assert checkpointed() < VECTOR_BYTES
+
+
+def test_eyes_are_paired_alike_as_files_and_as_features(spark, photo_dir, monkeypatch):
+    (exams, archive), measured = tables_of(spark, photo_dir), saved_models(spark, photo_dir).features
+    archive = archive.where("image_id % 7 > 0")
+    as_files = patient_model.patient_examples(exams, archive, measured)
+    assert plan_of(as_files).index("MapInArrow") < plan_of(as_files).index("Exchange")
+    monkeypatch.setattr("eyescreen.operators.photos.estimated_bytes", lambda _: 2**50)
+    assert_same_rows(as_files.collect(), patient_model.patient_examples(exams, archive, measured).collect())
+
+
+def test_diagnoses_of_many_patients_are_fitted_in_turn(spark, photo_dir, fits_side_by_side):
+    patient_model.train_patient_classifier(spark, photo_dir)
+    assert fits_side_by_side == [1] * 8
