@@ -112,3 +112,13 @@ def test_eyes_are_paired_alike_as_files_and_as_features(spark, photo_dir, monkey
 def test_diagnoses_of_many_patients_are_fitted_in_turn(spark, photo_dir, fits_side_by_side):
     patient_model.train_patient_classifier(spark, photo_dir)
     assert fits_side_by_side == [1] * 8
+
+
+def test_augmented_photos_are_fitted_in_shares_that_all_count(spark, photo_dir, checkpointed, monkeypatch, tmp_path):
+    parts = []
+    monkeypatch.setattr(training, "average", lambda fitted: parts.extend(fitted) or learning.average(fitted))
+    scored = training.train_with_augmentation(spark, photo_dir, str(tmp_path), values_per_fit=24 * 6 * 2082)
+    assert [(row.train_count, row.predicted_label == row.label) for row in scored.collect()] == [(48 * 6, True)] * 12
+    assert len(parts) == 2 and checkpointed() < VECTOR_BYTES / 4
+    mean = sum(part.as_linear().weights * part.train_count for part in parts) / (48 * 6)
+    assert_allclose(learning.Classifier.load(spark, str(tmp_path)).as_linear().weights, mean, atol=1e-12)
