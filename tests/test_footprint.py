@@ -122,3 +122,9 @@ def test_augmented_photos_are_fitted_in_shares_that_all_count(spark, photo_dir,
     assert len(parts) == 2 and checkpointed() < VECTOR_BYTES / 4
     mean = sum(part.as_linear().weights * part.train_count for part in parts) / (48 * 6)
     assert_allclose(learning.Classifier.load(spark, str(tmp_path)).as_linear().weights, mean, atol=1e-12)
+
+
+def test_retraining_stores_no_vectors(spark, photo_dir, checkpointed):
+    scored = training.retrain_with_submissions(spark, photo_dir)
+    assert [row.train_count for row in scored.collect()] == [48] * 12
+    assert checkpointed() < VECTOR_BYTES / 4
