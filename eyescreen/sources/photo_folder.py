@@ -101,7 +101,9 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     to_copy = files.where("NOT is_cut_off")
     if fits_broadcast(cut_off):
         in_place = _decoded(spark, source).where(~folders.is_passed_over())
-        rows = in_place.join(F.broadcast(cut_off), "path", "left_anti").unionByName(rows, allowMissingColumns=True)
+        # Spark would move an anti join below the merging of the scan's splits, and set it up anew for every 32 files.
+        marked = in_place.join(F.broadcast(cut_off.withColumn("is_cut_off", F.lit(True))), "path", "left")
+        rows = marked.where("is_cut_off IS NULL").drop("is_cut_off").unionByName(rows, allowMissingColumns=True)
         to_copy = to_copy.where(folders.is_passed_over())
         if to_copy.isEmpty():
             return rows

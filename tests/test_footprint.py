@@ -128,3 +128,9 @@ def test_retraining_stores_no_vectors(spark, photo_dir, checkpointed):
     scored = training.retrain_with_submissions(spark, photo_dir)
     assert [row.train_count for row in scored.collect()] == [48] * 12
     assert checkpointed() < VECTOR_BYTES / 4
+
+
+def test_cut_off_files_are_looked_up_once_per_task(spark, tmp_path):
+    files = {"whole.jpg": flat_jpeg(8, 2, 77), "cut.jpg": flat_jpeg(8, 2, 77)[:-3]}
+    plan = plan_of(read_image_folder(spark, write_files(tmp_path, files)))
+    assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")
