@@ -134,3 +134,10 @@ def test_cut_off_files_are_looked_up_once_per_task(spark, tmp_path):
     files = {"whole.jpg": flat_jpeg(8, 2, 77), "cut.jpg": flat_jpeg(8, 2, 77)[:-3]}
     plan = plan_of(read_image_folder(spark, write_files(tmp_path, files)))
     assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")
+
+
+def test_small_files_are_joined_before_they_become_vectors(spark, photo_dir, no_broadcast):
+    words = read_table(spark, photo_dir, "word_vectors")
+    eyes = catalogue.describe_eyes(*tables_of(spark, photo_dir), saved_models(spark, photo_dir), words)
+    assert plan_of(eyes).index("MapInArrow") < plan_of(eyes).index("Exchange")
+    assert sorted(row.image_id for row in eyes.collect()) == list(range(PHOTOS))
