@@ -141,3 +141,11 @@ def test_small_files_are_joined_before_they_become_vectors(spark, photo_dir, no_
     eyes = catalogue.describe_eyes(*tables_of(spark, photo_dir), saved_models(spark, photo_dir), words)
     assert plan_of(eyes).index("MapInArrow") < plan_of(eyes).index("Exchange")
     assert sorted(row.image_id for row in eyes.collect()) == list(range(PHOTOS))
+
+
+def test_exams_without_a_photo_are_dropped_before_the_shuffle(spark, photo_dir, any_size, monkeypatch):
+    (exams, archive), shuffled, keep_first = tables_of(spark, photo_dir), [], cases.keep_first
+    monkeypatch.setattr(cases, "keep_first", lambda rows, *by: shuffled.append(rows.count()) or keep_first(rows, *by))
+    eyes = cases.labelled_eyes(exams, cases.current_files(archive.where("image_id < 5")))
+    assert sorted(row.exam_id for row in eyes.collect()) == list(range(5))
+    assert shuffled[0] < 10
