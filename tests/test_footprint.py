@@ -149,3 +149,9 @@ def test_exams_without_a_photo_are_dropped_before_the_shuffle(spark, photo_dir,
     eyes = cases.labelled_eyes(exams, cases.current_files(archive.where("image_id < 5")))
     assert sorted(row.exam_id for row in eyes.collect()) == list(range(5))
     assert shuffled[0] < 10
+
+
+def test_logistic_training_stores_no_vectors(spark, photo_dir, checkpointed):
+    scored = training.train_logistic_classifier(spark, photo_dir)
+    assert [row.train_count for row in scored.collect()] == [48] * 12
+    assert checkpointed() < VECTOR_BYTES / 4
