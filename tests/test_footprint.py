@@ -155,3 +155,9 @@ def test_logistic_training_stores_no_vectors(spark, photo_dir, checkpointed):
     scored = training.train_logistic_classifier(spark, photo_dir)
     assert [row.train_count for row in scored.collect()] == [48] * 12
     assert checkpointed() < VECTOR_BYTES / 4
+
+
+def test_serving_models_store_vectors_once_and_are_fitted_in_turn(spark, photo_dir, checkpointed, fits_side_by_side):
+    scored = training.train_serving_models(spark, photo_dir)
+    assert scored.count() == 24 and fits_side_by_side == [1, 1]
+    assert checkpointed() < 1.25 * VECTOR_BYTES
