@@ -161,3 +161,11 @@ def test_serving_models_store_vectors_once_and_are_fitted_in_turn(spark, photo_d
     scored = training.train_serving_models(spark, photo_dir)
     assert scored.count() == 24 and fits_side_by_side == [1, 1]
     assert checkpointed() < 1.25 * VECTOR_BYTES
+
+
+def test_stored_vectors_are_compressed_without_loss(spark, tmp_path):
+    vectors, table = np.random.default_rng(0).normal(size=(PHOTOS, 2082)), KeyedTable(spark, str(tmp_path), "id")
+    rows = list(enumerate(vectors.tolist()))
+    table.append(local_frame(spark, rows, "id int, features array<double>").coalesce(1))
+    assert sorted(table.read().collect()) == rows
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.98 * vectors.nbytes
