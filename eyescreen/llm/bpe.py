@@ -6,12 +6,13 @@ A slice of texts is reduced to its distinct words and those to their distinct pi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eyescreen.llm.arrays import offsets_of, ranges
@@ -22,8 +23,6 @@ from eyescreen.llm.texts import Texts, Words
 from eyescreen.llm.vocabulary import Vocabulary, byte_letters, token_bytes
 from eyescreen.runtime import share_model
 
-_SLICE_SIZE = 2**22
-
 
 def _gather(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray, groups: np.ndarray):
     """Join the ``chosen`` rows of ragged values into longer rows, which begin at the offsets ``groups``."""
@@ -79,14 +78,17 @@ class _Encoder:
         return {"n_tokens": np.diff(offsets), "token_ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int32))}
 
 
-class _Decoder:
+def _spelled_out(id_lists: Column, vocabulary: Vocabulary) -> Column:
+    """The tokens as the vocabulary spells them, joined by spaces. This needs no second Python worker in a task."""
+    tokens = {number: token for ids in (vocabulary.ids, vocabulary.special.ids) for token, number in ids.items()}
+    # One string reaches the JVM far faster than a list of them. Spark parses it once, while it plans.
+    table = F.from_json(F.lit(json.dumps([tokens.get(number) for number in range(max(tokens) + 1)])), "array<string>")
+    return F.concat_ws(" ", F.transform(id_lists, lambda number: F.get(table, number)))
+
+
+class _ByteDecoder:
     def __init__(self, vocabulary: Vocabulary):
-        kind = (vocabulary.steps["decoder"] or {}).get("type")
-        if kind not in (None, "ByteLevel"):
-            raise ValueError(f"The decoder {kind} is not supported.")
-        self._restores_bytes = kind == "ByteLevel"
-        spell = token_bytes if self._restores_bytes else str.encode
-        tokens = {number: spell(token) for token, number in vocabulary.ids.items()}
+        tokens = {number: token_bytes(token) for token, number in vocabulary.ids.items()}
         tokens |= {number: token.encode() for token, number in vocabulary.special.ids.items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.binary())
 
@@ -96,8 +98,6 @@ class _Decoder:
         offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         offsets -= np.searchsorted(np.flatnonzero(tokens.is_null()), offsets)
         lists = pa.ListArray.from_arrays(offsets, tokens.drop_null())
-        if not self._restores_bytes:
-            return {"decoded": pc.binary_join(lists, b" ")}
         return {"decoded": [text.decode(errors="replace") for text in pc.binary_join(lists, b"").to_pylist()]}
 
 
@@ -108,9 +108,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty text has no tokens. Of pairs with the same rank the leftmost merges first; repeated rows get the same ids.
     """
     shared = share_model(docs.sparkSession, _Encoder(vocabulary))
-    return with_fields(
-        docs, whole_text(), lambda texts: shared.value(texts), "n_tokens long, token_ids array<int>", _SLICE_SIZE
-    )
+    return with_fields(docs, whole_text(), lambda texts: shared.value(texts), "n_tokens long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,5 +117,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A file with a byte-level decoder gives the text back, with U+FFFD for broken characters. A file without a decoder
     gives its tokens as it spells them, joined by spaces. Null and unknown ids are skipped; a null list is empty.
     """
-    shared = share_model(encoded.sparkSession, _Decoder(vocabulary))
+    kind = (vocabulary.steps["decoder"] or {}).get("type")
+    if kind is None:
+        return encoded.drop("decoded").withColumn("decoded", _spelled_out(F.col("token_ids"), vocabulary))
+    if kind != "ByteLevel":
+        raise ValueError(f"The decoder {kind} is not supported.")
+    shared = share_model(encoded.sparkSession, _ByteDecoder(vocabulary))
     return with_fields(encoded, F.col("token_ids"), lambda ids: shared.value(ids), "decoded string")

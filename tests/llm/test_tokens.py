@@ -69,6 +69,12 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert [row.decoded for row in bpe.decode(encoded, vocabulary).collect()] == ["", "a a</w>"]
 
 
+def test_a_round_trip_of_spelled_tokens_takes_one_python_worker(spark):
+    vocabulary = read_vocabulary(spark, tokenizer_path(jobs.ENCODING_TOKENIZER))
+    plan = plan_of(bpe.decode(bpe.encode(frame(spark, numbered(["a b"])), vocabulary), vocabulary))
+    assert plan.count("ArrowEvalPython") == 1 and "from_json" not in plan
+
+
 def test_prefix_scan_equals_running_the_chunks_in_turn():
     maps = np.random.default_rng(0).permuted(np.tile(np.arange(9), (77, 1)), axis=1)
     assert entry_states(maps).tolist() == list(accumulate(maps[:-1], lambda state, step: step[state], initial=0))
