@@ -3,7 +3,8 @@
 The search runs on the short sketches of :mod:`eyescreen.operators.vector_index`, which bound each cosine from both
 sides. A query first visits the cells nearest to it. An exact search then adds every cell that could still hold a better
 match. Full vectors are compared at the end, and only in the few cells that the bounds could not rule out. A vector that
-can be computed again from a smaller source, such as a small photo's file, is stored and moved as that source.
+can be computed again from a smaller source, such as a small photo's file, is moved as that source. Where sources are
+not much larger than sketches, an approximate search compares in all its cells, which moves less than bounding them.
 
 Neighbouring cells form a shelf, and a query travels once to each shelf, however many of its cells it visits. A task
 gets a bounded piece of a shelf's queries and candidates, and compares them in tiles: one matrix product each, of which
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from eyescreen.functions.arrow import to_matrix, to_vectors
 from eyescreen.operators.joins import broadcast_if_small, join_lookup, measure
 from eyescreen.operators.vector_index import SLACK, CellIndex, build_index, learn_sketching, unit
-from eyescreen.runtime import materialize, share_model, side_by_side
+from eyescreen.runtime import cached, materialize, share_model, side_by_side
 
 DECIMALS = 6
 _MATCHES = pa.schema({"query_id": "int64", "group": "string", "candidate_id": "int64", "similarity": "float64"})
@@ -37,6 +38,8 @@ _PIECE = ("shelf", "row", "column")
 _SHORT_TILES, _FULL_TILES = 16, 3
 _QUERY_BYTES_PER_PIECE = 32 * 2**20
 _RESTORED_AT_ONCE = 256
+# Bounds spare a query about half a journey, for some eight stored or moved sketches. That pays if it outweighs so many.
+_SKETCHES_PER_HEAVY_QUERY = 16
 
 Restore = Callable[[pa.Array | pa.ChunkedArray], np.ndarray]
 
@@ -54,8 +57,13 @@ class SearchSettings:
     sketch_width: int = 64
 
 
+def _widened(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Sketches are stored in single precision, which moves a bound by about 1e-7. This restores their length of 1."""
+    return unit(to_matrix(sketches).astype(float))
+
+
 def _sketches(rows: pa.Table) -> np.ndarray:
-    return to_matrix(rows["sketch"])
+    return _widened(rows["sketch"])
 
 
 def _unit_vectors(restore: Broadcast[Restore], length: int, rows: pa.Table) -> np.ndarray:
@@ -90,7 +98,7 @@ def _best_in_tile(k: int, queries: pa.Table, asked: np.ndarray, candidates: pa.T
     return pa.table(
         {
             "query_id": np.repeat(np.asarray(queries["id"]), k),
-            "group": pa.repeat(queries["group"][0], best.size),
+            "group": pa.repeat(candidates["group"][0], best.size),
             "candidate_id": np.asarray(candidates["id"])[best].ravel(),
             "similarity": np.take_along_axis(steps, best, axis=1).ravel() / 10**DECIMALS,
         },
@@ -164,7 +172,7 @@ def _cells(index: Broadcast[CellIndex], choose: Callable[..., list], *inputs: st
 
     @F.arrow_udf("array<long>")
     def chosen(groups: pa.Array, sketches: pa.Array, *others: pa.Array) -> pa.Array:
-        rows = zip(index.value.roots(groups), to_matrix(sketches), *map(np.asarray, others), strict=True)
+        rows = zip(index.value.roots(groups), _widened(sketches), *map(np.asarray, others), strict=True)
         return pa.array([choose(index.value, *row) for row in rows], pa.list_(pa.int64()))
 
     return chosen.asNondeterministic()("group", "sketch", *inputs)
@@ -182,65 +190,109 @@ def _verdicts(bounds: DataFrame, k: int) -> DataFrame:
 
 def _without_surplus_copies(sketched: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query and ties go to the lowest id, so a copy after the k-th can never place."""
+    sketched = sketched.withColumn("digest", F.concat("digest", F.col("group").cast("binary")))
     # Spark applies this rank's limit in each task before the shuffle.
-    nth = F.row_number().over(Window.partitionBy("group", "digest").orderBy("id"))
-    return sketched.withColumn("nth", nth).where(F.col("nth") <= k).select("id", "group", "sketch")
+    nth = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    kth = measure(sketched.withColumn("nth", nth).where(F.col("nth") == k).selectExpr("digest", "id AS last_id"))
+    return join_lookup(sketched, kth, "digest").where("id <= coalesce(last_id, id)").select("id", "group", "sketch")
+
+
+@dataclass(frozen=True)
+class _Sketching:
+    """The ``column`` that gives a vector of ``length`` values its digest and a sketch of ``width`` values."""
+
+    column: Column
+    length: int
+    width: int
+
+
+def _sketching_for(vectors: DataFrame, settings: SearchSettings) -> _Sketching | None:
+    [(length,)] = vectors.select(F.max(F.size("vector"))).collect()
+    if length is None:
+        return None
+    directions = min(length, settings.sketch_width)
+    return _Sketching(learn_sketching(vectors, length, directions), length, directions + 1)
+
+
+def _stored_contents(side: DataFrame) -> DataFrame:
+    return materialize(side.select("id", "source", "vector").where("source IS NOT NULL OR vector IS NOT NULL"))
+
+
+def _with_sources(contents: DataFrame, table: DataFrame) -> DataFrame:
+    return contents.unionByName(table.select("id", "source").dropna(), allowMissingColumns=True)
 
 
 def _matches(
     queries: DataFrame,
     candidates: DataFrame,
-    sample: DataFrame,
+    sketching: _Sketching | None,
     restore: Restore | None,
+    sources: tuple[DataFrame, DataFrame] | None,
     k: int,
     exact: bool,
     settings: SearchSettings,
 ) -> DataFrame:
     spark, tile_size = queries.sparkSession, settings.tile_size
-    if not (first := sample.select(F.size("vector")).first()):
-        return spark.createDataFrame(_MATCHES.empty_table())
-    length, width = first[0], min(first[0], settings.sketch_width)
-    sketching = learn_sketching(sample, length, width)
-
-    def packed(side: DataFrame) -> DataFrame:
-        source = F.col("source") if restore else F.lit(None).cast("binary")
-        vector = F.when(source.isNull(), F.col("vector"))
-        return side.select("id", "group", sketching, source.alias("source"), vector.alias("vector"))
-
-    queries, candidates = side_by_side(
-        spark,
-        lambda: materialize(packed(queries).dropDuplicates(["id"])),
-        lambda: packed(candidates) if candidates is sample else materialize(packed(candidates)),
-    )
-    placed, index = build_index(materialize(_without_surplus_copies(candidates, k)), width + 1, settings.cell_size)
-    # A small index gets short shelves, so that every core has some.
-    fair_share = len(index.levels[-1].sizes) // (2 * spark.sparkContext.defaultParallelism)
-    index = share_model(spark, index)
+    if is_stored := sketching is None:
+        candidates = materialize(candidates)
+        if not (sketching := _sketching_for(candidates, settings)):
+            return spark.createDataFrame(_MATCHES.empty_table())
+    no_source = F.lit(None).cast("binary")
+    source = F.col("source") if restore else no_source
+    vector = F.when(source.isNull(), F.col("vector")).alias("vector")
+    contents = [(no_source if sources else source).alias("source"), vector]
+    size = F.coalesce(F.octet_length(source), F.lit(8 * sketching.length)).alias("bytes")
+
+    # Only what the comparisons need outlasts this block.
+    with (
+        cached(queries.select("id", "group", sketching.column, *contents, size).drop("digest")) as asking,
+        cached(candidates.select("id", "group", sketching.column, *([] if is_stored else contents))) as offering,
+    ):
+        query_bytes, competing = side_by_side(
+            spark, lambda: asking.select(F.avg("bytes")).first()[0] or 1, lambda: _without_surplus_copies(offering, k)
+        )
+        uses_bounds = exact or query_bytes > _SKETCHES_PER_HEAVY_QUERY * 4 * sketching.width
+        kept = ["id", "group", *([F.col("sketch").cast("array<float>")] if uses_bounds else [])]
+        with cached(competing):
+            (placed, index), queries, candidates = side_by_side(
+                spark,
+                lambda: build_index(competing, sketching.width, settings.cell_size, kept),
+                lambda: _stored_contents(asking),
+                lambda: candidates.select("id", *contents) if is_stored else _stored_contents(offering),
+            )
+        # A small index gets short shelves, so that every core has some.
+        fair_share = len(index.levels[-1].sizes) // (2 * spark.sparkContext.defaultParallelism)
+        index = share_model(spark, index)
+        nearest = _cells(index, partial(CellIndex.nearest_cells, probes=settings.probes, wanted=k))
+        routed = materialize(asking.select(*kept, nearest.alias("cells")).dropDuplicates(["id"]))
 
     def in_pieces(routed: DataFrame, offered: DataFrame, tiles: int, most_queries: int):
         cells_per_shelf = max(1, min(tiles * tile_size // settings.cell_size, fair_share))
         return _in_pieces(routed, offered, cells_per_shelf, most_queries, 3 * tiles * tile_size // 2)
 
     def bounds_in(routed: DataFrame) -> DataFrame:
-        sides = in_pieces(routed.drop("group"), placed, _SHORT_TILES, _SHORT_TILES * tile_size)
-        return materialize(_compare(*sides, tile_size, _sketches, partial(_bounds_in_tile, k), _BOUNDS))
-
-    nearest = _cells(index, partial(CellIndex.nearest_cells, probes=settings.probes, wanted=k))
-    routed = materialize(queries.select("id", "group", "sketch").withColumn("cells", nearest))
-    bounds = bounds_in(routed.withColumn("bar", F.lit(-1.0)))
-    if exact:
-        further = F.array_except(_cells(index, CellIndex.cells_within_reach, "bar"), "cells")
-        bars = _verdicts(bounds, k).select("id", "bar")
-        rerouted = routed.join(bars.hint("merge"), "id").withColumn("cells", further)
-        bounds = bounds.union(bounds_in(materialize(rerouted.where(F.size("cells") > 0))))
-    visits = materialize(_verdicts(bounds, k).selectExpr("id", "open_cells AS cells"))
-    [(query_bytes,)] = queries.select(F.avg(F.coalesce(F.octet_length("source"), F.lit(8 * length)))).collect()
-    most_queries = min(_SHORT_TILES * tile_size, int(_QUERY_BYTES_PER_PIECE / (query_bytes or 1)) + 1)
-    *sides, piece_count = in_pieces(visits, placed.drop("sketch"), _FULL_TILES, most_queries)
-    asked, offered = map(broadcast_if_small, sides)
-    sides = queries.drop("sketch", "digest").join(asked, "id"), candidates.drop("sketch", "digest").join(offered, "id")
-    vectors = partial(_unit_vectors, share_model(spark, restore), length)
-    return _compare(*sides, piece_count, tile_size, vectors, partial(_best_in_tile, k), _MATCHES)
+        sides = in_pieces(routed.drop("group"), placed.drop("group"), _SHORT_TILES, _SHORT_TILES * tile_size)
+        return _compare(*sides, tile_size, _sketches, partial(_bounds_in_tile, k), _BOUNDS)
+
+    visits = routed.select("id", "cells")
+    if uses_bounds:
+        bounds = bounds_in(routed.withColumn("bar", F.lit(-1.0)))
+        if exact:
+            bounds = materialize(bounds)
+            further = F.array_except(_cells(index, CellIndex.cells_within_reach, "bar"), "cells")
+            bars = _verdicts(bounds, k).select("id", "bar")
+            rerouted = routed.join(bars.hint("merge"), "id").withColumn("cells", further)
+            bounds = bounds.union(bounds_in(materialize(rerouted.where(F.size("cells") > 0))))
+        visits = materialize(_verdicts(bounds, k).selectExpr("id", "open_cells AS cells"))
+    most_queries = min(_SHORT_TILES * tile_size, int(_QUERY_BYTES_PER_PIECE / query_bytes) + 1)
+    asked, offered, piece_count = in_pieces(visits, placed.drop("sketch"), _FULL_TILES, most_queries)
+    if sources:
+        queries, candidates = map(_with_sources, (queries, candidates), sources)
+    # The shuffle that drops repeated queries also serves their join.
+    asked = queries.dropDuplicates(["id"]).join(asked.hint("merge"), "id")
+    offered = candidates.join(broadcast_if_small(offered), "id")
+    vectors = partial(_unit_vectors, share_model(spark, restore), sketching.length)
+    return _compare(asked, offered, piece_count, tile_size, vectors, partial(_best_in_tile, k), _MATCHES)
 
 
 def nearest_neighbours(
@@ -252,20 +304,26 @@ def nearest_neighbours(
     settings: SearchSettings = SearchSettings(),
     sample: DataFrame | None = None,
     restore: Restore | None = None,
+    sources: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The ``k`` candidates of its own group that are most similar to each query, or all if there are fewer.
 
     Both sides have an ``id``, a ``group`` from a small fixed set such as a class name, and a ``vector`` that is not all
-    zeros. Candidates' ids are unique, and a repeated query counts once. The result has ``query_id``, ``group``,
+    zeros. Candidates' ids are unique, and copies of a query count once. The result has ``query_id``, ``group``,
     ``candidate_id``, the ``similarity`` to six decimals, and a ``match_rank`` from 1 in which ties go to the lower id.
 
-    Two options keep long vectors off the disk. The sketches' directions are learned from the vectors in ``sample``
+    Three options keep bulk off the disk. The sketches' directions are learned from the vectors in ``sample``
     instead of from all candidates; every candidate is still indexed, and an exact result is the same for any sample.
     With ``restore``, both sides also have a binary ``source``. Where it is not null it is kept in place of the vector,
-    and ``restore`` turns a column of such sources into the matrix of their vectors again.
+    and ``restore`` turns a column of such sources into the matrix of their vectors again. Not even those are kept if
+    ``sources`` has the same ``id`` and ``source`` of the queries and of the candidates, in tables to read them from.
     """
-    if sample is None or (sample := materialize(sample.select("vector"))).isEmpty():
-        sample = candidates = materialize(candidates)
-    found = _matches(queries, candidates, sample, restore, k, exact, settings)
+    if sources and not restore:
+        raise ValueError("Pass restore along with sources, to turn them into vectors.")
+    sketching = None
+    if sample is not None:
+        with cached(sample.select("vector")) as vectors:
+            sketching = _sketching_for(vectors, settings)
+    found = _matches(queries, candidates, sketching, restore, sources, k, exact, settings)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), "candidate_id"))
     return found.withColumn("match_rank", rank).where(F.col("match_rank") <= k)

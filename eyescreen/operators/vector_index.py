@@ -8,7 +8,7 @@ clustered into branches, and each branch into cells. Directions and centres come
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -48,6 +48,8 @@ def _sums(rows: DataFrame, terms: Callable[[pa.RecordBatch], tuple[np.ndarray, n
         for keys, values in map(shared.value, batches):
             yield pa.record_batch({"key": keys, "values": to_vectors(values)})
 
+    # Every task may shuffle a sum for every key. The keys grow with the rows, so the number of tasks must not.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
     sums = rows.mapInArrow(partial_sums, "key long, values array<double>").groupBy("key").agg(total)
     sums = sums.toArrow().sort_by("key")
@@ -176,10 +178,13 @@ def _learn_level(sketched: DataFrame, above: CellIndex, sizes: np.ndarray, count
     return level
 
 
-def build_index(sketched: DataFrame, width: int, cell_size: int) -> tuple[DataFrame, CellIndex]:
-    """Cluster materialized rows of ``id``, ``group`` and ``sketch`` into cells of ``cell_size`` on average.
+def build_index(
+    sketched: DataFrame, width: int, cell_size: int, kept: Sequence[Column | str] = ("id", "sketch")
+) -> tuple[DataFrame, CellIndex]:
+    """Cluster cached or materialized rows of ``id``, ``group`` and ``sketch`` into cells of ``cell_size`` on average.
 
-    Returns the rows with their ``cell``, and the index, whose size is checked. It is about 500 bytes per cell.
+    Returns each row's ``kept`` columns with its ``cell``, and the index, whose size is checked. It is about 500 bytes
+    per cell.
     """
     groups, sizes = zip(*sorted(sketched.groupBy("group").count().collect()), strict=True)
     index, sizes = CellIndex(list(groups), ()), np.array(sizes)
@@ -200,8 +205,8 @@ def build_index(sketched: DataFrame, width: int, cell_size: int) -> tuple[DataFr
         distances = (_chord((sketches * level.centres[own]).sum(axis=1)) for level, own in steps)
         return pa.StructArray.from_arrays([path[-1], *distances], ["cell", "from_branch", "from_cell"])
 
-    placed = materialize(sketched.select("id", "sketch", F.inline(F.array(place("group", "sketch")))))
+    placed = materialize(sketched.select(*kept, F.inline(F.array(place("group", "sketch")))))
     extents = placed.groupBy("cell").agg(F.count("*"), F.max("from_branch"), F.max("from_cell")).toArrow()
     used, sizes, from_branch, from_cell = (column.to_numpy() for column in extents.columns)
     levels = branches.with_extents(cells.parents[used], sizes, from_branch), cells.with_extents(used, sizes, from_cell)
-    return placed.select("id", "sketch", "cell"), replace(index, levels=levels)
+    return placed.drop("from_branch", "from_cell"), replace(index, levels=levels)

@@ -19,7 +19,7 @@ from eyescreen.operators.search import age_at_least, matches, mentions, sex_is,
 from eyescreen.operators.similarity import SearchSettings, nearest_neighbours
 from eyescreen.plans.photos import saved_models
 from eyescreen.plans.text import exam_texts
-from eyescreen.runtime import materialize
+from eyescreen.runtime import is_split_evenly, mark_as_spread, materialize
 from eyescreen.sources.inputs import read_table
 
 SIMILAR_PHOTOS = 5
@@ -62,6 +62,11 @@ def keyword_boolean_search(
     return found.select("search_name", "exam_id", "patient_id", "keywords")
 
 
+def _in_place_if_even(photos: DataFrame) -> DataFrame:
+    """Dealing files out copies them all to disk, which a scan that keeps the cores busy by itself can do without."""
+    return mark_as_spread(photos, "file_bytes") if is_split_evenly(photos) else photos
+
+
 def match_requests(
     requests: DataFrame, archive: DataFrame, models: ServingModels, *, exact: bool, settings: SearchSettings
 ) -> DataFrame:
@@ -75,7 +80,7 @@ def match_requests(
         return scored.selectExpr("id", "class_name AS group", "features AS vector", "source")
 
     uploads = requests.where(~is_missing("upload_name")).selectExpr("request_id AS id", "upload_bytes AS file_bytes")
-    photos = archive.selectExpr("image_id AS id", "file_bytes")
+    uploads, photos = map(_in_place_if_even, (uploads, archive.selectExpr("image_id AS id", "file_bytes")))
     sampled = photos.where(F.xxhash64("id") % (photos.count() // _SAMPLED_PHOTOS + 1) == 0)
     found = nearest_neighbours(
         described(uploads),
@@ -85,6 +90,7 @@ def match_requests(
         settings=settings,
         sample=described(sampled),
         restore=partial(vectors_of_files, features),
+        sources=(uploads.withColumn("source", small_file), photos.withColumn("source", small_file)),
     )
     return found.selectExpr(
         "query_id AS request_id", "match_rank", "candidate_id AS image_id", "group AS class_name", "similarity"

@@ -6,24 +6,26 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 
 from eyescreen.diagnoses import FLAGS
 from eyescreen.models import training as learning
-from eyescreen.operators import cases
+from eyescreen.operators import cases, similarity, vector_index
 from eyescreen.operators.similarity import SearchSettings, nearest_neighbours
 from eyescreen.plans import catalogue, patient_model, search, training
 from eyescreen.plans.photos import saved_models
-from eyescreen.runtime import local_frame, shared_folder
+from eyescreen.runtime import local_frame, shared_folder, spread
 from eyescreen.sources.inputs import read_table
 from eyescreen.sources.photo_folder import read_image_folder
 from eyescreen.sources.tables import KeyedTable
 from tests.awkward_tables import fixed_tables
 from tests.helpers import assert_same_rows, encode_png, plan_of, write_files, write_tables
 from tests.jpeg_files import flat_jpeg
-from tests.test_similarity import all_pairs_top
+from tests.test_similarity import all_pairs_top, search_points
 
 PHOTOS = 60
 VECTOR_BYTES = PHOTOS * 2082 * 8
+SKETCH_BYTES = PHOTOS * 65 * 8
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +102,66 @@ def test_photo_search_finds_unsampled_photos_without_storing_vectors(spark, phot
     assert checkpointed() < VECTOR_BYTES
 
 
+def test_approximate_photo_search_leaves_no_files_or_sketches_on_disk(spark, photo_dir, checkpointed):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = search.similar_images_approx(spark, photo_dir)
+    assert len(found.collect()) == PHOTOS * search.SIMILAR_PHOTOS
+    assert checkpointed() < SKETCH_BYTES
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_exact_search_tells_near_ties_apart_and_leaves_sources_in_their_tables(spark, checkpointed):
+    numbers, padding = np.random.default_rng(2), 10_000
+    sides = [[(n, "ab"[n % 2], numbers.normal(1, 3e-3, 5).tolist()) for n in range(size)] for size in (20, 60)]
+
+    def padded(vector):
+        return np.array(vector).tobytes() + numbers.bytes(padding)
+
+    def frame(points):
+        rows = [(*point, padded(point[2]) if point[0] % 3 else None) for point in points]
+        return local_frame(spark, rows, "id bigint, group string, vector array<double>, source binary")
+
+    queries, candidates = map(frame, sides)
+    tables = queries.union(queries), candidates
+    found = nearest_neighbours(
+        *tables,
+        5,
+        exact=True,
+        settings=SearchSettings(cell_size=4, probes=1),
+        sample=candidates,
+        restore=lambda sources: np.stack([np.frombuffer(each.as_py(), count=5) for each in sources]),
+        sources=tables,
+    )
+    rows = found.select("query_id", "match_rank", "candidate_id", "group", "similarity").collect()
+    assert_same_rows(rows, all_pairs_top(*sides, 5))
+    assert checkpointed() < 10 * padding
+
+
+def test_approximate_matches_are_the_same_with_and_without_bounds(spark, monkeypatch):
+    numbers = np.random.default_rng(3)
+    sides = [[(n, "a", numbers.normal(size=5).tolist()) for n in range(size)] for size in (30, 120)]
+    options = {"exact": False, "settings": SearchSettings(cell_size=10, probes=2, sketch_width=4)}
+    without_bounds = search_points(spark, sides, **options).collect()
+    monkeypatch.setattr(similarity, "_SKETCHES_PER_HEAVY_QUERY", 0)
+    assert_same_rows(search_points(spark, sides, **options).collect(), without_bounds)
+
+
+def test_photo_search_deals_out_only_files_that_would_leave_cores_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (1, cores):
+        files = spark.range(10 * cores, numPartitions=tasks).selectExpr("id", "binary(string(id)) AS file_bytes")
+        assert ("Exchange" in plan_of(spread(search._in_place_if_even(files)))) == (2 * tasks < cores)
+
+
+def test_index_shuffles_one_set_of_sums_per_core(spark):
+    def count_by_task(batch):
+        return np.array([TaskContext.get().partitionId()]), np.array([[batch.num_rows]])
+
+    cores = spark.sparkContext.defaultParallelism
+    tasks, counts = vector_index._sums(spark.range(30 * cores, numPartitions=3 * cores), count_by_task)
+    assert len(tasks) == cores and counts.sum() == 30 * cores
+
+
 def test_eyes_are_paired_alike_as_files_and_as_features(spark, photo_dir, monkeypatch):
     (exams, archive), measured = tables_of(spark, photo_dir), saved_models(spark, photo_dir).features
     archive = archive.where("image_id % 7 > 0")
